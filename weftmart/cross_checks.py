@@ -2,9 +2,11 @@
 
 The statements lie beside the queries, in ``sql/<name>.sql``, and read the input tables by name.
 A first line such as ``-- uses: stg_sales, loaded_sales as sales_transactions`` makes the results
-of other statements available, under their own name or in place of a table.
+of other statements available, under their own name or in place of a table. ``{name}`` stands
+for a whole other statement, whose substitutions stay inside it.
 """
 
+import re
 from pathlib import Path
 
 _USES = "-- uses:"
@@ -33,4 +35,4 @@ def _collect(name: str, alias: str, parts: dict[str, str]) -> None:
         for use in uses.split(","):
             words = use.split()
             _collect(words[0], words[-1], parts)
-    parts[alias] = sql
+    parts[alias] = re.sub(r"\{([a-z_]+)\}", lambda nested: cross_check_sql(nested[1]), sql)

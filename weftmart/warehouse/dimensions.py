@@ -172,17 +172,22 @@ def describe_products(totals: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def dimension_keys(sales: DataFrame) -> list[DataFrame]:
-    """Just the grain and key of ``dim_customer`` and ``dim_product``, which is all facts need."""
-    members = {
-        "customer_key": sales.select(*CUSTOMER_GRAIN).distinct(),
-        "product_key": _product_lines(sales).select(*PRODUCT_GRAIN).distinct(),
-    }
+def customer_keys(sales: DataFrame) -> DataFrame:
+    """Just the names and keys of ``dim_customer``."""
+    names = sales.select(*CUSTOMER_GRAIN).distinct()
+    return number_rows(names, nulls_last(*CUSTOMER_GRAIN), "customer_key")
+
 
-    def numbered(key: str) -> DataFrame:
-        return number_rows(members[key], nulls_last(*members[key].columns), key)
+def product_keys(sales: DataFrame) -> DataFrame:
+    """Just the grain and keys of ``dim_product``, on which stock has no effect."""
+    products = _product_lines(sales).select(*PRODUCT_GRAIN).distinct()
+    return number_rows(products, nulls_last(*PRODUCT_GRAIN), "product_key")
 
-    return map_concurrently(sales.sparkSession, numbered, members)
+
+def dimension_keys(sales: DataFrame) -> list[DataFrame]:
+    """The customer keys and the product keys: all that a fact table needs of the dimensions."""
+    numberings = [customer_keys, product_keys]
+    return map_concurrently(sales.sparkSession, lambda keys: keys(sales), numberings)
 
 
 def _product_lines(sales: DataFrame) -> DataFrame:
