@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftmart.operators.joins import lookup
-from weftmart.sources.scratch import materialize
+from weftmart.sources.scratch import checkpoint, materialize
 
 # A band holds at most 100,000 different values with two decimal places. Bands stay few: filling
 # k of them takes values that add up to the order of BAND_WIDTH * k * k.
@@ -102,3 +102,15 @@ def dense_rank(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) -
     """Add ``name``: the row's rank by ``dense_ranks_sql``, shared by equal values."""
     ranks = rows.sparkSession.sql(dense_ranks_sql("{rows}", value, name, by), rows=rows)
     return lookup(rows, ranks, [*by, value])
+
+
+def lower_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Per key, its number of ``rows`` and their exact median, the lower one of two in the middle.
+
+    Unlike ``percentile``, it never holds all values of a key in one buffer.
+    """
+    counts = checkpoint(rows.groupBy(key, value).count())
+    totals = counts.groupBy(key).agg(F.sum("count").alias("rows"))
+    placed = lookup(running_total(counts, "count", value, "reached", by=[key]), totals, [key])
+    middle = placed.filter("2 * reached >= rows AND 2 * (reached - count) < rows")
+    return middle.select(key, "rows", F.col(value).alias(name))
