@@ -52,8 +52,8 @@ class StoredTable:
 
     def append(
         self, rows: DataFrame, label: str | None = None, receipt: DataFrame | None = None
-    ) -> None:
-        """Add ``rows``, unless the current version already has an append with this ``label``.
+    ) -> bool:
+        """Add ``rows``; or return False if the current version has an append with this ``label``.
 
         A ``receipt`` describes the append. It becomes visible in the same instant as the rows.
         """
@@ -61,12 +61,13 @@ class StoredTable:
             self.replace(self.read())
         target = (self._current() or self._version(1)) / (label or uuid4().hex)
         if target.exists():
-            return
+            return False
         draft = self.folder.draft()
         conform(rows, self.columns).write.parquet(draft.path)
         if receipt is not None:
             receipt.write.parquet((draft / _RECEIPT / _BASE).path)
         draft.rename_to(target)
+        return True
 
     def labels(self) -> list[str]:
         """The labels of the appends to the current version."""
