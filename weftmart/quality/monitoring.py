@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftmart.functions.dates import month_key
+from weftmart.operators.joins import lookup
+from weftmart.operators.ordering import number_rows
 
 CLOSING_STEP = "pipeline"
 STARTED, SUCCESS, FAILED = "started", "success", "failed"
@@ -11,6 +13,24 @@ STARTED, SUCCESS, FAILED = "started", "success", "failed"
 _ROWS_AFTER_STEP = {"extract": "rows_extracted", "transform": "rows_cleaned", "load": "rows_loaded"}
 
 
+def events_in_order(events: DataFrame) -> DataFrame:
+    """The log for reading: runs numbered as they began, and the events of each in turn."""
+    starts = events.groupBy("run_id").agg(F.min("id").alias("first_id"))
+    runs = number_rows(starts, ["first_id"], "run_no")
+    numbered = number_rows(lookup(events, runs, ["run_id"]), ["run_no", "id"], "position")
+    offsets = numbered.groupBy("run_id").agg((F.min("position") - 1).alias("earlier_events"))
+    return lookup(numbered, offsets, ["run_id"]).select(
+        F.col("run_no").cast("int"),
+        (F.col("position") - F.col("earlier_events")).cast("int").alias("event_no"),
+        "run_id",
+        "step",
+        "status",
+        "rows_processed",
+        F.col("completed_at").isNotNull().alias("completed"),
+        "details",
+    )
+
+
 def run_history(events: DataFrame) -> DataFrame:
     """Per run: how it ended, how far it came, the rows of each step and how long it took."""
     step, succeeded = F.col("step"), F.col("status") == SUCCESS
