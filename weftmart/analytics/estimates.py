@@ -76,6 +76,8 @@ def frequent_skus(sales: DataFrame) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(sku, {TRACKED_SKUS})").alias("sketch"),
             F.count("*").alias("lines"),
         )
+        # Grouped by a constant, no lines give no row; combining no sketches would fail.
+        .groupBy(F.lit(SUBTOTAL))
         .agg(
             F.expr(f"approx_top_k_estimate({merged}, {most_frequent})").alias("estimates"),
             F.sum("lines").alias("total_lines"),
