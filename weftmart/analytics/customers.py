@@ -112,10 +112,11 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 def revenue_bridge(sales: DataFrame) -> DataFrame:
     """Each month's change in revenue, split by new, returned, continuing and lapsed customers."""
     own_months = Window.partitionBy("customer_name").orderBy("month")
+    last_time = {f"last_{name}": F.lag(name).over(own_months) for name in ("month", "revenue")}
     # One row per month and the month in which its customers had last bought.
     flows = (
         _customer_months(sales)
-        .withColumns({f"last_{name}": F.lag(name).over(own_months) for name in ("month", "revenue")})
+        .withColumns(last_time)
         .groupBy("month", "last_month")
         .agg(total("revenue").alias("revenue"), total("last_revenue").alias("last_revenue"))
     )

@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftmart.functions.amounts import or_zero, ratio, total
+from weftmart.functions.amounts import ratio, total
 from weftmart.functions.dates import MOVING_AVERAGE_DAYS, TREND_END, TREND_START, month_key
 from weftmart.operators.components import label_components
 from weftmart.operators.cooccurrence import frequent_pairs
 from weftmart.operators.joins import lookup
 from weftmart.operators.ordering import dense_rank, nulls_last, number_rows, running_total
-from weftmart.operators.periods import date_series
+from weftmart.operators.periods import date_series, fill_days
 from weftmart.schemas import TOTAL
+from weftmart.session import shuffle_partitions
 from weftmart.sources.scratch import checkpoint
 from weftmart.warehouse.dimensions import PRODUCT_GRAIN, describe_products, product_totals
 
@@ -76,29 +77,26 @@ def abc_classes(sales: DataFrame) -> DataFrame:
 def style_trends(sales: DataFrame, first: date = TREND_START, last: date = TREND_END) -> DataFrame:
     """For each style sold between the two days: every day's sales and a moving average.
 
-    Only the days with sales are shuffled, as one map per style; the empty days are made after.
+    Most styles sell on few days. Only the days whose average includes a sale are computed, and
+    the zeros between them are filled in last, after all shuffles and sorts.
     """
-    day = F.col("transaction_date")
-    figures = F.struct(F.sum("quantity").alias("units"), F.sum("gross_amount").alias("revenue"))
-    sold = F.try_element_at("sold_by_day", "sale_date")
-    recent = Window.partitionBy("style").orderBy("sale_date").rowsBetween(1 - MOVING_AVERAGE_DAYS, 0)
-    return (
+    day, sale_date = F.col("transaction_date"), F.col("sale_date")
+    averaged_until = F.least(F.date_add(day, MOVING_AVERAGE_DAYS - 1), F.lit(last))
+    days_averaged = f"least({MOVING_AVERAGE_DAYS}, datediff(sale_date, DATE '{first}') + 1)"
+    near_sales = (
         sales.filter(F.col("style").isNotNull() & day.between(first, last))
         .groupBy("style", day)
-        .agg(figures.alias("figures"))
-        .groupBy("style")
-        .agg(F.map_from_entries(F.collect_list(F.struct(day, "figures"))).alias("sold_by_day"))
-        .withColumn("sale_date", F.explode(date_series(F.lit(first), F.lit(last))))
-        .select(
-            "style",
-            "sale_date",
-            or_zero(sold["units"]).alias("daily_units"),
-            or_zero(sold["revenue"]).alias("daily_revenue"),
+        .agg(F.sum("quantity").alias("units"), F.sum("gross_amount").alias("revenue"))
+        .repartition(shuffle_partitions(sales.sparkSession), "style")
+        .withColumn("sale_date", F.explode(date_series(day, averaged_until)))
+        .groupBy("style", sale_date)
+        .agg(
+            total(F.when(sale_date == day, F.col("units"))).alias("daily_units"),
+            total(F.when(sale_date == day, F.col("revenue"))).alias("daily_revenue"),
+            ratio("sum(revenue)", days_averaged).alias("moving_avg_7d_revenue"),
         )
-        .withColumns({"billed": F.sum("daily_revenue").over(recent), "days": F.count("*").over(recent)})
-        .withColumn("moving_avg_7d_revenue", ratio("billed", "days"))
-        .drop("billed", "days")
     )
+    return fill_days(near_sales, "style", "sale_date", first, last)
 
 
 def style_pairs(sales: DataFrame, min_customers: int) -> DataFrame:

@@ -125,6 +125,11 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stockout_spells(*_sales_and_stock(spark, data_dir))
 
 
+def broken_size_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Styles with some of their sizes out of stock, and how much of their sales those sizes had."""
+    return stock.broken_size_runs(*_sales_and_stock(spark, data_dir))
+
+
 def sales_stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the sales and stock tables agree and disagree, by month."""
     return stock.reconcile_with_sales(*_sales_and_stock(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftmart.functions.amounts import AMOUNT_TOLERANCE, amount_gap, list_amount, mean, total
@@ -67,24 +67,29 @@ def period_totals(sales: DataFrame) -> DataFrame:
 
 
 def sales_cube(sales: DataFrame) -> DataFrame:
-    """Sales by month, customer tier and size, with every subtotal under ``SUBTOTAL``."""
-    axes = ["month_key", "customer_tier", "size"]
+    """Sales by month, customer tier and size, with every subtotal under ``SUBTOTAL``.
+
+    A customer has only one tier, so even distinct customers add up across tiers. Taking those
+    subtotals last halves the rows that counting the customers has to shuffle.
+    """
     cells = sales.groupBy("customer_name", "month_key", size_label().alias("size")).agg(
-        F.count("*").alias("lines"),
+        F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
         F.sum("gross_amount").alias("revenue"),
     )
-    return (
-        _with_tier(cells)
-        .cube(*axes)
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.count_distinct("customer_name").alias("active_customers"),
+
+    def sum_up(rows: DataFrame, subtotals: list[str], customers: Column) -> DataFrame:
+        for axis in subtotals:
+            rows = rows.withColumn(axis, F.explode(F.array(axis, F.lit(SUBTOTAL))))
+        return rows.groupBy("month_key", "customer_tier", "size").agg(
+            F.sum("line_count").alias("line_count"),
+            customers.alias("active_customers"),
             total("units").alias("units"),
             total("revenue").alias("revenue"),
         )
-        .fillna(SUBTOTAL, axes)
-    )
+
+    per_tier = sum_up(_with_tier(cells), ["month_key", "size"], F.count_distinct("customer_name"))
+    return sum_up(per_tier, ["customer_tier"], F.sum("active_customers"))
 
 
 def discounts_by_tier(sales: DataFrame) -> DataFrame:

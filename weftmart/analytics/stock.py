@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weftmart.functions.amounts import or_zero, ratio, total
 from weftmart.functions.dates import month_key
 from weftmart.functions.labels import stock_status
-from weftmart.operators.joins import as_of
+from weftmart.operators.joins import as_of, lookup
 from weftmart.operators.periods import date_series, validity_periods
 from weftmart.operators.versions import keep_last
 from weftmart.schemas import STOCK_KEY
@@ -60,9 +60,9 @@ def stock_cover(sales: DataFrame, stock: DataFrame) -> DataFrame:
     age = F.date_diff(sales.agg(F.max("transaction_date")).scalar(), "transaction_date")
     sold = (
         sales.filter(F.col("sku").isNotNull())
-        .withColumn("recent_units", F.when(age < COVER_DAYS, F.col("quantity")))
+        .withColumn("recent", F.when(age < COVER_DAYS, F.col("quantity")))
         .groupBy("sku")
-        .agg(F.sum("recent_units").alias("units"), F.max("transaction_date").alias("last_sale_date"))
+        .agg(F.sum("recent").alias("units"), F.max("transaction_date").alias("last_sale_date"))
     )
     with_level = F.when(F.col("stock_level").isNotNull(), F.struct(*RECORD_ORDER, "stock_level"))
     levels = (
@@ -108,6 +108,32 @@ def stockout_spells(sales: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
+def broken_size_runs(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """Styles that are sold out in some sizes but not in all, and the share of units those had.
+
+    A size is out if the latest level of each of its SKUs is zero or less. Sizes without a known
+    level don't count. Such a style looks available in every total, yet turns buyers away.
+    """
+    levels = keep_last(level_records(stock), ["sku"], RECORD_ORDER).select("sku", "stock_level")
+    sold = sales.dropna(subset=["style", "size"]).groupBy("style", "size", "sku").sum("quantity")
+    sizes = (
+        lookup(sold.toDF("style", "size", "sku", "units"), levels, ["sku"], "inner")
+        .groupBy("style", "size")
+        .agg(F.sum("units").alias("units"), (F.max("stock_level") <= 0).alias("is_out"))
+    )
+    out_share = ratio("100 * sum(if(is_out, units, 0))", "sum(units)", "decimal(5,2)")
+    return (
+        sizes.groupBy("style")
+        .agg(
+            F.count("*").alias("sizes"),
+            F.count_if("is_out").alias("sizes_out"),
+            total("units").alias("units_sold"),
+            out_share.alias("out_share_pct"),
+        )
+        .filter("0 < sizes_out AND sizes_out < sizes")
+    )
+
+
 def reconcile_with_sales(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Per month, the dates, customers and SKUs on whose quantity both tables agree or differ."""
 

@@ -1,7 +1,7 @@
 """DuckDB SQL that states what a named query must return, independently of the Spark code.
 
 The statements lie beside the queries, in ``sql/<name>.sql``, and read the input tables by name.
-A first line such as ``-- uses: stg_sales, loaded_sales as sales_transactions`` makes the results
+A leading line like ``-- uses: stg_sales, loaded_sales as sales_transactions`` makes the results
 of other statements available, under their own name or in place of a table. ``{name}`` stands
 for a whole other statement, whose substitutions stay inside it.
 """
@@ -30,7 +30,7 @@ def _collect(name: str, alias: str, parts: dict[str, str]) -> None:
     if alias in parts:
         return
     sql = _FILES[name].read_text(encoding="utf-8")
-    if sql.startswith(_USES):
+    while sql.startswith(_USES):
         uses, _, sql = sql.removeprefix(_USES).partition("\n")
         for use in uses.split(","):
             words = use.split()

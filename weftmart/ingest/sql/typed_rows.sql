@@ -7,7 +7,8 @@ WITH stripped AS (
 ), read AS (
     SELECT *,
            regexp_extract(date_text, '^(\d\d?)-(\d\d?)-(\d\d)$', ['m', 'd', 'y']) AS parts,
-           [nullif(regexp_extract(replace(t, ',', ''), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'), '')
+           [nullif(regexp_extract(replace(t, ',', ''),
+                                  '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'), '')
             FOR t IN [pcs_text, rate_text, gross_text, stock_text]] AS numbers,
            if(regexp_full_match(size_text, 's|m|x{0,3}l|[45]xl|[Ff]ree|[Pp]cs'),
               upper(size_text), size_text) AS size,

@@ -82,7 +82,8 @@ def _examples(daily: DataFrame) -> DataFrame:
 def _signals() -> list[Column]:
     recent = _weekly_mean(WEEKS)
     selling_days = F.count_if(F.col("age").between(0, HORIZON_DAYS - 1)) / WEEKS
-    return [*(_weekly_mean(weeks) - recent for weeks in _COMPARED_WEEKS), F.sqrt(recent), selling_days]
+    contrasts = (_weekly_mean(weeks) - recent for weeks in _COMPARED_WEEKS)
+    return [*contrasts, F.sqrt(recent), selling_days]
 
 
 def _weekly_mean(weeks: int) -> Column:

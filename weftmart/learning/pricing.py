@@ -62,11 +62,12 @@ def _month_equations(cells: DataFrame, months: list[str]) -> tuple[np.ndarray, n
         for batch in batches:
             sku = batch["cells"].value_parent_indices().to_numpy()
             month, *figures = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-            lines, log_sums = np.zeros((2, batch.num_rows, size))
-            lines[sku, month], log_sums[sku, month] = figures
+            present, column = np.unique(month, return_inverse=True)
+            lines, log_sums = np.zeros((2, batch.num_rows, len(present)))
+            lines[sku, column], log_sums[sku, column] = figures
             shares = lines / lines.sum(axis=1, keepdims=True)
-            sums[:size] += lines.T @ shares
-            sums[size] += log_sums.sum(axis=0) - log_sums.sum(axis=1) @ shares
+            sums[np.ix_(present, present)] += lines.T @ shares
+            sums[size, present] += log_sums.sum(axis=0) - log_sums.sum(axis=1) @ shares
         places = np.flatnonzero(sums)
         yield pa.record_batch({"place": places, "value": sums.flat[places]})
 
@@ -93,4 +94,4 @@ def _solve(ties: np.ndarray, excess: np.ndarray, base: int) -> list[float | None
     laplacian = np.diag(ties.sum(axis=1)) - ties
     effects = np.zeros(len(excess))
     effects[free] = np.linalg.solve(laplacian[np.ix_(free, free)], excess[free])
-    return [float(100 * np.exp(effects[month])) if tied[month] else None for month in range(len(tied))]
+    return np.where(tied, 100 * np.exp(effects), None).tolist()

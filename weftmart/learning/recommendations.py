@@ -69,7 +69,7 @@ def _styles_by_appeal(bought: DataFrame) -> DataFrame:
     weighted = bought.groupBy("style").agg(weight.alias("weight"))
     ranked = number_rows(weighted, [F.desc("weight"), "style"], "appeal_rank")
     whole = ranked.agg(F.sum("weight") + 1).scalar()
-    return ranked.select("style", "appeal_rank", (F.col("weight").cast("double") / whole).alias("appeal"))
+    return ranked.withColumn("appeal", F.col("weight").cast("double") / whole).drop("weight")
 
 
 def _companions(past: DataFrame) -> DataFrame:
@@ -98,15 +98,13 @@ def _candidates(
     habits = bought.groupBy("customer_name").agg(
         F.count("*").alias("styles"), F.sum("orders").alias("all_orders")
     )
-    related = lookup(lookup(bought, habits, ["customer_name"]), companions, ["style"], "inner")
-    related = related.selectExpr(
+    weighed = lookup(bought, habits, ["customer_name"])
+    related = lookup(weighed, companions, ["style"], "inner").selectExpr(
         "customer_name", "companion AS style", "strength * orders / all_orders AS affinity"
     )
-    ranks = F.explode(F.sequence(F.lit(1), F.col("styles") + offers)).alias("appeal_rank")
-    appealing = lookup(habits.select("customer_name", ranks), styles, ["appeal_rank"], "inner")
     owned = bought.select(*_CHOICE, F.lit(True).alias("owned"))
     return (
-        related.union(appealing.select(*_CHOICE, F.lit(0.0)))
+        related.union(_appealing(weighed, styles, offers).select(*_CHOICE, F.lit(0.0)))
         .unionByName(owned, allowMissingColumns=True)
         .groupBy(*_CHOICE)
         .agg(F.sum("affinity").alias("affinity"), F.count("owned").alias("owned"))
@@ -114,14 +112,30 @@ def _candidates(
     )
 
 
+def _appealing(weighed: DataFrame, styles: DataFrame, offers: int) -> DataFrame:
+    """Styles among which are the ``offers`` most appealing ones that each customer lacks.
+
+    Each of those lies at most ``offers`` ranks below the top or below a style the customer has.
+    """
+    rank = F.col("appeal_rank")
+    passed = lookup(weighed, styles, ["style"]).filter(rank < F.col("styles") + offers)
+    tops = weighed.select("customer_name").distinct().withColumn("appeal_rank", F.lit(0))
+    starts = tops.union(passed.select("customer_name", rank))
+    ranks = starts.withColumn("appeal_rank", F.explode(F.sequence(rank + 1, rank + offers)))
+    return lookup(ranks, styles, ["appeal_rank"], "inner")
+
+
 def _quality(chosen: DataFrame, orders: DataFrame, styles: DataFrame) -> dict[str, float | None]:
     """Of the known customers who went on to try a known style, those who tried an offered one."""
+    known_customers = chosen.filter("place = 1").select("customer_name")
     tried = orders.groupBy(*_CHOICE).agg(F.max("age").alias("first_age")).filter("first_age < 0")
     tried = lookup(tried, styles, ["style"], "left_semi")
-    tried = lookup(tried, chosen.filter("place = 1").select("customer_name"), ["customer_name"], "left_semi")
+    tried = lookup(tried, known_customers, ["customer_name"], "left_semi")
     tested = F.count_distinct("customer_name")
     hits = F.count_distinct(F.when(F.col("place").isNotNull(), F.col("customer_name")))
     figures = tried.join(chosen, _CHOICE, "left").agg(
-        tested.alias("tested_customers"), hits.alias("hits"), F.try_divide(hits, tested).alias("hit_rate")
+        tested.alias("tested_customers"),
+        hits.alias("hits"),
+        F.try_divide(hits, tested).alias("hit_rate"),
     )
     return figures.first().asDict()

@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEGMENTS = 4
@@ -14,9 +14,12 @@ _SEED = 7
 
 
 def learn_segments(customers: DataFrame, model_path: str, segments: int = SEGMENTS) -> DataFrame:
-    """Fit k-means to the customers' ``MEASURES``, save it with its scaling, add ``cluster_id``."""
-    if customers.isEmpty():
-        return customers.withColumn("cluster_id", F.lit(None).cast("int"))
+    """Fit k-means to the customers' ``MEASURES``, save it with its scaling, add ``cluster_id``.
+
+    Where no two customers differ there is nothing to learn or save, and all are in cluster 0.
+    """
+    if not customers.agg(F.min(_logs()) < F.max(_logs())).first()[0]:
+        return customers.withColumn("cluster_id", F.lit(0))
     scaling = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     k_means = KMeans(k=segments, predictionCol="cluster_id", seed=_SEED, maxIter=100, tol=0.005)
     model = Pipeline(stages=[scaling, k_means]).fit(_with_logs(customers))
@@ -34,6 +37,9 @@ def _assign(model: PipelineModel, customers: DataFrame) -> DataFrame:
 
 
 def _with_logs(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("logs", array_to_vector(_logs()))
+
+
+def _logs() -> Column:
     """Logarithms keep a few very large customers from getting the clusters to themselves."""
-    logs = (F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES)
-    return customers.withColumn("logs", array_to_vector(F.array(*logs)))
+    return F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES))

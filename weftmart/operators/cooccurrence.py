@@ -1,6 +1,6 @@
 """Exact pairs of items that enough different buyers take together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftmart.operators.joins import lookup
@@ -27,7 +27,8 @@ def frequent_pairs(
     buyers_of_item = purchases.groupBy("item").agg(F.count_distinct("buyer").alias("buyers"))
     common = buyers_of_item.filter(F.col("buyers") >= min_buyers).select("item")
     kept = lookup(purchases, checkpoint(common), ["item"], "left_semi")
-    baskets = checkpoint(kept.groupBy(*_BASKET).agg(F.count("*").alias("items")).filter("items > 1"))
+    sizes = kept.groupBy(*_BASKET).agg(F.count("*").alias("items"))
+    baskets = checkpoint(sizes.filter("items > 1"))
 
     load = baskets.groupBy("buyer").agg(F.sum(F.pow("items", 2)).alias("load"))
     heaviest = [row.buyer for row in load.orderBy(F.desc("load"), "buyer").take(min_buyers - 1)]
@@ -60,6 +61,6 @@ def _add_buyers(pairs: DataFrame, purchases: DataFrame) -> DataFrame:
     baskets = purchases.groupBy("item").agg(F.collect_list(F.struct(*_BASKET)))
     for side in ("a", "b"):
         pairs = lookup(pairs, baskets.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
-    shared: Column = F.array_intersect("baskets_a", "baskets_b")["buyer"]
+    shared = F.array_intersect("baskets_a", "baskets_b")["buyer"]
     further = F.coalesce(F.array_size(F.array_distinct(shared)), F.lit(0))
     return pairs.select("item_a", "item_b", (F.col("buyers") + further).alias("buyers"))

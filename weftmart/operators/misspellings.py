@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weftmart.session import shuffle_partitions
+
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links that connect every two of the distinct texts that differ by one code point.
@@ -17,6 +19,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     shortened = (
         texts.toDF("text")
         .filter(text != "")
+        .repartition(shuffle_partitions(texts.sparkSession), text)
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
         .withColumn("remainder", remainder)
     )

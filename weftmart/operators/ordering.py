@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weftmart.operators.joins import lookup
 from weftmart.sources.scratch import checkpoint, materialize
 
-# A band holds at most 100,000 different values with two decimal places. Bands stay few: filling
+# A band holds under 200,000 different values with two decimal places. Bands stay few: filling
 # k of them takes values that add up to the order of BAND_WIDTH * k * k.
 BAND_WIDTH = 1000
 
@@ -58,7 +58,7 @@ def running_total(
     ``order`` is a number that occurs once per group. ``rows`` is read twice.
     """
     band = [*by, "_band"]
-    banded = rows.withColumn("_band", F.floor(F.col(order) / band_width))
+    banded = rows.withColumn("_band", F.expr(f"`{order}` DIV {band_width}"))
     through_band = Window.partitionBy(*by).orderBy("_band")
     earlier_bands = (
         banded.groupBy(*band)
@@ -80,21 +80,23 @@ def dense_ranks_sql(source: str, value: str, name: str, by: Sequence[str] = ())
     """
     group = "".join(f"{column}, " for column in by)
     partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    same_band = " AND ".join(f"banded.{column} <=> bands.{column}" for column in (*by, "band"))
+    same_band = " AND ".join(f"placed.{column} <=> bands.{column}" for column in (*by, "band"))
     return f"""
         WITH banded AS (
+            SELECT *, {value} DIV {BAND_WIDTH} AS band
+            FROM (SELECT DISTINCT {group}{value} FROM {source})
+        ), placed AS (
             SELECT *, row_number() OVER (PARTITION BY {group}band ORDER BY {value} DESC) AS place
-            FROM (SELECT DISTINCT {group}{value}, floor({value} / {BAND_WIDTH}) AS band
-                  FROM {source})
+            FROM banded
         ), bands AS (
             SELECT {group}band,
-                   sum(max(place)) OVER ({partition} ORDER BY band DESC NULLS FIRST)
-                       - max(place) AS ranks_before
+                   sum(count(*)) OVER ({partition} ORDER BY band DESC NULLS FIRST)
+                       - count(*) AS ranks_before
             FROM banded
             GROUP BY {group}band
         )
-        SELECT banded.* EXCEPT (band, place), ranks_before + place AS {name}
-        FROM banded JOIN bands ON {same_band}
+        SELECT placed.* EXCEPT (band, place), ranks_before + place AS {name}
+        FROM placed JOIN bands ON {same_band}
     """
 
 

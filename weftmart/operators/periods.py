@@ -1,6 +1,6 @@
 """Gap-free series of dates, and validity periods from dated states.
 
-Both work on at most one row per key and day, so the calendar bounds every window and array.
+All work on at most one row per key and day, so the calendar bounds every window and array.
 """
 
 from datetime import date
@@ -30,6 +30,27 @@ def date_spine(spark: SparkSession, first: date, last: date, grain: str = "day")
     return spark.range(1, numPartitions=1).select(F.explode(series).alias("full_date"))
 
 
+def fill_days(daily: DataFrame, key: str, day: str, first: date, last: date) -> DataFrame:
+    """Give each key a row for every day from ``first`` to ``last``, with 0 for missing figures.
+
+    ``daily`` holds only days in that span, and nothing but figures beside ``key`` and ``day``.
+    """
+    by_day = Window.partitionBy(key).orderBy(day)
+    gap = {
+        "_since": F.when(F.lag(day).over(by_day).isNull(), F.lit(first)).otherwise(F.col(day)),
+        "_until": F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), F.lit(last)),
+    }
+    figures = (
+        F.coalesce(F.when(F.col("_day") == F.col(day), F.col(name)), F.lit(0)).alias(name)
+        for name in daily.drop(key, day).columns
+    )
+    return (
+        daily.withColumns(gap)
+        .withColumn("_day", F.explode(date_series(F.col("_since"), F.col("_until"))))
+        .select(key, F.col("_day").alias(day), *figures)
+    )
+
+
 def validity_periods(daily: DataFrame, key: str, day: str, state: str) -> DataFrame:
     """Merge a key's consecutive days with an equal ``state``; days without a row break nothing.
 

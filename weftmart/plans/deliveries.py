@@ -12,7 +12,7 @@ from weftmart.operators.ordering import number_rows
 from weftmart.operators.versions import keep_last
 from weftmart.plans.loading import as_loaded, is_after, read_marks
 from weftmart.schemas import SALES_KEY, SALES_VALUES, TOTAL
-from weftmart.sources.scratch import checkpoint, materialize
+from weftmart.sources.scratch import checkpoint, materialize, temporary_storage
 from weftmart.warehouse.models import RAW_SALES
 from weftmart.warehouse.store import Warehouse
 
@@ -30,6 +30,7 @@ _RECEIPT_COLUMNS = {
 }
 
 
+@temporary_storage()
 def catch_up(warehouse: Warehouse, pending: DataFrame, through: date | None = None) -> None:
     """Load the waiting deliveries, up to the day ``through``, as if each had come on its own day.
 
@@ -43,7 +44,7 @@ def catch_up(warehouse: Warehouse, pending: DataFrame, through: date | None = No
     marks = read_marks(warehouse.stored(RAW_SALES).read())
     earlier = Window.orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, -1)
     mark = F.greatest(F.lit(marks.last_date).cast("date"), F.max("newest").over(earlier))
-    deliveries = checkpoint(
+    deliveries = materialize(
         waiting.groupBy("delivered_on")
         .agg(F.count("*").alias("offered_rows"), F.max("transaction_date").alias("newest"))
         .select("delivered_on", mark.alias("high_water_mark"), "offered_rows")
@@ -81,8 +82,9 @@ def late_rows(stored: DataFrame, pending: DataFrame) -> DataFrame:
     mark = F.lit(read_marks(stored).last_date).cast("date")
     late = pending.filter(F.col("transaction_date") <= mark)
     # Deliveries are small beside the history, so the history is thinned before it is grouped.
+    late_keys = materialize(late.select(*SALES_KEY).distinct())
     versions = checkpoint(
-        lookup(stored, late.select(*SALES_KEY).distinct(), SALES_KEY, "left_semi")
+        lookup(stored, late_keys, SALES_KEY, "left_semi")
         .groupBy(*SALES_KEY, *_AMOUNTS)
         .agg(F.count("*").alias("equal_rows"))
     )
@@ -102,6 +104,7 @@ def late_rows(stored: DataFrame, pending: DataFrame) -> DataFrame:
     )
 
 
+@temporary_storage()
 def merge_sales(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
     """Merge the newest version of each pending line into the raw table by business key.
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from weftmart.ingest import sections
 from weftmart.ingest.cleaning import SALES, SECTIONS, STOCK, Cleaned, Section, clean_and_report
-from weftmart.plans.loading import load_all, load_newer, verify_load
+from weftmart.plans.loading import as_loaded, newer_rows, verify_load
 from weftmart.plans.run_log import RunLog
 from weftmart.quality.monitoring import CLOSING_STEP
 from weftmart.schemas import REPORT_LINES
 from weftmart.session import map_concurrently
 from weftmart.sources.report_files import read_reports
-from weftmart.sources.scratch import materialize
+from weftmart.sources.scratch import materialize, temporary_storage
 from weftmart.warehouse.models import RAW_SALES, RAW_STOCK
 from weftmart.warehouse.store import RAW, Table, Warehouse
 
@@ -51,6 +51,7 @@ class EtlResult:
     loaded: Mapping[str, int] = field(default_factory=dict)
 
 
+@temporary_storage()
 def run_etl(warehouse: Warehouse, reports: str | None, mode: Mode = Mode.FULL) -> EtlResult:
     """Split, clean and load all reports under the path ``reports`` as one batch.
 
@@ -61,8 +62,10 @@ def run_etl(warehouse: Warehouse, reports: str | None, mode: Mode = Mode.FULL) -
     run = RunLog(warehouse)
     with run.recording_failure():
         run.started("extract")
-        parsed = materialize(sections.parse_lines(read_reports(warehouse.spark, reports)))
-        _set_aside_faults(warehouse, parsed, run.run_id, mode)
+        lines = read_reports(warehouse.spark, reports)
+        parsed = materialize(sections.parse_lines(lines, from_zero=True))
+        faults = sections.set_aside_lines(parsed).withColumn("run_id", F.lit(run.run_id))
+        _write(warehouse, SET_ASIDE_LINES, faults, mode)
         extracted = _count_extracted(parsed)
         run.succeeded("extract", extracted)
 
@@ -72,11 +75,7 @@ def run_etl(warehouse: Warehouse, reports: str | None, mode: Mode = Mode.FULL) -
         run.succeeded("transform", kept)
 
         run.started("load")
-        load = load_all if mode is Mode.FULL else load_newer
-        loaded = {
-            name: load(warehouse, TARGETS[name], result.rows, sections.POSITION).count()
-            for name, result in cleaned.items()
-        }
+        loaded = _load(warehouse, cleaned, mode)
         run.succeeded("load", loaded)
 
         verification = _verify(warehouse)
@@ -84,12 +83,6 @@ def run_etl(warehouse: Warehouse, reports: str | None, mode: Mode = Mode.FULL) -
     return EtlResult(verification, run.run_id, extracted, kept, loaded)
 
 
-def _set_aside_faults(warehouse: Warehouse, parsed: DataFrame, run_id: str, mode: Mode) -> None:
-    """The quarantine follows the raw tables: a full load starts it anew, any other adds to it."""
-    write = warehouse.replace if mode is Mode.FULL else warehouse.append
-    write(SET_ASIDE_LINES, sections.set_aside_lines(parsed).withColumn("run_id", F.lit(run_id)))
-
-
 def _count_extracted(parsed: DataFrame) -> dict[str, int]:
     lines_by_outcome = dict(parsed.groupBy("outcome").count().collect())
     log.info("report lines by outcome: %s", lines_by_outcome)
@@ -106,6 +99,27 @@ def _clean(parsed: DataFrame) -> dict[str, Cleaned]:
     return dict(map_concurrently(parsed.sparkSession, clean, SECTIONS))
 
 
+def _load(warehouse: Warehouse, cleaned: Mapping[str, Cleaned], mode: Mode) -> dict[str, int]:
+    """Number the rows of both tables before writing either, so that they change close in time."""
+
+    def prepare(name: str) -> tuple[str, DataFrame]:
+        if mode is Mode.FULL:
+            return name, as_loaded(cleaned[name].rows, sections.POSITION)
+        stored = warehouse.stored(TARGETS[name]).read()
+        return name, newer_rows(stored, cleaned[name].rows, sections.POSITION)
+
+    prepared = dict(map_concurrently(warehouse.spark, prepare, TARGETS))
+    for name, rows in prepared.items():
+        _write(warehouse, TARGETS[name], rows, mode)
+    return {name: rows.count() for name, rows in prepared.items()}
+
+
+def _write(warehouse: Warehouse, table: Table, rows: DataFrame, mode: Mode) -> None:
+    """A full load starts the table anew, any other adds to it."""
+    write = warehouse.replace if mode is Mode.FULL else warehouse.append
+    write(table, rows)
+
+
 def _verify(warehouse: Warehouse) -> Row:
     verification = verify_load(warehouse.read(RAW_SALES), warehouse.read(RAW_STOCK)).first()
     log.info("raw tables: %s", verification.asDict())

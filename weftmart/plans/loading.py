@@ -1,4 +1,4 @@
-"""Writing typed rows to a raw table, with dense ids and a load time, and verifying the tables."""
+"""Giving typed rows the dense ids and load time of a raw table, and verifying the tables."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from weftmart.functions.dates import utc_now
 from weftmart.operators.ordering import number_rows
-from weftmart.warehouse.store import Table, Warehouse
 
 
 class Marks(NamedTuple):
@@ -36,27 +35,14 @@ def as_loaded(rows: DataFrame, order: Sequence[str], last_id: int = 0) -> DataFr
     return number_rows(rows, order, "id", last_id).withColumn("loaded_at", utc_now())
 
 
-def load_all(
-    warehouse: Warehouse, table: Table, rows: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """Replace the table with ``rows``, numbered from 1. Returns them with their ids."""
-    loaded = as_loaded(rows, order)
-    warehouse.replace(table, loaded)
-    return loaded
-
-
-def load_newer(
-    warehouse: Warehouse, table: Table, rows: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """Append the rows dated after the table's last date. Returns them with their ids.
+def newer_rows(stored: DataFrame, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows dated after the last date of the ``stored`` raw table, ready to be appended.
 
     Rows for a day that is already loaded are left out, even new ones. ``deliveries.late_rows``
     lists them and ``deliveries.merge_sales`` takes them in.
     """
-    marks = read_marks(warehouse.stored(table).read())
-    loaded = as_loaded(rows.filter(is_after(marks.last_date)), order, marks.last_id)
-    warehouse.append(table, loaded)
-    return loaded
+    marks = read_marks(stored)
+    return as_loaded(rows.filter(is_after(marks.last_date)), order, marks.last_id)
 
 
 def verify_load(sales: DataFrame, stock: DataFrame) -> DataFrame:

@@ -96,19 +96,26 @@ def dim_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the newer pending lines, with stable keys and earlier tiers."""
     warehouse = scratch_warehouse(spark, data_dir)
     build_models(warehouse, [models.DIM_CUSTOMER])
-    mark = loading.read_marks(warehouse.read(models.RAW_SALES)).last_date
-    newer = read_table(spark, data_dir, "pending_sales").filter(loading.is_after(mark))
-    star_updates.merge_customers(warehouse, stage_pending(newer))
+    star_updates.merge_customers(warehouse, _newer_pending_lines(spark, data_dir))
     merged = warehouse.read(models.DIM_CUSTOMER, bookkeeping=True)
     return merged.select(*models.DIM_CUSTOMER.columns, "previous_tier")
 
 
+def dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension after the newer pending lines; known products keep their keys."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    build_models(warehouse, [models.DIM_PRODUCT])
+    star_updates.merge_products(warehouse, _newer_pending_lines(spark, data_dir))
+    return warehouse.read(models.DIM_PRODUCT)
+
+
 def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newer pending lines, extend the star schema, and return the appended fact rows."""
     warehouse = scratch_warehouse(spark, data_dir)
     build_models(warehouse, models.LAYERS["marts"])
     pending = read_table(spark, data_dir, "pending_sales")
-    loaded = loading.load_newer(warehouse, models.RAW_SALES, pending, ["pending_id"])
+    loaded = loading.newer_rows(warehouse.read(models.RAW_SALES), pending, ["pending_id"])
+    warehouse.append(models.RAW_SALES, loaded)
     origins = loaded.select(F.col("id").alias("raw_id"), "pending_id")
     keys = ("date_key", "customer_key", "product_key")
     amounts = ("quantity", "gross_amount", "expected_amount", "discount_amount")
@@ -224,6 +231,12 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [(*stage, counts.get(stage.name)) for stage in stages], columns)
 
 
+def _newer_pending_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    mark = loading.read_marks(read_table(spark, data_dir, "sales_transactions")).last_date
+    pending = read_table(spark, data_dir, "pending_sales")
+    return stage_pending(pending.filter(loading.is_after(mark)))
+
+
 def _side_by_side(raw_rows: dict[Table, DataFrame]) -> DataFrame:
     sales, stock = (rows.withColumn("target", F.lit(t.name)) for t, rows in raw_rows.items())
     both = sales.unionByName(stock, allowMissingColumns=True)

@@ -1,7 +1,8 @@
 -- uses: dim_customer, newer_pending_lines
 WITH rebuilt AS (
     SELECT customer_name,
-           min(transaction_date) AS first_purchase_date, max(transaction_date) AS last_purchase_date,
+           min(transaction_date) AS first_purchase_date,
+           max(transaction_date) AS last_purchase_date,
            count(DISTINCT transaction_date) AS total_active_days, count(*) AS total_line_items,
            sum(quantity)::DECIMAL(22, 2) AS total_units_purchased,
            sum(gross_amount)::DECIMAL(22, 2) AS total_revenue,

@@ -1,4 +1,5 @@
--- uses: numbered_sales_section as sales_extract, numbered_stock_section as stock_extract, judged_rows
+-- uses: numbered_sales_section as sales_extract, numbered_stock_section as stock_extract
+-- uses: judged_rows
 SELECT if(section = 'sales', 'sales_transactions', 'stock_inventory') AS target,
        row_number() OVER (PARTITION BY section ORDER BY row_index) AS id,
        transaction_date, month_year, customer_name, style, sku, size,

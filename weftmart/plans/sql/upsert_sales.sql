@@ -16,6 +16,7 @@ UNION ALL
 SELECT id, newest.* EXCLUDE (pending_id, delivered_on), if(changed, 'updated', 'unchanged')
 FROM newest JOIN matches USING (pending_id)
 UNION ALL
-SELECT (SELECT ifnull(max(id), 0) FROM sales_transactions) + row_number() OVER (ORDER BY pending_id),
+SELECT (SELECT ifnull(max(id), 0) FROM sales_transactions)
+           + row_number() OVER (ORDER BY pending_id),
        * EXCLUDE (pending_id, delivered_on), 'inserted'
 FROM newest ANTI JOIN matches USING (pending_id)

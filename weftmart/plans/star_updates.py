@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from weftmart.operators.ordering import nulls_last, number_rows
 from weftmart.plans.loading import is_after
 from weftmart.session import map_concurrently
-from weftmart.sources.scratch import materialize
+from weftmart.sources.scratch import materialize, temporary_storage
 from weftmart.warehouse import dimensions, facts
 from weftmart.warehouse.models import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, STG_SALES, STG_STOCK
 from weftmart.warehouse.store import Warehouse
@@ -44,6 +44,7 @@ _PRODUCT_TOTALS: Combine = {
 }
 
 
+@temporary_storage()
 def extend_star(warehouse: Warehouse) -> DataFrame:
     """Bring both dimensions and then the facts up to the raw tables. Returns the new fact rows."""
     sales = warehouse.read(STG_SALES)
@@ -54,9 +55,10 @@ def extend_star(warehouse: Warehouse) -> DataFrame:
     products = warehouse.read(DIM_PRODUCT, bookkeeping=True)
     new_facts = facts.fact_sales(lines, warehouse.read(DIM_CUSTOMER), products, after=last_id)
     warehouse.append(FACT_SALES, new_facts)
-    return new_facts
+    return warehouse.read(FACT_SALES, bookkeeping=True).filter(F.col("sale_id") > last_id)
 
 
+@temporary_storage()
 def merge_customers(warehouse: Warehouse, sales: DataFrame) -> None:
     """Add the unseen staged lines to the customer dimension, noting everyone's previous tier."""
     stored = warehouse.read(DIM_CUSTOMER, bookkeeping=True)
@@ -70,6 +72,7 @@ def merge_customers(warehouse: Warehouse, sales: DataFrame) -> None:
     warehouse.replace(DIM_CUSTOMER, dimensions.describe_customers(merged))
 
 
+@temporary_storage()
 def merge_products(warehouse: Warehouse, sales: DataFrame) -> None:
     """Add the unseen staged lines to the product dimension, and renew its stock figures."""
     stored = warehouse.read(DIM_PRODUCT, bookkeeping=True)

@@ -2,15 +2,17 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftmart.functions.amounts import breaks_amount_rule, list_amount, or_zero, total
+from weftmart.functions.amounts import breaks_amount_rule, list_amount, or_zero, ratio, total
 from weftmart.functions.dates import in_calendar, month_key
 from weftmart.functions.labels import size_label
+from weftmart.functions.text import or_empty
 from weftmart.schemas import SALES_KEY, TOTAL
 
 _AMOUNTS = ("quantity", "unit_price", "gross_amount")
+_MONTH_LABEL = r"\A(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)-[0-9]{2}\z"
 
 
 def amount_failures(facts: DataFrame) -> DataFrame:
@@ -77,6 +79,45 @@ def fanout(sales: DataFrame) -> DataFrame:
     )
 
 
+def month_labels(sales: DataFrame) -> DataFrame:
+    """Per month of sale, the lines whose sender's month label is right, wrong or of no use.
+
+    The fact table carries the label unchecked, so a report that groups by it misplaces these.
+    """
+    label = F.upper(F.trim("month_year"))
+    finding = (
+        F.when(or_empty(label) == "", "missing")
+        .when(label == F.upper(F.date_format("month", "MMM-yy")), "agrees")
+        .when(label.rlike(_MONTH_LABEL), "other_month")
+        .otherwise("free_text")
+    )
+    return (
+        sales.groupBy(F.trunc("transaction_date", "month").alias("month"), "month_year")
+        .agg(F.count("*").alias("lines"), F.sum("gross_amount").alias("revenue"))
+        .groupBy(month_key("month").alias("month_key"), finding.alias("finding"))
+        .agg(F.sum("lines").alias("line_count"), total("revenue").alias("revenue"))
+    )
+
+
+def load_lags(raw: DataFrame) -> DataFrame:
+    """How many days after their date rows were loaded, and the share that had come by each lag.
+
+    It tells how long a day stays open to late rows. The calendar bounds the number of lags.
+    """
+    lag = F.date_diff(F.to_date("loaded_at"), "transaction_date").alias("lag_days")
+    by_lag = Window.orderBy("lag_days")
+    everything = by_lag.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = F.sum("row_count")
+    return (
+        raw.groupBy(lag)
+        .agg(F.count("*").alias("row_count"), total("gross_amount").alias("revenue"))
+        .dropna(subset="lag_days")
+        .withColumns({"arrived": rows.over(by_lag), "all_rows": rows.over(everything)})
+        .withColumn("arrived_pct", ratio("100 * arrived", "all_rows", "decimal(5,2)"))
+        .drop("arrived", "all_rows")
+    )
+
+
 def reconcile_layers(
     raw: DataFrame, staged: DataFrame, facts: DataFrame, monthly: DataFrame
 ) -> DataFrame:

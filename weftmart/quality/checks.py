@@ -3,6 +3,10 @@
 Each check says what a row has to put forward, if anything: a null, a value that isn't accepted, a
 value that must be unique or must have a parent. Equal values are counted before the shuffle, so a
 value that fills a third of a table costs one row per task.
+
+Ids are all different, so counting wouldn't shrink them. But they are dense, and travel as bits of
+a mask, 64 to a row. That shows exactly whether a check on them fails, though not how often; only
+if it does is it run again, value by value.
 """
 
 from collections import defaultdict
@@ -14,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from weftmart.operators.joins import lookup
 
@@ -64,22 +69,14 @@ class Failures(NamedTuple):
     values: int = 0
 
 
-def count_failures(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> list[Failures]:
-    """The failures of each check, in the order of the checks."""
-    if not checks:
-        return []
-    unique = [number for number, check in enumerate(checks) if check.kind is Kind.UNIQUE]
-    tolerated = F.when(F.col("check_no").isin(unique), 1).otherwise(0)
-    failed = (
-        _evidence(checks, tables)
-        .groupBy("check_no", "value")
-        .agg(F.count("*").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
-        .filter((F.col("rows") > tolerated) & ~F.col("has_parent"))
-        .groupBy("check_no")
-        .agg(F.sum("rows"), F.count("value"))
-    )
-    found = {number: Failures(rows, values) for number, rows, values in failed.collect()}
-    return [found.get(number, Failures()) for number in range(len(checks))]
+def count_failures(
+    checks: Sequence[Check], tables: Mapping[str, DataFrame]
+) -> dict[Check, Failures]:
+    """The failures of each check."""
+    masked = {check for check in checks if _compares_ids(check, tables)}
+    found = _count(checks, tables, masked)
+    failed = [check for check in checks if check in masked and found[check].rows]
+    return found | _count(failed, tables, masked=set())
 
 
 def failing_rows(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -109,18 +106,56 @@ def _is_suspect(check: Check) -> Column:
             return value.isNotNull()
 
 
-def _evidence(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A row per check and suspect value, and per value of a parent column."""
+def _compares_ids(check: Check, tables: Mapping[str, DataFrame]) -> bool:
+    is_whole = isinstance(tables[check.table].schema[check.column].dataType, IntegralType)
+    return is_whole and check.kind in (Kind.UNIQUE, Kind.RELATIONSHIPS)
+
+
+def _count(
+    checks: Sequence[Check], tables: Mapping[str, DataFrame], masked: set[Check]
+) -> dict[Check, Failures]:
+    if not checks:
+        return {}
+    unique = [number for number, check in enumerate(checks) if check.kind is Kind.UNIQUE]
+    repeated, unmatched = F.expr("rows > bit_count(bits)"), F.expr("bits & ~parent_bits != 0")
+    failed = (
+        _evidence(checks, tables, masked)
+        .groupBy("check_no", "mask_no", "value")
+        .agg(
+            F.count_if(F.col("bits") != 0).alias("rows"),
+            F.bit_or("bits").alias("bits"),
+            F.bit_or("parent_bits").alias("parent_bits"),
+        )
+        .filter(F.when(F.col("check_no").isin(unique), repeated).otherwise(unmatched))
+        .groupBy("check_no")
+        .agg(F.sum("rows"), F.count("value"))
+    )
+    found = {number: Failures(rows, values) for number, rows, values in failed.collect()}
+    return {check: found.get(number, Failures()) for number, check in enumerate(checks)}
 
-    def entry(number: int, column: str, is_parent: bool) -> Column:
-        value = f"CAST(`{column}` AS string)"
-        return F.expr(f"struct({number} AS check_no, {value} AS value, {is_parent} AS is_parent)")
 
+def _evidence(
+    checks: Sequence[Check], tables: Mapping[str, DataFrame], masked: set[Check]
+) -> DataFrame:
+    """A row per check and suspect value, and per value of a parent column."""
     entries = defaultdict(list)
     for number, check in enumerate(checks):
-        entries[check.table].append(F.when(_is_suspect(check), entry(number, check.column, False)))
+        suspect = _entry(number, check.column, check in masked, is_parent=False)
+        entries[check.table].append(F.when(_is_suspect(check), suspect))
         if check.kind is Kind.RELATIONSHIPS:
             table, column = check.parent
-            entries[table].append(entry(number, column, True))
+            entries[table].append(_entry(number, column, check in masked, is_parent=True))
     per_table = (tables[name].select(F.inline(F.array(*found))) for name, found in entries.items())
     return reduce(DataFrame.unionByName, per_table).filter(F.col("check_no").isNotNull())
+
+
+def _entry(check_no: int, column: str, is_masked: bool, is_parent: bool) -> Column:
+    """A value as one bit: of the mask for its run of 64 ids, or of a mask that it has to itself."""
+    mask_no, value, bit = "0", f"`{column}`", "1L"
+    if is_masked:
+        mask_no, value, bit = f"shiftright({value}, 6)", "NULL", f"shiftleft(1L, int({value} & 63))"
+    bits, parent_bits = ("0L", bit) if is_parent else (bit, "0L")
+    return F.expr(
+        f"struct({check_no} AS check_no, bigint({mask_no}) AS mask_no, string({value}) AS value,"
+        f" {bits} AS bits, {parent_bits} AS parent_bits)"
+    )

@@ -28,7 +28,7 @@ def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     checks = list(dict.fromkeys(check for check in declared.values() if check))
     results = {
         check: (*found, check.status(found.rows))
-        for check, found in zip(checks, count_failures(checks, tables), strict=True)
+        for check, found in count_failures(checks, tables).items()
     }
     invalid = (None, None, "invalid")
     rows = [(rule_id, *results.get(check, invalid)) for rule_id, check in declared.items()]

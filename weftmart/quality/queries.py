@@ -49,6 +49,16 @@ def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.fanout(staged_sales(spark, data_dir))
 
 
+def month_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue per month whose sender's month label agrees with their date or doesn't."""
+    return audits.month_labels(staged_sales(spark, data_dir))
+
+
+def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late sales rows were loaded, with the share that had arrived by then."""
+    return audits.load_lags(read_table(spark, data_dir, "sales_transactions"))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue per month from the raw table through to the monthly report."""
     raw = read_table(spark, data_dir, "sales_transactions")

@@ -33,7 +33,8 @@ WITH counted AS (
     LEFT JOIN counted p ON p.tbl = parent_table AND p.col = parent_column AND p.value = c.value
     WHERE CASE WHEN c.value IS NULL THEN kind = 'not_null'
                WHEN kind = 'unique' THEN c.n > 1
-               WHEN kind = 'accepted_values' THEN NOT coalesce(list_contains(accepted, c.value), false)
+               WHEN kind = 'accepted_values'
+                   THEN NOT coalesce(list_contains(accepted, c.value), false)
                WHEN kind = 'relationships' THEN p.value IS NULL END
 ), results AS (
     SELECT rule_id, coalesce(sum(n), 0)::BIGINT AS failing_rows, count(value) AS failing_values

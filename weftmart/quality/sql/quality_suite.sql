@@ -84,7 +84,8 @@ WITH counted AS (
                         END), 0)::BIGINT AS failures
     FROM checks k
     LEFT JOIN counted c ON c.model = k.model AND c.column_name = k.column_name
-    LEFT JOIN counted p ON p.model = k.parent AND p.column_name = k.column_name AND p.value = c.value
+    LEFT JOIN counted p
+        ON p.model = k.parent AND p.column_name = k.column_name AND p.value = c.value
     GROUP BY ALL
     UNION ALL
     SELECT 'fact_sales', 'gross_amount', 'business_rule', 'error', count(*)

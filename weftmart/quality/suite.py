@@ -1,16 +1,18 @@
 """The checks that the warehouse must pass before anything is exported from it."""
 
 import logging
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weftmart.functions.amounts import breaks_amount_rule
 from weftmart.functions.labels import STOCK_STATUSES, TIERS
-from weftmart.quality.checks import Check, Kind, Severity, count_failures, failing_rows
+from weftmart.quality.checks import Check, Failures, Kind, Severity, count_failures, failing_rows
 from weftmart.schemas import small_frame
-from weftmart.warehouse.models import DATASETS
+from weftmart.session import map_concurrently
+from weftmart.warehouse.models import DATASETS, LAYERS
 from weftmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -114,9 +116,23 @@ class SuiteResult:
 
 
 def run_suite(warehouse: Warehouse) -> SuiteResult:
-    """Run all checks on a built warehouse and log those that don't pass."""
+    """Run all checks on a built warehouse and log those that don't pass.
+
+    Tables and staging views are checked in one query. Each reporting view gets its own, because
+    Spark would plan the whole query anew after every one of the view's shuffles.
+    """
+
+    def run(checks: Sequence[Check]) -> dict[Check, Failures]:
+        return count_failures(checks, _datasets(warehouse, checks))
+
+    reports = [model.name for model in LAYERS["analytics"]]
+    batches = [[check for check in SUITE if check.table not in reports]]
+    batches += [[check for check in SUITE if check.table == report] for report in reports]
+    counted = ChainMap(*map_concurrently(warehouse.spark, run, batches))
+
     failures = {}
-    for check, found in zip(SUITE, count_failures(SUITE, _datasets(warehouse)), strict=True):
+    for check in SUITE:
+        found = counted[check]
         by_value = check.kind in (Kind.UNIQUE, Kind.ACCEPTED_VALUES)
         failures[check] = found.values if by_value else found.rows
         if found.rows:
@@ -129,12 +145,14 @@ def rows_failing(warehouse: Warehouse, model: str, column: str, kind: str) -> Da
     """The rows behind one check of the suite."""
     for check in SUITE:
         if (check.table, check.column, check.kind) == (model, column, kind):
-            return failing_rows(check, _datasets(warehouse))
+            return failing_rows(check, _datasets(warehouse, [check]))
     raise LookupError(f"the suite has no {kind} check on {model}.{column}")
 
 
-def _datasets(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {name: warehouse.read(model) for name, model in DATASETS.items()}
+def _datasets(warehouse: Warehouse, checks: Sequence[Check]) -> dict[str, DataFrame]:
+    parents = {check.parent[0] for check in checks if check.parent}
+    names = {check.table for check in checks} | parents
+    return {name: warehouse.read(DATASETS[name]) for name in names}
 
 
 def _describe(check: Check) -> str:

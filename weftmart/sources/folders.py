@@ -1,4 +1,4 @@
-"""Folders on whichever file system Spark is configured for. Nothing here deletes anything."""
+"""Folders on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -24,31 +24,31 @@ class Folder:
 
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same to every process."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.makeQualified(path).toString()
 
     def exists(self) -> bool:
         """Whether anything is stored under the path."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names of the children; none if the folder is absent."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
         return sorted(child.getPath().getName() for child in file_system.listStatus(path))
 
     def create(self) -> None:
         """Make the folder and its parents."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         if not file_system.mkdirs(path):
             raise OSError(f"could not create {self.path}")
 
     def rename_to(self, target: Folder) -> None:
         """Give the folder a new path that is not taken yet."""
-        file_system, path = self._resolve()
-        _, target_path = target._resolve()
+        file_system, path = self.resolve()
+        _, target_path = target.resolve()
         if file_system.exists(target_path):
             raise FileExistsError(target.path)
         file_system.mkdirs(target_path.getParent())
@@ -70,6 +70,7 @@ class Folder:
         if draft.exists():
             draft.rename_to(current)
 
-    def _resolve(self) -> tuple:
+    def resolve(self) -> tuple:
+        """Hadoop's file system and path objects for the folder."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from weftmart.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named in ``spark.checkpoint.dir``.
@@ -40,8 +45,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet, so that later passes read only the columns they need."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute the rows once into Parquet, so that later passes read only the columns they need.
+
+    Spark also learns their true size. If they are small enough it broadcasts them in a join,
+    where it would otherwise shuffle the other side before finding that out.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    _made_in_block.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_storage() -> Iterator[None]:
+    """Remove the new folders that ``materialize`` makes inside a block or function when it ends.
+
+    Nothing that outlives the block may still read them. This is all the library ever deletes.
+    """
+    made: list[Folder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            file_system, path = folder.resolve()
+            file_system.delete(path, True)

@@ -1,6 +1,6 @@
 """Taking data in as it arrives: report files, extracted rows, deliveries and raw sales."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftmart.functions.amounts import is_amount_mismatch, total
@@ -12,7 +12,7 @@ from weftmart.schemas import REPORT_LINES, SALES_KEY
 from weftmart.session import map_concurrently
 from weftmart.sources.folders import Folder
 from weftmart.sources.report_files import number_lines
-from weftmart.sources.scratch import materialize
+from weftmart.sources.scratch import materialize, temporary_storage
 from weftmart.sources.tables import StoredTable
 from weftmart.streaming.sinks import StreamJob, append_batch, appending, merging
 from weftmart.warehouse.staging import VALID_SALE, stage_sales
@@ -34,8 +34,9 @@ def ingest_reports(text: DataFrame, folder: Folder) -> StreamJob:
     """
     tables = {name: StoredTable(folder / name, columns) for name, columns in REPORT_TABLES.items()}
 
+    @temporary_storage()
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(sections.parse_lines(number_lines(batch)))
+        parsed = materialize(sections.parse_lines(number_lines(batch), from_zero=True))
         rejected = F.col("outcome") == sections.REJECTED_REPORT
         status = F.when(rejected, "rejected").otherwise("accepted").alias("status")
         outputs = {
@@ -49,17 +50,7 @@ def ingest_reports(text: DataFrame, folder: Folder) -> StreamJob:
         _append_all(tables, outputs, batch_id)
 
     def read() -> DataFrame:
-        sales, stock = (tables[section.name].read().groupBy("report_id") for section in SECTIONS)
-        sold = sales.agg(F.count("*").alias("sales_rows"), total("gross_amount").alias("sales_revenue"))
-        stocked = stock.agg(F.count("*").alias("stock_rows"), F.sum("stock").alias("stock_total"))
-        return (
-            tables["reports"]
-            .read()
-            .join(sold, "report_id", "left")
-            .join(stocked, "report_id", "left")
-            .select("report_id", "status", "sales_rows", "stock_rows", "sales_revenue", "stock_total")
-            .fillna(0)
-        )
+        return _report_totals(*(tables[name].read() for name in ("reports", "sales", "stock")))
 
     return StreamJob(text, folder, write_batch, read)
 
@@ -102,7 +93,7 @@ def stage_with_checks(raw: DataFrame, folder: Folder) -> StreamJob:
 
 
 def _triage(raw: DataFrame) -> dict[str, DataFrame]:
-    valid: Column = F.coalesce(F.expr(VALID_SALE), F.lit(False))
+    valid = F.coalesce(F.expr(VALID_SALE), F.lit(False))
     load_day = F.to_date("loaded_at")
     late = F.date_diff(load_day, "transaction_date") > LATE_AFTER_DAYS
     counts = raw.groupBy(F.coalesce(load_day.cast("string"), F.lit(UNDATED)).alias("load_day")).agg(
@@ -115,8 +106,25 @@ def _triage(raw: DataFrame) -> dict[str, DataFrame]:
     return {"staged": stage_sales(raw), "rejected": raw.filter(~valid), "counts": counts}
 
 
+def _report_totals(reports: DataFrame, sales: DataFrame, stock: DataFrame) -> DataFrame:
+    sold = sales.groupBy("report_id").agg(
+        F.count("*").alias("sales_rows"), total("gross_amount").alias("sales_revenue")
+    )
+    stocked = stock.groupBy("report_id").agg(
+        F.count("*").alias("stock_rows"), F.sum("stock").alias("stock_total")
+    )
+    return (
+        reports.join(sold, "report_id", "left")
+        .join(stocked, "report_id", "left")
+        .select("report_id", "status", "sales_rows", "stock_rows", "sales_revenue", "stock_total")
+        .fillna(0)
+    )
+
+
 def _append_all(
     tables: dict[str, StoredTable], outputs: dict[str, DataFrame], batch_id: int
 ) -> None:
-    spark = next(iter(outputs.values())).sparkSession
-    map_concurrently(spark, lambda name: append_batch(tables[name], outputs[name], batch_id), tables)
+    def append(name: str) -> None:
+        append_batch(tables[name], outputs[name], batch_id)
+
+    map_concurrently(next(iter(outputs.values())).sparkSession, append, tables)

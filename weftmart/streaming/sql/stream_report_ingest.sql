@@ -1,4 +1,5 @@
--- uses: numbered_sales_section as sales_extract, numbered_stock_section as stock_extract, typed_rows
+-- uses: numbered_sales_section as sales_extract, numbered_stock_section as stock_extract
+-- uses: typed_rows
 WITH kept AS (
     SELECT DISTINCT ON (section, report_id, transaction_date, customer_name, sku, size) *
     FROM typed_rows

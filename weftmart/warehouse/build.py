@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from weftmart.schemas import TOTAL
 from weftmart.session import map_concurrently
+from weftmart.sources.scratch import temporary_storage
 from weftmart.warehouse.models import MODELS
 from weftmart.warehouse.store import Model, Table, Warehouse
 
@@ -23,7 +24,7 @@ def build_models(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> None
 
     Pass one of ``models.LAYERS`` to build it alone; the layers below it must exist.
     """
-    order = TopologicalSorter({model: set(model.inputs.values()) & set(models) for model in models})
+    order = TopologicalSorter({model: model.upstream() & set(models) for model in models})
     order.prepare()
     while ready := order.get_ready():
         map_concurrently(warehouse.spark, partial(_build_model, warehouse), ready)
@@ -43,6 +44,7 @@ def control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (totals(name, rows) for name, rows in datasets.items()))
 
 
+@temporary_storage()
 def _build_model(warehouse: Warehouse, model: Model) -> None:
     if isinstance(model, Table):
         inputs = {

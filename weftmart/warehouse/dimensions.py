@@ -178,10 +178,14 @@ def customer_keys(sales: DataFrame) -> DataFrame:
     return number_rows(names, nulls_last(*CUSTOMER_GRAIN), "customer_key")
 
 
+def distinct_products(sales: DataFrame) -> DataFrame:
+    """Just the grain of ``dim_product``."""
+    return _product_lines(sales).select(*PRODUCT_GRAIN).distinct()
+
+
 def product_keys(sales: DataFrame) -> DataFrame:
     """Just the grain and keys of ``dim_product``, on which stock has no effect."""
-    products = _product_lines(sales).select(*PRODUCT_GRAIN).distinct()
-    return number_rows(products, nulls_last(*PRODUCT_GRAIN), "product_key")
+    return number_rows(distinct_products(sales), nulls_last(*PRODUCT_GRAIN), "product_key")
 
 
 def dimension_keys(sales: DataFrame) -> list[DataFrame]:

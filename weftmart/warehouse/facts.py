@@ -16,7 +16,8 @@ from weftmart.functions.labels import UNKNOWN_SIZE, size_label
 from weftmart.operators.joins import lookup
 from weftmart.operators.ordering import nulls_last, number_rows
 from weftmart.schemas import AMOUNT, QUANTITY, SALES_KEY, TOTAL
-from weftmart.warehouse.dimensions import CUSTOMER_GRAIN, PRODUCT_GRAIN
+from weftmart.sources.scratch import materialize
+from weftmart.warehouse.dimensions import CUSTOMER_GRAIN, PRODUCT_GRAIN, distinct_products
 
 FACT_COLUMNS = {
     "sale_id": "bigint",
@@ -38,19 +39,15 @@ FACT_COLUMNS = {
 }
 FACT_BOOKKEEPING = {"raw_id": "bigint"}
 
+SHARED_SKU_COLUMNS = {"shared_sku": "string", "shared_size": "string", "products": "bigint"}
+
 # The rows and measures of the fact table straight from staged sales, the customer's name standing
 # in for their key. A report that only aggregates gets the same figures without any global sort.
 UNKEYED_FACTS_VIEW = f"""
-    WITH shared AS (
-        SELECT sku AS shared_sku, nvl(size, '{UNKNOWN_SIZE}') AS shared_size, count(*) AS products
-        FROM (SELECT DISTINCT sku, style, size FROM {{sales}} WHERE sku IS NOT NULL)
-        GROUP BY ALL
-        HAVING products > 1
-    )
     SELECT {date_key_sql("transaction_date")} AS date_key, transaction_date AS sale_date,
            customer_name AS customer_key, sku, size, quantity, unit_price, gross_amount
     FROM {{sales}}
-    LEFT JOIN shared ON sku <=> shared_sku AND nvl(size, '{UNKNOWN_SIZE}') <=> shared_size
+    LEFT JOIN {{shared}} ON sku <=> shared_sku AND nvl(size, '{UNKNOWN_SIZE}') <=> shared_size
     LATERAL VIEW explode(sequence(1, nvl(products, 1))) AS product_no
 """
 
@@ -87,9 +84,21 @@ def one_per_line(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
+def shared_skus(sales: DataFrame) -> DataFrame:
+    """The SKUs and sizes that match more than one product, with the number of those products."""
+    return (
+        distinct_products(sales)
+        .groupBy("sku", size_label("staged_size"))
+        .count()
+        .toDF(*SHARED_SKU_COLUMNS)
+        .filter("products > 1")
+    )
+
+
 def unkeyed_facts(sales: DataFrame) -> DataFrame:
     """``UNKEYED_FACTS_VIEW`` over the given staged lines."""
-    return sales.sparkSession.sql(UNKEYED_FACTS_VIEW, sales=sales)
+    shared = materialize(shared_skus(sales))
+    return sales.sparkSession.sql(UNKEYED_FACTS_VIEW, sales=sales, shared=shared)
 
 
 def _with_keys(lines: DataFrame, customers: DataFrame, after: int) -> DataFrame:

@@ -64,9 +64,19 @@ SIZE_DISTRIBUTION = View(
     WAREHOUSE, "size_distribution", reports.SIZE_DISTRIBUTION_VIEW, inputs={"facts": FACT_SALES}
 )
 
-# Stands in for FACT_SALES where a single report is wanted and no star schema has been built.
+# These stand in for FACT_SALES where a single report is wanted and no star schema has been built.
+SHARED_SKUS = Table(
+    STAGING,
+    "shared_skus",
+    facts.SHARED_SKU_COLUMNS,
+    compute=facts.shared_skus,
+    inputs={"sales": STG_SALES},
+)
 UNKEYED_FACTS = View(
-    STAGING, "unkeyed_facts", facts.UNKEYED_FACTS_VIEW, inputs={"sales": STG_SALES}
+    STAGING,
+    "unkeyed_facts",
+    facts.UNKEYED_FACTS_VIEW,
+    inputs={"sales": STG_SALES, "shared": SHARED_SKUS},
 )
 
 RAW_TABLES = (RAW_SALES, RAW_STOCK)

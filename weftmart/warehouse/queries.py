@@ -98,4 +98,5 @@ def _build_and_read(spark: SparkSession, data_dir: str, model: Model, *inputs: M
 
 
 def _report_without_star(spark: SparkSession, data_dir: str, report: View) -> DataFrame:
-    return _build_and_read(spark, data_dir, replace(report, inputs={"facts": models.UNKEYED_FACTS}))
+    unkeyed = replace(report, inputs={"facts": models.UNKEYED_FACTS})
+    return _build_and_read(spark, data_dir, unkeyed, models.SHARED_SKUS)

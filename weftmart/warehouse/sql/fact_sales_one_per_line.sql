@@ -1,6 +1,7 @@
 -- uses: dim_date, dim_customer, sold_products
 SELECT row_number() OVER (
-           ORDER BY transaction_date, customer_name, line.sku NULLS LAST, line.size NULLS LAST, raw_id
+           ORDER BY transaction_date, customer_name, line.sku NULLS LAST, line.size NULLS LAST,
+                    raw_id
        ) AS sale_id,
        raw_id,
        (SELECT date_key FROM dim_date WHERE full_date = transaction_date) AS date_key,

@@ -1,5 +1,6 @@
 SELECT t.id AS raw_id,
-       md5(concat(t.id, '|', t.transaction_date, '|', t.customer_name, '|', t.sku)) AS transaction_id,
+       md5(concat(t.id, '|', t.transaction_date, '|', t.customer_name, '|', t.sku))
+           AS transaction_id,
        t.transaction_date, strftime(t.transaction_date, '%Y-%m') AS month_key, t.month_year,
        upper(trim(COLUMNS(['customer_name', 'style', 'sku', 'size']), ' ')),
        t.quantity, t.unit_price, t.gross_amount, t.loaded_at

@@ -17,6 +17,8 @@ RAW = "raw"
 STAGING = "staging"
 WAREHOUSE = "warehouse"
 
+_CATALOG_LOCK = RLock()
+
 
 @dataclass(frozen=True, eq=False)
 class Model:
@@ -31,6 +33,10 @@ class Model:
         """The name by which SQL finds it."""
         return f"{self.namespace}.{self.name}"
 
+    def upstream(self) -> set[Model]:
+        """Everything it is made from, directly or through other datasets."""
+        return {found for source in self.inputs.values() for found in {source, *source.upstream()}}
+
 
 @dataclass(frozen=True, eq=False)
 class Table(Model):
@@ -67,7 +73,6 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self._seeds = seeds or {}
         self._published: set[Model] = set()
-        self._catalog_lock = RLock()
 
     def read(self, model: Model, bookkeeping: bool = False) -> DataFrame:
         """The present rows of a table or view; a table's bookkeeping columns only on request."""
@@ -107,11 +112,12 @@ class Warehouse:
 
     def publish(self, model: Model) -> None:
         """Point the model's name in the catalog at this warehouse."""
-        with self._catalog_lock:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {model.namespace} LOCATION {{path}}",
-                path=(self.folder / model.namespace).uri(),
-            )
+        with _CATALOG_LOCK:
+            if not self.spark.catalog.databaseExists(model.namespace):
+                self.spark.sql(
+                    f"CREATE DATABASE IF NOT EXISTS {model.namespace} LOCATION {{path}}",
+                    path=(self.folder / model.namespace).uri(),
+                )
             if isinstance(model, View):
                 self._publish_view(model)
             else:
