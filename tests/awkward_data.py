@@ -12,8 +12,8 @@ from weftmart.schemas import SALES_HEADINGS, STOCK_HEADINGS
 
 NAMES = [
     *["Ann", "ANN", " ann ", "Anne", "Bnne", "Ann\t", "\xa0Ann", "", "  ", "X", "null", "NaN"],
-    *['Bo "B", & Co', "back\\slash\\", "two\nlines", "cr\rlf\r\nend", "#first", '"', "Émile", "衣料"],
-    *["Ａ", "\U0001f9f5", "\U0001f9f5s", "L" * 201],
+    *['Bo "B", & Co', "back\\slash\\", "two\nlines", "cr\rlf\r\nend", "#first", '"', "Émile"],
+    *["衣料", "Ａ", "\U0001f9f5", "\U0001f9f5s", "L" * 201],
 ]
 STYLES = [None, "", "A1", "a1 ", "B2", "C3", "D4", "E5", "F6", "G7", "H8"]
 SKUS = [None, "", " ", "A1-KR-M", "a1-kr-m", "B2-KR-L", "C3-KR-", "-KR-S", "D4-WV-S", "NULL"]
@@ -122,7 +122,7 @@ def _text_row(rng: random.Random, number: int) -> dict:
         "row_index": number,
         "date_text": rng.choice(DATE_TEXTS + DATE_TEXTS[:3] * 5),
         "month_text": rng.choice([None, " Jun-21", "M" * 20, "\U0001f9f5" * 21]),
-        "customer_text": rng.choice([None, *NAMES, *["Ann", " Ann　"] * 10]),
+        "customer_text": rng.choice([None, *NAMES, *["Ann", " Ann\u3000"] * 10]),
         "style_text": rng.choice(STYLES[:5]),
         "sku_text": rng.choice(SKUS),
         "size_text": rng.choice(SIZES),
@@ -131,14 +131,15 @@ def _text_row(rng: random.Random, number: int) -> dict:
 
 
 def _reports(rng: random.Random) -> dict[int, list[str]]:
-    faults = ["", " \t", "7,06-05-21", '8,06-05-21,"open', '9,06-05-21,a"b', "1,06-05-21" + "," * 12]
+    faults = ["", " \t", "7,06-05-21", '8,06-05-21,"open', '9,06-05-21,a"b', "1,6-5-21" + "," * 12]
     summary = ["0,Style,Count,,,,,,,", "", "1,06-05-21,Jun-21,Ann,A1,A1-KR-M,M,1,1,1"]
 
     def field(value: str | None) -> str:
         if value is None:
             return rng.choice(["", "N/A", '"NULL"', "nan", '""'])
         value = value.replace("\n", " ")
-        quote = "," in value or '"' in value or ("-" not in value and rng.random() < 0.1 and value.strip())
+        must_quote = "," in value or '"' in value
+        quote = must_quote or ("-" not in value and rng.random() < 0.1 and value.strip())
         return '"' + value.replace('"', '""') + '"' if quote else value
 
     def section(header: str, length: int) -> list[str]:

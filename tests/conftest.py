@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
+from tests.support import settings, write_tables
 from weftmart.session import local_session
 from weftmart.sources.folders import Folder
 from weftmart.warehouse.store import Warehouse
@@ -17,7 +17,11 @@ def spark(tmp_path_factory):
     session = local_session(
         4,
         {
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
+            # On a few rows, the optimising compiler costs more time than its code saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -52,6 +56,18 @@ def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Plan a few rows as Spark plans a large table: many partitions, and nothing broadcast."""
+    large = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large):
+        yield
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))

@@ -1,9 +1,10 @@
 """Building small inputs and comparing results."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from weftmart.schemas import AMOUNT, INPUT_TABLES, QUANTITY
+from weftmart.schemas import AMOUNT, INPUT_TABLES, QUANTITY, ddl
 
 SALES_HEADER = "index,DATE,Months,CUSTOMER,Style,SKU,Size,PCS,RATE,GROSS AMT"
 STOCK_HEADER = "index,CUSTOMER,DATE,Months,Style,SKU,PCS,RATE,GROSS AMT,Stock"
@@ -59,6 +60,27 @@ def report_rows(reports: Mapping[int, Sequence[str]]) -> list[dict]:
     ]
 
 
+def report_text(sales: Sequence[tuple], stock: Sequence[tuple] = ()) -> str:
+    """A sound report. Each line is given as its date, its customer and its billed amount."""
+    return "\n".join(
+        [
+            SALES_HEADER,
+            *(f"0,{day},Jun-21,{name},A1,A1-KR-M,M,1,100,{gross}" for day, name, gross in sales),
+            "0,A1,12,,,,,,,",
+            STOCK_HEADER,
+            *(f"0,{name},{day},Jun-21,A1,A1-KR-M,1,100,{gross},7" for day, name, gross in stock),
+        ]
+    )
+
+
+def deliver(folder: Path, *reports: str) -> str:
+    """Write the texts as report files in a new folder."""
+    folder.mkdir()
+    for number, text in enumerate(reports):
+        (folder / f"report_{number}.csv").write_text(text, encoding="utf-8")
+    return str(folder)
+
+
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """The rows with the columns of the named input table."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in INPUT_TABLES[name].items()})
@@ -67,7 +89,7 @@ def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
     """``arrow_table`` as a DataFrame."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), ddl(INPUT_TABLES[name]))
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
@@ -114,5 +136,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def final_plan(result: DataFrame) -> str:
+    """The plan that Spark ends up running for the result, after adapting it to the data."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _loosely(value):
     return pytest.approx(value, abs=1e-9, rel=1e-9) if isinstance(value, float) else value
