@@ -110,14 +110,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result, or some of its columns, as tuples in ascending order with nulls last."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     rows = zip(*(table[name].to_pylist() for name in columns or table.column_names), strict=True)
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def assert_same_result(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_result(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows; only floating-point values may be close."""
-    actual = result.toArrow()
+    actual = _as_arrow(result)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert rows_of(actual) == [tuple(map(_loosely, row)) for row in rows_of(expected)]
@@ -144,5 +144,9 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _loosely(value):
     return pytest.approx(value, abs=1e-9, rel=1e-9) if isinstance(value, float) else value

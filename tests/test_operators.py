@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows_of, settings
+from weftmart.operators.balance import spread
 from weftmart.operators.components import label_components
 from weftmart.operators.cooccurrence import frequent_pairs
 from weftmart.operators.joins import as_of, lookup
@@ -107,6 +108,13 @@ def test_the_median_is_exact_and_the_lower_of_two(spark):
     assert rows_of(medians) == [(key, key, median_low(values)) for key, values in groups.items()]
 
 
+def test_only_lopsided_rows_are_spread(spark):
+    even = spark.range(120_000, numPartitions=4)
+    assert spread(even, ["id"]) is even
+    tasks = spread(even.filter("id < 32000"), ["id"]).groupBy(F.spark_partition_id()).count()
+    assert [size for _, size in tasks.collect()] == pytest.approx([8000] * 4, rel=0.05)
+
+
 def test_a_lookup_matches_null_with_null(spark):
     rows = small_frame(spark, [("a",), ("b",), (None,)], {"key": "string"})
     entries = small_frame(spark, [("a", 1), (None, 2)], {"key": "string", "value": "int"})

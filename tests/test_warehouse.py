@@ -113,6 +113,14 @@ def test_reports_show_the_stored_star_until_the_marts_are_built_again(spark, war
     assert spark.table("warehouse.dim_product").columns == list(dimensions.PRODUCT_COLUMNS)
 
 
+def test_two_warehouses_take_turns_in_the_catalog(built, warehouse):
+    other = load(warehouse, SALES[:1]).read_published(models.STG_SALES)
+    own = built.read_published(models.STG_SALES)
+    load(warehouse, SALES[:2])
+    own_again = built.read_published(models.STG_SALES)
+    assert (other.count(), own.count(), own_again.count()) == (1, 4, 4)
+
+
 def test_a_name_that_someone_else_defined_is_left_alone(spark, built):
     spark.sql("CREATE VIEW warehouse.hand_made AS SELECT 1 AS id")
     with pytest.raises(RuntimeError, match="hand_made"):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weftmart.ingest import cleaning, sections
 from weftmart.ingest.cleaning import SALES, SECTIONS, STOCK, Section
+from weftmart.operators.balance import spread
 from weftmart.sources.archive import reread_reports
 from weftmart.sources.datasets import read_table
 from weftmart.sources.scratch import materialize
@@ -31,8 +32,8 @@ def extract_stock_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every delivered line. Faulty lines are written to a quarantine table."""
-    parsed = sections.parse_lines(read_table(spark, data_dir, "report_lines"))
-    judged = materialize(parsed.drop(*sections.TEXT_COLUMNS))
+    lines = spread(read_table(spark, data_dir, "report_lines"), sections.POSITION)
+    judged = materialize(sections.parse_lines(lines).drop(*sections.TEXT_COLUMNS))
     scratch_warehouse(spark).save("set_aside_lines", sections.set_aside_lines(judged), RAW)
     return sections.line_accounting(judged)
 
@@ -81,7 +82,7 @@ def text_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _extract(spark: SparkSession, data_dir: str, section: Section) -> DataFrame:
-    return read_table(spark, data_dir, f"{section.name}_extract")
+    return spread(read_table(spark, data_dir, f"{section.name}_extract"), ROW_ORDER)
 
 
 def _section_of_files(spark: SparkSession, data_dir: str, section: Section) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftmart.functions.amounts import or_zero
@@ -11,12 +11,11 @@ from weftmart.operators.joins import lookup
 from weftmart.operators.ordering import number_rows
 from weftmart.operators.versions import keep_last
 from weftmart.plans.loading import as_loaded, is_after, read_marks
-from weftmart.schemas import SALES_KEY, SALES_VALUES, TOTAL
+from weftmart.schemas import LINE_AMOUNTS, SALES_KEY, SALES_VALUES, TOTAL
 from weftmart.sources.scratch import checkpoint, materialize, temporary_storage
 from weftmart.warehouse.models import RAW_SALES
 from weftmart.warehouse.store import Warehouse
 
-_AMOUNTS = ("quantity", "unit_price", "gross_amount")
 _CORRECTABLE = tuple(name for name in SALES_VALUES if name not in SALES_KEY)
 
 _RECEIPT_COLUMNS = {
@@ -85,7 +84,7 @@ def late_rows(stored: DataFrame, pending: DataFrame) -> DataFrame:
     late_keys = materialize(late.select(*SALES_KEY).distinct())
     versions = checkpoint(
         lookup(stored, late_keys, SALES_KEY, "left_semi")
-        .groupBy(*SALES_KEY, *_AMOUNTS)
+        .groupBy(*SALES_KEY, *LINE_AMOUNTS)
         .agg(F.count("*").alias("equal_rows"))
     )
     keys = versions.groupBy(*SALES_KEY).agg(F.sum("equal_rows").alias("stored_rows"))
@@ -94,7 +93,7 @@ def late_rows(stored: DataFrame, pending: DataFrame) -> DataFrame:
         .when(F.col("stored_rows").isNotNull(), "changed")
         .otherwise("missing")
     )
-    return lookup(lookup(late, keys, SALES_KEY), versions, [*SALES_KEY, *_AMOUNTS]).select(
+    return lookup(lookup(late, keys, SALES_KEY), versions, [*SALES_KEY, *LINE_AMOUNTS]).select(
         "pending_id",
         "transaction_date",
         F.date_diff(mark, "transaction_date").alias("days_behind"),
@@ -106,15 +105,28 @@ def late_rows(stored: DataFrame, pending: DataFrame) -> DataFrame:
 
 @temporary_storage()
 def merge_sales(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
-    """Merge the newest version of each pending line into the raw table by business key.
+    """Replace the raw sales table with its ``merged_rows``.
 
-    Every stored row of a known key takes the new values; an unknown key is inserted. Returns the
-    merged table with an ``action`` per row: ``inserted``, ``updated`` or ``unchanged``.
+    Returns the new table with an ``action`` per row: ``inserted``, ``updated`` or ``unchanged``.
     """
     stored = warehouse.stored(RAW_SALES).read()
-    last_id = read_marks(stored).last_id
+    last_id, now = read_marks(stored).last_id, utc_now()
+    warehouse.replace(RAW_SALES, merged_rows(stored, pending, last_id, now))
+    action = (
+        F.when(F.col("id") > last_id, "inserted")
+        .when(F.col("loaded_at") == now, "updated")
+        .otherwise("unchanged")
+    )
+    return warehouse.read(RAW_SALES).withColumn("action", action)
+
+
+def merged_rows(stored: DataFrame, pending: DataFrame, last_id: int, now: Column) -> DataFrame:
+    """The stored rows after taking in the newest version of each pending line by business key.
+
+    Every stored row of a known key takes the new values. An unknown key is inserted with an id
+    after ``last_id``. Only changed and inserted rows get ``now`` as their load time.
+    """
     newest = materialize(keep_last(pending, SALES_KEY, ["pending_id"]))
-    now = utc_now()
 
     corrections = newest.select(*SALES_KEY, F.struct(*_CORRECTABLE).alias("new"))
     changed = F.col("new") != F.struct(*_CORRECTABLE)
@@ -126,12 +138,4 @@ def merge_sales(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
     known = lookup(stored.select(*SALES_KEY), newest.select(*SALES_KEY), SALES_KEY, "left_semi")
     unknown = lookup(newest, known.distinct(), SALES_KEY, "left_anti")
     inserted = number_rows(unknown, ["pending_id"], "id", last_id).withColumn("loaded_at", now)
-
-    columns = stored.columns
-    warehouse.replace(RAW_SALES, corrected.select(*columns).union(inserted.select(*columns)))
-    action = (
-        F.when(F.col("id") > last_id, "inserted")
-        .when(F.col("loaded_at") == now, "updated")
-        .otherwise("unchanged")
-    )
-    return warehouse.read(RAW_SALES).withColumn("action", action)
+    return corrected.select(*stored.columns).union(inserted.select(*stored.columns))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weftmart.functions.amounts import total
+from weftmart.functions.dates import utc_now
 from weftmart.plans import deliveries, exports, loading, month_store, publishing, star_updates
 from weftmart.plans.drill import refresh_with_stops
 from weftmart.plans.etl import Mode, run_etl
@@ -20,7 +21,7 @@ from weftmart.sources.scratch import checkpoint, scratch_folder
 from weftmart.warehouse import dimensions, facts, models
 from weftmart.warehouse.build import build_models, control_totals
 from weftmart.warehouse.models import scratch_warehouse
-from weftmart.warehouse.staging import stage_pending, staged_sales
+from weftmart.warehouse.staging import stage_pending, stage_sales, staged_sales
 from weftmart.warehouse.store import Table
 
 
@@ -69,15 +70,15 @@ def upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staged sales by month, merge the pending lines and rewrite only their months."""
-    warehouse = scratch_warehouse(spark, data_dir)
+    stored = read_table(spark, data_dir, "sales_transactions")
     pending = read_table(spark, data_dir, "pending_sales")
-    store = warehouse.folder / "sales_by_month"
-    month_store.write_months(store, warehouse.read(models.STG_SALES))
+    store = scratch_folder(spark, "sales-by-month")
+    month_store.write_months(store, stage_sales(stored))
     before = checkpoint(month_store.read_months(store).groupBy("month_key").count())
 
-    deliveries.merge_sales(warehouse, pending)
+    merged = deliveries.merged_rows(stored, pending, loading.read_marks(stored).last_id, utc_now())
     touched = month_store.months_of(pending)
-    month_store.refresh_months(store, warehouse.read(models.STG_SALES), touched)
+    month_store.refresh_months(store, stage_sales(merged), touched)
     return (
         month_store.read_months(store)
         .groupBy("month_key")

@@ -9,16 +9,15 @@ from weftmart.functions.amounts import breaks_amount_rule, list_amount, or_zero,
 from weftmart.functions.dates import in_calendar, month_key
 from weftmart.functions.labels import size_label
 from weftmart.functions.text import or_empty
-from weftmart.schemas import SALES_KEY, TOTAL
+from weftmart.schemas import LINE_AMOUNTS, SALES_KEY, TOTAL
 
-_AMOUNTS = ("quantity", "unit_price", "gross_amount")
 _MONTH_LABEL = r"\A(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)-[0-9]{2}\z"
 
 
 def amount_failures(facts: DataFrame) -> DataFrame:
     """Fact rows that break the amount rule, with the amount that was to be expected."""
     return facts.filter(breaks_amount_rule()).select(
-        "sale_id", "transaction_id", *_AMOUNTS, list_amount().alias("undiscounted_amount")
+        "sale_id", "transaction_id", *LINE_AMOUNTS, list_amount().alias("undiscounted_amount")
     )
 
 
@@ -41,7 +40,7 @@ def stock_orphans(sales: DataFrame, stock: DataFrame) -> DataFrame:
 
 def duplicate_keys(sales: DataFrame) -> DataFrame:
     """Business keys with several staged lines, and the revenue that all but the first add."""
-    versions = sales.groupBy(*SALES_KEY, *_AMOUNTS).agg(
+    versions = sales.groupBy(*SALES_KEY, *LINE_AMOUNTS).agg(
         F.count("*").alias("copies"), F.min("raw_id").alias("raw_id")
     )
     revenue = total(F.col("copies") * F.col("gross_amount"))

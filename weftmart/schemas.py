@@ -14,6 +14,7 @@ TOTAL = "decimal(22,2)"
 
 SALES_KEY = ("transaction_date", "customer_name", "sku", "size")
 STOCK_KEY = ("transaction_date", "customer_name", "sku")
+LINE_AMOUNTS = ("quantity", "unit_price", "gross_amount")
 
 SALES_VALUES = {
     "transaction_date": "date",

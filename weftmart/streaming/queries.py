@@ -19,8 +19,10 @@ from weftmart.warehouse.models import DIM_CUSTOMER, DIM_PRODUCT, scratch_warehou
 def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report file that lands in a folder: whether it was accepted, and what it added."""
     inbox = scratch_folder(spark, "inbox")
-    write_reports(read_table(spark, data_dir, "report_lines"), inbox.path, lines_per_part=None)
-    text = watch_reports(spark, inbox.path, files_per_batch=ceil(len(inbox.names()) / DELIVERIES))
+    lines = read_table(spark, data_dir, "report_lines")
+    write_reports(lines, inbox.path, lines_per_part=None)
+    reports = lines.select("report_id").distinct().count()
+    text = watch_reports(spark, inbox.path, files_per_batch=ceil(reports / DELIVERIES) or 1)
     job = intake.ingest_reports(text, scratch_folder(spark, "stream"))
     job.catch_up()
     return job.read()

@@ -98,7 +98,7 @@ def describe_days(days: DataFrame) -> DataFrame:
 def dim_customer(sales: DataFrame) -> DataFrame:
     """One row per staged customer name, with lifetime figures, recency and a revenue tier."""
     keyed = number_rows(customer_totals(sales), nulls_last(*CUSTOMER_GRAIN), "customer_key")
-    return describe_customers(keyed).withColumn("previous_tier", F.lit(None).cast("string"))
+    return describe_customers(keyed).withColumn("previous_tier", F.col("customer_tier"))
 
 
 def customer_totals(sales: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weftmart.functions.amounts import amount_gap, list_amount
 from weftmart.functions.dates import date_key, date_key_sql
 from weftmart.functions.labels import UNKNOWN_SIZE, size_label
+from weftmart.operators.balance import spread
 from weftmart.operators.joins import lookup
 from weftmart.operators.ordering import nulls_last, number_rows
 from weftmart.schemas import AMOUNT, QUANTITY, SALES_KEY, TOTAL
@@ -57,7 +58,8 @@ def fact_sales(
 ) -> DataFrame:
     """One row per staged line and matching product, with ``sale_id`` from ``after + 1`` on."""
     by_size = products.select("sku", size_label("staged_size").alias("shown_size"), "product_key")
-    matched = lookup(sales.withColumn("shown_size", size_label()), by_size, ["sku", "shown_size"])
+    lines = spread(sales, ["raw_id"]).withColumn("shown_size", size_label())
+    matched = lookup(lines, by_size, ["sku", "shown_size"])
     keyed = _with_keys(matched.drop("shown_size", "month_key"), customers, after)
     return keyed.withColumns(
         {"expected_amount": list_amount().cast(TOTAL), "discount_amount": amount_gap().cast(TOTAL)}

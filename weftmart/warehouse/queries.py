@@ -79,8 +79,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eleven models and measure the rows and revenue of each through the catalog."""
-    build_models(scratch_warehouse(spark, data_dir))
-    built = {model.name: spark.table(model.qualified_name) for model in models.MODELS}
+    warehouse = scratch_warehouse(spark, data_dir)
+    build_models(warehouse)
+    built = {model.name: warehouse.read_published(model) for model in models.MODELS}
     kinds = small_frame(
         spark,
         [
@@ -93,8 +94,9 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_and_read(spark: SparkSession, data_dir: str, model: Model, *inputs: Model) -> DataFrame:
-    build_models(scratch_warehouse(spark, data_dir), [*inputs, model])
-    return spark.table(model.qualified_name)
+    warehouse = scratch_warehouse(spark, data_dir)
+    build_models(warehouse, [*inputs, model])
+    return warehouse.read_published(model)
 
 
 def _report_without_star(spark: SparkSession, data_dir: str, report: View) -> DataFrame:

@@ -7,6 +7,7 @@ and streams are the same thing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weftmart.schemas import LINE_AMOUNTS
 from weftmart.sources.datasets import read_table
 
 VALID_STOCK = "transaction_date IS NOT NULL AND customer_name IS NOT NULL"
@@ -17,7 +18,6 @@ _PERIOD = (
     "date_format(transaction_date, 'yyyy-MM') AS month_key",
     "month_year",
 )
-_AMOUNTS = ("quantity", "unit_price", "gross_amount")
 
 
 def _standardised(*columns: str) -> list[str]:
@@ -31,14 +31,14 @@ _SALES_COLUMNS = (
     " AS transaction_id",
     *_PERIOD,
     *_standardised("customer_name", "style", "sku", "size"),
-    *_AMOUNTS,
+    *LINE_AMOUNTS,
     "loaded_at",
 )
 _STOCK_COLUMNS = (
     "id AS raw_id",
     *_PERIOD,
     *_standardised("customer_name", "style", "sku"),
-    *_AMOUNTS,
+    *LINE_AMOUNTS,
     "stock AS stock_level",
     "loaded_at",
 )

@@ -17,6 +17,8 @@ RAW = "raw"
 STAGING = "staging"
 WAREHOUSE = "warehouse"
 
+# All warehouses of a process share one catalog. This is who published each of its names last.
+_publishers: dict[str, Warehouse] = {}
 _CATALOG_LOCK = RLock()
 
 
@@ -72,7 +74,6 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._seeds = seeds or {}
-        self._published: set[Model] = set()
 
     def read(self, model: Model, bookkeeping: bool = False) -> DataFrame:
         """The present rows of a table or view; a table's bookkeeping columns only on request."""
@@ -122,7 +123,13 @@ class Warehouse:
                 self._publish_view(model)
             else:
                 self._publish_table(model)
-            self._published.add(model)
+            _publishers[model.qualified_name] = self
+
+    def read_published(self, model: Model) -> DataFrame:
+        """The model as users of SQL get it, by its name in the catalog."""
+        with _CATALOG_LOCK:
+            self._claim(model)
+            return self.spark.table(model.qualified_name)
 
     def _existing(self, table: Table) -> StoredTable:
         stored = self.stored(table)
@@ -130,9 +137,17 @@ class Warehouse:
             raise MissingTable(f"{table.qualified_name} does not exist in {self.folder.path}")
         return stored
 
+    def _claim(self, model: Model) -> None:
+        """Publish whichever names behind the model point at another warehouse, or at none."""
+        if _publishers.get(model.qualified_name) is not self:
+            self.publish(model)
+        elif isinstance(model, View):
+            for source in model.inputs.values():
+                self._claim(source)
+
     def _publish_view(self, view: View) -> None:
-        for source in set(view.inputs.values()) - self._published:
-            self.publish(source)
+        for source in view.inputs.values():
+            self._claim(source)
         names = {role: source.qualified_name for role, source in view.inputs.items()}
         query = view.sql.format(**names)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view.qualified_name} AS {query}")
