@@ -220,12 +220,15 @@ def test_frequent_pairs_are_exact_when_large_baskets_are_cut_up(spark, min_buyer
     }
     buyers = defaultdict(set)
     for (buyer, _), items in baskets.items():
-        for pair in combinations(sorted(items), 2):
-            buyers[pair].add(buyer)
+        for bought in (*items, *combinations(sorted(items), 2)):
+            buyers[bought].add(buyer)
     rows = [(*basket, item) for basket, items in baskets.items() for item in items]
     purchases = small_frame(spark, rows, dict.fromkeys(["buyer", "day", "item"], "int"))
 
     pairs = frequent_pairs(purchases, min_buyers, tile_items=8)
 
-    counted = ((*pair, len(names)) for pair, names in buyers.items() if len(names) >= min_buyers)
-    assert rows_of(pairs) == sorted(counted)
+    assert rows_of(pairs) == [
+        (a, b, len(buyers[a, b]), len(buyers[a]), len(buyers[b]))
+        for a, b in combinations(range(40), 2)
+        if len(buyers[a, b]) >= min_buyers
+    ]

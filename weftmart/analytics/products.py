@@ -103,12 +103,10 @@ def style_pairs(sales: DataFrame, min_customers: int) -> DataFrame:
     """Pairs of styles that enough customers bought on one day, with the lift over chance."""
     lines = sales.dropna(subset="style").select("customer_name", "transaction_date", "style")
     purchases = checkpoint(lines.toDF("buyer", "day", "item").distinct())
-    buyers = purchases.groupBy("item").agg(F.count_distinct("buyer"))
     everyone = purchases.agg(F.count_distinct("buyer")).scalar()
-
-    pairs = frequent_pairs(purchases, min_customers).toDF("style_a", "style_b", "pair_customers")
-    for side in ("a", "b"):
-        pairs = lookup(pairs, buyers.toDF(f"style_{side}", f"customers_{side}"), [f"style_{side}"])
+    pairs = frequent_pairs(purchases, min_customers).toDF(
+        "style_a", "style_b", "pair_customers", "customers_a", "customers_b"
+    )
     by_chance = F.col("customers_a").cast("double") * F.col("customers_b")
     return pairs.withColumn("lift", F.col("pair_customers").cast("double") * everyone / by_chance)
 

@@ -1,10 +1,12 @@
 """Exact pairs of items that enough different buyers take together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftmart.operators.joins import lookup
-from weftmart.sources.scratch import checkpoint
+from weftmart.sources.scratch import checkpoint, materialize
 
 TILE_ITEMS = 200
 
@@ -14,53 +16,77 @@ _BASKET = ["buyer", "day"]
 def frequent_pairs(
     purchases: DataFrame, min_buyers: int, tile_items: int = TILE_ITEMS
 ) -> DataFrame:
-    """``(item_a, item_b, buyers)`` for pairs that ``min_buyers`` or more bought on a single day.
+    """The pairs ``item_a < item_b`` that ``min_buyers`` or more ``buyers`` bought on a single day.
 
-    ``purchases`` holds distinct ``(buyer, day, item)``. Three things keep the work from growing
-    with the square of the largest basket, and none of them loses a pair:
+    ``purchases`` holds distinct ``(buyer, day, item)``. ``buyers_a`` and ``buyers_b`` count the
+    buyers of each item alone. Three things keep the work from growing with the square of the
+    largest basket, and none of them loses a pair:
 
     * Items with too few buyers can't be in a frequent pair and are dropped first.
     * A frequent pair has a buyer besides the ``min_buyers - 1`` with the largest baskets. So the
       baskets of those are never expanded; they are only probed for the pairs of the others.
     * Any other large basket is cut into tiles of about ``tile_items`` squared, for many tasks.
     """
-    buyers_of_item = purchases.groupBy("item").agg(F.count_distinct("buyer").alias("buyers"))
-    common = buyers_of_item.filter(F.col("buyers") >= min_buyers).select("item")
-    kept = lookup(purchases, checkpoint(common), ["item"], "left_semi")
+    reach = purchases.groupBy("item").agg(F.count_distinct("buyer").alias("reach"))
+    common = materialize(reach.filter(F.col("reach") >= min_buyers))
+    kept = lookup(purchases, common, ["item"], "inner")
     sizes = kept.groupBy(*_BASKET).agg(F.count("*").alias("items"))
     baskets = checkpoint(sizes.filter("items > 1"))
 
     load = baskets.groupBy("buyer").agg(F.sum(F.pow("items", 2)).alias("load"))
     heaviest = [row.buyer for row in load.orderBy(F.desc("load"), "buyer").take(min_buyers - 1)]
-    is_heavy = F.col("buyer").isin(heaviest)
+    light = baskets.filter(~F.col("buyer").isin(heaviest))
 
-    candidates = _count_pairs(lookup(kept, baskets.filter(~is_heavy), _BASKET, "inner"), tile_items)
-    counted = _add_buyers(candidates, kept.filter(is_heavy))
-    return counted.filter(F.col("buyers") >= min_buyers)
+    candidates = _count_pairs(lookup(kept, light, _BASKET, "inner"), tile_items)
+    first, second = F.least("rare", "popular"), F.greatest("rare", "popular")
+    return (
+        _add_buyers(candidates, kept, heaviest)
+        .filter(F.col("buyers") >= min_buyers)
+        .select(first["item"], second["item"], "buyers", first["reach"], second["reach"])
+        .toDF("item_a", "item_b", "buyers", "buyers_a", "buyers_b")
+    )
 
 
 def _count_pairs(sized: DataFrame, tile_items: int) -> DataFrame:
+    """The buyers of each pair. Its ``rare`` item is the one with less reach."""
     blocks = F.ceil(F.col("items") / tile_items)
 
     def side(own: str, other: str) -> DataFrame:
         return sized.select(
             *_BASKET,
-            F.col("item").alias(f"item_{own}"),
-            F.pmod(F.xxhash64("item"), blocks).alias(f"block_{own}"),
-            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"block_{other}"),
+            F.struct("item", "reach").alias(own),
+            F.pmod(F.xxhash64("item"), blocks).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"{other}_block"),
         )
 
     # Spark's size estimate misses the copies made for the tiles, so a broadcast is ruled out.
-    tiles = side("a", "b").join(side("b", "a").hint("merge"), [*_BASKET, "block_a", "block_b"])
-    pairs = tiles.filter("item_a < item_b").groupBy("item_a", "item_b")
-    return pairs.agg(F.count_distinct("buyer").alias("buyers"))
-
-
-def _add_buyers(pairs: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Count the few buyers of ``purchases`` in. An item's baskets number at most their days."""
-    baskets = purchases.groupBy("item").agg(F.collect_list(F.struct(*_BASKET)))
-    for side in ("a", "b"):
-        pairs = lookup(pairs, baskets.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
-    shared = F.array_intersect("baskets_a", "baskets_b")["buyer"]
-    further = F.coalesce(F.array_size(F.array_distinct(shared)), F.lit(0))
-    return pairs.select("item_a", "item_b", (F.col("buyers") + further).alias("buyers"))
+    return (
+        side("rare", "popular")
+        .join(side("popular", "rare").hint("merge"), [*_BASKET, "rare_block", "popular_block"])
+        .filter("(rare.reach, rare.item) < (popular.reach, popular.item)")
+        .groupBy("rare", "popular")
+        .agg(F.count_distinct("buyer").alias("buyers"))
+    )
+
+
+def _add_buyers(pairs: DataFrame, purchases: DataFrame, buyers: Sequence) -> DataFrame:
+    """Count a few more buyers in, by whether their days for the two items overlap.
+
+    The calendar bounds those lists of days. The rare item's are joined first, so that the long
+    ones of popular items never travel through a shuffle with the pairs.
+    """
+    if not buyers:
+        return pairs
+    day_lists = (F.collect_list(F.when(F.col("buyer") == buyer, F.col("day"))) for buyer in buyers)
+    days = materialize(
+        purchases.filter(F.col("buyer").isin(buyers))
+        .groupBy(F.struct("item", "reach").alias("item"))
+        .agg(F.array(*day_lists).alias("days"))
+    )
+    for side in ("rare", "popular"):
+        pairs = pairs.join(days.toDF(side, f"{side}_days"), side, "left")
+    further = (
+        F.expr(f"if(arrays_overlap(rare_days[{place}], popular_days[{place}]), 1, 0)")
+        for place in range(len(buyers))
+    )
+    return pairs.withColumn("buyers", sum(further, F.col("buyers")))
