@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import frame, line, rows_of
+from weftmart.quality.audits import unusual_days
 from weftmart.quality.checks import Check, Kind, Severity, count_failures, failing_rows
 from weftmart.quality.suite import SUITE, ChecksFailed, SuiteResult
 from weftmart.schemas import small_frame
@@ -57,6 +59,19 @@ def test_failures_are_counted_and_listed_exactly(spark, as_if_large, children, k
         assert Counter(rows_of(failing_rows(check, tables))) == Counter(zip(values))
 
 
+def test_lost_thin_and_doubled_days_stand_out_from_their_weekday(spark):
+    days = [date(2021, 3, 1) + timedelta(number) for number in range(70)]
+    volumes = {day: 6 if day.weekday() == 6 else 20 for day in days}
+    volumes |= {days[42]: 0, days[49]: 41, days[50]: 40, days[51]: 9, days[52]: 10}
+    rows = [line(0, str(day)) for day, volume in volumes.items() for _ in range(volume)]
+
+    assert rows_of(unusual_days(frame(spark, "sales_transactions", rows))) == [
+        (days[42], 0, 20, "missing"),
+        (days[49], 41, 20, "high"),
+        (days[51], 9, 20, "low"),
+    ]
+
+
 def test_the_suite_has_62_different_checks():
     assert Counter(check.kind for check in set(SUITE)) == {
         Kind.UNIQUE: 17,

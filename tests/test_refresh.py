@@ -1,10 +1,12 @@
 """The daily refresh, exports and publishing, mostly through the command line."""
 
 import csv
+import re
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
-from tests.support import deliver, frame, line, report_text, rows_of
+from tests.support import deliver, frame, line, report_text, rows_of, write_tables
 from weftmart.cli import main
 from weftmart.plans import exports
 from weftmart.plans.drill import refresh_with_stops
@@ -39,6 +41,44 @@ def test_a_stopped_refresh_ends_with_whole_exports_and_a_summary(warehouse, fold
     assert (summary["raw.sales_transactions"], summary["total_revenue"]) == (2, 210)
 
 
+def test_a_warehouse_is_loaded_extended_and_queried_step_by_step(spark, tmp_path):
+    def result(*command: str) -> list[tuple]:
+        output = str(tmp_path / uuid4().hex)
+        assert main([*command, "--output", output]) == 0
+        return rows_of(spark.read.parquet(output))
+
+    root = str(tmp_path / "warehouse")
+    data_dir = write_tables(tmp_path / "data", pending_sales=[line(1, "2023-01-02")])
+    pending = f"{data_dir}/pending_sales.parquet"
+    steps = {
+        "load": [deliver(tmp_path / "in", report_text(SOUND, SOUND))],
+        "build": [],
+        "catch-up": [pending],
+        "merge": [pending],
+        "extend": [],
+        "verify": [],
+        "check": [],
+        "export": [str(tmp_path / "out")],
+        "summary": [],
+    }
+    for command, operands in steps.items():
+        assert main([command, root, *operands]) == 0
+
+    months = result("sql", root, "SELECT year_month, total_revenue FROM warehouse.monthly_revenue")
+    assert months == [("2021-06", 100), ("2021-07", 110), ("2023-01", 100)]
+    assert [day[-1] for day in result("trend", root, "2023-01-01", "2023-01-02")] == [0, 50]
+    assert result("query", "tier_histogram", root) == [("Bronze", 2, 310)]
+    assert [run[1:6] for run in result("query", "run_history", root)] == [
+        ("success", "load", 4, 4, 4)
+    ]
+
+
+def test_a_watched_folder_is_taken_in(spark, tmp_path, capsys):
+    reports = deliver(tmp_path / "in", report_text(SOUND))
+    assert main(["watch", reports, str(tmp_path / "intake"), "--once"]) == 0
+    assert "210.00" in capsys.readouterr().out
+
+
 def test_failed_checks_hold_back_the_export_until_their_rows_are_set_aside(spark, tmp_path, capsys):
     reports = deliver(tmp_path / "in", report_text([*SOUND, ("07-06-21", "Cy", 7777)]))
     root, out = str(tmp_path / "warehouse"), tmp_path / "out"
@@ -89,8 +129,8 @@ def test_a_missing_dataset_stops_neither_the_export_nor_the_summary(warehouse, f
     assert summary[-1] == ("ok", "warehouse.dim_date", 7670)
 
 
-def test_named_queries_are_listed_and_can_be_saved(spark, small_data, tmp_path, capsys):
+def test_the_listed_queries_are_those_of_the_guide(capsys):
     assert main(["queries"]) == 0
-    assert "tier_histogram" in capsys.readouterr().out
-    assert main(["query", "verify_load", small_data, "--output", str(tmp_path / "result")]) == 0
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 1
+    listed = [entry.split()[0] for entry in capsys.readouterr().out.splitlines()]
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(listed) == sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE))

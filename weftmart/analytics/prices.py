@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weftmart.operators.joins import lookup
 from weftmart.operators.ordering import lower_median
 from weftmart.operators.periods import validity_periods
+from weftmart.sources.scratch import materialize
 
 OUTLIER_FACTOR = 3
 MIN_LINES_FOR_MEDIAN = 5
@@ -40,7 +41,7 @@ def price_outliers(sales: DataFrame) -> DataFrame:
     """Lines priced at over three times, or under a third of, the exact median of their SKU."""
     lines = priced_lines(sales).select("raw_id", "sku", "unit_price")
     medians = lower_median(lines, "sku", "unit_price", "median_price")
-    usual = medians.filter(F.col("rows") >= MIN_LINES_FOR_MEDIAN).drop("rows")
+    usual = materialize(medians.filter(F.col("rows") >= MIN_LINES_FOR_MEDIAN).drop("rows"))
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * OUTLIER_FACTOR, "high").when(
         price * OUTLIER_FACTOR < median, "low"

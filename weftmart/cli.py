@@ -3,26 +3,59 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from weftmart.named_queries import named_queries
 from weftmart.plans import deliveries, exports
-from weftmart.plans.etl import Mode, run_etl
-from weftmart.plans.publishing import publish_if_sound, quarantine_offenders
-from weftmart.plans.refresh import RETRIES, run_daily_refresh
+from weftmart.plans.etl import SET_ASIDE_LINES, Mode, run_etl
+from weftmart.plans.publishing import QUARANTINED_SALES, publish_if_sound, quarantine_offenders
+from weftmart.plans.refresh import CHECK_RESULTS, RETRIES, RUN_SUMMARY, run_daily_refresh
+from weftmart.plans.run_log import RUN_LOG
 from weftmart.plans.star_updates import extend_star
+from weftmart.quality.checks import Kind
 from weftmart.quality.suite import rows_failing, run_suite
 from weftmart.schemas import PENDING_SALES, ddl, small_frame
 from weftmart.session import open_session
 from weftmart.sources.folders import Folder
+from weftmart.sources.report_files import watch_reports
+from weftmart.streaming.intake import ingest_reports
 from weftmart.warehouse.build import build_models
-from weftmart.warehouse.models import LAYERS, MODELS
-from weftmart.warehouse.store import Warehouse
+from weftmart.warehouse.models import DATASETS, FACT_SALES, LAYERS, MODELS
+from weftmart.warehouse.reports import daily_sales_trend_view
+from weftmart.warehouse.store import MissingTable, Warehouse
 
 SHOWN_ROWS = 100
 
+# The tables in which jobs record what they did.
+RECORDS = (RUN_LOG, SET_ASIDE_LINES, QUARANTINED_SALES, CHECK_RESULTS, RUN_SUMMARY)
+
+OPERANDS = {
+    "warehouse": {"help": "folder of the warehouse"},
+    "reports": {"help": "report file, or folder of them"},
+    "exports": {"help": "folder for the CSV datasets"},
+    "pending": {"help": "Parquet data with the columns of pending_sales"},
+    "intake": {"help": "folder for the stream's tables and its checkpoint"},
+    "data": {"help": "warehouse, or folder of <table>.parquet"},
+    "name": {"help": "one of the named queries", "choices": named_queries(), "metavar": "name"},
+    "model": {"help": "checked table or view", "choices": DATASETS, "metavar": "model"},
+    "column": {"help": "checked column"},
+    "kind": {"help": "kind of check", "choices": list(Kind)},
+    "statement": {"help": "Spark SQL"},
+    "first": {"help": "first day, as yyyy-mm-dd", "type": date.fromisoformat},
+    "last": {"help": "last day, as yyyy-mm-dd", "type": date.fromisoformat},
+    "--name": {"help": "run to start or resume; today's date by default"},
+    "--retries": {"help": "retries per stage", "type": int, "default": RETRIES},
+    "--pause": {"help": "seconds before a retry", "type": float, "default": 60},
+    "--incremental": {"help": "append only newer days", "action": "store_true"},
+    "--layer": {"help": "build only this layer", "choices": LAYERS},
+    "--files": {"help": "most files in one batch", "type": int, "default": 1000},
+    "--once": {"help": "stop when all files that have landed are done", "action": "store_true"},
+    "--output": {"help": "new folder for the whole result, as Parquet"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if checks, exports or stages failed."""
@@ -36,7 +69,8 @@ def _refresh(args: Namespace) -> bool:
     """Run the whole daily job, or resume it."""
     warehouse = _warehouse(args)
     folder = Folder(warehouse.spark, args.exports)
-    stages = run_daily_refresh(warehouse, args.reports, folder, args.name, args.retries, args.pause)
+    name = args.name or str(date.today())
+    stages = run_daily_refresh(warehouse, args.reports, folder, name, args.retries, args.pause)
     for stage in stages:
         print(f"{stage.name:<10} {stage.status:<8} attempts: {stage.attempts}")
     return all(stage.status == "success" for stage in stages)
@@ -113,6 +147,33 @@ def _summary(args: Namespace) -> bool:
     return _show(exports.summarise(_warehouse(args)))
 
 
+def _sql(args: Namespace) -> bool:
+    """Run a SQL query on the warehouse's tables and views, such as warehouse.fact_sales."""
+    warehouse = _warehouse(args)
+    for model in (*DATASETS.values(), *RECORDS):
+        with suppress(MissingTable):
+            warehouse.publish(model)
+    return _deliver(warehouse.spark.sql(args.statement), args.output)
+
+
+def _trend(args: Namespace) -> bool:
+    """Show daily sales with their moving average for any span of days."""
+    warehouse = _warehouse(args)
+    view = daily_sales_trend_view(args.first, args.last)
+    return _deliver(warehouse.spark.sql(view, facts=warehouse.read(FACT_SALES)), args.output)
+
+
+def _watch(args: Namespace) -> bool:
+    """Clean and append each report file as it lands in a folder, exactly once."""
+    spark = open_session()
+    job = ingest_reports(watch_reports(spark, args.reports, args.files), Folder(spark, args.intake))
+    if args.once:
+        job.catch_up()
+    else:
+        job.start().awaitTermination()
+    return _show(job.read())
+
+
 def _queries(_: Namespace) -> bool:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -121,46 +182,40 @@ def _queries(_: Namespace) -> bool:
 
 
 def _query(args: Namespace) -> bool:
-    """Run a named query on a folder of input tables."""
-    result = named_queries()[args.name](open_session(), args.data)
-    if not args.output:
-        return _show(result)
-    result.write.parquet(args.output)
-    return True
+    """Run a named query on a warehouse or on a folder of input tables."""
+    # Queries publish their working tables, which must not take the names in a lasting metastore.
+    spark = open_session({"spark.sql.catalogImplementation": "in-memory"})
+    return _deliver(named_queries()[args.name](spark, args.data), args.output)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="weftmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[Namespace], bool], *operands: str) -> ArgumentParser:
+    def command(name: str, run: Callable[[Namespace], bool], *operands: str) -> None:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for operand in operands:
-            added.add_argument(operand)
-        return added
-
-    refresh = command("refresh", _refresh, "warehouse", "reports", "exports")
-    refresh.add_argument("--name", default=str(date.today()), help="run to start or resume")
-    refresh.add_argument("--retries", type=int, default=RETRIES, help="retries per stage")
-    refresh.add_argument("--pause", type=float, default=60, help="seconds before a retry")
-    load = command("load", _load, "warehouse", "reports")
-    load.add_argument("--incremental", action="store_true", help="append only newer days")
+            added.add_argument(operand, **OPERANDS[operand])
+
+    retrying = ("--name", "--retries", "--pause")
+    command("refresh", _refresh, "warehouse", "reports", "exports", *retrying)
+    command("load", _load, "warehouse", "reports", "--incremental")
     command("verify", _verify, "warehouse")
     command("catch-up", _catch_up, "warehouse", "pending")
     command("merge", _merge, "warehouse", "pending")
-    command("build", _build, "warehouse").add_argument("--layer", choices=LAYERS)
+    command("build", _build, "warehouse", "--layer")
     command("extend", _extend, "warehouse")
     command("check", _check, "warehouse")
     command("failing-rows", _failing_rows, "warehouse", "model", "column", "kind")
     command("export", _export, "warehouse", "exports")
     command("publish", _publish, "warehouse", "exports")
     command("summary", _summary, "warehouse")
+    command("sql", _sql, "warehouse", "statement", "--output")
+    command("trend", _trend, "warehouse", "first", "last", "--output")
+    command("watch", _watch, "reports", "intake", "--files", "--once")
     command("queries", _queries)
-    query = command("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("data", help="folder of <table>.parquet")
-    query.add_argument("--output", help="new folder for the whole result, as Parquet")
+    command("query", _query, "name", "data", "--output")
     return parser
 
 
@@ -172,6 +227,13 @@ def _pending(args: Namespace) -> DataFrame:
     return open_session().read.schema(ddl(PENDING_SALES)).parquet(args.pending)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> bool:
+    if not output:
+        return _show(rows)
+    rows.write.parquet(output)
+    return True
+
+
 def _show(rows: DataFrame) -> bool:
     rows.show(SHOWN_ROWS, truncate=False)
     return True

@@ -118,6 +118,31 @@ def removed_rows(extract: DataFrame, section: Section) -> DataFrame:
     )
 
 
+def report_contributions(extract: DataFrame, section: Section) -> DataFrame:
+    """Per report, how its rows fare when all reports are cleaned as one batch.
+
+    A row is ``repeated`` if its own report had its key before, and else ``resent`` if an earlier
+    report had it. The ``new`` rows are the ones that get loaded.
+    """
+    copies = F.col("count")
+    keys = materialize(section.add_types(extract).groupBy("report_id", *section.key).count())
+    firsts = keys.filter(is_usable()).groupBy(*section.key).agg(F.min("report_id").alias("first"))
+    new = firsts.groupBy("first").count().toDF("report_id", "new_rows")
+    return (
+        keys.groupBy("report_id")
+        .agg(
+            F.sum(copies).alias("extracted_rows"),
+            F.sum(F.when(~is_usable(), copies)).alias("unusable_rows"),
+            F.sum(F.when(is_usable(), copies - 1)).alias("repeated_rows"),
+            F.count_if(is_usable()).alias("usable_keys"),
+        )
+        .join(new, "report_id", "left")
+        .fillna(0)
+        .withColumn("resent_rows", F.col("usable_keys") - F.col("new_rows"))
+        .drop("usable_keys")
+    )
+
+
 def overlong_texts(cleaned: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One row per cleaned text that is longer than its column's limit, in code points."""
     lengths = [

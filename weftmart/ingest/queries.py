@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from weftmart.ingest import cleaning, sections
 from weftmart.ingest.cleaning import SALES, SECTIONS, STOCK, Section
 from weftmart.operators.balance import spread
+from weftmart.schemas import RAW
+from weftmart.session import map_concurrently
 from weftmart.sources.archive import reread_reports
 from weftmart.sources.datasets import read_table
 from weftmart.sources.scratch import materialize
 from weftmart.warehouse.models import scratch_warehouse
-from weftmart.warehouse.store import RAW
 
 ROW_ORDER = ("row_index",)
 
@@ -32,12 +33,23 @@ def extract_stock_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every delivered line. Faulty lines are written to a quarantine table."""
-    lines = spread(read_table(spark, data_dir, "report_lines"), sections.POSITION)
-    judged = materialize(sections.parse_lines(lines).drop(*sections.TEXT_COLUMNS))
+    judged = materialize(_parsed_archive(spark, data_dir).drop(*sections.TEXT_COLUMNS))
     scratch_warehouse(spark).save("set_aside_lines", sections.set_aside_lines(judged), RAW)
     return sections.line_accounting(judged)
 
 
+def report_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per section and report: its rows that are unusable, repeated, resent or new."""
+    parsed = materialize(_parsed_archive(spark, data_dir))
+
+    def scores(section: Section) -> DataFrame:
+        counts = cleaning.report_contributions(sections.section_rows(parsed, section.name), section)
+        return counts.select(F.lit(section.name).alias("section"), "*")
+
+    sales, stock = map_concurrently(spark, scores, SECTIONS)
+    return sales.unionByName(stock)
+
+
 def type_sales_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extracted sales row with parsed dates and numbers, a normal size and a filled SKU."""
     return SALES.add_types(_extract(spark, data_dir, SALES)).select(*ROW_ORDER, *SALES.values)
@@ -85,6 +97,11 @@ def _extract(spark: SparkSession, data_dir: str, section: Section) -> DataFrame:
     return spread(read_table(spark, data_dir, f"{section.name}_extract"), ROW_ORDER)
 
 
+def _parsed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "report_lines")
+    return sections.parse_lines(spread(lines, sections.POSITION))
+
+
 def _section_of_files(spark: SparkSession, data_dir: str, section: Section) -> DataFrame:
     lines = reread_reports(read_table(spark, data_dir, "report_lines"))
     return sections.section_rows(sections.parse_lines(lines), section.name)

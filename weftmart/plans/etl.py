@@ -13,12 +13,12 @@ from weftmart.ingest.cleaning import SALES, SECTIONS, STOCK, Cleaned, Section, c
 from weftmart.plans.loading import as_loaded, newer_rows, verify_load
 from weftmart.plans.run_log import RunLog
 from weftmart.quality.monitoring import CLOSING_STEP
-from weftmart.schemas import REPORT_LINES
+from weftmart.schemas import RAW, REPORT_LINES
 from weftmart.session import map_concurrently
 from weftmart.sources.report_files import read_reports
 from weftmart.sources.scratch import materialize, temporary_storage
 from weftmart.warehouse.models import RAW_SALES, RAW_STOCK
-from weftmart.warehouse.store import RAW, Table, Warehouse
+from weftmart.warehouse.store import Table, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -10,11 +10,12 @@ from weftmart.functions.amounts import breaks_amount_rule, total
 from weftmart.functions.dates import in_calendar
 from weftmart.plans.exports import export_or_raise
 from weftmart.quality.suite import run_suite
+from weftmart.schemas import RAW
 from weftmart.sources.folders import Folder
 from weftmart.warehouse.build import build_models
 from weftmart.warehouse.models import FACT_SALES, RAW_SALES
 from weftmart.warehouse.staging import VALID_SALE
-from weftmart.warehouse.store import RAW, Table, Warehouse
+from weftmart.warehouse.store import Table, Warehouse
 
 QUARANTINED_SALES = Table(RAW, "quarantined_sales", {**RAW_SALES.columns, "reason": "string"})
 

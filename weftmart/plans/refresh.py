@@ -9,10 +9,11 @@ from typing import NamedTuple
 from weftmart.plans.etl import run_etl
 from weftmart.plans.exports import SUMMARY_COLUMNS, export_or_raise, summarise
 from weftmart.quality.suite import RESULT_COLUMNS, run_suite
+from weftmart.schemas import WAREHOUSE
 from weftmart.sources.folders import Folder
 from weftmart.warehouse.build import build_models
 from weftmart.warehouse.models import LAYERS
-from weftmart.warehouse.store import WAREHOUSE, Table, Warehouse
+from weftmart.warehouse.store import Table, Warehouse
 
 log = logging.getLogger(__name__)
 

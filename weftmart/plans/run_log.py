@@ -9,14 +9,14 @@ from secrets import token_hex
 
 from pyspark.sql import functions as F
 
-from weftmart import schemas
 from weftmart.quality.monitoring import CLOSING_STEP, FAILED, STARTED, SUCCESS
-from weftmart.warehouse.store import RAW, Table, Warehouse
+from weftmart.schemas import ETL_LOG, RAW, small_frame
+from weftmart.warehouse.store import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 # A single run can handle more rows than a 32-bit integer counts.
-RUN_LOG = Table(RAW, "etl_log", {**schemas.ETL_LOG, "rows_processed": "bigint"})
+RUN_LOG = Table(RAW, "etl_log", {**ETL_LOG, "rows_processed": "bigint"})
 
 MAX_ERROR_LENGTH = 500
 
@@ -59,5 +59,5 @@ class RunLog:
         completed_at = None if status == STARTED else now
         event = (next(self._ids), self.run_id, step, status, rows, details, now, completed_at)
         warehouse = self._warehouse
-        warehouse.append(RUN_LOG, schemas.small_frame(warehouse.spark, [event], RUN_LOG.columns))
+        warehouse.append(RUN_LOG, small_frame(warehouse.spark, [event], RUN_LOG.columns))
         log.info("%s: %s %s %s", self.run_id, step, status, details or "")

@@ -1,4 +1,4 @@
-"""Audits that explain why the layers of the warehouse disagree, and by how much."""
+"""Audits that show where the loaded data is doubtful, and why the layers of it disagree."""
 
 from functools import reduce
 
@@ -9,7 +9,13 @@ from weftmart.functions.amounts import breaks_amount_rule, list_amount, or_zero,
 from weftmart.functions.dates import in_calendar, month_key
 from weftmart.functions.labels import size_label
 from weftmart.functions.text import or_empty
+from weftmart.operators.periods import date_series
 from weftmart.schemas import LINE_AMOUNTS, SALES_KEY, TOTAL
+from weftmart.sources.scratch import checkpoint
+
+USUAL_WEEKS = 5
+UNUSUAL_FACTOR = 2
+MIN_USUAL_ROWS = 5
 
 _MONTH_LABEL = r"\A(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)-[0-9]{2}\z"
 
@@ -117,6 +123,32 @@ def load_lags(raw: DataFrame) -> DataFrame:
     )
 
 
+def unusual_days(raw: DataFrame) -> DataFrame:
+    """Days with over twice or under half the usual rows, as after a doubled or a lost delivery.
+
+    Usual is the median of the same weekday in the five weeks before, which one odd day doesn't
+    move. Days that usually have next to no rows aren't judged.
+    """
+    day = "transaction_date"
+    counted = checkpoint(raw.dropna(subset=day).groupBy(day).agg(F.count("*").alias("row_count")))
+    days = counted.select(F.explode(date_series(F.min(day), F.max(day))).alias(day))
+    same_weekday = Window.partitionBy(F.weekday(day)).orderBy(day)
+    earlier = (F.lag("row_count", back + 1, 0).over(same_weekday) for back in range(USUAL_WEEKS))
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    finding = (
+        F.when(rows == 0, "missing")
+        .when(rows * UNUSUAL_FACTOR < usual, "low")
+        .when(rows > usual * UNUSUAL_FACTOR, "high")
+    )
+    return (
+        days.join(counted, day, "left")
+        .fillna(0)
+        .withColumn("usual_rows", F.sort_array(F.array(*earlier))[USUAL_WEEKS // 2])
+        .withColumn("finding", finding)
+        .filter((usual >= MIN_USUAL_ROWS) & F.col("finding").isNotNull())
+    )
+
+
 def reconcile_layers(
     raw: DataFrame, staged: DataFrame, facts: DataFrame, monthly: DataFrame
 ) -> DataFrame:

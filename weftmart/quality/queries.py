@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weftmart.quality import audits, monitoring
 from weftmart.quality.declared_rules import CHECKABLE_TABLES, run_rules
 from weftmart.quality.profile import profile_columns
-from weftmart.quality.suite import run_suite
+from weftmart.quality.suite import all_failing_rows, run_suite
 from weftmart.sources.datasets import read_table
 from weftmart.warehouse.build import build_models
 from weftmart.warehouse.dimensions import dimension_keys
@@ -22,6 +22,13 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_suite(warehouse).to_frame(spark)
 
 
+def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and check the warehouse, and list every row that makes a check warn or fail."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    build_models(warehouse)
+    return all_failing_rows(warehouse, run_suite(warehouse))
+
+
 def declared_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each check that the rule table declares on the raw tables."""
     tables = {name: read_table(spark, data_dir, name) for name in CHECKABLE_TABLES}
@@ -59,6 +66,11 @@ def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_lags(read_table(spark, data_dir, "sales_transactions"))
 
 
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with far more or far fewer raw sales rows than their weekday usually has."""
+    return audits.unusual_days(read_table(spark, data_dir, "sales_transactions"))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue per month from the raw table through to the monthly report."""
     raw = read_table(spark, data_dir, "sales_transactions")

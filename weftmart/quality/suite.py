@@ -4,8 +4,10 @@ import logging
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weftmart.functions.amounts import breaks_amount_rule
 from weftmart.functions.labels import STOCK_STATUSES, TIERS
@@ -80,6 +82,9 @@ RESULT_COLUMNS = {
     "failures": "bigint",
     "status": "string",
 }
+_FAILING_ROW_COLUMNS = dict.fromkeys(
+    ["model", "column_name", "kind", "severity", "row_key", "value"], "string"
+)
 
 
 class ChecksFailed(Exception):
@@ -149,6 +154,19 @@ def rows_failing(warehouse: Warehouse, model: str, column: str, kind: str) -> Da
     raise LookupError(f"the suite has no {kind} check on {model}.{column}")
 
 
+def all_failing_rows(warehouse: Warehouse, result: SuiteResult) -> DataFrame:
+    """For every check that didn't pass, the key and the checked value of each failing row."""
+
+    def listed(check: Check) -> DataFrame:
+        about = (check.table, check.column, check.kind.value, check.severity.value)
+        values = (F.col(name).cast("string") for name in (_KEYS[check.table][0], check.column))
+        rows = failing_rows(check, _datasets(warehouse, [check]))
+        return rows.select(*map(F.lit, about), *values)
+
+    lists = (listed(check) for check, found in result.failures.items() if found)
+    return reduce(DataFrame.union, lists, small_frame(warehouse.spark, [], _FAILING_ROW_COLUMNS))
+
+
 def _datasets(warehouse: Warehouse, checks: Sequence[Check]) -> dict[str, DataFrame]:
     parents = {check.parent[0] for check in checks if check.parent}
     names = {check.table for check in checks} | parents

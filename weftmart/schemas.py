@@ -1,4 +1,4 @@
-"""Declared columns of the input tables. No job infers a schema from data."""
+"""Namespaces, and the declared columns of the input tables. No job guesses types from data."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 Columns = Mapping[str, str]
 """Column names in order, each with its Spark SQL type."""
 
+# The namespaces of a warehouse: in the catalog, and as folders.
+RAW = "raw"
+STAGING = "staging"
+WAREHOUSE = "warehouse"
+
 QUANTITY = "decimal(10,2)"
 AMOUNT = "decimal(12,2)"
 TOTAL = "decimal(22,2)"

@@ -1,15 +1,27 @@
-"""The input tables of a data folder, which holds ``<table>.parquet`` for each of them."""
+"""The input tables of a data folder.
+
+It holds ``<table>.parquet`` for each of them, as one file or as a folder of files. A warehouse
+serves as a data folder too, with its raw tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weftmart.schemas import INPUT_TABLES, ddl
+from weftmart.schemas import INPUT_TABLES, RAW, ddl
+from weftmart.sources.folders import Folder
+from weftmart.sources.tables import StoredTable
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the folder keeps a table, as one Parquet file or as a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the folder keeps the current rows of a table."""
+    return _in_warehouse(spark, data_dir, name) or f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema, or with the one that a warehouse gave it."""
+    if location := _in_warehouse(spark, data_dir, name):
+        return spark.read.parquet(location, recursiveFileLookup=True)
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _in_warehouse(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    return StoredTable(Folder(spark, str(data_dir)) / RAW / name, INPUT_TABLES[name]).location()

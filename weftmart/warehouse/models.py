@@ -2,14 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-from weftmart import schemas
+from weftmart.schemas import RAW, SALES_TRANSACTIONS, STAGING, STOCK_INVENTORY, WAREHOUSE
 from weftmart.sources.datasets import table_path
 from weftmart.sources.scratch import scratch_folder
 from weftmart.warehouse import dimensions, facts, reports, staging
-from weftmart.warehouse.store import RAW, STAGING, WAREHOUSE, Table, View, Warehouse
+from weftmart.warehouse.store import Table, View, Warehouse
 
-RAW_SALES = Table(RAW, "sales_transactions", schemas.SALES_TRANSACTIONS)
-RAW_STOCK = Table(RAW, "stock_inventory", schemas.STOCK_INVENTORY)
+RAW_SALES = Table(RAW, "sales_transactions", SALES_TRANSACTIONS)
+RAW_STOCK = Table(RAW, "stock_inventory", STOCK_INVENTORY)
 
 STG_SALES = View(STAGING, "stg_sales", staging.SALES_VIEW, inputs={"raw": RAW_SALES})
 STG_STOCK = View(STAGING, "stg_stock", staging.STOCK_VIEW, inputs={"raw": RAW_STOCK})
@@ -97,5 +97,5 @@ DATASETS = {model.name: model for model in (*RAW_TABLES, *MODELS)}
 
 def scratch_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:
     """A new warehouse in working storage: empty, or with the raw tables of a data folder."""
-    seeds = {table: table_path(data_dir, table.name) for table in RAW_TABLES} if data_dir else None
+    seeds = {table: table_path(spark, data_dir, table.name) for table in RAW_TABLES if data_dir}
     return Warehouse(spark, scratch_folder(spark, "warehouse").path, seeds)

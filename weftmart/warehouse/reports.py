@@ -92,6 +92,8 @@ SIZE_DISTRIBUTION_VIEW = f"""
 
 def daily_sales_trend_view(first: date = TREND_START, last: date = TREND_END) -> str:
     """Every day from ``first`` to ``last`` with its sales, if only zeros, and a moving average."""
+    if last < first:
+        raise ValueError(f"the trend ends on {last}, before it begins on {first}")
     return f"""
         WITH sold AS (
             SELECT sale_date, count(*) AS lines, sum(quantity) AS units, sum(gross_amount) AS billed

@@ -9,14 +9,10 @@ from threading import RLock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from weftmart.schemas import Columns, ddl
+from weftmart.schemas import WAREHOUSE, Columns, ddl
 from weftmart.sources.folders import Folder
 from weftmart.sources.tables import StoredTable
 
-RAW = "raw"
-STAGING = "staging"
-WAREHOUSE = "warehouse"
-
 # All warehouses of a process share one catalog. This is who published each of its names last.
 _publishers: dict[str, Warehouse] = {}
 _CATALOG_LOCK = RLock()
