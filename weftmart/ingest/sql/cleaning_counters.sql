@@ -10,7 +10,8 @@ SELECT section,
        count(*) FILTER (row_index <> kept_row_index) AS duplicate_rows,
        count(*) FILTER (row_index = kept_row_index) AS clean_rows,
        count(*) FILTER (
-           row_index = kept_row_index AND abs(gross_amount - quantity * unit_price) > 1
+           row_index = kept_row_index
+           AND abs(gross_amount - quantity::DECIMAL(20, 2) * unit_price) > 1
        ) AS amount_mismatches,
        ((2000 * amount_mismatches + clean_rows) // nullif(2 * clean_rows, 0) * 0.1)::DECIMAL(4, 1)
            AS mismatch_pct

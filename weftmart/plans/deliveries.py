@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftmart.functions.amounts import or_zero
-from weftmart.functions.dates import utc_now
+from weftmart.functions.dates import date_literal, utc_now
 from weftmart.operators.joins import lookup
 from weftmart.operators.ordering import number_rows
 from weftmart.operators.versions import keep_last
@@ -39,10 +39,10 @@ def catch_up(warehouse: Warehouse, pending: DataFrame, through: date | None = No
     """
     waiting = pending.join(delivery_receipts(warehouse), "delivered_on", "left_anti")
     if through:
-        waiting = waiting.filter(F.col("delivered_on") <= through)
+        waiting = waiting.filter(F.col("delivered_on") <= date_literal(through))
     marks = read_marks(warehouse.stored(RAW_SALES).read())
     earlier = Window.orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, -1)
-    mark = F.greatest(F.lit(marks.last_date).cast("date"), F.max("newest").over(earlier))
+    mark = F.greatest(date_literal(marks.last_date), F.max("newest").over(earlier))
     deliveries = materialize(
         waiting.groupBy("delivered_on")
         .agg(F.count("*").alias("offered_rows"), F.max("transaction_date").alias("newest"))
@@ -78,7 +78,7 @@ def late_rows(stored: DataFrame, pending: DataFrame) -> DataFrame:
     A row is ``missing`` if its key isn't stored, ``resent`` if the key is stored with the same
     amounts, and else ``changed``.
     """
-    mark = F.lit(read_marks(stored).last_date).cast("date")
+    mark = date_literal(read_marks(stored).last_date)
     late = pending.filter(F.col("transaction_date") <= mark)
     # Deliveries are small beside the history, so the history is thinned before it is grouped.
     late_keys = materialize(late.select(*SALES_KEY).distinct())

@@ -14,7 +14,7 @@ from weftmart.session import map_concurrently
 from weftmart.sources.csv_files import read_csv, write_csv
 from weftmart.sources.folders import Folder
 from weftmart.warehouse import models
-from weftmart.warehouse.build import control_totals
+from weftmart.warehouse.build import CONTROL_COLUMNS, control_totals
 from weftmart.warehouse.store import Model, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,13 +27,7 @@ SUMMARISED = (
     models.TOP_PRODUCTS,
 )
 
-EXPORT_COLUMNS = {
-    "dataset": "string",
-    "status": "string",
-    "row_count": "bigint",
-    "revenue": TOTAL,
-    "error": "string",
-}
+EXPORT_COLUMNS = {"dataset": "string", "status": "string", **CONTROL_COLUMNS, "error": "string"}
 SUMMARY_COLUMNS = {"metric": "string", "value": TOTAL, "status": "string"}
 
 
@@ -74,11 +68,11 @@ def _export(warehouse: Warehouse, exports: Folder, model: Model) -> Export:
     try:
         rows = warehouse.read(model)
         write_csv(rows, exports, model.name)
-        written = control_totals({model.name: read_csv(exports, model.name, rows.schema)}).first()
+        written = control_totals(read_csv(exports, model.name, rows.schema))
     except Exception as error:
         log.exception("could not export %s", model.name)
         return Export(model.name, "failed", error=f"{type(error).__name__}: {error}")
-    return Export(model.name, "success", written.row_count, written.revenue)
+    return Export(model.name, "success", *written)
 
 
 def _measure(warehouse: Warehouse, model: Model) -> list[tuple]:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weftmart.functions.dates import utc_now
+from weftmart.functions.dates import date_literal, utc_now
 from weftmart.operators.ordering import number_rows
 
 
@@ -26,7 +26,7 @@ def read_marks(raw: DataFrame) -> Marks:
 
 def is_after(mark: Column | date | None) -> Column:
     """Whether a row is dated strictly after the mark. Without a mark, every row is."""
-    day = F.lit(mark).cast("date")
+    day = mark if isinstance(mark, Column) else date_literal(mark)
     return day.isNull() | (F.col("transaction_date") > day)
 
 

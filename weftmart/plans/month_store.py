@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftmart.functions.dates import month_key
+from weftmart.functions.dates import date_literal, month_key
 from weftmart.schemas import SALES_TRANSACTIONS, small_frame
 from weftmart.sources.folders import Folder
 from weftmart.warehouse.staging import stage_sales
@@ -38,7 +38,7 @@ def refresh_months(store: Folder, staged: DataFrame, months: Sequence[str]) -> N
     if not months:
         return
     # The bound on the date lets Parquet statistics skip the older history.
-    since = F.col("transaction_date") >= date.fromisoformat(f"{min(months)}-01")
+    since = F.col("transaction_date") >= date_literal(date.fromisoformat(f"{min(months)}-01"))
     draft = store.draft()
     write_months(draft, staged.filter(since & F.col("month_key").isin(list(months))))
     for month in months:

@@ -3,6 +3,8 @@
 Each works in a warehouse of its own in working storage and leaves the data folder unchanged.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from weftmart.functions.dates import utc_now
 from weftmart.plans import deliveries, exports, loading, month_store, publishing, star_updates
 from weftmart.plans.drill import refresh_with_stops
 from weftmart.plans.etl import Mode, run_etl
-from weftmart.plans.refresh import CHECK_RESULTS, run_daily_refresh
+from weftmart.plans.refresh import CHECK_RESULTS, Stage, run_daily_refresh
 from weftmart.schemas import SALES_VALUES, TOTAL, conform, small_frame
 from weftmart.session import map_concurrently
 from weftmart.sources.archive import restored_reports
@@ -19,10 +21,27 @@ from weftmart.sources.csv_files import read_csv, write_csv
 from weftmart.sources.datasets import read_table
 from weftmart.sources.scratch import checkpoint, scratch_folder
 from weftmart.warehouse import dimensions, facts, models
-from weftmart.warehouse.build import build_models, control_totals
+from weftmart.warehouse.build import CONTROL_COLUMNS, build_models, control_totals
 from weftmart.warehouse.models import scratch_warehouse
 from weftmart.warehouse.staging import stage_pending, stage_sales, staged_sales
-from weftmart.warehouse.store import Table
+from weftmart.warehouse.store import Model, Table
+
+_CHECK_COUNTS = {"failed_checks": "bigint", "warned_checks": "bigint"}
+_ATTEMPT_COLUMNS = {
+    "attempt": "int",
+    "quarantined_rows": "bigint",
+    **_CHECK_COUNTS,
+    "fact_rows": "bigint",
+    "fact_revenue": TOTAL,
+    "exported": "boolean",
+}
+_DATASET_COLUMNS = {
+    "dataset": "string",
+    **CONTROL_COLUMNS,
+    **_CHECK_COUNTS,
+    "export_status": "string",
+}
+_STAGE_COLUMNS = {"stage": "string", "status": "string", "attempts": "int", "row_count": "bigint"}
 
 
 def etl_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,16 +197,7 @@ def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     first = publishing.publish_if_sound(warehouse, folder)
     quarantined = publishing.quarantine_offenders(warehouse)
     second = publishing.publish_if_sound(warehouse, folder)
-    columns = {
-        "attempt": "int",
-        "quarantined_rows": "bigint",
-        "failed_checks": "bigint",
-        "warned_checks": "bigint",
-        "fact_rows": "bigint",
-        "fact_revenue": TOTAL,
-        "exported": "boolean",
-    }
-    return small_frame(spark, [(1, 0, *first), (2, quarantined, *second)], columns)
+    return small_frame(spark, [(1, 0, *first), (2, quarantined, *second)], _ATTEMPT_COLUMNS)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,16 +209,15 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     if failed - {"checks"}:
         raise RuntimeError(f"the refresh failed in stage {failed.pop()}; the log has the cause")
 
-    checks = dict(warehouse.read(CHECK_RESULTS).groupBy("status").count().collect())
-    is_exported = F.col("dataset").isin([model.name for model in exports.EXPORTED])
-    datasets = {name: warehouse.read(model) for name, model in models.DATASETS.items()}
-    return control_totals(datasets).withColumns(
-        {
-            "failed_checks": F.lit(checks.get("fail", 0)).cast("bigint"),
-            "warned_checks": F.lit(checks.get("warn", 0)).cast("bigint"),
-            "export_status": F.when(is_exported, "blocked" if failed else "success"),
-        }
-    )
+    checks = Counter(check.status for check in warehouse.read(CHECK_RESULTS).collect())
+    export_status = dict.fromkeys(exports.EXPORTED, "blocked" if failed else "success")
+
+    def measure(model: Model) -> tuple:
+        totals = control_totals(warehouse.read(model))
+        return model.name, *totals, checks["fail"], checks["warn"], export_status.get(model)
+
+    measured = map_concurrently(spark, measure, models.DATASETS.values())
+    return small_frame(spark, measured, _DATASET_COLUMNS)
 
 
 def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,20 +225,17 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = scratch_warehouse(spark), scratch_folder(spark, "exports")
     stops = [models.RAW_STOCK, models.FACT_SALES]
     stages = refresh_with_stops(warehouse.folder, restored_reports(spark, data_dir), folder, stops)
+    written_by = {"etl": models.RAW_TABLES, **models.LAYERS, "export": exports.EXPORTED}
 
-    def read(stage: str, model: Table) -> DataFrame:
-        rows = warehouse.read(model)
-        return read_csv(folder, model.name, rows.schema) if stage == "export" else rows
-
-    def row_count(stage: str) -> tuple[str, int]:
-        datasets = {model.name: read(stage, model) for model in written[stage]}
-        return stage, control_totals(datasets).agg(F.sum("row_count")).first()[0]
+    def measure(stage: Stage) -> tuple:
+        if stage.status != "success" or stage.name not in written_by:
+            return *stage, None
+        written = {model.name: warehouse.read(model) for model in written_by[stage.name]}
+        if stage.name == "export":
+            written = {name: read_csv(folder, name, rows.schema) for name, rows in written.items()}
+        return *stage, sum(rows.count() for rows in written.values())
 
-    written = {"etl": models.RAW_TABLES, **models.LAYERS, "export": exports.EXPORTED}
-    finished = [name for name, status, _ in stages if status == "success" and name in written]
-    counts = dict(map_concurrently(spark, row_count, finished))
-    columns = {"stage": "string", "status": "string", "attempts": "int", "row_count": "bigint"}
-    return small_frame(spark, [(*stage, counts.get(stage.name)) for stage in stages], columns)
+    return small_frame(spark, map_concurrently(spark, measure, stages), _STAGE_COLUMNS)
 
 
 def _newer_pending_lines(spark: SparkSession, data_dir: str) -> DataFrame:

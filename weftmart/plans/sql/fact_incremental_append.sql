@@ -15,8 +15,8 @@ SELECT (SELECT count(*) FROM fact_sales) + row_number() OVER (
        pending_id,
        (SELECT date_key FROM dim_date WHERE full_date = transaction_date) AS date_key,
        customer_key, product_key, quantity, gross_amount,
-       (quantity * unit_price)::DECIMAL(22, 2) AS expected_amount,
-       (gross_amount - quantity * unit_price)::DECIMAL(22, 2) AS discount_amount,
+       (quantity::DECIMAL(20, 2) * unit_price)::DECIMAL(22, 2) AS expected_amount,
+       (gross_amount - quantity::DECIMAL(20, 2) * unit_price)::DECIMAL(22, 2) AS discount_amount,
        transaction_date AS sale_date
 FROM newer_pending_lines line
 JOIN dim_customer_merge USING (customer_name)

@@ -20,8 +20,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows of one key compress well, so their partition looks less skewed in bytes than it is.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every business key, which is more than an executor's heap would hold.
     "spark.sql.streaming.stateStore.providerClass": (

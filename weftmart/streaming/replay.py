@@ -10,6 +10,8 @@ from weftmart.streaming.sinks import StreamJob
 
 DELIVERIES = 3
 
+_MIN_ROWS_PER_PARTITION = 20_000
+
 
 def watch_table(inbox: Folder, columns: Columns) -> DataFrame:
     """A stream of the Parquet files that land anywhere under the folder."""
@@ -21,11 +23,12 @@ class Replay:
     """A table cut into deliveries of like size along ``order``; ``stream`` sees those released."""
 
     def __init__(self, rows: DataFrame, order: str):
-        folder = scratch_folder(rows.sparkSession, "replay")
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "replay")
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
-        borders = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-        delivery = sum(((F.col(order) > border).cast("int") for border in borders), F.lit(0))
+        self.size, borders = rows.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
+        delivery = sum(((F.col(order) > border).cast("int") for border in borders or []), F.lit(0))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
             self._waiting.path
         )
@@ -40,8 +43,9 @@ class Replay:
 
 def run_through(job: StreamJob, *replays: Replay) -> DataFrame:
     """Release the deliveries in turn, restarting the job from its checkpoint for each."""
+    max_partitions = 2 + sum(replay.size for replay in replays) // _MIN_ROWS_PER_PARTITION
     for number in range(DELIVERIES):
         for replay in replays:
             replay.release(number)
-        job.catch_up()
+        job.catch_up(max_partitions)
     return job.read()

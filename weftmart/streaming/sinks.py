@@ -7,10 +7,11 @@ with that number, so what the first try committed is not written twice.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from weftmart.operators.versions import keep_last
 from weftmart.schemas import Columns
@@ -19,12 +20,18 @@ from weftmart.sources.tables import StoredTable
 
 COMPACT_AFTER_BATCHES = 20
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what is done with each batch of it, and how to read the result so far.
 
     A job made again with the same ``folder`` goes on where the earlier one ended.
+
+    Every batch commits a state store per shuffle partition, and Spark can't merge nearly empty
+    ones. So give a small stream ``max_partitions`` when it first runs.
     """
 
     stream: DataFrame
@@ -32,20 +39,30 @@ class StreamJob:
     write_batch: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
 
-    def catch_up(self) -> None:
+    def catch_up(self, max_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(max_partitions, availableNow=True).awaitTermination()
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
+    def start(self, every: str = "1 minute", max_partitions: int | None = None) -> StreamingQuery:
         """Keep running in the background, looking for new data at the given interval."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(max_partitions, processingTime=every)
 
-    def _writer(self) -> DataStreamWriter:
-        return (
+    def _start(self, max_partitions: int | None, **trigger: str | bool) -> StreamingQuery:
+        writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
+        # A query copies the session's settings as it starts, so they can be put back right away.
+        settings = self.stream.sparkSession.conf
+        with _STARTING:
+            usual = int(settings.get(_PARTITIONS))
+            settings.set(_PARTITIONS, min(usual, max_partitions or usual))
+            try:
+                return writer.start()
+            finally:
+                settings.set(_PARTITIONS, usual)
 
 
 class KeyedTable:

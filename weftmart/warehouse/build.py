@@ -1,9 +1,11 @@
 """Building models, and measuring what was built."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from decimal import Decimal
+from functools import partial
 from graphlib import TopologicalSorter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,14 @@ from weftmart.warehouse.store import Model, Table, Warehouse
 log = logging.getLogger(__name__)
 
 REVENUE_COLUMNS = ("gross_amount", "total_revenue", "daily_revenue")
+CONTROL_COLUMNS = {"row_count": "bigint", "revenue": TOTAL}
+
+
+class ControlTotals(NamedTuple):
+    """The figures by which two forms of a dataset are compared."""
+
+    row_count: int
+    revenue: Decimal | None = None
 
 
 def build_models(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> None:
@@ -31,17 +41,10 @@ def build_models(warehouse: Warehouse, models: Sequence[Model] = MODELS) -> None
         order.done(*ready)
 
 
-def control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """Per dataset, its rows and the sum of its revenue column if it has one."""
-
-    def totals(name: str, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(column) for column in REVENUE_COLUMNS if column in rows.columns]
-        revenue = (sums[0] if sums else F.lit(None)).cast(TOTAL)
-        return rows.select(
-            F.lit(name).alias("dataset"), F.count("*").alias("row_count"), revenue.alias("revenue")
-        )
-
-    return reduce(DataFrame.unionByName, (totals(name, rows) for name, rows in datasets.items()))
+def control_totals(rows: DataFrame) -> ControlTotals:
+    """The dataset's rows, and the sum of its revenue column if it has one."""
+    revenue = [F.sum(column) for column in REVENUE_COLUMNS if column in rows.columns]
+    return ControlTotals(*rows.agg(F.count("*"), *revenue[:1]).first())
 
 
 @temporary_storage()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weftmart.schemas import small_frame
 from weftmart.session import map_concurrently
 from weftmart.warehouse import facts, models
-from weftmart.warehouse.build import build_models, control_totals
+from weftmart.warehouse.build import CONTROL_COLUMNS, build_models, control_totals
 from weftmart.warehouse.dimensions import dimension_keys
 from weftmart.warehouse.models import scratch_warehouse
 from weftmart.warehouse.staging import staged_sales
@@ -81,16 +81,13 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eleven models and measure the rows and revenue of each through the catalog."""
     warehouse = scratch_warehouse(spark, data_dir)
     build_models(warehouse)
-    built = {model.name: warehouse.read_published(model) for model in models.MODELS}
-    kinds = small_frame(
-        spark,
-        [
-            (model.name, model.namespace, "table" if isinstance(model, Table) else "view")
-            for model in models.MODELS
-        ],
-        {"model": "string", "namespace": "string", "materialized": "string"},
-    )
-    return kinds.join(control_totals(built).withColumnRenamed("dataset", "model"), "model")
+
+    def measure(model: Model) -> tuple:
+        kind = "table" if isinstance(model, Table) else "view"
+        return model.name, model.namespace, kind, *control_totals(warehouse.read_published(model))
+
+    columns = {"model": "string", "namespace": "string", "materialized": "string"} | CONTROL_COLUMNS
+    return small_frame(spark, map_concurrently(spark, measure, models.MODELS), columns)
 
 
 def _build_and_read(spark: SparkSession, data_dir: str, model: Model, *inputs: Model) -> DataFrame:

@@ -1,6 +1,6 @@
 """The five reporting views over the star schema, in Spark SQL so that the catalog can hold them.
 
-Their unpartitioned windows run over one row per month, day or band of values, never over
+Their unpartitioned windows run over one row per month, day, size or band of values, never over
 customers, products or lines.
 """
 
@@ -10,7 +10,7 @@ from weftmart.functions.amounts import mean_sql, ratio_sql
 from weftmart.functions.dates import MOVING_AVERAGE_DAYS, TREND_END, TREND_START, date_key_sql
 from weftmart.functions.labels import UNKNOWN_SIZE
 from weftmart.operators.ordering import dense_ranks_sql
-from weftmart.schemas import AMOUNT, TOTAL
+from weftmart.schemas import TOTAL
 
 # Growth is measured against the nearest earlier month with sales.
 MONTHLY_REVENUE_VIEW = f"""
@@ -66,26 +66,22 @@ CUSTOMER_SEGMENTS_VIEW = f"""
     ORDER BY customer_revenue_rank, customer_key
 """
 
-# With all figures in the grand total, both uses of the sizes share one pass over the facts.
 SIZE_DISTRIBUTION_VIEW = f"""
     WITH sizes AS (
-        SELECT nvl(size, '{UNKNOWN_SIZE}') AS size, count(*) AS lines, sum(quantity) AS units,
-               sum(gross_amount) AS revenue, sum(unit_price) AS prices, count(unit_price) AS priced
+        SELECT nvl(size, '{UNKNOWN_SIZE}') AS size,
+               count(*) AS transaction_count,
+               CAST(sum(quantity) AS {TOTAL}) AS total_units_sold,
+               sum(gross_amount) AS total_revenue,
+               {mean_sql("unit_price")} AS avg_unit_price,
+               sum(sum(gross_amount)) OVER () AS all_revenue,
+               sum(sum(quantity)) OVER () AS all_units
         FROM {{facts}}
         GROUP BY 1
-    ), overall AS (
-        SELECT struct(sum(lines) AS lines, sum(units) AS units, sum(revenue) AS revenue,
-                      sum(prices) AS prices, sum(priced) AS priced)
-        FROM sizes
     )
-    SELECT size,
-           lines AS transaction_count,
-           CAST(units AS {TOTAL}) AS total_units_sold,
-           revenue AS total_revenue,
-           {ratio_sql("prices", "priced", AMOUNT)} AS avg_unit_price,
-           {ratio_sql("100 * revenue", "whole.revenue")} AS pct_of_revenue,
-           {ratio_sql("100 * units", "whole.units")} AS pct_of_units
-    FROM (SELECT *, (SELECT * FROM overall) AS whole FROM sizes)
+    SELECT * EXCEPT (all_revenue, all_units),
+           {ratio_sql("100 * total_revenue", "all_revenue")} AS pct_of_revenue,
+           {ratio_sql("100 * total_units_sold", "all_units")} AS pct_of_units
+    FROM sizes
     ORDER BY total_revenue DESC, size
 """
 

@@ -6,8 +6,8 @@ SELECT row_number() OVER (
        (SELECT date_key FROM dim_date WHERE full_date = transaction_date) AS date_key,
        customer_key, product_key, transaction_id, line.sku, line.size, line.style, month_year,
        quantity, unit_price, gross_amount,
-       (quantity * unit_price)::DECIMAL(22, 2) AS expected_amount,
-       (gross_amount - quantity * unit_price)::DECIMAL(22, 2) AS discount_amount,
+       (quantity::DECIMAL(20, 2) * unit_price)::DECIMAL(22, 2) AS expected_amount,
+       (gross_amount - quantity::DECIMAL(20, 2) * unit_price)::DECIMAL(22, 2) AS discount_amount,
        loaded_at, transaction_date AS sale_date
 FROM stg_sales line
 JOIN dim_customer USING (customer_name)
