@@ -15,7 +15,7 @@ from tests.support import final_plan, rows_of, settings
 from weftmart.operators.balance import spread
 from weftmart.operators.components import label_components
 from weftmart.operators.cooccurrence import frequent_pairs
-from weftmart.operators.joins import as_of, lookup
+from weftmart.operators.joins import as_of, lookup, salted_lookup
 from weftmart.operators.misspellings import one_edit_links
 from weftmart.operators.ordering import (
     dense_rank,
@@ -132,6 +132,20 @@ def test_a_dominant_key_is_split_when_rows_look_up_their_own_aggregate(spark):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_salting_spreads_dominant_keys_and_changes_no_row(spark):
+    key = F.expr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id % 5000 END")
+    rows = spark.range(30_000).withColumn("key", key)
+    known = [(None, 0), (7, -1), *((key, key) for key in range(4000))]
+    entries = small_frame(spark, known, {"key": "bigint", "value": "int"})
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        salted = salted_lookup(rows, entries, ["key"], "id")
+        sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert max(sizes) < sum(sizes) / 4
+    assert rows_of(salted) == rows_of(lookup(rows, entries, ["key"]))
+
+
 def test_as_of_takes_the_latest_state_that_is_not_later(spark):
     columns = {"sku": "string", "day": "date"}
     states = [("a", june(2), 5), ("a", june(4), None), ("a", june(6), 0), ("b", june(1), 9)]
@@ -140,7 +154,8 @@ def test_as_of_takes_the_latest_state_that_is_not_later(spark):
     expected += [("c", june(3), None)] * 2
 
     known = small_frame(spark, states, {**columns, "level": "int"})
-    found = as_of(small_frame(spark, expected, columns), known, "sku", "day")
+    rows = small_frame(spark, expected, columns).withColumn("id", F.day("day"))
+    found = as_of(rows, known, "sku", "day", "id").drop("id")
 
     assert rows_of(found) == expected
 

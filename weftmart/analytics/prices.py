@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftmart.operators.joins import lookup
+from weftmart.operators.joins import salted_lookup
 from weftmart.operators.ordering import lower_median
 from weftmart.operators.periods import validity_periods
 from weftmart.sources.scratch import materialize
@@ -46,4 +46,5 @@ def price_outliers(sales: DataFrame) -> DataFrame:
     direction = F.when(price > median * OUTLIER_FACTOR, "high").when(
         price * OUTLIER_FACTOR < median, "low"
     )
-    return lookup(lines, usual, ["sku"], "inner").withColumn("direction", direction).dropna()
+    compared = salted_lookup(lines, usual, ["sku"], "raw_id")
+    return compared.withColumn("direction", direction).dropna()

@@ -51,7 +51,7 @@ def stock_at_sale(sales: DataFrame, stock: DataFrame) -> DataFrame:
     levels = _daily_levels(stock).select(
         "sku", "transaction_date", F.col("transaction_date").alias("stock_date"), "stock_level"
     )
-    stocked = as_of(lines, levels, "sku", "transaction_date")
+    stocked = as_of(lines, levels, "sku", "transaction_date", "raw_id")
     return stocked.withColumn("oversold", F.col("quantity") > F.col("stock_level"))
 
 

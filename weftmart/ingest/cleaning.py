@@ -14,7 +14,7 @@ from weftmart import schemas
 from weftmart.functions.amounts import AMOUNT_TOLERANCE, is_amount_mismatch
 from weftmart.functions.text import hash_key, is_blank
 from weftmart.ingest.fields import NUMBER_SOURCES, type_sales, type_stock
-from weftmart.operators.joins import lookup
+from weftmart.operators.joins import salted_lookup
 from weftmart.operators.versions import keep_first
 from weftmart.sources.scratch import materialize
 
@@ -111,8 +111,9 @@ def removed_rows(extract: DataFrame, section: Section) -> DataFrame:
         .when(F.col("amounts") == F.col("kept_amounts"), "duplicate")
         .otherwise("conflict")
     )
+    kept = keep_first(candidates, section.key, ["kept_row_index"])
     return (
-        lookup(typed, keep_first(candidates, section.key, ["kept_row_index"]), section.key)
+        salted_lookup(typed, kept, section.key, "row_index")
         .filter(~F.col("row_index").eqNullSafe(F.col("kept_row_index")))
         .select(*extract.columns, reason.alias("reason"), "kept_row_index")
     )

@@ -35,9 +35,9 @@ def frequent_pairs(
 
     load = baskets.groupBy("buyer").agg(F.sum(F.pow("items", 2)).alias("load"))
     heaviest = [row.buyer for row in load.orderBy(F.desc("load"), "buyer").take(min_buyers - 1)]
-    light = baskets.filter(~F.col("buyer").isin(heaviest))
+    light = kept.filter(~F.col("buyer").isin(heaviest))
 
-    candidates = _count_pairs(lookup(kept, light, _BASKET, "inner"), tile_items)
+    candidates = _count_pairs(lookup(light, baskets, _BASKET, "inner"), tile_items)
     first, second = F.least("rare", "popular"), F.greatest("rare", "popular")
     return (
         _add_buyers(candidates, kept, heaviest)

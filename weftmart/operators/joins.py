@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weftmart.session import shuffle_partitions
+
+# No other key can hold much more than one row in this many.
+HOT_KEYS = 100
+
+_SAMPLED_SHARE = 0.01
+_SALTS_PER_PARTITION = 4
+
 
 def lookup(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
@@ -22,7 +30,35 @@ def lookup(
     return joined.drop(*entry_keys.values())
 
 
-def as_of(rows: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """A left ``lookup`` for the largest tables, which doesn't count on adaptive execution.
+
+    If the entries are too large to broadcast, a sample names the most frequent keys. Their rows
+    are dealt out to all tasks by ``row_id``, and only their entries are copied. The sample affects
+    speed, never the result. Where ``rows`` is costly, ``sample_from`` can give its keys instead.
+    """
+    if _fits_a_broadcast(entries):
+        return lookup(rows, entries, keys)
+    key_hash = F.xxhash64(*keys)
+    sample = (rows if sample_from is None else sample_from).sample(_SAMPLED_SHARE, seed=1)
+    frequent = sample.groupBy(key_hash).count().orderBy(F.desc("count")).take(HOT_KEYS)
+    is_hot = key_hash.isin([hashed for hashed, _ in frequent])
+    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts = F.when(is_hot, most_salts).otherwise(1)
+    return lookup(
+        rows.withColumn("_salt", F.pmod(F.hash(row_id), salts)),
+        entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        [*keys, "_salt"],
+    ).drop("_salt")
+
+
+def as_of(rows: DataFrame, states: DataFrame, key: str, day: str, row_id: str) -> DataFrame:
     """Give each row the latest state of its key dated on or before its day, nulls without one.
 
     ``states`` has at most one row per key and day. States are carried forward over the distinct
@@ -38,4 +74,10 @@ def as_of(rows: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
         .filter("_wanted")
         .select(key, day, "_state.*")
     )
-    return lookup(rows, carried, [key, day])
+    return salted_lookup(rows, carried, [key, day], row_id)
+
+
+def _fits_a_broadcast(entries: DataFrame) -> bool:
+    """The size check that Spark itself makes when it plans a join."""
+    size = entries._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= entries.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weftmart.functions.amounts import or_zero
 from weftmart.functions.dates import date_literal, utc_now
-from weftmart.operators.joins import lookup
+from weftmart.operators.joins import lookup, salted_lookup
 from weftmart.operators.ordering import number_rows
 from weftmart.operators.versions import keep_last
 from weftmart.plans.loading import as_loaded, is_after, read_marks
@@ -131,7 +131,7 @@ def merged_rows(stored: DataFrame, pending: DataFrame, last_id: int, now: Column
     corrections = newest.select(*SALES_KEY, F.struct(*_CORRECTABLE).alias("new"))
     changed = F.col("new") != F.struct(*_CORRECTABLE)
     new_values = {**{name: F.col(f"new.{name}") for name in _CORRECTABLE}, "loaded_at": now}
-    corrected = lookup(stored, corrections, SALES_KEY).withColumns(
+    corrected = salted_lookup(stored, corrections, SALES_KEY, "id").withColumns(
         {name: F.when(changed, value).otherwise(F.col(name)) for name, value in new_values.items()}
     )
 

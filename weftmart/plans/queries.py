@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from weftmart.functions.amounts import total
 from weftmart.functions.dates import utc_now
+from weftmart.operators.joins import salted_lookup
 from weftmart.plans import deliveries, exports, loading, month_store, publishing, star_updates
 from weftmart.plans.drill import refresh_with_stops
 from weftmart.plans.etl import Mode, run_etl
@@ -168,7 +169,8 @@ def export_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_csv(folder, table.name, rows.schema)
 
     fact_file, customer_file = map_concurrently(spark, through_csv, built)
-    return fact_file.join(customer_file, "customer_key", "left").select(
+    tiers = customer_file.select("customer_key", "customer_name", "customer_tier")
+    return salted_lookup(fact_file, tiers, ["customer_key"], "sale_id").select(
         "sale_id",
         "sale_date",
         "customer_name",

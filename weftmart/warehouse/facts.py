@@ -14,7 +14,7 @@ from weftmart.functions.amounts import amount_gap, list_amount
 from weftmart.functions.dates import date_key, date_key_sql
 from weftmart.functions.labels import UNKNOWN_SIZE, size_label
 from weftmart.operators.balance import spread
-from weftmart.operators.joins import lookup
+from weftmart.operators.joins import salted_lookup
 from weftmart.operators.ordering import nulls_last, number_rows
 from weftmart.schemas import AMOUNT, QUANTITY, SALES_KEY, TOTAL
 from weftmart.sources.scratch import materialize
@@ -58,9 +58,10 @@ def fact_sales(
 ) -> DataFrame:
     """One row per staged line and matching product, with ``sale_id`` from ``after + 1`` on."""
     by_size = products.select("sku", size_label("staged_size").alias("shown_size"), "product_key")
-    lines = spread(sales, ["raw_id"]).withColumn("shown_size", size_label())
-    matched = lookup(lines, by_size, ["sku", "shown_size"])
-    keyed = _with_keys(matched.drop("shown_size", "month_key"), customers, after)
+    sized = sales.withColumn("shown_size", size_label())
+    lines = spread(sized, ["raw_id"])
+    matched = salted_lookup(lines, by_size, ["sku", "shown_size"], "raw_id", sample_from=sized)
+    keyed = _with_keys(matched.drop("shown_size", "month_key"), sales, customers, after)
     return keyed.withColumns(
         {"expected_amount": list_amount().cast(TOTAL), "discount_amount": amount_gap().cast(TOTAL)}
     ).select(*FACT_COLUMNS, *FACT_BOOKKEEPING)
@@ -69,12 +70,13 @@ def fact_sales(
 def one_per_line(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Exactly one row per staged line, with the key of the product of its own style."""
     lines = sales.select("raw_id", *SALES_KEY, "style", "quantity", "gross_amount")
-    matched = lookup(
+    matched = salted_lookup(
         lines.withColumn("staged_size", F.col("size")),
         products.select(*PRODUCT_GRAIN, "product_key"),
         PRODUCT_GRAIN,
+        "raw_id",
     )
-    return _with_keys(matched.drop("style", "staged_size"), customers, after=0).select(
+    return _with_keys(matched.drop("style", "staged_size"), sales, customers, after=0).select(
         "sale_id",
         "raw_id",
         "date_key",
@@ -103,8 +105,9 @@ def unkeyed_facts(sales: DataFrame) -> DataFrame:
     return sales.sparkSession.sql(UNKEYED_FACTS_VIEW, sales=sales, shared=shared)
 
 
-def _with_keys(lines: DataFrame, customers: DataFrame, after: int) -> DataFrame:
-    named = lookup(lines, customers.select(*CUSTOMER_GRAIN, "customer_key"), CUSTOMER_GRAIN)
+def _with_keys(matched: DataFrame, sales: DataFrame, customers: DataFrame, after: int) -> DataFrame:
+    keys = customers.select(*CUSTOMER_GRAIN, "customer_key")
+    named = salted_lookup(matched, keys, CUSTOMER_GRAIN, "raw_id", sample_from=sales)
     order = nulls_last(*SALES_KEY, "raw_id", "product_key")
     return number_rows(named, order, "sale_id", after).withColumns(
         {"date_key": date_key("transaction_date"), "sale_date": F.col("transaction_date")}
