@@ -15,8 +15,8 @@ from tests.support import frame, line, rows_of, run_sql, write_tables
 from weftmart.analytics.customers import rfm_measures
 from weftmart.cross_checks import cross_check_sql
 from weftmart.learning import queries
-from weftmart.learning.churn import predict_churn
-from weftmart.learning.demand import forecast_demand
+from weftmart.learning.churn import coming_churn, predict_churn
+from weftmart.learning.demand import coming_demand, forecast_demand
 from weftmart.learning.holdout import with_age
 from weftmart.learning.pricing import like_for_like_index
 from weftmart.learning.recommendations import recommend_styles
@@ -173,6 +173,17 @@ def test_held_out_lines_have_no_effect(spark, small_data, tmp_path, backtest, da
     assert predictions(with_another_future(sales, days), "other") == expected
 
 
+@pytest.mark.parametrize(
+    ("backtest", "predict", "days"),
+    [(predict_churn, coming_churn, 60), (forecast_demand, coming_demand, 28)],
+)
+def test_a_saved_model_predicts_as_tested(spark, medium_data, folder, backtest, predict, days):
+    sales, model_path = staged_sales(spark, medium_data), (folder / "model").path
+    tested = backtest(sales, model_path).rows
+    predicted = predict(with_age(sales, days).filter("age >= 0").drop("age"), model_path)
+    assert rows_of(predicted) == rows_of(tested, *predicted.columns)
+
+
 @pytest.mark.parametrize("backtest", [predict_churn, forecast_demand])
 def test_a_history_too_short_to_learn_from_still_gives_finite_figures(spark, tmp_path, backtest):
     sales = staged(spark, [line(1, "2021-06-01"), line(2, "2021-08-01")])

@@ -73,6 +73,11 @@ def test_a_warehouse_is_loaded_extended_and_queried_step_by_step(spark, tmp_path
     ]
 
 
+def test_a_command_on_an_empty_warehouse_says_what_is_missing(spark, tmp_path, caplog):
+    assert main(["verify", str(tmp_path)]) == 1
+    assert "raw.sales_transactions does not exist" in caplog.text
+
+
 def test_a_watched_folder_is_taken_in(spark, tmp_path, capsys):
     reports = deliver(tmp_path / "in", report_text(SOUND))
     assert main(["watch", reports, str(tmp_path / "intake"), "--once"]) == 0

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import NAMES
-from tests.support import frame, report_rows, rows_of, settings
+from tests.support import deliver, frame, report_rows, rows_of, settings
 from weftmart.schemas import small_frame
 from weftmart.session import map_concurrently
 from weftmart.sources.archive import reread_reports
@@ -45,6 +45,13 @@ def test_files_of_any_name_are_reports_of_their_own(spark, tmp_path):
     assert lines.select("report_id").distinct().count() == 2
 
 
+def test_two_files_of_one_report_number_are_refused(spark, tmp_path):
+    for day in ("monday", "tuesday"):
+        deliver(tmp_path / day, "a line")
+    with pytest.raises(Exception, match="another file has the report number"):
+        read_reports(spark, str(tmp_path))
+
+
 def test_a_report_written_in_parts_reads_back_whole(spark, tmp_path):
     reports = {-1: [f"line {number}\r" for number in range(25)], 2: ["", " ", '"']}
     lines = frame(spark, "report_lines", report_rows(reports))

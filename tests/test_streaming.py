@@ -1,5 +1,6 @@
 """Streaming jobs give their batch results in any arrival order, and after a stop in mid-batch."""
 
+import os
 from dataclasses import replace
 from decimal import Decimal
 
@@ -86,7 +87,9 @@ def test_reports_are_cleaned_alone_and_appended_once(spark, folder, tmp_path):
     job = intake.ingest_reports(watch_reports(spark, inbox, files_per_batch=2), folder / "job")
 
     stop_after_writing(job)
-    (tmp_path / "inbox" / "report_9.csv").write_text(report)
+    written_long_ago = tmp_path / "inbox" / "report_9.csv"
+    written_long_ago.write_text(report)
+    os.utime(written_long_ago, (10**9, 10**9))
     job.catch_up()
 
     assert rows_of(job.read()) == [

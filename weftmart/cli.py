@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from weftmart.named_queries import named_queries
 from weftmart.plans import deliveries, exports
-from weftmart.plans.etl import SET_ASIDE_LINES, Mode, run_etl
+from weftmart.plans.etl import SET_ASIDE_LINES, Mode, NoAcceptedReport, run_etl
 from weftmart.plans.publishing import QUARANTINED_SALES, publish_if_sound, quarantine_offenders
 from weftmart.plans.refresh import CHECK_RESULTS, RETRIES, RUN_SUMMARY, run_daily_refresh
 from weftmart.plans.run_log import RUN_LOG
@@ -27,6 +27,8 @@ from weftmart.warehouse.models import DATASETS, FACT_SALES, LAYERS, MODELS
 from weftmart.warehouse.reports import daily_sales_trend_view
 from weftmart.warehouse.store import MissingTable, Warehouse
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 100
 
 # The tables in which jobs record what they did.
@@ -58,11 +60,15 @@ OPERANDS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if checks, exports or stages failed."""
+    """Run one command. The exit status is 1 if it, or a check, export or stage of it, failed."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("weftmart").setLevel(logging.INFO)
-    return 0 if args.run(args) else 1
+    try:
+        return 0 if args.run(args) else 1
+    except (MissingTable, NoAcceptedReport, exports.ExportFailed) as error:
+        log.error("%s", error)
+        return 1
 
 
 def _refresh(args: Namespace) -> bool:

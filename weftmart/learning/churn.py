@@ -1,8 +1,9 @@
 """Predicting which customers will buy nothing in the next 60 days."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,7 @@ _RECENT_DAYS = (60, 180)
 
 def predict_churn(sales: DataFrame, model_path: str) -> Backtest:
     """Fit a logistic regression up to the cutoff, save it, and test it on the last 60 days."""
-    visits = with_age(sales, HORIZON_DAYS).select("customer_name", "age").distinct()
-    examples = checkpoint(_examples(seen_from(visits, (0, *_TRAINING_ORIGINS))))
+    examples = checkpoint(_examples(with_age(sales, HORIZON_DAYS), (0, *_TRAINING_ORIGINS)))
 
     training = examples.filter("origin > 0").select("signals", "churned")
     # One featureless example of each outcome makes the fit defined for any history, even none.
@@ -33,23 +33,31 @@ def predict_churn(sales: DataFrame, model_path: str) -> Backtest:
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(_vectorised(training.union(prior)))
     model.save(model_path)
 
-    scored = model.transform(_vectorised(examples.filter("origin = 0"))).select(
-        "customer_name",
-        "recency_days",
-        "churned",
-        vector_to_array("probability")[1].alias("churn_probability"),
-    )
+    scored = _score(model, examples.filter("origin = 0"))
     quality = _quality(scored)
     log.info("churn model on the held-out days: %s", quality)
     return Backtest(scored, quality)
 
 
-def _examples(visits: DataFrame) -> DataFrame:
+def coming_churn(sales: DataFrame, model_path: str) -> DataFrame:
+    """Each customer's chance of staying away for the 60 days to come, by a saved model."""
+    model = LogisticRegressionModel.load(model_path)
+    return _score(model, _examples(with_age(sales, held_out_days=0), [0])).drop("churned")
+
+
+def _score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+    chance = vector_to_array("probability")[1].alias("churn_probability")
+    scored = model.transform(_vectorised(examples))
+    return scored.select("customer_name", "recency_days", "churned", chance)
+
+
+def _examples(aged: DataFrame, origins: Sequence[int]) -> DataFrame:
     """Per origin and customer known by then: their habits so far, and whether they stayed away."""
     age = F.col("age")
     past = F.when(age >= 0, age)
     return (
-        visits.groupBy("origin", "customer_name")
+        seen_from(aged.select("customer_name", "age").distinct(), origins)
+        .groupBy("origin", "customer_name")
         .agg(
             F.min(past).alias("recency_days"),
             F.max(past).alias("tenure_days"),

@@ -6,9 +6,10 @@ mean itself has no coefficient: that would carry last season's trend over into t
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +30,7 @@ _COMPARED_WEEKS = (2, 8, 16)
 
 def forecast_demand(sales: DataFrame, model_path: str) -> Backtest:
     """Fit the regression up to the cutoff, save it, and test it on the last four weeks."""
-    daily = (
-        with_age(sales, HORIZON_DAYS)
-        .filter(F.col("style").isNotNull())
-        .groupBy("style", "age")
-        .agg(F.sum("quantity").alias("units"))
-    )
-    examples = checkpoint(_examples(seen_from(daily, (0, *_TRAINING_ORIGINS))))
+    examples = checkpoint(_examples(with_age(sales, HORIZON_DAYS), (0, *_TRAINING_ORIGINS)))
 
     training = examples.filter("origin > 0").select("signals", "departure")
     # One featureless example without any departure makes the fit defined for any history.
@@ -45,13 +40,7 @@ def forecast_demand(sales: DataFrame, model_path: str) -> Backtest:
     model = regression.fit(training.union(prior).withColumn("features", array_to_vector("signals")))
     model.save(model_path)
 
-    latest = examples.filter("origin = 0").withColumn("features", array_to_vector("signals"))
-    weekly = model.transform(latest).select(
-        "style",
-        F.inline("weeks"),
-        F.greatest(F.col("recent_mean") + F.col("prediction"), F.lit(0.0)).alias("forecast_units"),
-        "recent_mean",
-    )
+    weekly = _forecast(model, examples.filter("origin = 0"))
     quality = weekly.agg(
         _error("forecast_units").alias("rmse"), _error("recent_mean").alias("recent_mean_rmse")
     ).first()
@@ -59,15 +48,33 @@ def forecast_demand(sales: DataFrame, model_path: str) -> Backtest:
     return Backtest(weekly.drop("recent_mean"), quality.asDict())
 
 
-def _examples(daily: DataFrame) -> DataFrame:
+def coming_demand(sales: DataFrame, model_path: str) -> DataFrame:
+    """Each style's forecast units for the four weeks to come, by a saved model."""
+    model = LinearRegressionModel.load(model_path)
+    weekly = _forecast(model, _examples(with_age(sales, held_out_days=0), [0]))
+    return weekly.select("style", "week_no", "forecast_units")
+
+
+def _forecast(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
+    return model.transform(examples.withColumn("features", array_to_vector("signals"))).select(
+        "style",
+        F.inline("weeks"),
+        F.greatest(F.col("recent_mean") + F.col("prediction"), F.lit(0.0)).alias("forecast_units"),
+        "recent_mean",
+    )
+
+
+def _examples(aged: DataFrame, origins: Sequence[int]) -> DataFrame:
     """Per origin and style known by then: its sales so far and in the four weeks that followed."""
     weeks = (
         F.struct(F.lit(week).alias("week_no"), _units(-7 * week, 7).alias("actual_units"))
         for week in range(1, WEEKS + 1)
     )
     coming_mean = _units(-HORIZON_DAYS, HORIZON_DAYS).cast("double") / WEEKS
+    styled = aged.dropna(subset="style")
     return (
-        daily.groupBy("origin", "style")
+        seen_from(styled.groupBy("style", "age").agg(F.sum("quantity").alias("units")), origins)
+        .groupBy("origin", "style")
         .agg(
             F.max("age").alias("first_sale_age"),
             _weekly_mean(WEEKS).alias("recent_mean"),

@@ -38,10 +38,15 @@ _IDS_PER_STRETCH = 100_000
 _CHOICE = ["customer_name", "style"]
 
 
-def recommend_styles(sales: DataFrame, offers: int = OFFERS) -> Backtest:
-    """Learn from the lines up to the cutoff, make the offers, and test them on the last 60 days."""
+def recommend_styles(
+    sales: DataFrame, offers: int = OFFERS, held_out_days: int = HORIZON_DAYS
+) -> Backtest:
+    """Learn from the lines up to the cutoff, make the offers, and test them on the days after it.
+
+    Hold out no days for offers that are to be sent.
+    """
     orders = checkpoint(
-        with_age(sales, HORIZON_DAYS)
+        with_age(sales, held_out_days)
         .filter(F.col("style").isNotNull())
         .groupBy(*_CHOICE, "age")
         .agg(F.min("raw_id").alias("raw_id"))

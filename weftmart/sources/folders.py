@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 UNFINISHED = "_unfinished"
 REPLACED = "_replaced"
 
+# By default a stream skips a file that was last changed a week before the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Folder:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftmart.schemas import Columns, ddl
-from weftmart.sources.folders import Folder
+from weftmart.sources.folders import FILES_OF_ANY_AGE, Folder
 from weftmart.sources.scratch import scratch_folder
 from weftmart.streaming.sinks import StreamJob
 
@@ -16,7 +16,8 @@ _MIN_ROWS_PER_PARTITION = 20_000
 def watch_table(inbox: Folder, columns: Columns) -> DataFrame:
     """A stream of the Parquet files that land anywhere under the folder."""
     inbox.create()
-    return inbox.spark.readStream.schema(ddl(columns)).parquet(inbox.path, recursiveFileLookup=True)
+    reader = inbox.spark.readStream.schema(ddl(columns)).options(**FILES_OF_ANY_AGE)
+    return reader.parquet(inbox.path, recursiveFileLookup=True)
 
 
 class Replay:
