@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_tables
-from weftmart.session import local_session
+from tests.support import write_tables
+from weftmart.session import changed_settings, local_session
 from weftmart.sources.folders import Folder
 from weftmart.warehouse.store import Warehouse
 
@@ -64,7 +64,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large):
+    with changed_settings(spark, large):
         yield
 
 

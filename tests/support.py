@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from io import StringIO
@@ -123,19 +123,6 @@ def assert_same_result(result: DataFrame | pa.Table, expected: pa.Table) -> None
     assert rows_of(actual) == [tuple(map(_loosely, row)) for row in rows_of(expected)]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def final_plan(result: DataFrame) -> str:
     """The plan that Spark ends up running for the result, after adapting it to the data."""
     result.collect()

@@ -11,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, rows_of, settings
+from tests.support import final_plan, rows_of
 from weftmart.operators.balance import spread
 from weftmart.operators.components import label_components
 from weftmart.operators.cooccurrence import frequent_pairs
@@ -27,6 +27,7 @@ from weftmart.operators.ordering import (
 from weftmart.operators.periods import date_spine, fill_days, validity_periods
 from weftmart.operators.versions import keep_first, keep_last
 from weftmart.schemas import TOTAL, small_frame
+from weftmart.session import changed_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -128,7 +129,7 @@ def test_a_dominant_key_is_split_when_rows_look_up_their_own_aggregate(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, scaled_down):
+    with changed_settings(spark, scaled_down):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
@@ -138,7 +139,7 @@ def test_salting_spreads_dominant_keys_and_changes_no_row(spark):
     known = [(None, 0), (7, -1), *((key, key) for key in range(4000))]
     entries = small_frame(spark, known, {"key": "bigint", "value": "int"})
 
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         salted = salted_lookup(rows, entries, ["key"], "id")
         sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
 

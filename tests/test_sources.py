@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import NAMES
-from tests.support import deliver, frame, report_rows, rows_of, settings
+from tests.support import deliver, frame, report_rows, rows_of
 from weftmart.schemas import small_frame
-from weftmart.session import map_concurrently
+from weftmart.session import changed_settings, map_concurrently
 from weftmart.sources.archive import reread_reports
 from weftmart.sources.csv_files import read_csv, write_csv
 from weftmart.sources.folders import Folder
@@ -32,7 +32,7 @@ def failing_midway(spark):
 def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
     texts = ["" if number % 7 == 3 else f"{number},é\r,衣料" for number in range(3000)]
     (tmp_path / "report_12.csv").write_bytes("".join(f"{text}\r\n" for text in texts).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = rows_of(read_reports(spark, str(tmp_path)))
     assert lines == [(12, number, text) for number, text in enumerate(texts)]
 

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import final_plan, frame, line, rows_of, settings
+from tests.support import final_plan, frame, line, rows_of
+from weftmart.session import changed_settings
 from weftmart.warehouse import dimensions, facts, models
 from weftmart.warehouse.build import build_models
 from weftmart.warehouse.staging import staged_sales
@@ -129,7 +130,7 @@ def test_a_name_that_someone_else_defined_is_left_alone(spark, built):
 
 
 def test_staging_filters_and_column_choices_reach_the_scan(spark, small_data):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(staged_sales(spark, small_data).select("size"))
     assert "GreaterThan(quantity,0.00)" in plan
     assert "md5" not in plan and "gross_amount" not in plan

@@ -34,7 +34,7 @@ def extract_stock_section(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every delivered line. Faulty lines are written to a quarantine table."""
     judged = materialize(_parsed_archive(spark, data_dir).drop(*sections.TEXT_COLUMNS))
-    scratch_warehouse(spark).save("set_aside_lines", sections.set_aside_lines(judged), RAW)
+    scratch_warehouse(spark).save("line_quarantine", sections.set_aside_lines(judged), RAW)
     return sections.line_accounting(judged)
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from weftmart.plans.etl import run_etl
 from weftmart.plans.exports import SUMMARY_COLUMNS, export_or_raise, summarise
-from weftmart.quality.suite import RESULT_COLUMNS, run_suite
+from weftmart.quality.suite import RESULT_COLUMNS, ChecksFailed, run_suite
 from weftmart.schemas import WAREHOUSE
 from weftmart.sources.folders import Folder
 from weftmart.warehouse.build import build_models
@@ -73,6 +73,8 @@ def _finish(
         (progress / name / f"attempt-{stage.attempts + 1}").create()
         try:
             work()
+        except ChecksFailed as error:
+            log.error("attempt %d at stage %s failed: %s", stage.attempts + 1, name, error)
         except Exception:
             log.exception("attempt %d at stage %s failed", stage.attempts + 1, name)
         else:

@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weftmart.operators.versions import keep_last
 from weftmart.schemas import Columns
+from weftmart.session import changed_settings, shuffle_partitions
 from weftmart.sources.folders import Folder
 from weftmart.sources.tables import StoredTable
 
 COMPACT_AFTER_BATCHES = 20
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
@@ -54,15 +54,13 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
+        spark = self.stream.sparkSession
         # A query copies the session's settings as it starts, so they can be put back right away.
-        settings = self.stream.sparkSession.conf
         with _STARTING:
-            usual = int(settings.get(_PARTITIONS))
-            settings.set(_PARTITIONS, min(usual, max_partitions or usual))
-            try:
+            usual = shuffle_partitions(spark)
+            partitions = min(usual, max_partitions or usual)
+            with changed_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
                 return writer.start()
-            finally:
-                settings.set(_PARTITIONS, usual)
 
 
 class KeyedTable:
