@@ -30,6 +30,12 @@ def date_spine(spark: SparkSession, first: date, last: date, grain: str = "day")
     return spark.range(1, numPartitions=1).select(F.explode(series).alias("full_date"))
 
 
+def on_days_of(rows: DataFrame, day: str) -> Column:
+    """Whether ``day`` is one of the days in ``rows``, as literals that a scan can skip files by."""
+    days = [f"DATE '{found}'" for (found,) in rows.select(day).dropna().distinct().collect()]
+    return F.expr(f"{day} IS NOT NULL AND {day} IN ({', '.join(days)})" if days else "false")
+
+
 def fill_days(daily: DataFrame, key: str, day: str, first: date, last: date) -> DataFrame:
     """Give each key a row for every day from ``first`` to ``last``, with 0 for missing figures.
 

@@ -9,6 +9,7 @@ from weftmart.functions.amounts import or_zero
 from weftmart.functions.dates import date_literal, utc_now
 from weftmart.operators.joins import lookup, salted_lookup
 from weftmart.operators.ordering import number_rows
+from weftmart.operators.periods import on_days_of
 from weftmart.operators.versions import keep_last
 from weftmart.plans.loading import as_loaded, is_after, read_marks
 from weftmart.schemas import LINE_AMOUNTS, SALES_KEY, SALES_VALUES, TOTAL
@@ -82,8 +83,9 @@ def late_rows(stored: DataFrame, pending: DataFrame) -> DataFrame:
     late = pending.filter(F.col("transaction_date") <= mark)
     # Deliveries are small beside the history, so the history is thinned before it is grouped.
     late_keys = materialize(late.select(*SALES_KEY).distinct())
+    same_days = stored.filter(on_days_of(late_keys, "transaction_date"))
     versions = checkpoint(
-        lookup(stored, late_keys, SALES_KEY, "left_semi")
+        lookup(same_days, late_keys, SALES_KEY, "left_semi")
         .groupBy(*SALES_KEY, *LINE_AMOUNTS)
         .agg(F.count("*").alias("equal_rows"))
     )
@@ -127,15 +129,19 @@ def merged_rows(stored: DataFrame, pending: DataFrame, last_id: int, now: Column
     after ``last_id``. Only changed and inserted rows get ``now`` as their load time.
     """
     newest = materialize(keep_last(pending, SALES_KEY, ["pending_id"]))
+    # The date is part of the key, so the rows of all other days need no join and no shuffle.
+    is_touched = on_days_of(newest, "transaction_date")
+    touched = stored.filter(is_touched)
 
     corrections = newest.select(*SALES_KEY, F.struct(*_CORRECTABLE).alias("new"))
     changed = F.col("new") != F.struct(*_CORRECTABLE)
     new_values = {**{name: F.col(f"new.{name}") for name in _CORRECTABLE}, "loaded_at": now}
-    corrected = salted_lookup(stored, corrections, SALES_KEY, "id").withColumns(
+    corrected = salted_lookup(touched, corrections, SALES_KEY, "id").withColumns(
         {name: F.when(changed, value).otherwise(F.col(name)) for name, value in new_values.items()}
     )
 
-    known = lookup(stored.select(*SALES_KEY), newest.select(*SALES_KEY), SALES_KEY, "left_semi")
+    known = lookup(touched.select(*SALES_KEY), newest.select(*SALES_KEY), SALES_KEY, "left_semi")
     unknown = lookup(newest, known.distinct(), SALES_KEY, "left_anti")
     inserted = number_rows(unknown, ["pending_id"], "id", last_id).withColumn("loaded_at", now)
-    return corrected.select(*stored.columns).union(inserted.select(*stored.columns))
+    merged = corrected.select(*stored.columns).union(inserted.select(*stored.columns))
+    return stored.filter(~is_touched).union(merged)

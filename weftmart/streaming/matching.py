@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weftmart.functions.dates import date_key
 from weftmart.functions.labels import size_label
 from weftmart.operators.joins import lookup
+from weftmart.operators.periods import on_days_of
 from weftmart.operators.versions import keep_first
 from weftmart.schemas import QUANTITY, STOCK_KEY
 from weftmart.sources.folders import Folder
@@ -67,7 +68,7 @@ def match_sales_with_stock(raw_sales: DataFrame, raw_stock: DataFrame, folder: F
     def write_batch(new: DataFrame, batch_id: int) -> None:
         new.persist()
         try:
-            old = seen.read().filter(_on_days_of(new))
+            old = seen.read().filter(on_days_of(new, "transaction_date"))
             # Pairs go first: by the time the batch is among the seen rows, they are committed.
             append_batch(pairs, _pair(new, old.union(new)).union(_pair(old, new)), batch_id)
             append_batch(seen, new.sortWithinPartitions("transaction_date"), batch_id)
@@ -77,12 +78,6 @@ def match_sales_with_stock(raw_sales: DataFrame, raw_stock: DataFrame, folder: F
     return StreamJob(both, folder, write_batch, pairs.read)
 
 
-def _on_days_of(rows: DataFrame) -> str:
-    """A condition of literal dates, which reaches the scan. The calendar bounds their number."""
-    days = [f"DATE '{day}'" for (day,) in rows.select("transaction_date").distinct().collect()]
-    return f"transaction_date IN ({', '.join(days)})" if days else "false"
-
-
 def _pair(sales_from: DataFrame, stock_from: DataFrame) -> DataFrame:
     sales = sales_from.filter(F.col("sales_id").isNotNull()).drop("stock_id", "stock_level")
     stock = stock_from.filter(F.col("stock_id").isNotNull()).drop("sales_id", "quantity")
