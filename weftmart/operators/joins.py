@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weftmart.session import shuffle_partitions
 
-# No other key can hold much more than one row in this many.
+# With this many of the most frequent keys salted, no other holds much over 1% of the rows.
 HOT_KEYS = 100
 
 _SAMPLED_SHARE = 0.01
