@@ -1,8 +1,9 @@
 """Joins from many rows to few that a dominant key can't pile onto one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftmart.session import shuffle_partitions
@@ -11,7 +12,7 @@ from weftmart.session import shuffle_partitions
 HOT_KEYS = 100
 
 _SAMPLED_SHARE = 0.01
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 16
 
 
 def lookup(
@@ -34,27 +35,24 @@ def salted_lookup(
     rows: DataFrame,
     entries: DataFrame,
     keys: Sequence[str],
-    row_id: str,
+    row_id: Column | str,
     sample_from: DataFrame | None = None,
+    how: str = "left",
 ) -> DataFrame:
-    """A left ``lookup`` for the largest tables, which doesn't count on adaptive execution.
+    """A ``lookup`` for the largest tables, which doesn't count on adaptive execution.
 
     If the entries are too large to broadcast, a sample names the most frequent keys. Their rows
-    are dealt out to all tasks by ``row_id``, and only their entries are copied. The sample affects
+    are dealt out to many tasks by ``row_id``, and only their entries are copied. The sample affects
     speed, never the result. Where ``rows`` is costly, ``sample_from`` can give its keys instead.
     """
     if _fits_a_broadcast(entries):
-        return lookup(rows, entries, keys)
-    key_hash = F.xxhash64(*keys)
-    sample = (rows if sample_from is None else sample_from).sample(_SAMPLED_SHARE, seed=1)
-    frequent = sample.groupBy(key_hash).count().orderBy(F.desc("count")).take(HOT_KEYS)
-    is_hot = key_hash.isin([hashed for hashed, _ in frequent])
-    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salts = F.when(is_hot, most_salts).otherwise(1)
+        return lookup(rows, entries, keys, how)
+    salts = _salts_by_share(rows if sample_from is None else sample_from, keys)
     return lookup(
-        rows.withColumn("_salt", F.pmod(F.hash(row_id), salts)),
+        rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts).cast("int")),
         entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, "_salt"],
+        how,
     ).drop("_salt")
 
 
@@ -77,6 +75,22 @@ def as_of(rows: DataFrame, states: DataFrame, key: str, day: str, row_id: str) -
     return salted_lookup(rows, carried, [key, day], row_id)
 
 
+def _salts_by_share(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts to cut a key so that each is a fraction of one task's share."""
+    key_hash = F.xxhash64(*keys)
+    sample = rows.sample(_SAMPLED_SHARE, seed=1).select(key_hash.alias("key"))
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(HOT_KEYS + 1))
+    sampled = counts.pop(None, 0)
+    parts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    cases = " ".join(
+        f"WHEN {hashed}L THEN {math.ceil(parts * count / sampled)}"
+        for hashed, count in counts.items()
+        if count > 1 and parts * count > sampled
+    )
+    quoted = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"CASE xxhash64({quoted}) {cases} ELSE 1 END" if cases else "1")
+
+
 def _fits_a_broadcast(entries: DataFrame) -> bool:
     """The size check that Spark itself makes when it plans a join."""
     size = entries._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
