@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -48,6 +49,18 @@ class Folder:
         if not file_system.mkdirs(path):
             raise OSError(f"could not create {self.path}")
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small new file under the path."""
+        file_system, path = self.resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)
+
+    def read_bytes(self) -> bytes:
+        """The content of the small file under the path."""
+        file_system, path = self.resolve()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def rename_to(self, target: Folder) -> None:
         """Give the folder a new path that is not taken yet."""
         file_system, path = self.resolve()

@@ -2,9 +2,10 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +51,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark also learns their true size. If they are small enough it broadcasts them in a join,
     where it would otherwise shuffle the other side before finding that out.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    _made_in_block.get([]).append(folder)
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, _made_in_block.get([]))
+
+
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step so that its result is materialized, and what it stored on the way goes."""
+
+    @wraps(step)
+    def run(*args, **kwargs) -> DataFrame:
+        enclosing_block = _made_in_block.get([])
+        with temporary_storage():
+            return _store(step(*args, **kwargs), enclosing_block)
+
+    return run
 
 
 @contextmanager
@@ -71,3 +81,10 @@ def temporary_storage() -> Iterator[None]:
         for folder in made:
             file_system, path = folder.resolve()
             file_system.delete(path, True)
+
+
+def _store(rows: DataFrame, made: list[Folder]) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession, "rows")
+    made.append(folder)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
