@@ -4,14 +4,17 @@ The ids equal those of greedy merging by rank. A text's ids are stored as one bi
 little-endian unsigned 32-bit integers, the layout that training code maps into memory.
 """
 
+import sys
 from base64 import b64decode
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import pairwise, repeat
 from math import inf
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +40,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     ranks = broadcast_vocabulary(docs.sparkSession, ranks_path)
 
     def encode(texts: list[bytes]) -> Iterator[bytes]:
-        ids_of, split = _piece_encoder(ranks.value).__getitem__, regex.compile(pattern).findall
-        return (b"".join(map(ids_of, split(text.decode(errors="replace")))) for text in texts)
+        ids_of, compiled = _piece_encoder(ranks.value).__getitem__, regex.compile(pattern)
+        for text in texts:
+            yield b"".join(map(ids_of, _split(text.decode(errors="replace"), compiled)))
 
     encoded = docs.withColumn("tokens", map_texts("text", encode, "binary"))
     return encoded.withColumn("n_tokens", F.expr(f"length(tokens) DIV {ID_BYTES}"))
@@ -128,6 +132,24 @@ class MergeTransducer:
         return b"".join(self._ranks[token].to_bytes(ID_BYTES, "little") for token in tokens)
 
 
+def _split(text: str, pattern: regex.Pattern) -> list[str]:
+    if text.isascii() or not (too_new := _too_new_characters().intersection(text)):
+        return pattern.findall(text)
+    masked = text.translate(dict.fromkeys(map(ord, too_new), "\uffff"))
+    return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+
+
+@cache
+def _too_new_characters() -> frozenset[str]:
+    """Letters and digits that ``regex`` knows, but the Unicode version of Arrow does not.
+
+    Native tokenizers use that older version too, and split these as unassigned code points.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    return frozenset(known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist())
+
+
 @lru_cache(maxsize=1)
 def _piece_encoder(content: bytes) -> Memo:
     """Ids by piece. It lives as long as the worker, so later tasks find its arcs compiled."""

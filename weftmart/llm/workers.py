@@ -3,7 +3,6 @@
 import io
 import os
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -97,7 +96,5 @@ def ship_library(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
     target = scratch_folder(SparkSession.active(), "code") / "weftmart-workers.zip"
-    file_system, path = target.resolve()
-    with closing(file_system.create(path)) as stream:
-        stream.write(content.getvalue())
+    target.write_bytes(content.getvalue())
     context.addPyFile(target.uri())
