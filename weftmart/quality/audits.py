@@ -15,7 +15,6 @@ from weftmart.sources.scratch import checkpoint
 
 USUAL_WEEKS = 5
 UNUSUAL_FACTOR = 2
-MIN_USUAL_ROWS = 5
 
 _MONTH_LABEL = r"\A(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)-[0-9]{2}\z"
 
@@ -126,26 +125,28 @@ def load_lags(raw: DataFrame) -> DataFrame:
 def unusual_days(raw: DataFrame) -> DataFrame:
     """Days with over twice or under half the usual rows, as after a doubled or a lost delivery.
 
-    Usual is the median of the same weekday in the five weeks before, which one odd day doesn't
-    move. Days that usually have next to no rows aren't judged.
+    Usual is the lower median of the same weekday in up to five weeks before, which one odd day
+    doesn't move. Only the history's first week has nothing to go by. However few the usual rows,
+    a day is judged; filter on ``usual_rows`` to ignore quiet times.
     """
     day = "transaction_date"
     counted = checkpoint(raw.dropna(subset=day).groupBy(day).agg(F.count("*").alias("row_count")))
     days = counted.select(F.explode(date_series(F.min(day), F.max(day))).alias(day))
     same_weekday = Window.partitionBy(F.weekday(day)).orderBy(day)
-    earlier = (F.lag("row_count", back + 1, 0).over(same_weekday) for back in range(USUAL_WEEKS))
+    earlier = (F.lag("row_count", back + 1).over(same_weekday) for back in range(USUAL_WEEKS))
+    known = F.sort_array(F.array_compact(F.array(*earlier)))
     rows, usual = F.col("row_count"), F.col("usual_rows")
     finding = (
-        F.when(rows == 0, "missing")
+        F.when((rows == 0) & (usual > 0), "missing")
         .when(rows * UNUSUAL_FACTOR < usual, "low")
         .when(rows > usual * UNUSUAL_FACTOR, "high")
     )
     return (
         days.join(counted, day, "left")
         .fillna(0)
-        .withColumn("usual_rows", F.sort_array(F.array(*earlier))[USUAL_WEEKS // 2])
+        .withColumn("usual_rows", F.get(known, F.shiftright(F.size(known) - 1, 1)))
         .withColumn("finding", finding)
-        .filter((usual >= MIN_USUAL_ROWS) & F.col("finding").isNotNull())
+        .filter(F.col("finding").isNotNull())
     )
 
 

@@ -10,5 +10,6 @@ SELECT transaction_date,
        if(row_count = 0, 'missing', if(row_count < usual_rows, 'low', 'high')) AS finding
 FROM (SELECT *, unnest([0, 1, 2, 3, 4, 5]) AS weeks FROM days)
 LEFT JOIN counted ON day = transaction_date - 7 * weeks
+WHERE transaction_date - 7 * weeks >= (SELECT min(day) FROM counted)
 GROUP BY transaction_date
-HAVING usual_rows >= 5 AND row_count NOT BETWEEN usual_rows / 2 AND usual_rows * 2
+HAVING row_count NOT BETWEEN usual_rows / 2 AND usual_rows * 2
