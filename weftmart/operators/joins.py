@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftmart.session import shuffle_partitions
+from weftmart.sources.scratch import materialize
 
 # With this many of the most frequent keys salted, no other holds much over 1% of the rows.
 HOT_KEYS = 100
 
+# A table is sampled to this share of its rows, but not to less than about this size.
 _SAMPLED_SHARE = 0.01
+_SAMPLED_BYTES = 1 << 18
+
 _SALTS_PER_PARTITION = 16
+_ROWS_PER_BLOCK = 32
 
 
 def lookup(
@@ -56,6 +61,40 @@ def salted_lookup(
     ).drop("_salt")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """An inner join that spreads the pairs of a key with many rows on both sides over all tasks.
+
+    Adaptive execution goes by the bytes that a task reads, not by the pairs that it will make. So
+    a key's rows are cut into blocks on each side, and each pair of blocks is a key of its own.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    partitions = shuffle_partitions(left.sparkSession)
+    most = F.lit(_SALTS_PER_PARTITION * partitions)
+    counts = (F.count_if(F.col("_left") == side) for side in (True, False))
+    blocks = F.array(*(F.least(F.ceil(count / _ROWS_PER_BLOCK), most) for count in counts))
+    large = sides.groupBy(*keys).agg(blocks.alias("_blocks")).filter("_blocks[0] * _blocks[1] > 1")
+    large = materialize(large)
+    if large.isEmpty():
+        return left.join(right, list(keys))
+
+    tile = [*keys, "_block0", "_block1"]
+
+    def tiled(rows: DataFrame, row_id: str, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("_blocks")[place], F.lit(1)) for place in (side, 1 - side))
+        return (
+            salted_lookup(rows, large, keys, row_id)
+            .withColumn(f"_block{side}", F.pmod(F.xxhash64(row_id), own))
+            .withColumn(f"_block{1 - side}", F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop("_blocks")
+            .repartition(partitions, *tile)
+        )
+
+    paired = tiled(left, left_id, 0).join(tiled(right, right_id, 1).hint("merge"), tile)
+    return paired.drop("_block0", "_block1")
+
+
 def as_of(rows: DataFrame, states: DataFrame, key: str, day: str, row_id: str) -> DataFrame:
     """Give each row the latest state of its key dated on or before its day, nulls without one.
 
@@ -77,8 +116,8 @@ def as_of(rows: DataFrame, states: DataFrame, key: str, day: str, row_id: str) -
 
 def _salts_by_share(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many parts to cut a key so that each is a fraction of one task's share."""
-    key_hash = F.xxhash64(*keys)
-    sample = rows.sample(_SAMPLED_SHARE, seed=1).select(key_hash.alias("key"))
+    share = max(_SAMPLED_SHARE, _SAMPLED_BYTES / max(_estimated_bytes(rows), _SAMPLED_BYTES))
+    sample = rows.sample(share, seed=1).select(F.xxhash64(*keys).alias("key"))
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(HOT_KEYS + 1))
     sampled = counts.pop(None, 0)
     parts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -93,5 +132,8 @@ def _salts_by_share(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 def _fits_a_broadcast(entries: DataFrame) -> bool:
     """The size check that Spark itself makes when it plans a join."""
-    size = entries._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= entries.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(entries) <= entries.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
