@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, line, rows_of, run_sql, write_tables
 from weftmart.analytics.customers import rfm_measures
 from weftmart.cross_checks import cross_check_sql
-from weftmart.learning import queries
+from weftmart.learning import queries, recommendations
 from weftmart.learning.churn import coming_churn, predict_churn
 from weftmart.learning.demand import coming_demand, forecast_demand
 from weftmart.learning.holdout import with_age
@@ -138,6 +138,39 @@ def test_offers_hit_more_often_than_the_most_popular_styles(spark, large_data):
     assert hits > popular_hits
 
 
+def test_only_the_order_of_ids_matters_to_the_offers(spark, small_data):
+    sales = staged_sales(spark, small_data)
+    stretched = sales.withColumn("raw_id", F.col("raw_id") * 1_000_003 - 10**12)
+    assert rows_of(recommend_styles(stretched).rows) == rows_of(recommend_styles(sales).rows)
+
+
+def test_offers_are_the_best_of_all_styles_scored_one_by_one(spark):
+    rng = random.Random(1)
+    # Some customers have most styles, so their lists must be read far beyond the top.
+    rows = [
+        line(100 * who + place, customer_name=f"C{who}", style=f"S{style}")
+        for who in range(150)
+        for place, style in enumerate(rng.sample(range(90), rng.choice([1, 3, 40, 84, 88])))
+    ]
+    sales = stage_sales(frame(spark, "sales_transactions", rows))
+    tastes = recommendations.learn_tastes(recommendations.styles_by_order(sales, held_out_days=0))
+    appeals = dict(rows_of(tastes.styles, "style", "appeal"))
+    ties = {(style, other): tie for style, other, tie, _ in rows_of(tastes.ties)}
+    expected = []
+    for name, habits in tastes.habits.toPandas().groupby("customer_name"):
+        owned = dict(zip(habits["style"], habits.weight, strict=True))
+        scores = {
+            other: max(
+                recommendations.APPEAL_WEIGHT * appeals[other],
+                *(weight * ties.get((style, other), 0) for style, weight in owned.items()),
+            )
+            for other in appeals.keys() - owned.keys()
+        }
+        best = sorted(scores.items(), key=lambda offer: (-offer[1], offer[0]))[:5]
+        expected += [(name, place, *offer) for place, offer in enumerate(best, start=1)]
+    assert rows_of(recommendations.best_offers(tastes, 5)) == expected
+
+
 def test_offers_are_well_formed_for_awkward_names(spark, awkward_data):
     offers, _, _ = offers_and_purchases(spark, awkward_data)
     assert "" in offers

@@ -18,13 +18,20 @@ log = logging.getLogger(__name__)
 HORIZON_DAYS = 60
 
 # Each origin lies at least one horizon back, so its outcomes are known by the cutoff.
-_TRAINING_ORIGINS = (HORIZON_DAYS, 2 * HORIZON_DAYS)
+TRAINING_ORIGINS = (HORIZON_DAYS, 2 * HORIZON_DAYS)
 _RECENT_DAYS = (60, 180)
 
 
-def predict_churn(sales: DataFrame, model_path: str) -> Backtest:
-    """Fit a logistic regression up to the cutoff, save it, and test it on the last 60 days."""
-    examples = checkpoint(_examples(with_age(sales, HORIZON_DAYS), (0, *_TRAINING_ORIGINS)))
+def predict_churn(
+    sales: DataFrame, model_path: str, origins: Sequence[int] = TRAINING_ORIGINS
+) -> Backtest:
+    """Fit a logistic regression up to the cutoff, save it, and test it on the last 60 days.
+
+    It learns from every customer as seen from each of the ``origins``, in days before the cutoff.
+    """
+    if min(origins) < HORIZON_DAYS:
+        raise ValueError("an origin under one horizon back would learn from the held-out days")
+    examples = checkpoint(_examples(with_age(sales, HORIZON_DAYS), (0, *origins)))
 
     training = examples.filter("origin > 0").select("signals", "churned")
     # One featureless example of each outcome makes the fit defined for any history, even none.

@@ -24,13 +24,20 @@ WEEKS = 4
 HORIZON_DAYS = 7 * WEEKS
 
 # Each origin lies at least one horizon back, so its outcomes are known by the cutoff.
-_TRAINING_ORIGINS = (HORIZON_DAYS, 2 * HORIZON_DAYS, 3 * HORIZON_DAYS)
+TRAINING_ORIGINS = (HORIZON_DAYS, 2 * HORIZON_DAYS, 3 * HORIZON_DAYS)
 _COMPARED_WEEKS = (2, 8, 16)
 
 
-def forecast_demand(sales: DataFrame, model_path: str) -> Backtest:
-    """Fit the regression up to the cutoff, save it, and test it on the last four weeks."""
-    examples = checkpoint(_examples(with_age(sales, HORIZON_DAYS), (0, *_TRAINING_ORIGINS)))
+def forecast_demand(
+    sales: DataFrame, model_path: str, origins: Sequence[int] = TRAINING_ORIGINS
+) -> Backtest:
+    """Fit the regression up to the cutoff, save it, and test it on the last four weeks.
+
+    It learns from every style as seen from each of the ``origins``, in days before the cutoff.
+    """
+    if min(origins) < HORIZON_DAYS:
+        raise ValueError("an origin under one horizon back would learn from the held-out days")
+    examples = checkpoint(_examples(with_age(sales, HORIZON_DAYS), (0, *origins)))
 
     training = examples.filter("origin > 0").select("signals", "departure")
     # One featureless example without any departure makes the fit defined for any history.

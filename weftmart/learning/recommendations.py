@@ -4,40 +4,48 @@ The model has two parts. A style's *companions* are those that customers order r
 after it; counting neighbours in an order, rather than all pairs in it, keeps the work linear in
 the lines. A style's *appeal* is its share of all first purchases, recent ones counting more.
 
-A style's score for a customer is its appeal plus its strength as a companion of what they buy.
-The best scores are found exactly without scoring every style: one that is nobody's companion
-can only win by appeal, so it must be among the most appealing that the customer lacks.
+A style's score for a customer is its strongest tie to one that they buy, weighted by how much of
+their custom that one has, or its appeal if that is more. The best scores are found exactly without
+scoring every style: each ranked list is read only as far as it could still change the offers.
 """
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weftmart.learning.holdout import Backtest, with_age
-from weftmart.operators.joins import lookup
+from weftmart.operators.joins import lookup, salted_lookup
 from weftmart.operators.ordering import number_rows
-from weftmart.sources.scratch import checkpoint
+from weftmart.session import map_concurrently
+from weftmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 60
 OFFERS = 5
 
-_APPEAL_WEIGHT = 0.2
+APPEAL_WEIGHT = 0.3
 _APPEAL_FADES_IN_DAYS = 90
 
-# A style's strengths add up to less than 1, so the model has under 50 companions for each.
-_MIN_STRENGTH = 0.02
-_MIN_WITNESSES = 2
+# As many witnesses as this are assumed to choose a style's companions by appeal alone.
 _DOUBT = 20
 
-# An order is followed through this many consecutive ids at a time, however large it is.
-_IDS_PER_STRETCH = 100_000
+# Lists are read to this rank at first, and each further time this many times as far.
+_FIRST_DEPTH = 8
 
 _CHOICE = ["customer_name", "style"]
 
 
+class Tastes(NamedTuple):
+    """Each customer's weighted ``habits``, and the ranked ``ties`` and ``styles``."""
+
+    habits: DataFrame
+    ties: DataFrame
+    styles: DataFrame
+
+
 def recommend_styles(
     sales: DataFrame, offers: int = OFFERS, held_out_days: int = HORIZON_DAYS
 ) -> Backtest:
@@ -45,89 +53,132 @@ def recommend_styles(
 
     Hold out no days for offers that are to be sent.
     """
-    orders = checkpoint(
+    orders = styles_by_order(sales, held_out_days)
+    tastes = learn_tastes(orders.filter("age >= 0"))
+    chosen = best_offers(tastes, offers)
+    quality = _quality(chosen, orders, tastes.styles)
+    log.info("style recommendations on the held-out days: %s", quality)
+    return Backtest(chosen, quality)
+
+
+def styles_by_order(sales: DataFrame, held_out_days: int) -> DataFrame:
+    """Each style once per customer and day, with the id of its first line there."""
+    return materialize(
         with_age(sales, held_out_days)
         .filter(F.col("style").isNotNull())
         .groupBy(*_CHOICE, "age")
         .agg(F.min("raw_id").alias("raw_id"))
     )
-    past = orders.filter("age >= 0")
-    bought = checkpoint(
-        past.groupBy(*_CHOICE).agg(F.count("*").alias("orders"), F.max("age").alias("first_age"))
-    )
-    styles = _styles_by_appeal(bought)
 
-    best_first = Window.partitionBy("customer_name").orderBy(F.desc("score"), "style")
-    chosen = checkpoint(
-        lookup(_candidates(bought, _companions(past), styles, offers), styles, ["style"])
-        .withColumn("score", F.col("affinity") + _APPEAL_WEIGHT * F.col("appeal"))
-        .select("customer_name", F.row_number().over(best_first).alias("place"), "style", "score")
-        .filter(F.col("place") <= offers)
+
+def learn_tastes(orders: DataFrame) -> Tastes:
+    """The whole model; no tie is left out, however weak."""
+    bought = materialize(
+        orders.groupBy(*_CHOICE).agg(F.count("*").alias("orders"), F.max("age").alias("first_age"))
     )
-    quality = _quality(chosen, orders, styles)
-    log.info("style recommendations on the held-out days: %s", quality)
-    return Backtest(chosen, quality)
+    parts = {_habits: bought, _witnessed: orders, _styles_by_appeal: bought}
+    learned = map_concurrently(orders.sparkSession, lambda learn: learn(parts[learn]), parts)
+    habits, witnessed, styles = learned
+    return Tastes(habits, _ranked_ties(witnessed, styles), styles)
+
+
+def best_offers(tastes: Tastes, offers: int) -> DataFrame:
+    """Each customer's best unbought styles by ``place``, equal scores going by the style's name."""
+    habits, ties, styles = tastes
+    best, reading, read_to = _appealing(habits, styles, offers), habits, 0
+    while True:
+        depth = max(read_to, 1) * _FIRST_DEPTH
+        stretch = ties.filter(F.col("rank").between(read_to + 1, depth))
+        tied = salted_lookup(reading, stretch, ["style"], "customer_name", how="inner")
+        scored = tied.selectExpr("customer_name", "companion", "weight * strength")
+        best = materialize(_best_unbought(best.drop("place").union(scored), habits, offers))
+
+        following = ties.filter(F.col("rank") == depth + 1).select("style", "strength")
+        to_beat = best.filter(F.col("place") == offers).select("customer_name", "score")
+        longer = salted_lookup(reading, following, ["style"], "customer_name", how="inner")
+        judged = salted_lookup(longer, to_beat, ["customer_name"], "style", sample_from=reading)
+        promising = judged.filter("weight * strength >= nvl(score, 0)").select(*_CHOICE, "weight")
+        reading, read_to = materialize(promising), depth
+        if reading.isEmpty():
+            return best
+
+
+def _habits(bought: DataFrame) -> DataFrame:
+    totals = bought.groupBy("customer_name").agg(
+        F.count("*").alias("styles"), F.sum("orders").alias("all_orders")
+    )
+    weighed = salted_lookup(bought, totals, ["customer_name"], "style")
+    weight = "sqrt(orders / all_orders) AS weight"
+    return materialize(weighed.selectExpr(*_CHOICE, "styles", weight))
 
 
 def _styles_by_appeal(bought: DataFrame) -> DataFrame:
     weight = F.sum(F.exp(-F.col("first_age") / _APPEAL_FADES_IN_DAYS).cast("decimal(12,9)"))
     weighted = bought.groupBy("style").agg(weight.alias("weight"))
     ranked = number_rows(weighted, [F.desc("weight"), "style"], "appeal_rank")
-    whole = ranked.agg(F.sum("weight") + 1).scalar()
+    whole = float(ranked.agg(F.sum("weight")).first()[0] or 0) + 1
     return ranked.withColumn("appeal", F.col("weight").cast("double") / whole).drop("weight")
 
 
-def _companions(past: DataFrame) -> DataFrame:
-    stretch = F.expr(f"raw_id DIV {_IDS_PER_STRETCH}")
-    in_order = Window.partitionBy("customer_name", "age", stretch).orderBy("raw_id")
-    neighbours = F.array(F.lag("style").over(in_order), F.lead("style").over(in_order))
-    witnessed = checkpoint(
-        past.withColumn("neighbours", neighbours)
-        .withColumn("companion", F.explode(F.array_compact("neighbours")))
+def _witnessed(orders: DataFrame) -> DataFrame:
+    """How many customers ordered two styles in a row. Only the order of the ids matters."""
+    lines = number_rows(orders, ["customer_name", "age", "raw_id"], "position")
+    following = lines.selectExpr(
+        "customer_name", "age", "position - 1 AS position", "style AS next"
+    )
+    pairs = (("style", "next"), ("next", "style"))
+    both_ways = (F.struct(F.col(a).alias("style"), F.col(b).alias("companion")) for a, b in pairs)
+    return materialize(
+        lines.join(following, ["position", "customer_name", "age"])
+        .select("customer_name", F.inline(F.array(*both_ways)))
         .groupBy("style", "companion")
         .agg(F.count_distinct("customer_name").alias("witnesses"))
     )
-    totals = witnessed.groupBy("style").agg(F.sum("witnesses").alias("all_witnesses"))
-    strength = F.col("witnesses") / (F.col("all_witnesses") + _DOUBT)
-    return (
-        lookup(witnessed.filter(F.col("witnesses") >= _MIN_WITNESSES), totals, ["style"])
-        .select("style", "companion", strength.alias("strength"))
-        .filter(F.col("strength") >= _MIN_STRENGTH)
-    )
 
 
-def _candidates(
-    bought: DataFrame, companions: DataFrame, styles: DataFrame, offers: int
-) -> DataFrame:
-    """The unbought styles that could be among a customer's best, with their ``affinity``."""
-    habits = bought.groupBy("customer_name").agg(
-        F.count("*").alias("styles"), F.sum("orders").alias("all_orders")
-    )
-    weighed = lookup(bought, habits, ["customer_name"])
-    related = lookup(weighed, companions, ["style"], "inner").selectExpr(
-        "customer_name", "companion AS style", "strength * orders / all_orders AS affinity"
-    )
-    owned = bought.select(*_CHOICE, F.lit(True).alias("owned"))
-    return (
-        related.union(_appealing(weighed, styles, offers).select(*_CHOICE, F.lit(0.0)))
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy(*_CHOICE)
-        .agg(F.sum("affinity").alias("affinity"), F.count("owned").alias("owned"))
-        .filter("owned = 0")
+def _ranked_ties(witnessed: DataFrame, styles: DataFrame) -> DataFrame:
+    """The ``strength`` of each style's tie to each ``companion``, and its ``rank`` from 1."""
+    totals = witnessed.groupBy("style").agg(F.sum("witnesses").alias("all_witnesses"))
+    appeals = styles.select(F.col("style").alias("companion"), "appeal")
+    counted = salted_lookup(witnessed, totals, ["style"], "companion")
+    appraised = salted_lookup(counted, appeals, ["companion"], "style", sample_from=witnessed)
+    ties = appraised.selectExpr(
+        "style",
+        "companion",
+        f"(witnesses + {_DOUBT} * appeal) / (all_witnesses + {_DOUBT}) AS strength",
     )
+    placed = number_rows(ties, ["style", F.desc("strength"), "companion"], "position")
+    firsts = placed.groupBy("style").agg(F.min("position").alias("first"))
+    ranked = salted_lookup(placed, firsts, ["style"], "position")
+    return materialize(ranked.selectExpr(*ties.columns, "position - first + 1 AS rank"))
 
 
-def _appealing(weighed: DataFrame, styles: DataFrame, offers: int) -> DataFrame:
-    """Styles among which are the ``offers`` most appealing ones that each customer lacks.
+def _appealing(habits: DataFrame, styles: DataFrame, offers: int) -> DataFrame:
+    """Scored styles, among which are the ``offers`` most appealing ones that each customer lacks.
 
     Each of those lies at most ``offers`` ranks below the top or below a style the customer has.
     """
     rank = F.col("appeal_rank")
-    passed = lookup(weighed, styles, ["style"]).filter(rank < F.col("styles") + offers)
-    tops = weighed.select("customer_name").distinct().withColumn("appeal_rank", F.lit(0))
-    starts = tops.union(passed.select("customer_name", rank))
-    ranks = starts.withColumn("appeal_rank", F.explode(F.sequence(rank + 1, rank + offers)))
-    return lookup(ranks, styles, ["appeal_rank"], "inner")
+    owned = salted_lookup(habits, styles, ["style"], "customer_name")
+    passed = owned.filter(rank < F.col("styles") + offers).select("customer_name", rank)
+    tops = habits.select("customer_name").distinct().withColumn("appeal_rank", F.lit(0))
+    below = F.explode(F.sequence(rank + 1, rank + offers))
+    ranks = tops.union(passed).withColumn("appeal_rank", below)
+    named = salted_lookup(ranks, styles, ["appeal_rank"], "customer_name", how="inner")
+    return named.select(*_CHOICE, (APPEAL_WEIGHT * F.col("appeal")).alias("score"))
+
+
+def _best_unbought(scored: DataFrame, habits: DataFrame, offers: int) -> DataFrame:
+    owned = habits.select(*_CHOICE, F.lit(True).alias("owned"))
+    best_first = Window.partitionBy("customer_name").orderBy(F.desc("score"), "style")
+    return (
+        scored.unionByName(owned, allowMissingColumns=True)
+        .groupBy(*_CHOICE)
+        .agg(F.max("score").alias("score"), F.count("owned").alias("owned"))
+        .filter("owned = 0")
+        .select("customer_name", F.row_number().over(best_first).alias("place"), "style", "score")
+        .filter(F.col("place") <= offers)
+    )
 
 
 def _quality(chosen: DataFrame, orders: DataFrame, styles: DataFrame) -> dict[str, float | None]:
