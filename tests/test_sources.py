@@ -15,7 +15,7 @@ from weftmart.sources.archive import reread_reports
 from weftmart.sources.csv_files import read_csv, write_csv
 from weftmart.sources.folders import Folder
 from weftmart.sources.report_files import read_reports, write_reports
-from weftmart.sources.scratch import materialize, shared_folder, temporary_storage
+from weftmart.sources.scratch import materialize, materialized, shared_folder, temporary_storage
 from weftmart.sources.tables import StoredTable
 
 IDS = {"id": "bigint"}
@@ -59,9 +59,12 @@ def test_a_report_written_in_parts_reads_back_whole(spark, tmp_path):
     assert rows_of(read_reports(spark, str(tmp_path / "reports"))) == rows_of(lines)
 
 
-def test_an_archive_with_gaps_keeps_its_line_numbers(spark):
-    lines = frame(spark, "report_lines", report_rows({1: list("abcde")})[1::2])
-    assert rows_of(reread_reports(lines)) == [(1, 1, "b"), (1, 3, "d")]
+def test_an_archive_with_gaps_and_inner_line_breaks_goes_through_files_too(spark):
+    def as_read(lines):
+        return lines.withColumn("place_in_file", F.col("line_no"))
+
+    archive = frame(spark, "report_lines", report_rows({1: ["a", "b\r\nb", "c", "d", "e"]})[1::2])
+    assert rows_of(reread_reports(archive, as_read)) == [(1, 1, "b\r\nb", 0), (1, 3, "d", 1)]
 
 
 def test_every_text_but_the_empty_one_survives_csv(spark, folder):
@@ -129,3 +132,17 @@ def test_a_block_removes_its_own_working_files_and_no_others(spark):
             nested = first_file(4)
         assert not nested.exists() and all(file.exists() for file in inside)
     assert before.exists() and not any(file.exists() for file in inside)
+
+
+def test_a_materialized_step_keeps_its_result_and_nothing_else(spark):
+    between = []
+
+    @materialized
+    def doubled():
+        between.append(materialize(spark.range(2)))
+        return between[0].selectExpr("2 * id AS id")
+
+    with temporary_storage():
+        result = doubled()
+        assert ids(result) == [0, 2] and not Folder(spark, between[0].inputFiles()[0]).exists()
+    assert not Folder(spark, result.inputFiles()[0]).exists()

@@ -103,5 +103,7 @@ def _parsed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _section_of_files(spark: SparkSession, data_dir: str, section: Section) -> DataFrame:
-    lines = reread_reports(read_table(spark, data_dir, "report_lines"))
-    return sections.section_rows(sections.parse_lines(lines), section.name)
+    def extract(lines: DataFrame) -> DataFrame:
+        return sections.section_rows(sections.parse_lines(lines, from_zero=True), section.name)
+
+    return reread_reports(read_table(spark, data_dir, "report_lines"), extract)

@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from weftmart.sources.folders import Folder
 
+# Values may hold line breaks, so a reader can't split a file. Files are kept short instead.
+ROWS_PER_FILE = 1_000_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -22,7 +25,7 @@ def write_csv(rows: DataFrame, exports: Folder, name: str) -> None:
     Null and empty text both become an empty field.
     """
     draft = exports.draft()
-    rows.write.options(**_DIALECT).csv(draft.path, emptyValue="")
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(draft.path, emptyValue="")
     exports.swap_in(name, draft)
 
 
