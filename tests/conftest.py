@@ -7,6 +7,7 @@ import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
+from weftmart.named_queries import named_queries
 from weftmart.session import changed_settings, local_session
 from weftmart.sources.folders import Folder
 from weftmart.warehouse.store import Warehouse
@@ -31,6 +32,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -76,3 +82,14 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a named query on the given raw sales, raw stock and other tables."""
+
+    def run(name: str, sales=(), stock=(), **tables):
+        data_dir = write_tables(tmp_path, sales_transactions=sales, stock_inventory=stock, **tables)
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    return run

@@ -71,8 +71,37 @@ def test_a_failing_load_is_logged_and_changes_no_raw_table(warehouse, tmp_path):
     assert events == [("extract", "started"), ("pipeline", "failed")]
 
 
+def test_freely_named_files_load_alike_from_any_folder(warehouse, tmp_path):
+    for name in ("north", "south", "east"):
+        (tmp_path / name).mkdir()
+        for day, gross in (("02", 90), ("01", 100)):
+            text = report_text([("06-01-21", "Ann", gross), ("06-01-21", day, gross)])
+            (tmp_path / name / f"sales_2021-06-{day}.csv").write_text(text)
+        run_etl(warehouse, str(tmp_path / name))
+        loaded = rows_of(warehouse.read(RAW_SALES), "id", "customer_name", "gross_amount")
+        assert loaded == [(1, "Ann", 100), (2, "01", 100), (3, "02", 90)]
+
+
+def test_each_run_reports_and_logs_its_mode_and_duration_and_keeps_its_faults(warehouse, tmp_path):
+    # The unclosed quote is made up for the test.
+    first = run_etl(warehouse, deliver(tmp_path / "a", MONDAY + '\n"'), Mode.INCREMENTAL)
+    with pytest.raises(NoAcceptedReport) as failure:
+        run_etl(warehouse, deliver(tmp_path / "b", SALES_HEADER))
+    runs = [first, failure.value.report]
+
+    assert [f"{run.mode} {run.status}" for run in runs] == ["incremental success", "full failed"]
+    assert first.started_at < first.completed_at <= runs[1].started_at
+    assert first.duration_seconds > 0
+    closing = warehouse.read(RUN_LOG).filter("step = 'pipeline'")
+    assert rows_of(closing, "completed_at", "run_id", "mode", "duration_seconds") == [
+        (run.completed_at, run.run_id, run.mode, run.duration_seconds) for run in runs
+    ]
+    faults = rows_of(warehouse.read(SET_ASIDE_LINES), "reason", "run_id")
+    assert faults == [("broken_quoting", first.run_id), ("rejected_report", runs[1].run_id)]
+
+
 def test_a_long_error_is_cut_in_the_log_but_raised_whole(warehouse):
-    with pytest.raises(OSError, match="x{900}"), RunLog(warehouse).recording_failure():
+    with pytest.raises(OSError, match="x{900}"), RunLog(warehouse, "full").recording_failure():
         raise OSError("x" * 900)
     assert len(warehouse.read(RUN_LOG).first().details) == MAX_ERROR_LENGTH
 

@@ -56,6 +56,9 @@ def test_a_warehouse_is_loaded_extended_and_queried_step_by_step(spark, tmp_path
         "catch-up": [pending],
         "merge": [pending],
         "extend": [],
+        "correct": [pending],
+        "compact": [],
+        "superseded": [str(tmp_path / "out")],
         "verify": [],
         "check": [],
         "export": [str(tmp_path / "out")],
@@ -67,6 +70,7 @@ def test_a_warehouse_is_loaded_extended_and_queried_step_by_step(spark, tmp_path
     months = result("sql", root, "SELECT year_month, total_revenue FROM warehouse.monthly_revenue")
     assert months == [("2021-06", 100), ("2021-07", 110), ("2023-01", 100)]
     assert [day[-1] for day in result("trend", root, "2023-01-01", "2023-01-02")] == [0, 50]
+    assert result("compare", root, root) == []
     assert result("query", "tier_histogram", root) == [("Bronze", 2, 310)]
     assert [run[1:6] for run in result("query", "run_history", root)] == [
         ("success", "load", 4, 4, 4)

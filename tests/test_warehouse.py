@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import final_plan, frame, line, rows_of
 from weftmart.session import changed_settings
-from weftmart.warehouse import dimensions, facts, models
+from weftmart.warehouse import dimensions, facts, models, queries
 from weftmart.warehouse.build import build_models
 from weftmart.warehouse.staging import staged_sales
 from weftmart.warehouse.store import MissingTable, Warehouse
@@ -30,8 +30,8 @@ def load(warehouse: Warehouse, sales: list[dict]) -> Warehouse:
 
 
 @pytest.fixture(scope="module")
-def built(spark) -> Warehouse:
-    warehouse = load(models.scratch_warehouse(spark), SALES)
+def built(spark, tmp_path_factory) -> Warehouse:
+    warehouse = load(Warehouse(spark, str(tmp_path_factory.mktemp("built"))), SALES)
     build_models(warehouse)
     return warehouse
 
@@ -122,6 +122,14 @@ def test_two_warehouses_take_turns_in_the_catalog(built, warehouse):
     assert (other.count(), own.count(), own_again.count()) == (1, 4, 4)
 
 
+def test_named_queries_leave_the_names_of_a_real_warehouse_alone(spark, built, small_data):
+    published = [models.RAW_SALES, models.STG_SALES, models.SIZE_DISTRIBUTION]
+    before = [rows_of(built.read_published(model)) for model in published]
+    assert queries.stg_sales(spark, small_data).count() > 1000
+    assert queries.size_distribution(spark, small_data).count() > 5
+    assert [rows_of(spark.table(model.qualified_name)) for model in published] == before
+
+
 def test_a_name_that_someone_else_defined_is_left_alone(spark, built):
     spark.sql("CREATE VIEW warehouse.hand_made AS SELECT 1 AS id")
     with pytest.raises(RuntimeError, match="hand_made"):

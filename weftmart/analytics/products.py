@@ -15,7 +15,12 @@ from weftmart.operators.periods import date_series, fill_days
 from weftmart.schemas import TOTAL
 from weftmart.session import shuffle_partitions
 from weftmart.sources.scratch import checkpoint
-from weftmart.warehouse.dimensions import PRODUCT_GRAIN, describe_products, product_totals
+from weftmart.warehouse.dimensions import (
+    PRODUCT_GRAIN,
+    describe_products,
+    product_totals,
+    stock_totals,
+)
 
 # A SKU has a class while the better SKUs hold less than this percentage of revenue.
 ABC_PERCENTAGES = {"A": 80, "B": 95}
@@ -30,7 +35,8 @@ def best_products(sales: DataFrame, stock: DataFrame, places: int) -> DataFrame:
     best = product_totals(sales).dropna(subset="total_revenue").orderBy(*order).limit(places)
     placed = best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
     figures = ("total_units_sold", "total_revenue", "avg_unit_price", "total_stock", "stock_status")
-    return describe_products(placed, stock).select("place", "sku", "style", "size", *figures)
+    described = describe_products(placed, stock_totals(stock))
+    return described.select("place", "sku", "style", "size", *figures)
 
 
 def best_styles_by_month(sales: DataFrame, ranks: int) -> DataFrame:

@@ -9,12 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from weftmart.named_queries import named_queries
-from weftmart.plans import deliveries, exports
+from weftmart.plans import deliveries, exports, upkeep
+from weftmart.plans.comparison import compare_warehouses
 from weftmart.plans.etl import SET_ASIDE_LINES, Mode, NoAcceptedReport, run_etl
 from weftmart.plans.publishing import QUARANTINED_SALES, publish_if_sound, quarantine_offenders
 from weftmart.plans.refresh import CHECK_RESULTS, RETRIES, RUN_SUMMARY, run_daily_refresh
 from weftmart.plans.run_log import RUN_LOG
-from weftmart.plans.star_updates import extend_star
+from weftmart.plans.star_corrections import correct_star
+from weftmart.plans.star_updates import STOCK_TOTALS, extend_star
 from weftmart.quality.checks import Kind
 from weftmart.quality.suite import rows_failing, run_suite
 from weftmart.schemas import PENDING_SALES, ddl, small_frame
@@ -25,17 +27,18 @@ from weftmart.streaming.intake import ingest_reports
 from weftmart.warehouse.build import build_models
 from weftmart.warehouse.models import DATASETS, FACT_SALES, LAYERS, MODELS
 from weftmart.warehouse.reports import daily_sales_trend_view
-from weftmart.warehouse.store import MissingTable, Warehouse
+from weftmart.warehouse.store import MissingTable, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 100
 
 # The tables in which jobs record what they did.
-RECORDS = (RUN_LOG, SET_ASIDE_LINES, QUARANTINED_SALES, CHECK_RESULTS, RUN_SUMMARY)
+RECORDS = (RUN_LOG, SET_ASIDE_LINES, QUARANTINED_SALES, CHECK_RESULTS, RUN_SUMMARY, STOCK_TOTALS)
 
 OPERANDS = {
     "warehouse": {"help": "folder of the warehouse"},
+    "rebuilt": {"help": "folder of the warehouse that is to replace it"},
     "reports": {"help": "report file, or folder of them"},
     "exports": {"help": "folder for the CSV datasets"},
     "pending": {"help": "Parquet data with the columns of pending_sales"},
@@ -119,6 +122,37 @@ def _extend(args: Namespace) -> bool:
     return True
 
 
+def _correct(args: Namespace) -> bool:
+    """Merge typed sales lines and bring the star schema in line, keeping its keys."""
+    warehouse, pending = _warehouse(args), _pending(args)
+    deliveries.merge_sales(warehouse, pending)
+    print(f"changed, added or removed {correct_star(warehouse, pending)} fact rows")
+    return True
+
+
+def _compare(args: Namespace) -> bool:
+    """List what a rebuilt warehouse adds, removes or restates."""
+    old = _warehouse(args)
+    return _deliver(compare_warehouses(old, Warehouse(old.spark, args.rebuilt)), args.output)
+
+
+def _compact(args: Namespace) -> bool:
+    """Merge the files that appends have scattered, changing no row."""
+    for table, months in upkeep.compact(_warehouse(args)).items():
+        print(f"{table}: merged {', '.join(months)}")
+    return True
+
+
+def _superseded(args: Namespace) -> bool:
+    """List the folders of tables and exports that hold no current row and may be expired."""
+    warehouse = _warehouse(args)
+    tables = [model for model in (*DATASETS.values(), *RECORDS) if isinstance(model, Table)]
+    exported = Folder(warehouse.spark, args.exports)
+    for found in upkeep.superseded_folders(warehouse, tables, exported):
+        print(found.uri())
+    return True
+
+
 def _check(args: Namespace) -> bool:
     """Run the data checks."""
     warehouse = _warehouse(args)
@@ -212,6 +246,10 @@ def _parser() -> ArgumentParser:
     command("merge", _merge, "warehouse", "pending")
     command("build", _build, "warehouse", "--layer")
     command("extend", _extend, "warehouse")
+    command("correct", _correct, "warehouse", "pending")
+    command("compare", _compare, "warehouse", "rebuilt", "--output")
+    command("compact", _compact, "warehouse")
+    command("superseded", _superseded, "warehouse", "exports")
     command("check", _check, "warehouse")
     command("failing-rows", _failing_rows, "warehouse", "model", "column", "kind")
     command("export", _export, "warehouse", "exports")

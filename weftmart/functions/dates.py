@@ -42,6 +42,11 @@ def month_key(day: Column | str) -> Column:
     return F.coalesce(F.date_format(F.to_date(day), "yyyy-MM"), F.lit(UNDATED))
 
 
+def month_of(day: date) -> str:
+    """The ``month_key`` of a date."""
+    return day.isoformat()[:7]
+
+
 def date_literal(day: date | None) -> Column:
     """The day as a column of type date. ``lit`` fails on placeholders such as 0001-01-01."""
     return F.lit(day and day.isoformat()).cast("date")

@@ -32,10 +32,17 @@ def number_rows(
     """Add the column ``name``, counting from ``after + 1`` without gaps in the given order.
 
     ``order`` must tell all rows apart, which also lets the sort spread a dominant value over
-    many ranges. The sorted rows are stored before they are counted, so the numbers hold even
-    if an executor is lost.
+    many ranges.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return number_in_order(rows.orderBy(*order), name, after)
+
+
+def number_in_order(ordered: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """``number_rows`` for rows that come from ``orderBy``, perhaps with fewer columns.
+
+    They are stored before they are counted, so the numbers hold even if an executor is lost.
+    """
+    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
     # One row per shuffle partition, however large the table is.
     sizes = dict(placed.groupBy(range_no).count().collect())

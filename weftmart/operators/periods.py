@@ -3,11 +3,14 @@
 All work on at most one row per key and day, so the calendar bounds every window and array.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weftmart.functions.dates import month_of
+
 STEPS = {
     "day": "1 DAY",
     "week": "7 DAY",
@@ -30,10 +33,25 @@ def date_spine(spark: SparkSession, first: date, last: date, grain: str = "day")
     return spark.range(1, numPartitions=1).select(F.explode(series).alias("full_date"))
 
 
+def days_of(rows: DataFrame, day: str) -> list[date]:
+    """The days on which any of the rows is dated; the calendar bounds how many there are."""
+    return sorted(found for (found,) in rows.select(day).dropna().distinct().collect())
+
+
+def months_of(rows: DataFrame, day: str = "transaction_date") -> list[str]:
+    """The months, as yyyy-MM, in which any of the rows is dated."""
+    return sorted(set(map(month_of, days_of(rows, day))))
+
+
+def on_days(day: str, days: Collection[date]) -> Column:
+    """Whether ``day`` is one of ``days``, as literals that a scan can skip files by."""
+    listed = ", ".join(f"DATE '{found}'" for found in days)
+    return F.expr(f"{day} IS NOT NULL AND {day} IN ({listed})" if days else "false")
+
+
 def on_days_of(rows: DataFrame, day: str) -> Column:
-    """Whether ``day`` is one of the days in ``rows``, as literals that a scan can skip files by."""
-    days = [f"DATE '{found}'" for (found,) in rows.select(day).dropna().distinct().collect()]
-    return F.expr(f"{day} IS NOT NULL AND {day} IN ({', '.join(days)})" if days else "false")
+    """Whether ``day`` is one of the days in ``rows``."""
+    return on_days(day, days_of(rows, day))
 
 
 def fill_days(daily: DataFrame, key: str, day: str, first: date, last: date) -> DataFrame:

@@ -9,10 +9,11 @@ from weftmart.functions.amounts import or_zero
 from weftmart.functions.dates import date_literal, utc_now
 from weftmart.operators.joins import lookup, salted_lookup
 from weftmart.operators.ordering import number_rows
-from weftmart.operators.periods import on_days_of
+from weftmart.operators.periods import months_of, on_days_of
 from weftmart.operators.versions import keep_last
-from weftmart.plans.loading import as_loaded, is_after, read_marks
+from weftmart.plans.loading import as_loaded, is_after
 from weftmart.schemas import LINE_AMOUNTS, SALES_KEY, SALES_VALUES, TOTAL
+from weftmart.sources.monthly_tables import read_marks
 from weftmart.sources.scratch import checkpoint, materialize, temporary_storage
 from weftmart.warehouse.models import RAW_SALES
 from weftmart.warehouse.store import Warehouse
@@ -41,7 +42,7 @@ def catch_up(warehouse: Warehouse, pending: DataFrame, through: date | None = No
     waiting = pending.join(delivery_receipts(warehouse), "delivered_on", "left_anti")
     if through:
         waiting = waiting.filter(F.col("delivered_on") <= date_literal(through))
-    marks = read_marks(warehouse.stored(RAW_SALES).read())
+    marks = warehouse.stored(RAW_SALES).marks()
     earlier = Window.orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, -1)
     mark = F.greatest(date_literal(marks.last_date), F.max("newest").over(earlier))
     deliveries = materialize(
@@ -69,7 +70,10 @@ def catch_up(warehouse: Warehouse, pending: DataFrame, through: date | None = No
 
 
 def delivery_receipts(warehouse: Warehouse) -> DataFrame:
-    """Per delivery that ``catch_up`` has taken: the mark it met, and what it offered and added."""
+    """Per delivery that ``catch_up`` has taken: the mark it met, and what it offered and added.
+
+    Receipts outlast merges and quarantines. Only a full load forgets them.
+    """
     return warehouse.stored(RAW_SALES).receipts(_RECEIPT_COLUMNS)
 
 
@@ -107,13 +111,14 @@ def late_rows(stored: DataFrame, pending: DataFrame) -> DataFrame:
 
 @temporary_storage()
 def merge_sales(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
-    """Replace the raw sales table with its ``merged_rows``.
+    """Replace the delivered months of the raw sales table with their ``merged_rows``.
 
     Returns the new table with an ``action`` per row: ``inserted``, ``updated`` or ``unchanged``.
     """
-    stored = warehouse.stored(RAW_SALES).read()
-    last_id, now = read_marks(stored).last_id, utc_now()
-    warehouse.replace(RAW_SALES, merged_rows(stored, pending, last_id, now))
+    table, months = warehouse.stored(RAW_SALES), months_of(pending)
+    last_id, now = table.marks().last_id, utc_now()
+    merged = merged_rows(table.in_months(months), pending, last_id, now)
+    warehouse.rewrite_months(RAW_SALES, merged, months)
     action = (
         F.when(F.col("id") > last_id, "inserted")
         .when(F.col("loaded_at") == now, "updated")

@@ -3,20 +3,25 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
+from decimal import Decimal
 from enum import StrEnum
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from weftmart.ingest import sections
 from weftmart.ingest.cleaning import SALES, SECTIONS, STOCK, Cleaned, Section, clean_and_report
-from weftmart.plans.loading import as_loaded, newer_rows, verify_load
-from weftmart.plans.run_log import RunLog
-from weftmart.quality.monitoring import CLOSING_STEP
+from weftmart.plans.loading import newer_rows, verify_load
+from weftmart.plans.run_log import RunLog, describe_error
+from weftmart.quality.monitoring import CLOSING_STEP, FAILED, SUCCESS
 from weftmart.schemas import RAW, REPORT_LINES
 from weftmart.session import map_concurrently
+from weftmart.sources.monthly_tables import Marks
 from weftmart.sources.report_files import read_reports
-from weftmart.sources.scratch import materialize, temporary_storage
+from weftmart.sources.scratch import temporary_storage
 from weftmart.warehouse.models import RAW_SALES, RAW_STOCK
 from weftmart.warehouse.store import Table, Warehouse
 
@@ -41,46 +46,74 @@ class NoAcceptedReport(ValueError):
 
 
 @dataclass(frozen=True)
-class EtlResult:
-    """The state of the raw tables after a run, and the rows per section after each step."""
+class EtlReport:
+    """What a run did: its rows per section after each step, and the raw tables' state afterwards.
 
-    verification: Row
+    A failed run has an ``error`` and no figures; one that only verifies has nothing but its
+    ``verification``.
+    """
+
+    mode: Mode
     run_id: str | None = None
+    started_at: datetime | None = None
+    completed_at: datetime | None = None
+    duration_seconds: Decimal | None = None
     extracted: Mapping[str, int] = field(default_factory=dict)
     cleaned: Mapping[str, int] = field(default_factory=dict)
     loaded: Mapping[str, int] = field(default_factory=dict)
+    verification: Row | None = None
+    error: str | None = None
+
+    @property
+    def status(self) -> str:
+        """``success`` or ``failed``."""
+        return FAILED if self.error else SUCCESS
 
 
 @temporary_storage()
-def run_etl(warehouse: Warehouse, reports: str | None, mode: Mode = Mode.FULL) -> EtlResult:
+def run_etl(warehouse: Warehouse, reports: str | None, mode: Mode = Mode.FULL) -> EtlReport:
     """Split, clean and load all reports under the path ``reports`` as one batch.
 
-    An error is recorded in the run log and raised again. A table is never left half written.
+    An error is recorded in the run log and raised again, with the run's report as its attribute
+    ``report``. A table is never left half written.
     """
     if mode is Mode.VERIFY_ONLY:
-        return EtlResult(_verify(warehouse))
-    run = RunLog(warehouse)
-    with run.recording_failure():
-        run.started("extract")
-        lines = read_reports(warehouse.spark, reports)
-        parsed = materialize(sections.parse_lines(lines, from_zero=True))
-        faults = sections.set_aside_lines(parsed).withColumn("run_id", F.lit(run.run_id))
-        _write(warehouse, SET_ASIDE_LINES, faults, mode)
-        extracted = _count_extracted(parsed)
-        run.succeeded("extract", extracted)
-
-        run.started("transform")
-        cleaned = _clean(parsed)
-        kept = {name: result.counts.clean_rows for name, result in cleaned.items()}
-        run.succeeded("transform", kept)
-
-        run.started("load")
-        loaded = _load(warehouse, cleaned, mode)
-        run.succeeded("load", loaded)
-
-        verification = _verify(warehouse)
-        run.succeeded(CLOSING_STEP, loaded)
-    return EtlResult(verification, run.run_id, extracted, kept, loaded)
+        return EtlReport(mode, verification=_verify(warehouse))
+    run = RunLog(warehouse, mode.value)
+
+    def report(**outcome) -> EtlReport:
+        times = run.started_at, run.completed_at, run.duration_seconds
+        return EtlReport(mode, run.run_id, *times, **outcome)
+
+    try:
+        with run.recording_failure():
+            figures = _run_steps(warehouse, reports, mode, run)
+    except Exception as error:
+        error.report = report(error=describe_error(error))
+        raise
+    return report(**figures)
+
+
+def _run_steps(warehouse: Warehouse, reports: str, mode: Mode, run: RunLog) -> dict:
+    run.started("extract")
+    parsed = sections.parse_lines(read_reports(warehouse.spark, reports), from_zero=True)
+    faults = sections.set_aside_lines(parsed).withColumn("run_id", F.lit(run.run_id))
+    steps = [partial(warehouse.append, SET_ASIDE_LINES, faults), partial(_count_extracted, parsed)]
+    _, extracted = map_concurrently(warehouse.spark, call, steps)
+    run.succeeded("extract", extracted)
+
+    run.started("transform")
+    cleaned = _clean(parsed)
+    kept = {name: result.counts.clean_rows for name, result in cleaned.items()}
+    run.succeeded("transform", kept)
+
+    run.started("load")
+    loaded = _load(warehouse, cleaned, mode)
+    run.succeeded("load", loaded)
+
+    verification = _verify(warehouse)
+    run.succeeded(CLOSING_STEP, loaded)
+    return {"extracted": extracted, "cleaned": kept, "loaded": loaded, "verification": verification}
 
 
 def _count_extracted(parsed: DataFrame) -> dict[str, int]:
@@ -100,24 +133,21 @@ def _clean(parsed: DataFrame) -> dict[str, Cleaned]:
 
 
 def _load(warehouse: Warehouse, cleaned: Mapping[str, Cleaned], mode: Mode) -> dict[str, int]:
-    """Number the rows of both tables before writing either, so that they change close in time."""
-
-    def prepare(name: str) -> tuple[str, DataFrame]:
-        if mode is Mode.FULL:
-            return name, as_loaded(cleaned[name].rows, sections.POSITION)
-        stored = warehouse.stored(TARGETS[name]).read()
-        return name, newer_rows(stored, cleaned[name].rows, sections.POSITION)
+    """Number the rows of both tables before writing either, so that they change close in time.
 
-    prepared = dict(map_concurrently(warehouse.spark, prepare, TARGETS))
-    for name, rows in prepared.items():
-        _write(warehouse, TARGETS[name], rows, mode)
-    return {name: rows.count() for name, rows in prepared.items()}
+    A full load starts a table anew. Ids have no gaps, so they tell how many rows were written.
+    """
+    anew = mode is Mode.FULL
 
+    def prepare(name: str) -> tuple[str, Marks, DataFrame]:
+        marks = Marks() if anew else warehouse.stored(TARGETS[name]).marks()
+        return name, marks, newer_rows(marks, cleaned[name].rows, sections.POSITION)
 
-def _write(warehouse: Warehouse, table: Table, rows: DataFrame, mode: Mode) -> None:
-    """A full load starts the table anew, any other adds to it."""
-    write = warehouse.replace if mode is Mode.FULL else warehouse.append
-    write(table, rows)
+    write, loaded = warehouse.replace if anew else warehouse.append, {}
+    for name, before, rows in map_concurrently(warehouse.spark, prepare, TARGETS):
+        write(TARGETS[name], rows)
+        loaded[name] = warehouse.stored(TARGETS[name]).marks().last_id - before.last_id
+    return loaded
 
 
 def _verify(warehouse: Warehouse) -> Row:

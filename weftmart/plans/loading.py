@@ -2,26 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftmart.functions.dates import date_literal, utc_now
 from weftmart.operators.ordering import number_rows
-
-
-class Marks(NamedTuple):
-    """How far a raw table is loaded: its greatest date, if it has any, and its greatest id."""
-
-    last_date: date | None = None
-    last_id: int = 0
-
-
-def read_marks(raw: DataFrame) -> Marks:
-    """The marks of a raw table."""
-    last_date, last_id = raw.agg(F.max("transaction_date"), F.max("id")).first()
-    return Marks(last_date, last_id or 0)
+from weftmart.sources.monthly_tables import Marks
 
 
 def is_after(mark: Column | date | None) -> Column:
@@ -35,13 +22,12 @@ def as_loaded(rows: DataFrame, order: Sequence[str], last_id: int = 0) -> DataFr
     return number_rows(rows, order, "id", last_id).withColumn("loaded_at", utc_now())
 
 
-def newer_rows(stored: DataFrame, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows dated after the last date of the ``stored`` raw table, ready to be appended.
+def newer_rows(marks: Marks, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows dated after the last date in a raw table's ``marks``, ready to be appended.
 
     Rows for a day that is already loaded are left out, even new ones. ``deliveries.late_rows``
     lists them and ``deliveries.merge_sales`` takes them in.
     """
-    marks = read_marks(stored)
     return as_loaded(rows.filter(is_after(marks.last_date)), order, marks.last_id)
 
 

@@ -1,12 +1,9 @@
 """Staged sales kept as one folder per month, so that a correction rewrites only its own month."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from weftmart.functions.dates import date_literal, month_key
 from weftmart.schemas import SALES_TRANSACTIONS, small_frame
 from weftmart.sources.folders import Folder
 from weftmart.warehouse.staging import stage_sales
@@ -23,13 +20,6 @@ def read_months(store: Folder) -> DataFrame:
     return store.spark.read.schema(schema).parquet(store.path).select(*schema.names)
 
 
-def months_of(rows: DataFrame) -> list[str]:
-    """The months in which any of the rows is dated; the calendar bounds how many there are."""
-    dated = rows.filter(F.col("transaction_date").isNotNull())
-    months = dated.select(month_key("transaction_date")).distinct()
-    return sorted(month for (month,) in months.collect())
-
-
 def refresh_months(store: Folder, staged: DataFrame, months: Sequence[str]) -> None:
     """Bring the given months in line with ``staged``; a month left without rows disappears.
 
@@ -37,10 +27,11 @@ def refresh_months(store: Folder, staged: DataFrame, months: Sequence[str]) -> N
     """
     if not months:
         return
-    # The bound on the date lets Parquet statistics skip the older history.
-    since = F.col("transaction_date") >= date_literal(date.fromisoformat(f"{min(months)}-01"))
+    # A range of dates for each month lets Parquet statistics skip all the others.
+    spans = (f"DATE '{month}-01' AND last_day(DATE '{month}-01')" for month in months)
+    within = " OR ".join(f"transaction_date BETWEEN {span}" for span in spans)
     draft = store.draft()
-    write_months(draft, staged.filter(since & F.col("month_key").isin(list(months))))
+    write_months(draft, staged.filter(within))
     for month in months:
         partition = f"month_key={month}"
         store.swap_in(partition, draft / partition)

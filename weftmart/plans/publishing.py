@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from weftmart.functions.amounts import breaks_amount_rule, total
 from weftmart.functions.dates import in_calendar
+from weftmart.operators.periods import months_of
 from weftmart.plans.exports import export_or_raise
 from weftmart.quality.suite import run_suite
 from weftmart.schemas import RAW
 from weftmart.sources.folders import Folder
+from weftmart.sources.scratch import materialize, temporary_storage
 from weftmart.warehouse.build import build_models
 from weftmart.warehouse.models import FACT_SALES, RAW_SALES
 from weftmart.warehouse.staging import VALID_SALE
@@ -41,6 +43,7 @@ def publish_if_sound(warehouse: Warehouse, exports: Folder) -> Publication:
     return Publication(len(failed), len(warned), rows, revenue, checks.passed)
 
 
+@temporary_storage()
 def quarantine_offenders(warehouse: Warehouse) -> int:
     """Move the raw sales rows that make checks fail to the quarantine, and return their number.
 
@@ -48,10 +51,12 @@ def quarantine_offenders(warehouse: Warehouse) -> int:
     writes neither loses a row nor, on the next run, doubles one.
     """
     judged = warehouse.read(RAW_SALES).withColumn("reason", _offence())
-    offenders = judged.filter(F.col("reason").isNotNull())
+    offenders = materialize(judged.filter(F.col("reason").isNotNull()))
     quarantined = warehouse.stored(QUARANTINED_SALES).read()
     warehouse.append(QUARANTINED_SALES, offenders.subtract(quarantined))
-    warehouse.replace(RAW_SALES, judged.filter(F.col("reason").isNull()))
+    months = months_of(offenders)
+    sound = warehouse.stored(RAW_SALES).in_months(months).filter(_offence().isNull())
+    warehouse.rewrite_months(RAW_SALES, sound, months)
     return offenders.count()
 
 

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from weftmart.functions.amounts import total
 from weftmart.functions.dates import utc_now
 from weftmart.operators.joins import salted_lookup
+from weftmart.operators.periods import months_of
 from weftmart.plans import deliveries, exports, loading, month_store, publishing, star_updates
+from weftmart.plans.comparison import compare_warehouses
 from weftmart.plans.drill import refresh_with_stops
-from weftmart.plans.etl import Mode, run_etl
+from weftmart.plans.etl import TARGETS, Mode, run_etl
 from weftmart.plans.refresh import CHECK_RESULTS, Stage, run_daily_refresh
-from weftmart.schemas import SALES_VALUES, TOTAL, conform, small_frame
+from weftmart.plans.star_corrections import correct_star
+from weftmart.schemas import LINE_AMOUNTS, SALES_VALUES, TOTAL, conform, small_frame
 from weftmart.session import map_concurrently
 from weftmart.sources.archive import restored_reports
 from weftmart.sources.csv_files import read_csv, write_csv
 from weftmart.sources.datasets import read_table
+from weftmart.sources.monthly_tables import read_marks
 from weftmart.sources.scratch import checkpoint, scratch_folder
 from weftmart.warehouse import dimensions, facts, models
 from weftmart.warehouse.build import CONTROL_COLUMNS, build_models, control_totals
@@ -55,11 +59,13 @@ def etl_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the report rows that are newer than each raw table, and return those rows."""
     warehouse = scratch_warehouse(spark, data_dir)
-    marks = {table: loading.read_marks(warehouse.read(table)) for table in models.RAW_TABLES}
-    run_etl(warehouse, restored_reports(spark, data_dir), Mode.INCREMENTAL)
-    return _side_by_side(
-        {table: warehouse.read(table).filter(F.col("id") > marks[table].last_id) for table in marks}
-    )
+    loaded = run_etl(warehouse, restored_reports(spark, data_dir), Mode.INCREMENTAL).loaded
+
+    def appended(section: str, table: Table) -> DataFrame:
+        last_id_before = warehouse.stored(table).marks().last_id - loaded[section]
+        return warehouse.read(table).filter(F.col("id") > last_id_before)
+
+    return _side_by_side({table: appended(section, table) for section, table in TARGETS.items()})
 
 
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +102,8 @@ def month_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     month_store.write_months(store, stage_sales(stored))
     before = checkpoint(month_store.read_months(store).groupBy("month_key").count())
 
-    merged = deliveries.merged_rows(stored, pending, loading.read_marks(stored).last_id, utc_now())
-    touched = month_store.months_of(pending)
+    merged = deliveries.merged_rows(stored, pending, read_marks(stored).last_id, utc_now())
+    touched = months_of(pending)
     month_store.refresh_months(store, stage_sales(merged), touched)
     return (
         month_store.read_months(store)
@@ -135,7 +141,7 @@ def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     build_models(warehouse, models.LAYERS["marts"])
     pending = read_table(spark, data_dir, "pending_sales")
-    loaded = loading.newer_rows(warehouse.read(models.RAW_SALES), pending, ["pending_id"])
+    loaded = loading.newer_rows(warehouse.stored(models.RAW_SALES).marks(), pending, ["pending_id"])
     warehouse.append(models.RAW_SALES, loaded)
     origins = loaded.select(F.col("id").alias("raw_id"), "pending_id")
     keys = ("date_key", "customer_key", "product_key")
@@ -144,6 +150,37 @@ def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select("sale_id", "pending_id", *keys, *amounts, "sale_date")
 
 
+def star_correction_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all pending lines and correct the stored star; its facts and their members."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    build_models(warehouse, models.LAYERS["marts"])
+    last_id = warehouse.stored(models.FACT_SALES).marks().last_id
+    pending = read_table(spark, data_dir, "pending_sales")
+    deliveries.merge_sales(warehouse, pending)
+    correct_star(warehouse, pending)
+
+    keys = ("sale_id", "transaction_id", "date_key", "customer_key", "product_key")
+    amounts = (*LINE_AMOUNTS, "expected_amount", "discount_amount")
+    is_new = (F.col("sale_id") > last_id).alias("is_new")
+    rows = warehouse.read(models.FACT_SALES).select(*keys, "style", *amounts, "sale_date", is_new)
+    customers = warehouse.read(models.DIM_CUSTOMER).selectExpr(
+        "customer_key", "total_revenue AS customer_revenue", "customer_tier"
+    )
+    products = warehouse.read(models.DIM_PRODUCT).selectExpr(
+        "product_key", "total_revenue AS product_revenue"
+    )
+    named = salted_lookup(rows, customers, ["customer_key"], "sale_id")
+    return salted_lookup(named, products, ["product_key"], "sale_id", sample_from=rows)
+
+
+def warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a rebuild after merging the pending lines would add, remove or restate."""
+    old, new = scratch_warehouse(spark, data_dir), scratch_warehouse(spark, data_dir)
+    deliveries.merge_sales(new, read_table(spark, data_dir, "pending_sales"))
+    map_concurrently(spark, lambda side: build_models(side, models.LAYERS["marts"]), [old, new])
+    return compare_warehouses(old, new)
+
+
 def bi_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, export its nine datasets as CSV, and report on each."""
     warehouse = scratch_warehouse(spark, data_dir)
@@ -241,7 +278,7 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _newer_pending_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    mark = loading.read_marks(read_table(spark, data_dir, "sales_transactions")).last_date
+    mark = read_marks(read_table(spark, data_dir, "sales_transactions")).last_date
     pending = read_table(spark, data_dir, "pending_sales")
     return stage_pending(pending.filter(loading.is_after(mark)))
 

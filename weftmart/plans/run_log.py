@@ -4,32 +4,48 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import count
 from secrets import token_hex
 
 from pyspark.sql import functions as F
 
 from weftmart.quality.monitoring import CLOSING_STEP, FAILED, STARTED, SUCCESS
-from weftmart.schemas import ETL_LOG, RAW, small_frame
+from weftmart.schemas import AMOUNT, ETL_LOG, RAW, small_frame
 from weftmart.warehouse.store import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 # A single run can handle more rows than a 32-bit integer counts.
-RUN_LOG = Table(RAW, "etl_log", {**ETL_LOG, "rows_processed": "bigint"})
+_EVENT_COLUMNS = {**ETL_LOG, "rows_processed": "bigint"}
+RUN_LOG = Table(RAW, "etl_log", {**_EVENT_COLUMNS, "mode": "string", "duration_seconds": AMOUNT})
 
 MAX_ERROR_LENGTH = 500
 
 
 class RunLog:
-    """Appends the events of one new run as they happen, so that a crash leaves its trace."""
+    """Appends the events of one new run as they happen, so that a crash leaves its trace.
 
-    def __init__(self, warehouse: Warehouse):
-        self.run_id = f"run_{datetime.now(UTC):%Y%m%d_%H%M%S}_{token_hex(3)}"
+    Every event names the run's ``mode``, and the closing one holds its duration.
+    """
+
+    def __init__(self, warehouse: Warehouse, mode: str):
+        self.started_at = _now()
+        self.completed_at: datetime | None = None
+        self.run_id = f"run_{self.started_at:%Y%m%d_%H%M%S}_{token_hex(3)}"
+        self._mode = mode
         self._warehouse = warehouse
         last_id = warehouse.stored(RUN_LOG).read().agg(F.max("id")).first()[0]
         self._ids = count((last_id or 0) + 1)
 
+    @property
+    def duration_seconds(self) -> Decimal | None:
+        """How long the run took, once it is closed."""
+        if self.completed_at is None:
+            return None
+        seconds = Decimal(str((self.completed_at - self.started_at).total_seconds()))
+        return seconds.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
     def started(self, step: str) -> None:
         """Record that the step begins."""
         self._append(step, STARTED)
@@ -45,9 +61,8 @@ class RunLog:
         try:
             yield
         except BaseException as error:
-            details = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
             try:
-                self._append(CLOSING_STEP, FAILED, details=details)
+                self._append(CLOSING_STEP, FAILED, details=describe_error(error))
             except Exception:
                 log.exception("could not record the failure of %s", self.run_id)
             raise
@@ -55,9 +70,21 @@ class RunLog:
     def _append(
         self, step: str, status: str, rows: int | None = None, details: str | None = None
     ) -> None:
-        now = datetime.now(UTC).replace(tzinfo=None)
+        now = _now()
+        if step == CLOSING_STEP:
+            self.completed_at = now
         completed_at = None if status == STARTED else now
         event = (next(self._ids), self.run_id, step, status, rows, details, now, completed_at)
+        event += (self._mode, self.duration_seconds)
         warehouse = self._warehouse
         warehouse.append(RUN_LOG, small_frame(warehouse.spark, [event], RUN_LOG.columns))
         log.info("%s: %s %s %s", self.run_id, step, status, details or "")
+
+
+def describe_error(error: BaseException) -> str:
+    """The error's kind and the start of its message."""
+    return f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)

@@ -2,7 +2,7 @@
 
 Each table takes the staged lines dated after its own last date, and changes in one step. So an
 update can be repeated, or resumed after a stop, without counting a line twice. Corrections to
-days that a table already covers need a rebuild.
+days that a table already covers are the work of ``star_corrections``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from weftmart.operators.ordering import nulls_last, number_rows
 from weftmart.plans.loading import is_after
+from weftmart.schemas import STAGING
 from weftmart.session import map_concurrently
 from weftmart.sources.scratch import materialize, temporary_storage
 from weftmart.warehouse import dimensions, facts
-from weftmart.warehouse.models import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, STG_SALES, STG_STOCK
-from weftmart.warehouse.store import Warehouse
+from weftmart.warehouse.models import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, RAW_SALES, RAW_STOCK
+from weftmart.warehouse.staging import stage_sales, stage_stock
+from weftmart.warehouse.store import Table, Warehouse
 
 Combine = Mapping[str, Callable[[str], Column]]
 
@@ -42,20 +44,58 @@ _PRODUCT_TOTALS: Combine = {
     "first_sale_date": F.min,
     "last_sale_date": F.max,
 }
+_STOCK_TOTALS: Combine = {
+    "total_stock": F.sum,
+    "stock_records": F.sum,
+    "max_stock_level": F.max,
+    "last_stock_date": F.max,
+}
+
+STOCK_TOTALS = Table(
+    STAGING,
+    "stock_totals",
+    {
+        "sku": "string",
+        "total_stock": "bigint",
+        "stock_records": "bigint",
+        "max_stock_level": "int",
+        "last_stock_date": "date",
+        "raw_version": "int",
+    },
+)
 
 
 @temporary_storage()
 def extend_star(warehouse: Warehouse) -> DataFrame:
     """Bring both dimensions and then the facts up to the raw tables. Returns the new fact rows."""
-    sales = warehouse.read(STG_SALES)
+    lines, marks = lines_without_facts(warehouse), warehouse.stored(FACT_SALES).marks()
     merges = [merge_customers, merge_products]
-    map_concurrently(warehouse.spark, lambda merge: merge(warehouse, sales), merges)
+    map_concurrently(warehouse.spark, lambda merge: merge(warehouse, lines), merges)
 
-    lines, last_id = _unseen(sales, warehouse.read(FACT_SALES), "sale_date", "sale_id")
     products = warehouse.read(DIM_PRODUCT, bookkeeping=True)
-    new_facts = facts.fact_sales(lines, warehouse.read(DIM_CUSTOMER), products, after=last_id)
+    new_facts = facts.fact_sales(lines, warehouse.read(DIM_CUSTOMER), products, marks.last_id)
     warehouse.append(FACT_SALES, new_facts)
-    return warehouse.read(FACT_SALES, bookkeeping=True).filter(F.col("sale_id") > last_id)
+    return warehouse.stored(FACT_SALES).after(marks.last_date)
+
+
+def lines_without_facts(warehouse: Warehouse) -> DataFrame:
+    """The staged lines dated after the last fact. Earlier months of the raw table aren't read."""
+    last_date = warehouse.existing(FACT_SALES).marks().last_date
+    return stage_sales(warehouse.existing(RAW_SALES).after(last_date))
+
+
+def current_stock_totals(warehouse: Warehouse) -> DataFrame:
+    """The stored totals of each SKU's stock records, after adding the newly loaded days to them.
+
+    A full load starts a new version of the raw table, and with it the totals start from nothing.
+    """
+    raw = warehouse.existing(RAW_STOCK)
+    stored = warehouse.stored(STOCK_TOTALS).read().filter(F.col("raw_version") == raw.version())
+    newer = stage_stock(raw.after(stored.agg(F.max("last_stock_date")).first()[0]))
+    both = stored.unionByName(dimensions.stock_totals(newer), allowMissingColumns=True)
+    totals = both.groupBy("sku").agg(*_figures(_STOCK_TOTALS))
+    warehouse.replace(STOCK_TOTALS, totals.withColumn("raw_version", F.lit(raw.version())))
+    return warehouse.read(STOCK_TOTALS)
 
 
 @temporary_storage()
@@ -79,7 +119,15 @@ def merge_products(warehouse: Warehouse, sales: DataFrame) -> None:
     lines, last_key = _unseen(sales, stored, "last_sale_date", "product_key")
     totals = stored.unionByName(dimensions.product_totals(lines), allowMissingColumns=True)
     merged = _combine(totals, dimensions.PRODUCT_GRAIN, _PRODUCT_TOTALS, "product_key", last_key)
-    warehouse.replace(DIM_PRODUCT, dimensions.describe_products(merged, warehouse.read(STG_STOCK)))
+    described = dimensions.describe_products(merged, current_stock_totals(warehouse))
+    warehouse.replace(DIM_PRODUCT, described)
+
+
+def with_new_keys(members: DataFrame, grain: Sequence[str], key: str, last_key: int) -> DataFrame:
+    """Give the members whose ``key`` is null the keys after ``last_key``, in their usual order."""
+    is_new = F.col(key).isNull()
+    numbered = number_rows(members.filter(is_new), nulls_last(*grain), key, last_key)
+    return members.filter(~is_new).unionByName(numbered)
 
 
 def _unseen(sales: DataFrame, stored: DataFrame, day: str, key: str) -> tuple[DataFrame, int]:
@@ -92,8 +140,9 @@ def _combine(
     totals: DataFrame, grain: Sequence[str], rules: Combine, key: str, last_key: int
 ) -> DataFrame:
     """One row per member. Stored members keep their key; new ones continue from ``last_key``."""
-    figures = (combine(name).alias(name) for name, combine in rules.items())
-    members = materialize(totals.groupBy(*grain).agg(F.max(key).alias(key), *figures))
-    is_new = F.col(key).isNull()
-    numbered = number_rows(members.filter(is_new), nulls_last(*grain), key, last_key)
-    return members.filter(~is_new).unionByName(numbered)
+    members = materialize(totals.groupBy(*grain).agg(F.max(key).alias(key), *_figures(rules)))
+    return with_new_keys(members, grain, key, last_key)
+
+
+def _figures(rules: Combine) -> list[Column]:
+    return [combine(name).alias(name) for name, combine in rules.items()]

@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -137,15 +138,28 @@ def _count(
 def _evidence(
     checks: Sequence[Check], tables: Mapping[str, DataFrame], masked: set[Check]
 ) -> DataFrame:
-    """A row per check and suspect value, and per value of a parent column."""
-    entries = defaultdict(list)
+    """A row per check and suspect value, and per value of a parent column.
+
+    Checks that a row decides by itself seldom fail, so a row that passes them all skips them.
+    """
+    compared, judged, faults = defaultdict(list), defaultdict(list), defaultdict(list)
     for number, check in enumerate(checks):
-        suspect = _entry(number, check.column, check in masked, is_parent=False)
-        entries[check.table].append(F.when(_is_suspect(check), suspect))
+        entry = F.when(_is_suspect(check), _entry(number, check.column, check in masked, False))
+        if check.kind in (Kind.UNIQUE, Kind.RELATIONSHIPS):
+            compared[check.table].append(entry)
+        else:
+            judged[check.table].append(entry)
+            faults[check.table].append(_is_suspect(check))
         if check.kind is Kind.RELATIONSHIPS:
             table, column = check.parent
-            entries[table].append(_entry(number, column, check in masked, is_parent=True))
-    per_table = (tables[name].select(F.inline(F.array(*found))) for name, found in entries.items())
+            compared[table].append(_entry(number, column, check in masked, is_parent=True))
+
+    def of_table(name: str) -> DataFrame:
+        faulty = reduce(or_, faults[name], F.lit(False))
+        entries = F.when(faulty, F.array(*compared[name], *judged[name]))
+        return tables[name].select(F.inline(entries.otherwise(F.array(*compared[name]))))
+
+    per_table = map(of_table, {**compared, **judged})
     return reduce(DataFrame.unionByName, per_table).filter(F.col("check_no").isNotNull())
 
 

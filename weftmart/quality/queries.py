@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weftmart.functions.amounts import breaks_amount_rule
 from weftmart.quality import audits, monitoring
 from weftmart.quality.declared_rules import CHECKABLE_TABLES, run_rules
 from weftmart.quality.profile import profile_columns
 from weftmart.quality.suite import all_failing_rows, run_suite
+from weftmart.schemas import LINE_AMOUNTS
 from weftmart.sources.datasets import read_table
 from weftmart.warehouse.build import build_models
-from weftmart.warehouse.dimensions import dimension_keys
-from weftmart.warehouse.facts import fact_sales, unkeyed_facts
+from weftmart.warehouse.facts import facts_where, unkeyed_facts
 from weftmart.warehouse.models import RAW_TABLES, scratch_warehouse
 from weftmart.warehouse.reports import MONTHLY_REVENUE_VIEW
 from weftmart.warehouse.staging import stage_sales, staged_sales, staged_stock
@@ -37,8 +38,9 @@ def declared_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_amount_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with a value that isn't positive, or billed far above quantity times price."""
-    sales = staged_sales(spark, data_dir)
-    return audits.amount_failures(fact_sales(sales, *dimension_keys(sales)))
+    shown = ["transaction_id", *LINE_AMOUNTS]
+    suspects = facts_where(staged_sales(spark, data_dir), breaks_amount_rule(), shown)
+    return audits.amount_failures(suspects)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weftmart.schemas import INPUT_TABLES, RAW, ddl
 from weftmart.sources.folders import Folder
+from weftmart.sources.monthly_tables import RAW_DATING, MonthlyTable
 from weftmart.sources.tables import StoredTable
 
 
@@ -24,4 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _in_warehouse(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    return StoredTable(Folder(spark, str(data_dir)) / RAW / name, INPUT_TABLES[name]).location()
+    folder, columns = Folder(spark, str(data_dir)) / RAW / name, INPUT_TABLES[name]
+    if RAW_DATING.day in columns:
+        return MonthlyTable(folder, columns, RAW_DATING).location()
+    return StoredTable(folder, columns).location()

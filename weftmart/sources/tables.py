@@ -3,23 +3,21 @@
 Spark's own overwrite empties a table before it writes, and its append repeats rows when a job is
 run again. Here Spark writes to a hidden folder, and one rename makes the result visible::
 
-    sales/v000001/...             an earlier version, left for readers that still use it
-    sales/v000002/base/           the current version, as it was written by ``replace``
-    sales/v000002/<label>/        one folder per ``append``
+    sales/v000001/...                      an earlier version, left for readers that still use it
+    sales/v000002/write=000001/            the current version, as it was written by ``replace``
+    sales/v000002/write=000002_<label>/    one folder per ``append``
 
 Like a streaming checkpoint, a table needs one writer at a time and atomic renames.
 """
 
 import re
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from weftmart.schemas import Columns, conform, ddl, small_frame
 from weftmart.sources.folders import Folder
 
-_BASE = "base"
-_RECEIPT = "_receipt"
+_RECEIPT = "_receipt/rows"
 
 
 class StoredTable:
@@ -34,10 +32,13 @@ class StoredTable:
         self.columns = columns
         self._seed = seed
 
+    def version(self) -> int:
+        """How often the table was started anew; 0 before its first write."""
+        return max(self._version_numbers(), default=0)
+
     def location(self) -> str | None:
         """The path of the current rows, or None if the table doesn't exist."""
-        current = self._current()
-        return current.path if current else self._seed
+        return self._current().path if self.version() else self._seed
 
     def read(self) -> DataFrame:
         """The current rows, none if the table doesn't exist. Later writes don't change them."""
@@ -46,52 +47,64 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. They may be computed from the table itself."""
-        draft = self.folder.draft()
-        conform(rows, self.columns).write.parquet((draft / _BASE).path)
-        draft.rename_to(self._version(max(self._version_numbers(), default=0) + 1))
+        version = self.folder.draft()
+        self._draft(rows, anew=True).rename_to(version / _write_name(1))
+        version.rename_to(self._version(self.version() + 1))
 
-    def append(
-        self, rows: DataFrame, label: str | None = None, receipt: DataFrame | None = None
-    ) -> bool:
+    def append(self, rows: DataFrame, label: str = "", receipt: DataFrame | None = None) -> bool:
         """Add ``rows``; or return False if the current version has an append with this ``label``.
 
         A ``receipt`` describes the append. It becomes visible in the same instant as the rows.
         """
-        if self._seed and not self._current():
+        if self._seed and not self.version():
             self.replace(self.read())
-        target = (self._current() or self._version(1)) / (label or uuid4().hex)
-        if target.exists():
+        if label in self.labels():
             return False
-        draft = self.folder.draft()
-        conform(rows, self.columns).write.parquet(draft.path)
+        draft = self._draft(rows, anew=False)
         if receipt is not None:
-            receipt.write.parquet((draft / _RECEIPT / _BASE).path)
-        draft.rename_to(target)
+            receipt.write.parquet((draft / _RECEIPT).path)
+        draft.rename_to(self._next_write(label))
         return True
 
     def labels(self) -> list[str]:
         """The labels of the appends to the current version."""
-        current = self._current()
-        return [name for name in current.names() if name != _BASE] if current else []
+        return [name.partition("_")[2] for name in self._current().names() if "_" in name]
 
     def receipts(self, columns: Columns) -> DataFrame:
-        """The receipts of all appends to the current version."""
+        """The receipts of all appends since the table was last replaced."""
         current = self._current()
-        folders = [current / label / _RECEIPT / _BASE for label in self.labels()]
+        folders = [current / name / _RECEIPT for name in current.names()]
         return self._scan([folder.path for folder in folders if folder.exists()], columns)
 
+    def superseded(self) -> list[Folder]:
+        """The folders that hold no current row, and may go once their readers have finished."""
+        return [self._version(number) for number in sorted(self._version_numbers())[:-1]]
+
+    def _draft(self, rows: DataFrame, anew: bool) -> Folder:
+        """Write the rows where no reader sees them; ``anew`` if they will be the only ones."""
+        draft = self.folder.draft()
+        conform(rows, self.columns).write.parquet(draft.path)
+        return draft
+
     def _scan(self, paths: list[str], columns: Columns) -> DataFrame:
         spark = self.folder.spark
         if not paths:
             return small_frame(spark, [], columns)
         return spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
 
-    def _current(self) -> Folder | None:
-        numbers = self._version_numbers()
-        return self._version(max(numbers)) if numbers else None
+    def _next_write(self, label: str = "") -> Folder:
+        current = self._current()
+        return current / _write_name(len(current.names()) + 1, label)
+
+    def _current(self) -> Folder:
+        return self._version(max(self.version(), 1))
 
     def _version_numbers(self) -> list[int]:
         return [int(name[1:]) for name in self.folder.names() if re.fullmatch(r"v[0-9]+", name)]
 
     def _version(self, number: int) -> Folder:
         return self.folder / f"v{number:06d}"
+
+
+def _write_name(number: int, label: str = "") -> str:
+    return f"write={number:06d}_{label}".removesuffix("_")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftmart.functions.amounts import mean, ratio
+from weftmart.functions.amounts import ratio
 from weftmart.functions.dates import CALENDAR_END, CALENDAR_START
 from weftmart.functions.labels import customer_tier, size_label, stock_status
 from weftmart.operators.joins import lookup
@@ -129,7 +129,7 @@ def describe_customers(totals: DataFrame) -> DataFrame:
 def dim_product(sales: DataFrame, stock: DataFrame) -> DataFrame:
     """One row per SKU, style and size that was sold, with sales and stock figures."""
     keyed = number_rows(product_totals(sales), nulls_last(*PRODUCT_GRAIN), "product_key")
-    return describe_products(keyed, stock)
+    return describe_products(keyed, stock_totals(stock))
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
@@ -151,17 +151,24 @@ def product_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def stock_totals(stock: DataFrame) -> DataFrame:
+    """What the given stock records add up to for each SKU."""
+    return stock.groupBy("sku").agg(
+        F.sum("stock_level").alias("total_stock"),
+        F.count("stock_level").alias("stock_records"),
+        F.max("stock_level").alias("max_stock_level"),
+        F.max("transaction_date").alias("last_stock_date"),
+    )
+
+
 def describe_products(totals: DataFrame, stock: DataFrame) -> DataFrame:
-    """Add the shown size, the mean price and the stock figures of the product's SKU.
+    """Add the shown size, the mean price and figures from the ``stock_totals`` of the SKU.
 
     ``total_stock`` adds up the levels of all records of the SKU, so it is not the stock on hand;
     ``analytics.stock`` has that.
     """
-    levels = stock.groupBy("sku").agg(
-        F.sum("stock_level").alias("total_stock"),
-        mean("stock_level").alias("avg_stock_level"),
-        F.max("stock_level").alias("max_stock_level"),
-    )
+    mean_level = ratio("total_stock", "stock_records", AMOUNT).alias("avg_stock_level")
+    levels = stock.select("sku", "total_stock", mean_level, "max_stock_level")
     stocked = lookup(totals, levels, ["sku"]).fillna(0, levels.drop("sku").columns)
     return stocked.withColumns(
         {

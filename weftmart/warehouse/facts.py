@@ -7,15 +7,16 @@ variant without that effect, and ``quality.audits.fanout`` measures it.
 Rows come out in date order, so Parquet statistics let a date filter skip most of the files.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftmart.functions.amounts import amount_gap, list_amount
 from weftmart.functions.dates import date_key, date_key_sql
 from weftmart.functions.labels import UNKNOWN_SIZE, size_label
-from weftmart.operators.balance import spread
 from weftmart.operators.joins import salted_lookup
-from weftmart.operators.ordering import nulls_last, number_rows
+from weftmart.operators.ordering import nulls_last, number_in_order, number_rows
 from weftmart.schemas import AMOUNT, QUANTITY, SALES_KEY, TOTAL
 from weftmart.sources.scratch import materialize
 from weftmart.warehouse.dimensions import CUSTOMER_GRAIN, PRODUCT_GRAIN, distinct_products
@@ -39,6 +40,7 @@ FACT_COLUMNS = {
     "sale_date": "date",
 }
 FACT_BOOKKEEPING = {"raw_id": "bigint"}
+FACT_ORDER = (*SALES_KEY, "raw_id", "product_key")
 
 SHARED_SKU_COLUMNS = {"shared_sku": "string", "shared_size": "string", "products": "bigint"}
 
@@ -57,14 +59,41 @@ def fact_sales(
     sales: DataFrame, customers: DataFrame, products: DataFrame, after: int = 0
 ) -> DataFrame:
     """One row per staged line and matching product, with ``sale_id`` from ``after + 1`` on."""
+    numbered = _numbered(keyed_lines(sales, customers, products), after)
+    return with_measures(numbered).select(*FACT_COLUMNS, *FACT_BOOKKEEPING)
+
+
+def keyed_lines(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each staged line with its customer's key, once for the key of each matching product."""
     by_size = products.select("sku", size_label("staged_size").alias("shown_size"), "product_key")
     sized = sales.withColumn("shown_size", size_label())
-    lines = spread(sized, ["raw_id"])
-    matched = salted_lookup(lines, by_size, ["sku", "shown_size"], "raw_id", sample_from=sized)
-    keyed = _with_keys(matched.drop("shown_size", "month_key"), sales, customers, after)
-    return keyed.withColumns(
+    matched = salted_lookup(sized, by_size, ["sku", "shown_size"], "raw_id")
+    return _with_customer_keys(matched.drop("shown_size", "month_key"), sales, customers)
+
+
+def with_measures(keyed: DataFrame) -> DataFrame:
+    """Add the columns of the fact table that follow from a line alone."""
+    return _with_dates(keyed).withColumns(
         {"expected_amount": list_amount().cast(TOTAL), "discount_amount": amount_gap().cast(TOTAL)}
-    ).select(*FACT_COLUMNS, *FACT_BOOKKEEPING)
+    )
+
+
+def facts_where(sales: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
+    """The ``sale_id`` and some staged ``columns`` of the fact rows that meet a rare condition.
+
+    No dimension is built. The other lines take part in the sort with nothing but its keys, and
+    nothing but their numbers is stored.
+    """
+    sized = sales.withColumns({"shared_sku": F.col("sku"), "shared_size": size_label()})
+    shared = materialize(shared_skus(sales))
+    rows = salted_lookup(sized, shared, ["shared_sku", "shared_size"], "raw_id").select(
+        *SALES_KEY,
+        "raw_id",
+        F.when(condition, F.struct(*columns)).alias("found"),
+        F.expr("explode(sequence(1, nvl(products, 1)))"),
+    )
+    ordered = rows.orderBy(*nulls_last(*SALES_KEY, "raw_id")).select("found")
+    return number_in_order(ordered, "sale_id").dropna().select("sale_id", "found.*")
 
 
 def one_per_line(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -76,7 +105,8 @@ def one_per_line(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
         PRODUCT_GRAIN,
         "raw_id",
     )
-    return _with_keys(matched.drop("style", "staged_size"), sales, customers, after=0).select(
+    keyed = _with_customer_keys(matched.drop("style", "staged_size"), sales, customers)
+    return _with_dates(_numbered(keyed)).select(
         "sale_id",
         "raw_id",
         "date_key",
@@ -105,10 +135,15 @@ def unkeyed_facts(sales: DataFrame) -> DataFrame:
     return sales.sparkSession.sql(UNKEYED_FACTS_VIEW, sales=sales, shared=shared)
 
 
-def _with_keys(matched: DataFrame, sales: DataFrame, customers: DataFrame, after: int) -> DataFrame:
+def _with_customer_keys(matched: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
     keys = customers.select(*CUSTOMER_GRAIN, "customer_key")
-    named = salted_lookup(matched, keys, CUSTOMER_GRAIN, "raw_id", sample_from=sales)
-    order = nulls_last(*SALES_KEY, "raw_id", "product_key")
-    return number_rows(named, order, "sale_id", after).withColumns(
-        {"date_key": date_key("transaction_date"), "sale_date": F.col("transaction_date")}
-    )
+    return salted_lookup(matched, keys, CUSTOMER_GRAIN, "raw_id", sample_from=sales)
+
+
+def _numbered(keyed: DataFrame, after: int = 0) -> DataFrame:
+    return number_rows(keyed, nulls_last(*FACT_ORDER), "sale_id", after)
+
+
+def _with_dates(lines: DataFrame) -> DataFrame:
+    day = "transaction_date"
+    return lines.withColumns({"date_key": date_key(day), "sale_date": F.col(day)})

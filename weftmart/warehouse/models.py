@@ -4,12 +4,13 @@ from pyspark.sql import SparkSession
 
 from weftmart.schemas import RAW, SALES_TRANSACTIONS, STAGING, STOCK_INVENTORY, WAREHOUSE
 from weftmart.sources.datasets import table_path
+from weftmart.sources.monthly_tables import RAW_DATING, Dating
 from weftmart.sources.scratch import scratch_folder
 from weftmart.warehouse import dimensions, facts, reports, staging
 from weftmart.warehouse.store import Table, View, Warehouse
 
-RAW_SALES = Table(RAW, "sales_transactions", SALES_TRANSACTIONS)
-RAW_STOCK = Table(RAW, "stock_inventory", STOCK_INVENTORY)
+RAW_SALES = Table(RAW, "sales_transactions", SALES_TRANSACTIONS, dating=RAW_DATING)
+RAW_STOCK = Table(RAW, "stock_inventory", STOCK_INVENTORY, dating=RAW_DATING)
 
 STG_SALES = View(STAGING, "stg_sales", staging.SALES_VIEW, inputs={"raw": RAW_SALES})
 STG_STOCK = View(STAGING, "stg_stock", staging.STOCK_VIEW, inputs={"raw": RAW_STOCK})
@@ -42,6 +43,7 @@ FACT_SALES = Table(
     facts.FACT_COLUMNS,
     compute=facts.fact_sales,
     bookkeeping=facts.FACT_BOOKKEEPING,
+    dating=Dating("sale_date", "sale_id", in_order=True),
     inputs={"sales": STG_SALES, "customers": DIM_CUSTOMER, "products": DIM_PRODUCT},
 )
 
@@ -98,4 +100,4 @@ DATASETS = {model.name: model for model in (*RAW_TABLES, *MODELS)}
 def scratch_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:
     """A new warehouse in working storage: empty, or with the raw tables of a data folder."""
     seeds = {table: table_path(spark, data_dir, table.name) for table in RAW_TABLES if data_dir}
-    return Warehouse(spark, scratch_folder(spark, "warehouse").path, seeds)
+    return Warehouse(spark, scratch_folder(spark, "warehouse").path, seeds, scratch=True)

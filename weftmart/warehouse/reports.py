@@ -36,19 +36,27 @@ MONTHLY_REVENUE_VIEW = f"""
     ORDER BY year, month_num
 """
 
+# Both measures are ranked in one pass. Matching on a struct keeps Spark from pushing a filter on
+# the measure into it, so that the two joins share that pass.
 TOP_PRODUCTS_VIEW = f"""
     WITH sold AS (
         SELECT product_key, sku, style, size, times_sold, total_units_sold, total_revenue,
                avg_unit_price, total_stock, stock_status
         FROM {{products}}
         WHERE times_sold > 0
+    ), measures AS (
+        SELECT stack(2, 'revenue', total_revenue, 'units', total_units_sold) AS (measure, amount)
+        FROM sold
+    ), ranks AS (
+        SELECT struct(measure, amount) AS ranked, standing
+        FROM ({dense_ranks_sql("measures", "amount", "standing", by=["measure"])})
     )
-    SELECT sold.*, revenue_rank, units_rank
+    SELECT sold.*, by_revenue.standing AS revenue_rank, by_units.standing AS units_rank
     FROM sold
-    LEFT JOIN ({dense_ranks_sql("sold", "total_revenue", "revenue_rank")}) AS by_revenue
-        ON sold.total_revenue <=> by_revenue.total_revenue
-    LEFT JOIN ({dense_ranks_sql("sold", "total_units_sold", "units_rank")}) AS by_units
-        ON sold.total_units_sold <=> by_units.total_units_sold
+    LEFT JOIN ranks AS by_revenue
+        ON by_revenue.ranked = struct('revenue' AS measure, total_revenue AS amount)
+    LEFT JOIN ranks AS by_units
+        ON by_units.ranked = struct('units' AS measure, total_units_sold AS amount)
     ORDER BY revenue_rank, product_key
 """
 

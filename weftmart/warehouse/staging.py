@@ -20,7 +20,8 @@ _PERIOD = (
 )
 
 
-def _standardised(*columns: str) -> list[str]:
+def standardised(*columns: str) -> list[str]:
+    """SQL for each of the text columns in its staged spelling."""
     return [f"upper(trim({name})) AS {name}" for name in columns]
 
 
@@ -30,14 +31,14 @@ _SALES_COLUMNS = (
     "md5(concat_ws('|', string(id), string(transaction_date), customer_name, nvl(sku, '')))"
     " AS transaction_id",
     *_PERIOD,
-    *_standardised("customer_name", "style", "sku", "size"),
+    *standardised("customer_name", "style", "sku", "size"),
     *LINE_AMOUNTS,
     "loaded_at",
 )
 _STOCK_COLUMNS = (
     "id AS raw_id",
     *_PERIOD,
-    *_standardised("customer_name", "style", "sku"),
+    *standardised("customer_name", "style", "sku"),
     *LINE_AMOUNTS,
     "stock AS stock_level",
     "loaded_at",

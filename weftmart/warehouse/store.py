@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from weftmart.schemas import WAREHOUSE, Columns, ddl
+from weftmart.schemas import RAW, STAGING, WAREHOUSE, Columns, ddl
 from weftmart.sources.folders import Folder
+from weftmart.sources.monthly_tables import Dating, MonthlyTable
 from weftmart.sources.tables import StoredTable
 
 # All warehouses of a process share one catalog. This is who published each of its names last.
 _publishers: dict[str, Warehouse] = {}
 _CATALOG_LOCK = RLock()
 
+# The comments on a namespace that say what kind of warehouse published there.
+_LASTING, _SCRATCH = "weftmart warehouse", "weftmart working storage"
+SCRATCH_PREFIX = "scratch_"
+
 
 @dataclass(frozen=True, eq=False)
 class Model:
@@ -40,12 +45,14 @@ class Model:
 class Table(Model):
     """A stored dataset. ``compute`` derives it from its inputs; without one, jobs load it.
 
-    ``bookkeeping`` columns are stored for incremental updates and hidden from readers.
+    ``bookkeeping`` columns are stored for incremental updates and hidden from readers. With
+    ``dating``, the table is partitioned by month.
     """
 
     columns: Columns
     compute: Callable[..., DataFrame] | None = None
     bookkeeping: Columns = field(default_factory=dict)
+    dating: Dating | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,25 +71,36 @@ class Warehouse:
 
     Jobs find everything through the folder, so they run without a lasting metastore. The catalog
     is for people and tools that use SQL, and shows the warehouse that published a name last.
+    A ``scratch`` warehouse never takes a name from any other kind: where one of the namespaces is
+    someone else's, it publishes with ``SCRATCH_PREFIX`` before them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seeds: Mapping[Table, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seeds: Mapping[Table, str] | None = None,
+        scratch: bool = False,
+    ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self._seeds = seeds or {}
+        self._kind = _SCRATCH if scratch else _LASTING
 
     def read(self, model: Model, bookkeeping: bool = False) -> DataFrame:
         """The present rows of a table or view; a table's bookkeeping columns only on request."""
         if isinstance(model, View):
             inputs = {role: self.read(source) for role, source in model.inputs.items()}
             return self.spark.sql(model.sql, **inputs)
-        rows = self._existing(model).read()
+        rows = self.existing(model).read()
         return rows if bookkeeping else rows.drop(*model.bookkeeping)
 
-    def stored(self, table: Table) -> StoredTable:
+    def stored(self, table: Table) -> StoredTable | MonthlyTable:
         """The table's files, bookkeeping columns included."""
         columns = {**table.columns, **table.bookkeeping}
         folder = self.folder / table.namespace / table.name
+        if table.dating:
+            return MonthlyTable(folder, columns, table.dating, self._seeds.get(table))
         return StoredTable(folder, columns, self._seeds.get(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -91,16 +109,17 @@ class Warehouse:
         self.publish(table)
 
     def append(
-        self,
-        table: Table,
-        rows: DataFrame,
-        label: str | None = None,
-        receipt: DataFrame | None = None,
+        self, table: Table, rows: DataFrame, label: str = "", receipt: DataFrame | None = None
     ) -> None:
         """Add rows to the table in one step, as ``StoredTable.append`` describes."""
         self.stored(table).append(rows, label, receipt)
         self.publish(table)
 
+    def rewrite_months(self, table: Table, rows: DataFrame, months: Collection[str]) -> None:
+        """Replace the rows of some months of a dated table in one step."""
+        self.stored(table).rewrite_months(rows, months)
+        self.publish(table)
+
     def save(self, name: str, rows: DataFrame, namespace: str = WAREHOUSE) -> DataFrame:
         """Keep a result as a table with its own columns, and read it back."""
         table = Table(namespace, name, dict(rows.dtypes))
@@ -110,47 +129,65 @@ class Warehouse:
     def publish(self, model: Model) -> None:
         """Point the model's name in the catalog at this warehouse."""
         with _CATALOG_LOCK:
-            if not self.spark.catalog.databaseExists(model.namespace):
-                self.spark.sql(
-                    f"CREATE DATABASE IF NOT EXISTS {model.namespace} LOCATION {{path}}",
-                    path=(self.folder / model.namespace).uri(),
-                )
-            if isinstance(model, View):
-                self._publish_view(model)
-            else:
-                self._publish_table(model)
-            _publishers[model.qualified_name] = self
+            self._publish(model, self._prefix())
 
     def read_published(self, model: Model) -> DataFrame:
         """The model as users of SQL get it, by its name in the catalog."""
         with _CATALOG_LOCK:
-            self._claim(model)
-            return self.spark.table(model.qualified_name)
+            prefix = self._prefix()
+            self._claim(model, prefix)
+            return self.spark.table(prefix + model.qualified_name)
 
-    def _existing(self, table: Table) -> StoredTable:
+    def existing(self, table: Table) -> StoredTable | MonthlyTable:
+        """Like ``stored``, but raising ``MissingTable`` if it was never written."""
         stored = self.stored(table)
         if stored.location() is None:
             raise MissingTable(f"{table.qualified_name} does not exist in {self.folder.path}")
         return stored
 
-    def _claim(self, model: Model) -> None:
+    def _prefix(self) -> str:
+        if self._kind == _LASTING:
+            return ""
+        users = {self._user_of(namespace) for namespace in (RAW, STAGING, WAREHOUSE)}
+        return "" if users <= {None, _SCRATCH} else SCRATCH_PREFIX
+
+    def _user_of(self, namespace: str) -> str | None:
+        """The namespace's comment, or None if there is no such namespace."""
+        catalog = self.spark.catalog
+        if not catalog.databaseExists(namespace):
+            return None
+        return catalog.getDatabase(namespace).description or ""
+
+    def _claim(self, model: Model, prefix: str) -> None:
         """Publish whichever names behind the model point at another warehouse, or at none."""
-        if _publishers.get(model.qualified_name) is not self:
-            self.publish(model)
+        if _publishers.get(prefix + model.qualified_name) is not self:
+            self._publish(model, prefix)
         elif isinstance(model, View):
             for source in model.inputs.values():
-                self._claim(source)
-
-    def _publish_view(self, view: View) -> None:
-        for source in view.inputs.values():
-            self._claim(source)
-        names = {role: source.qualified_name for role, source in view.inputs.items()}
-        query = view.sql.format(**names)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view.qualified_name} AS {query}")
-
-    def _publish_table(self, table: Table) -> None:
-        catalog, name = self.spark.catalog, table.qualified_name
-        uri = Folder(self.spark, self._existing(table).location()).uri()
+                self._claim(source, prefix)
+
+    def _publish(self, model: Model, prefix: str) -> None:
+        namespace, name = prefix + model.namespace, prefix + model.qualified_name
+        user = self._user_of(namespace)
+        if user is None:
+            self.spark.sql(
+                f"CREATE DATABASE {namespace} COMMENT '{self._kind}' LOCATION {{path}}",
+                path=(self.folder / model.namespace).uri(),
+            )
+        elif (user, self._kind) == (_SCRATCH, _LASTING):
+            self.spark.sql(f"COMMENT ON DATABASE {namespace} IS '{_LASTING}'")
+        if isinstance(model, View):
+            for source in model.inputs.values():
+                self._claim(source, prefix)
+            names = {role: prefix + source.qualified_name for role, source in model.inputs.items()}
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {model.sql.format(**names)}")
+        else:
+            self._publish_table(model, name)
+        _publishers[name] = self
+
+    def _publish_table(self, table: Table, name: str) -> None:
+        catalog = self.spark.catalog
+        uri = Folder(self.spark, self.existing(table).location()).uri()
         if not catalog.tableExists(name):
             schema = StructType.fromDDL(ddl(table.columns))
             catalog.createTable(name, uri, "parquet", schema, recursiveFileLookup="true")
