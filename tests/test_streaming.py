@@ -1,6 +1,7 @@
 """Streaming jobs give their batch results in any arrival order, and after a stop in mid-batch."""
 
 import os
+import re
 from dataclasses import replace
 from decimal import Decimal
 
@@ -8,16 +9,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import SALES_HEADER, assert_same_result, deliver, report_text, rows_of, run_sql
+from tests.support import (
+    SALES_HEADER,
+    assert_same_result,
+    deliver,
+    frame,
+    line,
+    report_text,
+    rows_of,
+    run_sql,
+)
 from weftmart.cross_checks import cross_check_sql
 from weftmart.schemas import small_frame
+from weftmart.session import changed_settings
 from weftmart.sources.datasets import read_table
 from weftmart.sources.report_files import watch_reports
 from weftmart.streaming import intake, live_totals, matching
 from weftmart.streaming.replay import DELIVERIES, Replay
 from weftmart.streaming.sinks import KeyedTable, StreamJob
 from weftmart.warehouse import dimensions
-from weftmart.warehouse.staging import staged_sales, staged_stock
+from weftmart.warehouse.staging import stage_sales, stage_stock, staged_sales, staged_stock
 
 IN_ORDER = range(DELIVERIES)
 NEWEST_FIRST = IN_ORDER[::-1]
@@ -81,6 +92,62 @@ def test_enriched_lines_are_appended_once(spark, awkward_data, folder):
     assert_same_result(result, run_sql(cross_check_sql("stream_dimension_lookup"), awkward_data))
 
 
+def test_a_resent_row_is_dropped_even_if_the_clock_went_backwards(spark, folder, tmp_path):
+    rows = [{"row_index": n, "date_text": "06-05-21", "customer_text": "Ann"} for n in range(3)]
+    replay = Replay(frame(spark, "sales_extract", rows), "row_index")
+    job = intake.clean_arriving_sales(replay.stream, folder)
+    replay.release(0)
+    job.catch_up()
+    replay.release(1)
+    stop_after_writing(replace(job, write_batch=lambda *_: None))
+    planned = tmp_path / "checkpoint" / "offsets" / "1"
+    planned.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", planned.read_text()))
+    for checksum in planned.parent.glob("*1.crc*"):
+        checksum.unlink()
+
+    job.catch_up()
+
+    assert rows_of(job.read(), "row_index") == [(0,)]
+
+
+def in_one_batch(spark, table: str, rows: list[dict]):
+    replay = Replay(frame(spark, table, rows), "pending_id" if table == "pending_sales" else "id")
+    for number in IN_ORDER:
+        replay.release(number)
+    return replay.stream
+
+
+def rows_per_task(spark, job: StreamJob) -> list[int]:
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        job.catch_up()
+    return [rows for _, rows in job.read().groupBy(F.input_file_name()).count().collect()]
+
+
+def with_a_dominant_key(count: int) -> list[dict]:
+    names = (str(number) if number % 3 else "HOT" for number in range(count))
+    return [line(number, customer_name=name, sku=name) for number, name in enumerate(names)]
+
+
+def test_the_pairs_of_a_dominant_key_are_made_by_all_tasks(spark, folder, as_if_large):
+    tables = ("sales_transactions", "stock_inventory")
+    streams = (in_one_batch(spark, table, with_a_dominant_key(1800)) for table in tables)
+    job = matching.match_sales_with_stock(*streams, folder)
+    written = rows_per_task(spark, job)
+    assert sum(written) == job.read().distinct().count() == 600 * 600 + 1200
+    assert max(written) < 2 * sum(written) / 16
+
+
+def test_a_dominant_customer_and_product_are_looked_up_by_all_tasks(spark, folder, as_if_large):
+    rows = with_a_dominant_key(4500)
+    sales = stage_sales(frame(spark, "sales_transactions", rows))
+    stock = stage_stock(frame(spark, "stock_inventory", []))
+    stored = (dimensions.dim_customer(sales), dimensions.dim_product(sales, stock))
+    job = matching.enrich_deliveries(in_one_batch(spark, "pending_sales", rows), *stored, folder)
+    written = rows_per_task(spark, job)
+    assert sum(written) == job.read().dropna().distinct().count() == len(rows)
+    assert max(written) < 2 * len(rows) / 16
+
+
 def test_reports_are_cleaned_alone_and_appended_once(spark, folder, tmp_path):
     report = report_text([("06-05-21", "Ann", 100)] * 2, [("06-05-21", "Ann", 100)])
     inbox = deliver(tmp_path / "inbox", report, SALES_HEADER)

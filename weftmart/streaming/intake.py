@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from weftmart.functions.amounts import is_amount_mismatch, total
 from weftmart.functions.dates import UNDATED
 from weftmart.ingest import sections
-from weftmart.ingest.cleaning import SALES, SECTIONS, clean_rows, is_usable
-from weftmart.operators.versions import keep_first, keep_last
+from weftmart.ingest.cleaning import SALES, SECTIONS, clean_rows
+from weftmart.operators.joins import lookup
+from weftmart.operators.periods import days_of
+from weftmart.operators.versions import keep_last
 from weftmart.schemas import REPORT_LINES, SALES_KEY
 from weftmart.session import map_concurrently
 from weftmart.sources.folders import Folder
+from weftmart.sources.monthly_tables import Dating, MonthlyTable
 from weftmart.sources.report_files import number_lines
 from weftmart.sources.scratch import materialize, temporary_storage
 from weftmart.sources.tables import StoredTable
-from weftmart.streaming.sinks import StreamJob, append_batch, appending, merging
+from weftmart.streaming.sinks import StreamJob, append_batch, merging
 from weftmart.warehouse.staging import VALID_SALE, stage_sales
 
 _POSITION = {name: REPORT_LINES[name] for name in sections.POSITION}
@@ -58,15 +61,20 @@ def ingest_reports(text: DataFrame, folder: Folder) -> StreamJob:
 def clean_arriving_sales(extract: DataFrame, folder: Folder) -> StreamJob:
     """Append the first usable row of each business key, however much later a repeat arrives.
 
-    ``dropDuplicates`` would keep any row of a batch rather than the first. So the first row of
-    each key is the state, and it is passed on only by the batch that brought it.
+    ``dropDuplicates`` would keep any row of a batch rather than the first. So each batch chooses
+    its own first rows, and drops those whose key the table already has on their day. No clock and
+    no state besides the table take part.
     """
-    batch_time = F.current_timestamp()
-    typed = SALES.add_types(extract).filter(is_usable())
-    arrived = typed.select(batch_time.alias("arrived_at"), "row_index", *SALES.values)
-    firsts = keep_first(arrived, SALES.key, ["arrived_at", "row_index"])
-    fresh = firsts.filter(F.col("arrived_at") == batch_time)
-    return appending(fresh.select("row_index", *SALES.values), folder)
+    columns = {"row_index": "bigint", **SALES.values}
+    table = MonthlyTable(folder / "table", columns, Dating("transaction_date", "row_index"))
+
+    @temporary_storage()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        firsts = materialize(clean_rows(batch, SALES, ["row_index"]))
+        known = table.on_days(days_of(firsts, "transaction_date")).select(*SALES.key)
+        append_batch(table, lookup(firsts, known, SALES.key, "left_anti"), batch_id)
+
+    return StreamJob(extract, folder, write_batch, table.read)
 
 
 def keep_current_versions(pending: DataFrame, folder: Folder) -> StreamJob:

@@ -5,16 +5,26 @@ from pyspark.sql import functions as F
 
 from weftmart.functions.dates import date_key
 from weftmart.functions.labels import size_label
-from weftmart.operators.joins import lookup
-from weftmart.operators.periods import on_days_of
+from weftmart.operators.joins import salted_lookup, tiled_join
+from weftmart.operators.periods import days_of
 from weftmart.operators.versions import keep_first
-from weftmart.schemas import QUANTITY, STOCK_KEY
+from weftmart.schemas import AMOUNT, QUANTITY, STOCK_KEY
 from weftmart.sources.folders import Folder
-from weftmart.sources.scratch import materialize
+from weftmart.sources.monthly_tables import Dating, MonthlyTable
+from weftmart.sources.scratch import materialize, temporary_storage
 from weftmart.sources.tables import StoredTable
-from weftmart.streaming.sinks import StreamJob, append_batch, appending
+from weftmart.streaming.sinks import StreamJob, append_batch
 from weftmart.warehouse.staging import stage_pending, stage_sales, stage_stock
 
+_ENRICHED_COLUMNS = {
+    "pending_id": "bigint",
+    "date_key": "int",
+    "customer_key": "bigint",
+    "customer_tier": "string",
+    "product_key": "bigint",
+    "stock_status": "string",
+    "gross_amount": AMOUNT,
+}
 _PAIR_COLUMNS = {
     "sales_id": "bigint",
     "stock_id": "bigint",
@@ -36,20 +46,24 @@ def enrich_deliveries(
     tiers = customers.select("customer_name", "customer_key", "customer_tier")
     statuses = products.select("sku", "size", "product_key", "stock_status")
     first_products = materialize(keep_first(statuses, ["sku", "size"], ["product_key"]))
-    lines = stage_pending(pending).withColumn("size", size_label())
-    enriched = lookup(lookup(lines, tiers, ["customer_name"]), first_products, ["sku", "size"])
-    return appending(
-        enriched.select(
-            F.col("raw_id").alias("pending_id"),
-            date_key("transaction_date").alias("date_key"),
-            "customer_key",
-            "customer_tier",
-            "product_key",
-            "stock_status",
-            "gross_amount",
-        ),
-        folder,
+    table = StoredTable(folder / "table", _ENRICHED_COLUMNS)
+
+    @temporary_storage()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = materialize(batch)
+        named = salted_lookup(lines, tiers, ["customer_name"], "pending_id")
+        enriched = salted_lookup(named, first_products, ["sku", "size"], "pending_id", lines)
+        append_batch(table, enriched, batch_id)
+
+    staged = stage_pending(pending).select(
+        F.col("raw_id").alias("pending_id"),
+        date_key("transaction_date").alias("date_key"),
+        "customer_name",
+        "sku",
+        size_label().alias("size"),
+        "gross_amount",
     )
+    return StreamJob(staged, folder, write_batch, table.read)
 
 
 def match_sales_with_stock(raw_sales: DataFrame, raw_stock: DataFrame, folder: Folder) -> StreamJob:
@@ -57,23 +71,21 @@ def match_sales_with_stock(raw_sales: DataFrame, raw_stock: DataFrame, folder: F
 
     A partner may come any time later, so a stream-stream join could never let go of a row, and it
     would hold a dominant key in a single state partition. Earlier rows are kept in a table
-    instead. A batch reads only its own dates from there, in joins that Spark can split.
+    instead. A batch reads only its own dates from there, and a frequent key is joined in tiles.
     """
     sales = stage_sales(raw_sales).selectExpr("raw_id AS sales_id", *STOCK_KEY, "quantity")
     stock = stage_stock(raw_stock).selectExpr("raw_id AS stock_id", *STOCK_KEY, "stock_level")
     both = sales.unionByName(stock, allowMissingColumns=True).filter(F.col("sku").isNotNull())
-    seen = StoredTable(folder / "seen", dict(both.dtypes))
+    seen = MonthlyTable(folder / "seen", dict(both.dtypes), Dating("transaction_date", "sales_id"))
     pairs = StoredTable(folder / "pairs", _PAIR_COLUMNS)
 
-    def write_batch(new: DataFrame, batch_id: int) -> None:
-        new.persist()
-        try:
-            old = seen.read().filter(on_days_of(new, "transaction_date"))
-            # Pairs go first: by the time the batch is among the seen rows, they are committed.
-            append_batch(pairs, _pair(new, old.union(new)).union(_pair(old, new)), batch_id)
-            append_batch(seen, new.sortWithinPartitions("transaction_date"), batch_id)
-        finally:
-            new.unpersist()
+    @temporary_storage()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(batch)
+        old = seen.on_days(days_of(new, "transaction_date"))
+        # Pairs go first: by the time the batch is among the seen rows, they are committed.
+        append_batch(pairs, _pair(new, old.union(new)).union(_pair(old, new)), batch_id)
+        append_batch(seen, new, batch_id)
 
     return StreamJob(both, folder, write_batch, pairs.read)
 
@@ -82,4 +94,5 @@ def _pair(sales_from: DataFrame, stock_from: DataFrame) -> DataFrame:
     sales = sales_from.filter(F.col("sales_id").isNotNull()).drop("stock_id", "stock_level")
     stock = stock_from.filter(F.col("stock_id").isNotNull()).drop("sales_id", "quantity")
     oversold = F.col("quantity") > F.col("stock_level")
-    return sales.join(stock, list(STOCK_KEY)).withColumn("oversold", oversold)
+    paired = tiled_join(sales, stock, STOCK_KEY, "sales_id", "stock_id")
+    return paired.withColumn("oversold", oversold)

@@ -6,7 +6,6 @@ with that number, so what the first try committed is not written twice.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -103,12 +102,6 @@ def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         rows.write.format("noop").mode("append").save()
 
 
-def appending(stream: DataFrame, folder: Folder) -> StreamJob:
-    """A job that appends the stream's rows to a table."""
-    table = StoredTable(folder / "table", dict(stream.dtypes))
-    return StreamJob(stream, folder, partial(append_batch, table), table.read)
-
-
 def merging(aggregated: DataFrame, folder: Folder, key: Sequence[str]) -> StreamJob:
     """A job that merges the changed rows of a streaming aggregate into a table."""
     table = KeyedTable(folder / "table", dict(aggregated.dtypes), key)
