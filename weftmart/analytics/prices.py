@@ -1,8 +1,9 @@
 """How the prices of SKUs move, and which prices look like mistakes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weftmart.functions.amounts import ratio, total
 from weftmart.operators.joins import salted_lookup
 from weftmart.operators.ordering import lower_median
 from weftmart.operators.periods import validity_periods
@@ -10,6 +11,7 @@ from weftmart.sources.scratch import materialize
 
 OUTLIER_FACTOR = 3
 MIN_LINES_FOR_MEDIAN = 5
+EFFECT_DAYS = 28
 
 
 def priced_lines(sales: DataFrame, product: str = "sku") -> DataFrame:
@@ -37,6 +39,51 @@ def price_history(sales: DataFrame) -> DataFrame:
     )
 
 
+def price_change_effects(sales: DataFrame, days: int = EFFECT_DAYS) -> DataFrame:
+    """For each change in ``price_history``, the SKU's daily units before and after it.
+
+    Each window has up to ``days`` calendar days and stays within its price's period and the
+    history. A period's first day always has a sale, so it counts on neither side. All windows run
+    over one row per SKU and day.
+    """
+    daily = sales.groupBy("sku", F.col("transaction_date").alias("day"))
+    daily = daily.agg(total("quantity").alias("units"))
+    starts = price_history(sales).select("sku", "valid_from", F.struct("*").alias("period"))
+    by_day = Window.partitionBy("sku").orderBy("day")
+    since, until = F.date_diff("day", "valid_from"), F.date_diff("valid_to", "day")
+    end_of_history = sales.agg(F.date_add(F.max("transaction_date"), 1)).scalar()
+    span = F.date_diff(F.coalesce("valid_to", end_of_history), "valid_from") - 1
+    periods = (
+        daily.join(starts.withColumnRenamed("valid_from", "day"), ["sku", "day"], "left")
+        .withColumn("period", F.last("period", ignorenulls=True).over(by_day))
+        .select("period.*", "day", "units")
+        .dropna(subset="sku")
+        .groupBy("sku", "valid_from", "valid_to", "previous_price", "unit_price")
+        .agg(
+            total(F.when(since.between(1, days), F.col("units"))).alias("units_after"),
+            total(F.when((since > 0) & (until <= days), F.col("units"))).alias("closing_units"),
+        )
+        .withColumn("days_after", F.least(span, F.lit(days)))
+    )
+    in_turn = Window.partitionBy("sku").orderBy("valid_from")
+    before = {
+        "days_before": F.lag("days_after").over(in_turn),
+        "units_before": F.lag("closing_units").over(in_turn),
+    }
+    growth = "100 * (units_after * days_before - units_before * days_after)"
+    return (
+        periods.withColumns(before)
+        .dropna(subset="previous_price")
+        .select(
+            "sku",
+            F.col("valid_from").alias("change_date"),
+            *("previous_price", "unit_price", "days_before", "days_after"),
+            *("units_before", "units_after", _daily_units("before"), _daily_units("after")),
+            ratio(growth, "units_before * days_after").alias("change_pct"),
+        )
+    )
+
+
 def price_outliers(sales: DataFrame) -> DataFrame:
     """Lines priced at over three times, or under a third of, the exact median of their SKU."""
     lines = priced_lines(sales).select("raw_id", "sku", "unit_price")
@@ -48,3 +95,9 @@ def price_outliers(sales: DataFrame) -> DataFrame:
     )
     compared = salted_lookup(lines, usual, ["sku"], "raw_id")
     return compared.withColumn("direction", direction).dropna()
+
+
+def _daily_units(side: str) -> Column:
+    """Units per day to four places, which are two places of the units per hundred days."""
+    per_day = ratio(f"100 * units_{side}", f"days_{side}") / 100
+    return per_day.cast("decimal(24,4)").alias(f"daily_units_{side}")

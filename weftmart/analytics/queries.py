@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weftmart.analytics import customers, estimates, prices, products, revenue, stock
+from weftmart.analytics import customers, estimates, prices, products, returns, revenue, stock
+from weftmart.sources.datasets import read_table
 from weftmart.warehouse.facts import unkeyed_facts
 from weftmart.warehouse.models import scratch_warehouse
 from weftmart.warehouse.staging import staged_sales, staged_stock
@@ -99,6 +100,16 @@ def sku_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_history(staged_sales(spark, data_dir))
 
 
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's daily units in the weeks before and after each change of its price."""
+    return prices.price_change_effects(staged_sales(spark, data_dir))
+
+
+def returns_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned pieces set against the sales they reverse, with the revenue that those overstate."""
+    return returns.match_returns(read_table(spark, data_dir, "sales_transactions"))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines priced far from their SKU's median, such as slips of the decimal point."""
     return prices.price_outliers(staged_sales(spark, data_dir))
