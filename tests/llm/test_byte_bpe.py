@@ -29,14 +29,16 @@ def ranks(tokenizer_dir):
 
 
 def greedy_encoder(ranks):
-    library = tiktoken.Encoding("x", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "greedy", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(library.encode_ordinary(text or ""), "<u4").tobytes()
 
 
 def test_all_documents_get_the_greedy_ids_and_decode_back(spark, small_data, ranks):
     encode = greedy_encoder(ranks)
     assert rows_of(token_round_trip(spark, small_data)) == [
-        (n, len(ids := encode(text)) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
+        (n, len(encode(text)) // 4, *(sha256(x).hexdigest() for x in (encode(text), text.encode())))
         for n, text in sorted(texts_of(small_data).items())
     ]
 

@@ -56,7 +56,8 @@ def test_large_groups_near_the_threshold_and_templates_in_small_tiles(
         *[prose(5, 30)] * 200,
     ]
     rows = list(enumerate(texts))
-    assert rows_of(near_duplicate_groups(documents(spark, rows))) == by_comparing_all_pairs(rows, 80)
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert rows_of(groups) == by_comparing_all_pairs(rows, 80)
 
 
 def test_odd_rows(spark):

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -45,7 +45,7 @@ def optimum(lengths, capacity, rooms=()):
 
 def with_lengths(spark, lengths):
     rows = [(n, 0, length, "x", "x") for n, length in enumerate(lengths)]
-    return spark.createDataFrame(rows, "doc_id long, piece int, length int, rank string, gap string")
+    return spark.createDataFrame(rows, "doc_id int, piece int, length int, rank string, gap string")
 
 
 def test_all_documents_are_cut_and_packed_tightly(spark, medium_data, tokenizer_dir):
@@ -64,7 +64,7 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, tokenizer_dir, name
     found = [
         (doc_id, row.tokens[4 * start : 4 * end])
         for row in assemble_sequences(pack_pieces(pieces, 512, partition_size=100)).collect()
-        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], 512], strict=True)
+        for doc_id, (start, end) in zip(row.doc_ids, pairwise([*row.offsets, 512]), strict=True)
     ]
     cut = [(row[0], row[-1].tobytes()) for row in pieces_of(tokenizer_dir / name, ODD_ROWS, 512)]
     assert sorted(found, key=repr) == sorted(cut, key=repr)

@@ -79,7 +79,8 @@ def test_matching_statistics_are_the_longest_matches_within_a_collection():
     for alphabet in (b"ab", b"\x00\x01\xff", b"aaaaaaaaaaaab", b"abcdefgh"):
         texts = [bytes(rng.choices(alphabet, k=rng.randint(0, 70))) for _ in range(30)]
         owners = sorted(rng.choices([0, 3, 4, 90], k=30))
-        patterns = [bytes(rng.choices(alphabet * 9 + b"z", k=rng.randint(0, 60))) for _ in range(40)]
+        mostly_known = alphabet * 9 + b"z"
+        patterns = [bytes(rng.choices(mostly_known, k=rng.randint(0, 60))) for _ in range(40)]
         asked = rng.choices(owners, k=40)
         index = RunIndex(pa.array(texts), np.array(owners))
         found = index.matching_statistics(pa.array(patterns), np.array(asked))

@@ -13,8 +13,8 @@ from weftmart.llm.queries import GENERIC_SECRETS, secret_spans
 from weftmart.llm.secret_scan import RULES, Rule, find_secrets, mask_secrets
 
 FRAGMENTS = [
-    *"token TOKEN passwd password api_key ApiKey secret ſecret toKen AKIA 0123456789 abcdef".split(),
-    *"ABCDEFGH é 😀 = : \" ' . @ :// ghp_ eyJ .eyJ xoxb- sk_live_ AIza".split(),
+    *"token TOKEN passwd password api_key ApiKey secret ſecret toKen AKIA 0123456789".split(),
+    *"abcdef ABCDEFGH é 😀 = : \" ' . @ :// ghp_ eyJ .eyJ xoxb- sk_live_ AIza".split(),
     *(" ", " " * 300, "\n", "Bearer ", "f" * 23, "-----BEGIN PRIVATE KEY-----"),
 ]
 

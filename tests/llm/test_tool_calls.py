@@ -62,7 +62,8 @@ def chat(*turns, conv_id=1):
 
 def test_schema_violations(spark):
     values = spark.createDataFrame([(text,) for text in VERDICTS], "text string")
-    assert dict(values.select("text", violations(F.parse_json("text"), SCHEMA)).collect()) == VERDICTS
+    found = values.select("text", violations(F.parse_json("text"), SCHEMA))
+    assert dict(found.collect()) == VERDICTS
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.col("text"), {"oneOf": []})
 

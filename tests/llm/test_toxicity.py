@@ -69,7 +69,8 @@ def test_odd_rows_get_one_low_score(spark):
 
 
 def test_one_class_alone_teaches_nothing(spark):
-    labels = spark.createDataFrame([(4, 0), (5, None), (None, 1), (99, 1)], "doc_id long, toxic int")
+    marks = [(4, 0), (5, None), (None, 1), (99, 1)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     assert fit_toxicity(documents(spark, ODD_ROWS), labels) == ToxicityModel()
 
 

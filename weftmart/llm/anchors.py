@@ -18,7 +18,7 @@ _BYTE_HASHES = random_keys(256, seed=0)
 
 
 def segments_of(text: Column | str, window: int, anchor_length: int) -> Column:
-    """Three arrays with an entry per segment: its ``anchor``, ``start`` and number of ``windows``."""
+    """Three arrays, of each segment's ``anchor``, ``start`` and number of ``windows``."""
     fields = "anchor array<bigint>, start array<int>, windows array<int>"
     return map_texts(text, lambda texts: _segments(texts, window, anchor_length), fields)
 

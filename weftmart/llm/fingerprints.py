@@ -42,7 +42,7 @@ class Fingerprinter:
         return F.greatest((1 - differing / self.bins - by_chance) / (1 - by_chance), F.lit(0.0))
 
     def bin_values(self, hashes: np.ndarray) -> np.ndarray:
-        """Each bin's least hash, or its donor's. ``hashes`` are sorted, and there is one at least."""
+        """Each bin's least hash, or its donor's. ``hashes`` are sorted and not empty."""
         bin_no = ((hashes >> 32) * np.uint64(self.bins) >> 32).astype(np.intp)
         firsts = np.flatnonzero(np.diff(bin_no, prepend=-1))
         least = np.zeros(self.bins, np.uint64)

@@ -103,8 +103,8 @@ def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
 
 def _intersections(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many shingles each left set shares with each other right set, by matrix products."""
-    owner = pc.list_parent_indices(sets).to_numpy()
-    _, shingle, users = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    owner, hashes = pc.list_parent_indices(sets).to_numpy(), sets.flatten().to_numpy()
+    _, shingle, users = np.unique(hashes, return_inverse=True, return_counts=True)
     shared = users[shingle] > 1
     owner, column = owner[shared], np.cumsum(users > 1)[shingle[shared]] - 1
     common = np.zeros((len(left), len(right)), np.int64)

@@ -67,7 +67,7 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
 
 
 def render_conversations(messages: DataFrame, per_part: int = MESSAGES_PER_PART) -> DataFrame:
-    """Per ``conv_id`` and ``part``: ``{"messages":[...]}`` as ``json``, and whether it is ``valid``.
+    """Per ``conv_id`` and ``part``: ``{"messages":[...]}`` as ``json``, and if it is ``valid``.
 
     A conversation of over ``per_part`` messages continues in further parts.
     """
@@ -120,7 +120,7 @@ def _parsed(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
 
 def _links(rows: DataFrame) -> DataFrame:
-    """Per identifier, the rows of its first call and first result. Both sides are unique by then."""
+    """Per identifier, the rows of its first call and first result, each side unique by then."""
     named = rows.filter(F.isnotnull("call_id"))
     calls = (
         named.filter(F.col("role") == CALL)

@@ -106,7 +106,7 @@ def fit_toxicity(
 
 
 def _examples(docs: DataFrame, marks: DataFrame, per_class: int) -> DataFrame:
-    """The sampled texts, with most near copies merged so that their rare words don't look telling."""
+    """The sampled texts, most near copies merged so that their rare words don't look telling."""
     clean, toxic = (
         marks.filter(F.col("toxic") == mark).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for mark in (0, 1)
