@@ -32,7 +32,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80% of their five-word shingles, keep the one with the least id."""
+    """Of texts linked by 80% alike sets of five-word shingles, keep that with the least id."""
     return drop_near_duplicates(docs)
 
 
