@@ -6,8 +6,6 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
 from enum import StrEnum
-from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ from weftmart.schemas import RAW, REPORT_LINES
 from weftmart.session import map_concurrently
 from weftmart.sources.monthly_tables import Marks
 from weftmart.sources.report_files import read_reports
-from weftmart.sources.scratch import temporary_storage
+from weftmart.sources.scratch import materialize, temporary_storage
 from weftmart.warehouse.models import RAW_SALES, RAW_STOCK
 from weftmart.warehouse.store import Table, Warehouse
 
@@ -97,9 +95,7 @@ def run_etl(warehouse: Warehouse, reports: str | None, mode: Mode = Mode.FULL) -
 def _run_steps(warehouse: Warehouse, reports: str, mode: Mode, run: RunLog) -> dict:
     run.started("extract")
     parsed = sections.parse_lines(read_reports(warehouse.spark, reports), from_zero=True)
-    faults = sections.set_aside_lines(parsed).withColumn("run_id", F.lit(run.run_id))
-    steps = [partial(warehouse.append, SET_ASIDE_LINES, faults), partial(_count_extracted, parsed)]
-    _, extracted = map_concurrently(warehouse.spark, call, steps)
+    extracted = _account_for_lines(warehouse, parsed, run.run_id)
     run.succeeded("extract", extracted)
 
     run.started("transform")
@@ -116,8 +112,14 @@ def _run_steps(warehouse: Warehouse, reports: str, mode: Mode, run: RunLog) -> d
     return {"extracted": extracted, "cleaned": kept, "loaded": loaded, "verification": verification}
 
 
-def _count_extracted(parsed: DataFrame) -> dict[str, int]:
-    lines_by_outcome = dict(parsed.groupBy("outcome").count().collect())
+def _account_for_lines(warehouse: Warehouse, parsed: DataFrame, run_id: str) -> dict[str, int]:
+    """Set the faulty lines aside and count each section's, from one pass that keeps no others."""
+    is_faulty = F.col("outcome").isin(*sections.SET_ASIDE_OUTCOMES)
+    fault = F.when(is_faulty, F.struct(*REPORT_LINES)).alias("fault")
+    tallies = materialize(parsed.groupBy("outcome", fault).count())
+    faults = sections.set_aside_lines(tallies.select("outcome", "fault.*"))
+    warehouse.append(SET_ASIDE_LINES, faults.withColumn("run_id", F.lit(run_id)))
+    lines_by_outcome = dict(tallies.groupBy("outcome").sum("count").collect())
     log.info("report lines by outcome: %s", lines_by_outcome)
     if lines_by_outcome.keys() <= {sections.REJECTED_REPORT}:
         raise NoAcceptedReport("no delivered report has a stock header")
