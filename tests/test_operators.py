@@ -137,7 +137,7 @@ def test_salting_spreads_dominant_keys_and_changes_no_row(spark):
     key = F.expr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id % 5000 END")
     rows = spark.range(30_000).withColumn("key", key)
     known = [(None, 0), (7, -1), *((key, key) for key in range(4000))]
-    entries = small_frame(spark, known, {"key": "bigint", "value": "int"})
+    entries = small_frame(spark, known, {"key": "int", "value": "int"})
 
     with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         salted = salted_lookup(rows, entries, ["key"], "id")

@@ -11,7 +11,7 @@ from weftmart.functions.amounts import or_zero, ratio, total
 from weftmart.functions.dates import month_key
 from weftmart.functions.labels import customer_tier
 from weftmart.operators.components import label_components
-from weftmart.operators.joins import lookup
+from weftmart.operators.joins import lookup, salted_lookup
 from weftmart.operators.misspellings import one_edit_links
 from weftmart.operators.ordering import running_total
 from weftmart.operators.periods import validity_periods
@@ -82,10 +82,12 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
         .withColumn("everyone", everyone)
         .withColumn("score", F.expr(f"int(1 + {RFM_GRADES} * (no_better - count) DIV everyone)"))
     )
+    graded = customers
     for name, merit in merits.items():
         scale = scores.filter(F.col("measure") == name).select("merit", F.col("score").alias(name))
-        customers = lookup(customers.withColumn("merit", merit), scale, ["merit"])
-    return customers.drop("merit")
+        rows, sampled = (frame.withColumn("merit", merit) for frame in (graded, customers))
+        graded = salted_lookup(rows, scale, ["merit"], "customer_name", sampled)
+    return graded.drop("merit")
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftmart.operators.joins import lookup
+from weftmart.operators.joins import lookup, salted_lookup
 from weftmart.sources.scratch import checkpoint, materialize
 
 TILE_ITEMS = 200
@@ -29,7 +29,7 @@ def frequent_pairs(
     """
     reach = purchases.groupBy("item").agg(F.count_distinct("buyer").alias("reach"))
     common = materialize(reach.filter(F.col("reach") >= min_buyers))
-    kept = lookup(purchases, common, ["item"], "inner")
+    kept = salted_lookup(purchases, common, ["item"], F.struct(*_BASKET), how="inner")
     sizes = kept.groupBy(*_BASKET).agg(F.count("*").alias("items"))
     baskets = checkpoint(sizes.filter("items > 1"))
 
@@ -83,8 +83,9 @@ def _add_buyers(pairs: DataFrame, purchases: DataFrame, buyers: Sequence) -> Dat
         .groupBy(F.struct("item", "reach").alias("item"))
         .agg(F.array(*day_lists).alias("days"))
     )
-    for side in ("rare", "popular"):
-        pairs = pairs.join(days.toDF(side, f"{side}_days"), side, "left")
+    pairs = stored = materialize(pairs)
+    for side, other in (("rare", "popular"), ("popular", "rare")):
+        pairs = salted_lookup(pairs, days.toDF(side, f"{side}_days"), [side], other, stored)
     further = (
         F.expr(f"if(arrays_overlap(rare_days[{place}], popular_days[{place}]), 1, 0)")
         for place in range(len(buyers))

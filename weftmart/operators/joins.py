@@ -126,8 +126,10 @@ def _salts_by_share(rows: DataFrame, keys: Sequence[str]) -> Column:
         for hashed, count in counts.items()
         if count > 1 and parts * count > sampled
     )
-    quoted = ", ".join(f"`{key}`" for key in keys)
-    return F.expr(f"CASE xxhash64({quoted}) {cases} ELSE 1 END" if cases else "1")
+    # A hash depends on the type, and must come out alike on both sides of the join.
+    types = dict(rows.dtypes)
+    typed = ", ".join(f"try_cast(`{key}` AS {types[key]})" for key in keys)
+    return F.expr(f"CASE xxhash64({typed}) {cases} ELSE 1 END" if cases else "1")
 
 
 def _fits_a_broadcast(entries: DataFrame) -> bool:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from weftmart.operators.joins import lookup
+from weftmart.operators.joins import salted_lookup
 
 
 class Kind(StrEnum):
@@ -85,11 +85,12 @@ def failing_rows(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     suspects = tables[check.table].filter(_is_suspect(check))
     if check.kind is Kind.UNIQUE:
         counted = suspects.groupBy(check.column).agg(F.count("*").alias("_copies"))
-        return lookup(suspects, counted.filter("_copies > 1"), [check.column], "left_semi")
+        repeated = counted.filter("_copies > 1")
+        return salted_lookup(suspects, repeated, [check.column], F.struct("*"), how="left_semi")
     if check.kind is Kind.RELATIONSHIPS:
         table, column = check.parent
         parents = tables[table].select(F.col(column).alias(check.column)).distinct()
-        return lookup(suspects, parents, [check.column], "left_anti")
+        return salted_lookup(suspects, parents, [check.column], F.struct("*"), how="left_anti")
     return suspects
 
 
