@@ -13,7 +13,7 @@ from collections.abc import Collection, Iterator, Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftmart.functions.dates import UNDATED, date_literal, month_key, month_of
@@ -43,16 +43,10 @@ class Marks(NamedTuple):
     last_id: int = 0
 
 
-def read_marks(rows: DataFrame, dating: Dating = RAW_DATING) -> Marks:
-    """The marks of some rows, from a scan of them."""
-    return Marks(*rows.agg(*_maxima(dating, Marks())).first())
-
-
-def _maxima(dating: Dating, least: Marks) -> tuple[Column, Column]:
-    return (
-        F.greatest(F.max(dating.day), date_literal(least.last_date)).alias("last_date"),
-        F.greatest(F.max(dating.key), F.lit(least.last_id)).alias("last_id"),
-    )
+def read_marks(rows: DataFrame, dating: Dating = RAW_DATING, least: Marks = Marks()) -> Marks:
+    """The marks of some rows, from a scan of them; none is less than in ``least``."""
+    last_date = F.greatest(F.max(dating.day), date_literal(least.last_date))
+    return Marks(*rows.agg(last_date, F.greatest(F.max(dating.key), F.lit(least.last_id))).first())
 
 
 class MonthlyTable(StoredTable):
@@ -132,16 +126,12 @@ class MonthlyTable(StoredTable):
         day, draft = self._dating.day, self.folder.draft()
         dated = conform(rows, self.columns).withColumn("month", month_key(day))
         dealt = dated if in_order else dated.hint("rebalance", "month")
-        # Unlike a count, a maximum stays right when a task is run twice.
-        observed, (last_date, last_id) = Observation(), _maxima(self._dating, marks)
-        (
-            dealt.sortWithinPartitions("month", day)
-            .observe(observed, last_date.cast("string").alias("last_date"), last_id)
-            .write.partitionBy("month")
-            .parquet(draft.path)
-        )
-        note = {**observed.get, "rewritten_after": rewritten}
-        (draft / _NOTE).write_bytes(json.dumps(note).encode())
+        dealt.sortWithinPartitions("month", day).write.partitionBy("month").parquet(draft.path)
+        # Observing the write would save this scan, but in Spark 4.1 that leaves the session unable
+        # to send fitted MLlib models to its tasks.
+        marks = read_marks(self._scan([draft.path], self.columns), self._dating, least=marks)
+        note = {**marks._asdict(), "rewritten_after": rewritten}
+        (draft / _NOTE).write_bytes(json.dumps(note, default=str).encode())
         return draft
 
     def _note(self) -> tuple[Marks, dict[str, int]]:
