@@ -108,8 +108,7 @@ def _habits(bought: DataFrame) -> DataFrame:
         F.count("*").alias("styles"), F.sum("orders").alias("all_orders")
     )
     weighed = salted_lookup(bought, totals, ["customer_name"], "style")
-    weight = "sqrt(orders / all_orders) AS weight"
-    return materialize(weighed.selectExpr(*_CHOICE, "styles", weight))
+    return materialize(weighed.selectExpr(*_CHOICE, "styles", "orders / all_orders AS weight"))
 
 
 def _styles_by_appeal(bought: DataFrame) -> DataFrame:
