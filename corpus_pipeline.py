@@ -18,7 +18,7 @@ from weftmart.llm.queries import packing_plan, read_documents, toxicity_model
 from weftmart.llm.secret_scan import MASK, mask_secrets
 from weftmart.llm.toxicity import drop_toxic
 from weftmart.session import open_session
-from weftmart.sources.scratch import materialize
+from weftmart.sources.scratch import materialized
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +60,14 @@ STAGES = [
 ]
 
 
+@materialized
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result in the shared folder."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    for _, stage in STAGES[:-1]:
+        docs = materialized(stage)(spark, docs, sf_dir)
+    _, last_stage = STAGES[-1]
+    return last_stage(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
