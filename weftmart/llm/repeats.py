@@ -26,7 +26,7 @@ from weftmart.llm.run_index import RunIndex
 from weftmart.llm.workers import SLICE_BYTES, slices, utf8
 from weftmart.operators.joins import lookup, salted_lookup
 from weftmart.session import shuffle_partitions
-from weftmart.sources.scratch import checkpoint, materialize
+from weftmart.sources.scratch import checkpoint, materialize, materialized
 
 MIN_REPEAT_BYTES = 100
 
@@ -88,7 +88,7 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
 def _matches(stretches: DataFrame, window: int) -> Iterator[DataFrame]:
     """Rows of a document, a ``start`` and an ``end``, which together cover all repeated windows."""
     for anchor_length in sorted({(window + 2) // 3, (4 * window + 4) // 5, window}):
-        segments = materialize(_shared_segments(stretches, window, anchor_length))
+        segments = _shared_segments(stretches, window, anchor_length)
         earliest = F.min(F.struct(*_PLACE)).alias("place")
         distinct = materialize(
             segments.groupBy("anchor", "bytes").agg(earliest).select("anchor", "bytes", "place.*")
@@ -97,32 +97,38 @@ def _matches(stretches: DataFrame, window: int) -> Iterator[DataFrame]:
         copies = lookup(extents, distinct.select(*_PLACE), _PLACE, "left_anti")
         yield copies.withColumnRenamed("origin", "start")
 
-        sizes = materialize(distinct.groupBy("anchor").count().filter("count > 1"))
-        grouped = salted_lookup(distinct, sizes, ["anchor"], F.struct(*_PLACE), how="inner")
         # Different whole windows share an anchor only if their hashes collide.
         too_many = (F.col("count") > MAX_GROUP_SEGMENTS) & F.lit(anchor_length < window)
-        yield _matches_within_anchors(grouped.filter(~too_many), window)
-        if sizes.filter(too_many).isEmpty():
+        crowded = materialize(distinct.groupBy("anchor").count().filter(too_many))
+        counted = salted_lookup(distinct, crowded, ["anchor"], F.struct(*_PLACE))
+        yield materialize(_matches_within_anchors(counted.filter(F.isnull("count")), window))
+        if crowded.isEmpty():
             return
-        stretches = materialize(grouped.filter(too_many).select(*_PLACE, "bytes"))
+        stretches = materialize(counted.dropna(subset="count").select(*_PLACE, "bytes"))
 
 
-def _shared_segments(stretches: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """The place, ``anchor`` and ``bytes`` of the segments whose anchor occurs more than once."""
-    keyed = stretches.withColumn("stretch", F.xxhash64(*_PLACE))
+@materialized
+def _shared_cuts(keyed: DataFrame, window: int, anchor_length: int) -> DataFrame:
+    """Per ``stretch``, where those of its ``segments`` lie whose anchor occurs more than once."""
     cuts = keyed.select("stretch", segments_of("bytes", window, anchor_length).alias("cuts"))
     segment = ["anchor", "start", "windows"]
     segments = materialize(cuts.select("stretch", "cuts.*")).select(
         "stretch", F.inline(F.arrays_zip(*segment))
     )
     shared = materialize(segments.groupBy("anchor").count().filter("count > 1").drop("count"))
-    wanted = materialize(
+    return (
         salted_lookup(segments, shared, ["anchor"], F.struct("stretch", "start"), how="inner")
         .groupBy("stretch")
         .agg(F.collect_set(F.struct(*segment)).alias("segments"))
     )
+
+
+@materialized
+def _shared_segments(stretches: DataFrame, window: int, anchor_length: int) -> DataFrame:
+    """The place, ``anchor`` and ``bytes`` of the segments whose anchor occurs more than once."""
+    keyed = stretches.withColumn("stretch", F.xxhash64(*_PLACE))
     return (
-        keyed.join(wanted, "stretch")
+        keyed.join(_shared_cuts(keyed, window, anchor_length), "stretch")
         .select(*_PLACE, "bytes", F.inline("segments"))
         .select(
             *_DOCUMENT,
@@ -145,6 +151,7 @@ def _matches_within_anchors(segments: DataFrame, window: int) -> DataFrame:
         segments.repartition(shuffle_partitions(segments.sparkSession), "anchor")
         .groupBy("anchor")
         .agg(F.sort_array(F.collect_list(F.struct(*_PLACE, "bytes"))).alias("segments"))
+        .filter("size(segments) > 1")
         .mapInArrow(over_groups, "doc_id bigint, variant int, start int, end int")
     )
 
@@ -178,16 +185,22 @@ def _long_matches(groups: pa.ListArray, window: int) -> pa.RecordBatch:
 
 
 def _merged(matches: DataFrame) -> DataFrame:
-    """Per document, the ``starts`` and ``ends`` of the union of its matches.
+    """Per document, the union of its matches; a stretch at a time first, as there may be many."""
+    stretch = F.expr(f"start DIV {STRETCH_WINDOWS}").alias("stretch")
+    spans = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))
+    return _unions(_unions(matches, stretch).select(*_DOCUMENT, F.inline(spans)))
+
+
+def _unions(spans: DataFrame, *within: Column) -> DataFrame:
+    """The ``starts`` and ``ends`` of the union of each group's spans.
 
-    With starts and ends sorted separately, the union has a gap wherever a start exceeds the end
-    before it. A document has fewer matches than a small multiple of its bytes.
+    With starts and ends sorted separately, it has a gap wherever a start exceeds the end before.
     """
     starts, ends = F.col("lows"), F.col("highs")
     opening = F.filter(starts, lambda start, i: F.coalesce(start > F.get(ends, i - 1), F.lit(True)))
     closing = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
     return (
-        matches.groupBy(*_DOCUMENT)
+        spans.groupBy(*_DOCUMENT, *within)
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         .withColumns({"lows": F.sort_array("spans.start"), "highs": F.sort_array("spans.end")})
         .select(*_DOCUMENT, opening.alias("starts"), closing.alias("ends"))
