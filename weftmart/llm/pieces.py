@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,6 +17,8 @@ from weftmart.llm.workers import Memo, broadcast_vocabulary, map_texts
 # A tokenizer that gives this text the ids of its single words is taken to ignore white space.
 _SPACING_PROBE = b" Two  words,\tit's\n\n1 2\r\n. . \x0b\x0cend "
 
+# The more text is split at once, the fewer of its words are distinct.
+_SLICE_BYTES = 6 << 20
 _WORDS_AT_ONCE = 256
 
 
@@ -34,7 +38,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
             yield [tokens[start : start + size] for start in range(0, len(tokens), size)]
 
     return (
-        docs.select("doc_id", map_texts("text", cut, "array<binary>").alias("pieces"))
+        docs.select("doc_id", map_texts("text", cut, "array<binary>", _SLICE_BYTES).alias("pieces"))
         .select("doc_id", F.posexplode("pieces").alias("piece", "tokens"))
         .select(
             "doc_id",
@@ -60,20 +64,28 @@ def _encoder(content: bytes) -> Callable[[list[bytes]], list[bytes]]:
 
     known = Memo(whole, megabytes=180)
 
-    def learn(words: list[bytes]) -> None:
+    def each(words: np.ndarray) -> Iterator[bytes]:
         spelled = [word.decode(errors="replace") for word in words]
         encoding = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4").tobytes()
         bounds = ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        for word, (start, end) in zip(words, pairwise(bounds.tolist()), strict=True):
-            known.remember(word, ids[start:end])
+        return (ids[start:end] for start, end in pairwise(bounds.tolist()))
 
-    def by_word(texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        new = [word for word in set(chain.from_iterable(split)) if word not in known]
+    def of_distinct(words: np.ndarray) -> pa.Array:
+        found = list(map(known.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
         for start in range(0, len(new), _WORDS_AT_ONCE):
-            learn(new[start : start + _WORDS_AT_ONCE])
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+            places = new[start : start + _WORDS_AT_ONCE]
+            for place, ids in zip(places, each(words[places]), strict=True):
+                found[place] = ids
+                known.remember(words[place], ids)
+        return pa.array(found, pa.binary())
+
+    def by_word(texts: list[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = of_distinct(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
     if by_word([_SPACING_PROBE]) == [whole(_SPACING_PROBE)]:
         return by_word

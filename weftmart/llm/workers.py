@@ -31,16 +31,19 @@ def utf8(text: Column | str) -> Column:
 
 
 def map_texts(
-    text: Column | str, compute: Callable[[list[bytes]], Iterable], returns: str
+    text: Column | str,
+    compute: Callable[[list[bytes]], Iterable],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """The column that ``compute`` makes, one value of type ``returns`` for each text it is given."""
+    """The column that ``compute`` makes, a value of type ``returns`` for each text."""
     ship_library(SparkSession.active().sparkContext)
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(pc.binary_length(batch).to_numpy()):
+            for part in slices(pc.binary_length(batch).to_numpy(), slice_bytes):
                 yield pa.array(list(compute(batch[part].to_pylist())), arrow_type)
 
     # Spark would copy a deterministic function into each filter on its result and run it again.
