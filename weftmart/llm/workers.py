@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import numpy as np
@@ -24,6 +25,8 @@ SLICE_BYTES = 1 << 19
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
+_SHIPPING = Lock()
+
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for a null."""
@@ -88,9 +91,14 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-@cache
 def ship_library(context: SparkContext) -> None:
     """Let the executors import this library, unless it was submitted as an archive already."""
+    with _SHIPPING:
+        _ship_once(context)
+
+
+@cache
+def _ship_once(context: SparkContext) -> None:
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return
