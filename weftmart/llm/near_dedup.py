@@ -71,40 +71,42 @@ def drop_near_duplicates(
 
 
 def _shared_buckets(seats: DataFrame) -> DataFrame:
-    """The rows of ``node`` and ``bucket`` whose bucket holds another node."""
-    shared = materialize(seats.groupBy("bucket").count().filter("count > 1").drop("count"))
+    """The rows of ``node`` and ``bucket`` whose bucket holds another node, with its ``count``."""
+    shared = materialize(seats.groupBy("bucket").count().filter("count > 1"))
     return materialize(salted_lookup(seats, shared, ["bucket"], "node", how="inner"))
 
 
 def _connect(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Each candidate ``node`` with its ``component``."""
-    sizes = sets.groupBy("node").agg(F.max(F.size("set")).alias("n_shingles"))
+    sizes = sets.groupBy("node").agg(F.min(F.size("set")).alias("n_shingles"))
     labels = materialize(sizes.withColumn("component", F.col("node")))
-    placed = seats.withColumn("component", F.col("node"))
+    # The original of many edited copies meets the most of them in its buckets, and leads first.
+    meetings = seats.groupBy("node").agg(F.sum("count").alias("claim"))
+    placed = seats.join(meetings, "node").withColumn("component", F.col("node"))
     for attempt in range(_LEADER_ATTEMPTS):
-        labels = _merge(labels, _links_to_leaders(placed, sets, percent, attempt))
+        labels = _merge(labels, _links_to_leaders(placed, sets, percent))
         placed = _open_buckets(placed.select("bucket", "node"), labels)
         members = without_loners(materialize(placed.drop("bucket").distinct()), sets, percent)
         if crowded(members).isEmpty():
             break
+        placed = placed.withColumn("claim", F.xxhash64("node", F.lit(attempt)))
     return _merge(labels, links_in_tiles(members, sets, percent))
 
 
-def _links_to_leaders(placed: DataFrame, sets: DataFrame, percent: int, attempt: int) -> DataFrame:
-    """Links between components, from comparing each node with one leader of another component."""
-    lot = F.xxhash64("node", F.lit(attempt))
-    leaders = placed.groupBy("bucket").agg(
-        F.max(lot).alias("lot"),
-        F.max_by("node", lot).alias("leader"),
-        F.max_by("component", lot).alias("other"),
-    )
-    pairs = (
+def _links_to_leaders(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components, from comparing each node with one leader of another component.
+
+    A bucket's leader is the node with the greatest ``claim``.
+    """
+    candidate = F.struct("claim", F.col("node").alias("leader"), F.col("component").alias("other"))
+    leaders = placed.groupBy("bucket").agg(F.max(candidate).alias("best"))
+    pairs = materialize(
         salted_lookup(placed, leaders, ["bucket"], "node")
-        .filter("component != other")
+        .filter("component != best.other")
         .groupBy("node", "component")
-        .agg(F.max_by("leader", "lot").alias("leader"), F.max_by("other", "lot").alias("other"))
+        .agg(F.max("best").alias("best"))
+        .select("node", "component", "best.leader", "best.other")
     )
-    pairs = materialize(pairs)
     both = salted_lookup(
         pairs.join(sets, "node"), sets.toDF("leader", "leader_set"), ["leader"], "node", pairs
     )

@@ -24,31 +24,37 @@ _SHINGLES_AT_ONCE = 4096
 
 
 def crowded(members: DataFrame) -> DataFrame:
-    """The homes with so many strays that it pays to thin them out before cutting tiles."""
-    return _block_counts(members).filter(F.col("stray_blocks") > _FEW_BLOCKS).select("home")
+    """The homes with so many strays that it pays to thin them out, and their ``smallest`` set."""
+    many = _block_counts(members).filter(F.col("stray_blocks") > _FEW_BLOCKS)
+    return many.select("home", "smallest")
 
 
 def without_loners(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Leave out the members of crowded neighbourhoods that provably have no link there.
 
-    A link needs ``percent`` of a node's shingles to occur in another component. Pages that share
-    a template but have a text of their own fail that test, which takes one count of shingles.
+    A node can't have in common with another the shingles that it alone uses. The rest may be too
+    few even for the smallest partner there could be. That removes heavily edited copies, and pages
+    that share only a template, by one count of shingles.
     """
     homes = materialize(crowded(members))
     if homes.isEmpty():
         return members
+    size = F.size("set").cast("bigint")
+    # A partner has at least ``percent`` of this node's number of shingles.
+    partner = F.greatest("smallest", F.floor(size * percent / 100))
     shingles = (
         salted_lookup(members, homes, ["home"], "node", how="inner")
         .join(sets, "node")
-        .select("home", "node", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+        .withColumn("slack", 100 * size - percent * partner)
+        .select("home", "node", "slack", F.explode("set").alias("shingle"))
     )
     loners = (
         shingles.groupBy("home", "shingle")
-        .agg(F.count("*").alias("users"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("users"), *(F.min(name).alias(name) for name in ("node", "slack")))
         .filter("users = 1")
-        .groupBy("home", "node", "size")
+        .groupBy("home", "node", "slack")
         .count()
-        .filter(100 * F.col("count") > (100 - percent) * F.col("size").cast("bigint"))
+        .filter((100 + percent) * F.col("count") > F.col("slack"))
     )
     return materialize(members.join(loners, ["home", "node"], "left_anti"))
 
@@ -80,6 +86,7 @@ def _block_counts(members: DataFrame) -> DataFrame:
     return members.groupBy("home").agg(
         F.ceil(F.sum(F.when(at_home, 0).otherwise(share))).alias("stray_blocks"),
         F.ceil(F.sum(F.when(at_home, share).otherwise(0))).alias("home_blocks"),
+        F.min("n_shingles").alias("smallest"),
     )
 
 
