@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftmart.llm.workers import ship_library
 from weftmart.session import changed_settings
 from weftmart.sources.scratch import temporary_storage
 
@@ -46,7 +45,6 @@ def stored_steps(spark: SparkSession) -> Iterator[None]:
     A step's shuffle files go when it ends, and what ``materialize`` wrote goes when the block
     ends. The block's own result must therefore be a ``checkpoint``.
     """
-    ship_library(spark.sparkContext)
     release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with changed_settings(spark, release), temporary_storage():
         yield

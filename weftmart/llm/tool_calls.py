@@ -6,6 +6,7 @@ A conversation is rows of ``conv_id``, ``turn``, ``role`` and ``text``. Two role
     tool_result  {"id": "b", "content": <any JSON>}
 
 Everything here is a DataFrame operation, and no step gathers a whole conversation in one task.
+Texts are stored once and shuffled once; linking and ordering work without them.
 """
 
 from collections.abc import Mapping
@@ -13,15 +14,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weftmart.llm.frames import stored_steps
 from weftmart.llm.json_schema import violations
 from weftmart.operators.joins import salted_lookup
 from weftmart.operators.ordering import nulls_last, number_rows
-from weftmart.sources.scratch import materialize
+from weftmart.sources.scratch import checkpoint, materialize
 
 CALL, RESULT = "tool_call", "tool_result"
 MESSAGES_PER_PART = 256
 
-_TURN = ["conv_id", "turn", "role", "text"]
+_TURN = ["conv_id", "turn", "role"]
 _CALL_KEY = ["first_row", "call_id"]
 
 
@@ -36,34 +38,17 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     then kept as content), ``unknown_tool``, ``duplicate``, ``no_result``, ``no_call``,
     ``unknown_dependency`` and ``cyclic_dependency``; a call on or behind a cycle stays where it
     is. Of calls or results with one id, repeated rows too, the first counts. Null turns come last,
-    equal turns go by role and text, and rows without a ``conv_id`` form one conversation.
+    equal turns go by role and a hash, and rows without a ``conv_id`` form one conversation.
     """
-    rows = _parsed(turns, tools)
-    links = _links(rows)
-    needs = _dependencies(rows, links)
-    waits = _topological_places(needs)
-    unknown = needs.filter(F.isnull("needed")).select("call_row").distinct()
-    verdicts = waits.join(unknown.withColumn("unknown", F.lit(True)), "call_row", "full")
-    judged = links.dropna(subset="call_row").join(verdicts, "call_row", "left")
-    uncalled = links.filter(F.isnull("call_row"))
-    calls = materialize(judged.unionByName(uncalled, allowMissingColumns=True))
-    placed = salted_lookup(rows, calls, _CALL_KEY, "row_no")
-
-    anchor = F.coalesce("call_row", "row_no")
-    order = F.struct(
-        F.coalesce("place", anchor),
-        F.coalesce("depth", F.lit(0)),
-        anchor,
-        F.col("row_no") != anchor,
-        "row_no",
-    )
-    described = placed.select(
-        *("conv_id", "first_row", "turn", "role", "call_id"),
-        *(_errors().alias("errors"), _message().alias("message"), order.alias("order")),
+    parsed = _parsed(turns, tools).withColumn("row_id", F.monotonically_increasing_id())
+    parsed = materialize(parsed)
+    with stored_steps(turns.sparkSession):
+        places = checkpoint(_places(_numbered(parsed)))
+    return parsed.join(places, "row_id").select(
+        *("conv_id", "position", "turn", "role", "call_id"),
+        F.concat("link_errors", "faults").alias("errors"),
+        _message().alias("message"),
     )
-    numbered = number_rows(materialize(described), ["order"], "position")
-    position = (F.col("position") - F.col("first_row")).alias("position")
-    return numbered.select("conv_id", position, "turn", "role", "call_id", "errors", "message")
 
 
 def render_conversations(messages: DataFrame, per_part: int = MESSAGES_PER_PART) -> DataFrame:
@@ -79,9 +64,7 @@ def render_conversations(messages: DataFrame, per_part: int = MESSAGES_PER_PART)
 
 
 def _parsed(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """The turns with their fields, a ``row_no`` and their conversation's ``first_row``."""
-    rows = number_rows(materialize(turns.select(*_TURN)), nulls_last(*_TURN), "row_no")
-    firsts = rows.groupBy("conv_id").agg(F.min("row_no").alias("first_row"))
+    """The turns with the fields of their JSON, and the ``faults`` of their arguments."""
     is_call, is_result = F.col("role") == CALL, F.col("role") == RESULT
 
     # Inside brackets, anything after the JSON value is an error instead of being ignored.
@@ -102,14 +85,14 @@ def _parsed(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
     known = F.isnotnull("call_id")
     needed = F.array_sort(F.array_distinct(F.array_compact(field("depends_on", "array<string>"))))
-    return materialize(
-        salted_lookup(rows, firsts, ["conv_id"], "row_no")
-        .withColumn("values", values)
+    return (
+        turns.select(*_TURN, "text", values.alias("values"))
         .withColumn("call_id", field("id", "string"))
         .withColumn("name", F.when(known & is_call, field("name", "string")))
         .withColumn("given", F.when(known & is_call, arguments))
         .select(
-            *("conv_id", "turn", "role", "row_no", "first_row", "call_id", "name"),
+            *(*_TURN, "call_id", "name"),
+            F.xxhash64("text").alias("text_hash"),
             F.when(~known, F.col("text")).alias("text"),
             F.to_json("given").alias("arguments"),
             F.when(known & is_result, F.to_json(field("content", "variant"))).alias("content"),
@@ -119,6 +102,33 @@ def _parsed(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     )
 
 
+def _numbered(parsed: DataFrame) -> DataFrame:
+    """Each row's ``row_no`` in the order of all turns, and its conversation's ``first_row``."""
+    narrow = parsed.select(*_TURN, "text_hash", "row_id", "call_id", "name", "depends_on")
+    rows = number_rows(narrow, nulls_last(*_TURN, "text_hash", "row_id"), "row_no")
+    firsts = rows.groupBy("conv_id").agg(F.min("row_no").alias("first_row"))
+    return materialize(salted_lookup(rows.drop("text_hash"), firsts, ["conv_id"], "row_no"))
+
+
+def _places(rows: DataFrame) -> DataFrame:
+    """Per ``row_id``: its ``position``, the ``tool`` of its call, and its ``link_errors``."""
+    links = _links(rows)
+    needs = _dependencies(rows, links)
+    unknown = needs.filter(F.isnull("needed")).select("call_row", F.lit(True).alias("unknown"))
+    verdicts = _topological_places(needs).join(unknown.distinct(), "call_row", "full")
+    judged = links.dropna(subset="call_row").join(verdicts, "call_row", "left")
+    uncalled = links.filter(F.isnull("call_row"))
+    calls = materialize(judged.unionByName(uncalled, allowMissingColumns=True))
+
+    anchor = F.coalesce("call_row", "row_no")
+    moved = F.coalesce("place", anchor), F.coalesce("depth", F.lit(0))
+    order = F.struct(*moved, anchor, F.col("row_no") != anchor, "row_no").alias("order")
+    placed = salted_lookup(rows, calls, _CALL_KEY, "row_no")
+    described = placed.select("row_id", "first_row", "tool", _errors().alias("link_errors"), order)
+    numbered = number_rows(materialize(described), ["order"], "position")
+    return numbered.selectExpr("row_id", "position - first_row AS position", "tool", "link_errors")
+
+
 def _links(rows: DataFrame) -> DataFrame:
     """Per identifier, the rows of its first call and first result, each side unique by then."""
     named = rows.filter(F.isnotnull("call_id"))
@@ -192,8 +202,7 @@ def _errors() -> Column:
         "unknown_dependency": first_call & F.col("unknown"),
         "cyclic_dependency": first_call & F.col("cyclic"),
     }
-    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
-    return F.concat(found, "faults")
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
 def _message() -> Column:
