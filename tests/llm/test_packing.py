@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from functools import cache
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
@@ -10,15 +11,22 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, documents, texts_of
 from tests.support import rows_of
+from weftmart.llm import word_encoder
 from weftmart.llm.bins import best_fit, fewest_bins
 from weftmart.llm.packing import Certificate, assemble_sequences, certify, pack_pieces
 from weftmart.llm.pieces import cut_pieces
 from weftmart.llm.queries import WORD_TOKENIZER_FILE, packed_pieces
 
 
-def pieces_of(path, texts, capacity):
+@cache
+def library_tokenizer(path):
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def pieces_of(path, texts, capacity):
+    tokenizer = library_tokenizer(path)
     for doc_id, text in texts:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), capacity)):
@@ -70,6 +78,18 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, tokenizer_dir, name
     assert sorted(found, key=repr) == sorted(cut, key=repr)
 
 
+def test_words_give_the_ids_of_whole_texts_even_when_most_are_forgotten(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(word_encoder, "REMEMBERED_BYTES", 3000)
+    monkeypatch.setattr(word_encoder, "_WORDS_AT_ONCE", 3)
+    path, rng = tokenizer_dir / WORD_TOKENIZER_FILE, random.Random(5)
+    encoder = word_encoder.WordEncoder(path.read_bytes())
+    parts = [*"aZ.,'s)1 \n\x1c\x85\xa0\u0301éİΣ漢😀", "  ", "the", "</w>", "'re"]
+    for _ in range(200):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(20)]
+        expected = [row[-1][:-1].tobytes() for row in pieces_of(path, enumerate(texts), 4096)]
+        assert encoder.encode([text.encode() for text in texts]) == expected
+
+
 def test_the_bound_never_exceeds_the_optimum_and_mostly_meets_it():
     rng, met = random.Random(3), 0
     for _ in range(400):

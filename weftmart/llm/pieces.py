@@ -1,25 +1,17 @@
 """Tokenizing documents and cutting those that are longer than a training sequence."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from weftmart.llm.byte_bpe import ID_BYTES
-from weftmart.llm.workers import Memo, broadcast_vocabulary, map_texts
-
-# A tokenizer that gives this text the ids of its single words is taken to ignore white space.
-_SPACING_PROBE = b" Two  words,\tit's\n\n1 2\r\n. . \x0b\x0cend "
+from weftmart.llm.word_encoder import WordEncoder
+from weftmart.llm.workers import broadcast_vocabulary, map_texts
 
 # The more text is split at once, the fewer of its words are distinct.
 _SLICE_BYTES = 6 << 20
-_WORDS_AT_ONCE = 256
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -33,7 +25,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     end, size = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(texts: list[bytes]) -> Iterator[list[bytes]]:
-        for ids in _encoder(vocabulary.value)(texts):
+        for ids in _encoder(vocabulary.value).encode(texts):
             tokens = ids + end
             yield [tokens[start : start + size] for start in range(0, len(tokens), size)]
 
@@ -51,42 +43,6 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
 
 @lru_cache(maxsize=1)
-def _encoder(content: bytes) -> Callable[[list[bytes]], list[bytes]]:
-    """Packed ids for texts. Where white space only separates, each word is tokenized just once."""
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-
-    def whole(text: bytes) -> bytes:
-        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()
-
-    known = Memo(whole, megabytes=180)
-
-    def each(words: np.ndarray) -> Iterator[bytes]:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return (ids[start:end] for start, end in pairwise(bounds.tolist()))
-
-    def of_distinct(words: np.ndarray) -> pa.Array:
-        found = list(map(known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            places = new[start : start + _WORDS_AT_ONCE]
-            for place, ids in zip(places, each(words[places]), strict=True):
-                found[place] = ids
-                known.remember(words[place], ids)
-        return pa.array(found, pa.binary())
-
-    def by_word(texts: list[bytes]) -> list[bytes]:
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        words = split.flatten().view(pa.binary()).dictionary_encode()
-        ids = of_distinct(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
-
-    if by_word([_SPACING_PROBE]) == [whole(_SPACING_PROBE)]:
-        return by_word
-    return lambda texts: list(map(whole, texts))
+def _encoder(content: bytes) -> WordEncoder:
+    """It lives as long as the worker, so later tasks find most words tokenized."""
+    return WordEncoder(content)

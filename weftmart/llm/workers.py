@@ -72,16 +72,12 @@ class Memo(dict):
 
     def __missing__(self, key):
         value = self._compute(key)
-        self.remember(key, value)
-        return value
-
-    def remember(self, key, value) -> None:
-        """Keep a result that was computed elsewhere."""
         if self._room <= 0:
             self.clear()
             self._room = self._capacity
         self._room -= len(key) + len(value) + self._ENTRY_BYTES
         self[key] = value
+        return value
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
