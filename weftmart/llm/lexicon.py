@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable
-from functools import lru_cache
 
 from weftmart.llm.clause_grammar import Symbol
 from weftmart.llm.workers import Memo
@@ -42,7 +41,6 @@ def words_of(text: bytes) -> list[str]:
     return _WORD.findall(_folded(text))
 
 
-@lru_cache(maxsize=1)
 def symbol_reader(insult_stems: tuple[str, ...]) -> Callable[[bytes], bytes]:
     """A function from a text to its symbols. Unlisted words that begin with a stem are insults."""
 
@@ -52,7 +50,7 @@ def symbol_reader(insult_stems: tuple[str, ...]) -> Callable[[bytes], bytes]:
         unlisted = Symbol.INSULT if token[0].startswith(insult_stems) else Symbol.WORD
         return _SYMBOL_OF.get(token[0], unlisted)
 
-    known = Memo(lambda chunk: bytes(map(symbol_of, _TOKEN.finditer(_folded(chunk)))), megabytes=80)
+    known = Memo(lambda chunk: bytes(map(symbol_of, _TOKEN.finditer(_folded(chunk)))), megabytes=60)
     return lambda text: b"".join(map(known.__getitem__, text.replace(b"\n", b" . ").split()))
 
 

@@ -1,17 +1,16 @@
 """Tokenizing documents and cutting those that are longer than a training sequence."""
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weftmart.llm.byte_bpe import ID_BYTES
 from weftmart.llm.word_encoder import WordEncoder
-from weftmart.llm.workers import broadcast_vocabulary, map_texts
+from weftmart.llm.workers import BATCH_BYTES, broadcast_vocabulary, map_texts, resident
 
-# The more text is split at once, the fewer of its words are distinct.
-_SLICE_BYTES = 6 << 20
+# A batch is split whole: the more text at once, the fewer of its words are distinct.
+_SLICE_BYTES = 2 * BATCH_BYTES
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -25,7 +24,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     end, size = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(texts: list[bytes]) -> Iterator[list[bytes]]:
-        for ids in _encoder(vocabulary.value).encode(texts):
+        for ids in resident(WordEncoder, vocabulary.value).encode(texts):
             tokens = ids + end
             yield [tokens[start : start + size] for start in range(0, len(tokens), size)]
 
@@ -40,9 +39,3 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
             "tokens",
         )
     )
-
-
-@lru_cache(maxsize=1)
-def _encoder(content: bytes) -> WordEncoder:
-    """It lives as long as the worker, so later tasks find most words tokenized."""
-    return WordEncoder(content)

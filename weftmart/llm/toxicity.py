@@ -17,7 +17,7 @@ from weftmart.llm.clause_grammar import INSULT_WEIGHT, clause_weights, count_wor
 from weftmart.llm.frames import add_fields, stored_steps
 from weftmart.llm.hashing import shingle_set
 from weftmart.llm.lexicon import symbol_reader, words_of
-from weftmart.llm.workers import map_texts
+from weftmart.llm.workers import map_texts, resident
 from weftmart.sources.scratch import materialize
 
 THRESHOLD = 0.5
@@ -49,7 +49,7 @@ class ToxicityModel:
         return map_texts(text, self._judge, fields)
 
     def _judge(self, texts: list[bytes]) -> Iterator[tuple]:
-        symbols = list(map(symbol_reader(self.insult_stems), texts))
+        symbols = list(map(resident(symbol_reader, self.insult_stems), texts))
         clauses, words = list(map(clause_weights, symbols)), list(map(count_words, symbols))
         weights = list(map(math.fsum, clauses))
         scores = _logistic((_features(weights, words) * self.coefficients).sum(axis=1))
@@ -127,9 +127,9 @@ def _learn_stems(examples: DataFrame, candidate_stems: int) -> tuple[str, ...]:
     """Cover the toxic examples that the grammar misses with stems, the most telling first."""
     missed = (F.col("toxic") == 0) | (F.col("weight") < INSULT_WEIGHT)
     stems = map_texts("text", lambda texts: map(_stems_shown, texts), "array<string>")
-    shown = materialize(
-        score_toxicity(examples).filter(missed).select("toxic", "example", stems.alias("stems"))
-    )
+    # In one stage, scoring and stemming would take two Python workers a task, and both would stay.
+    open_cases = materialize(score_toxicity(examples).filter(missed))
+    shown = materialize(open_cases.select("toxic", "example", stems.alias("stems")))
     sizes = Counter(dict(shown.groupBy("toxic").count().collect()))
     lead = F.size("toxic") - F.col("clean")
     candidates = (

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 24 << 20
 
 # A tokenizer that gives this text the ids of its single words is taken to do so for any text.
 _PROBE = b" Two  words,\tit's\n\n1 2\r\n. . \x0b\x0cend., a.b (c). "
@@ -59,7 +59,8 @@ class WordEncoder:
         ids = pa.chunked_array(parts, pa.binary()).combine_chunks().take(in_order)
 
         recent = pa.table({"word": words, "ids": ids})
-        known = pa.concat_tables([recent, self._known.filter(places.is_null()).combine_chunks()])
+        self._known = self._known.filter(places.is_null())
+        known = pa.concat_tables([recent, self._known]).combine_chunks()
         self._known = known[: len(known) * REMEMBERED_BYTES // max(known.nbytes, REMEMBERED_BYTES)]
         return ids
 

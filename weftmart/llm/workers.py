@@ -3,10 +3,11 @@
 import io
 import os
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 from zipfile import ZipFile
 
 import numpy as np
@@ -20,6 +21,11 @@ from pyspark.sql.types import DataType
 
 from weftmart.sources.scratch import scratch_folder
 
+Source = TypeVar("Source")
+Helper = TypeVar("Helper")
+
+BATCH_BYTES = 3 << 20
+
 # Batches are worked on in slices of this size, whose intermediate arrays stay in the CPU's cache.
 SLICE_BYTES = 1 << 19
 
@@ -39,8 +45,15 @@ def map_texts(
     returns: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """The column that ``compute`` makes, a value of type ``returns`` for each text."""
-    ship_library(SparkSession.active().sparkContext)
+    """The column that ``compute`` makes, a value of type ``returns`` for each text.
+
+    It lowers the session's limit on Arrow batches to ``BATCH_BYTES``. A batch is held several
+    times over outside the heap, which Spark's default size makes too much for a small executor.
+    """
+    spark = SparkSession.active()
+    ship_library(spark.sparkContext)
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -48,6 +61,9 @@ def map_texts(
         for batch in batches:
             for part in slices(pc.binary_length(batch).to_numpy(), slice_bytes):
                 yield pa.array(list(compute(batch[part].to_pylist())), arrow_type)
+            # Workers outlive their tasks, and allocators would keep the peak of each for good.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     # Spark would copy a deterministic function into each filter on its result and run it again.
     return F.arrow_udf(over_texts, data_type).asNondeterministic()(utf8(text))
@@ -60,6 +76,12 @@ def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(sizes)]))
 
 
+@lru_cache(maxsize=1)
+def resident(build: Callable[[Source], Helper], source: Source) -> Helper:
+    """What ``build`` makes, kept for the worker's later tasks until another operator needs room."""
+    return build(source)
+
+
 class Memo(dict):
     """The results of ``compute`` by argument, all forgotten when they outgrow ``megabytes``."""
 
