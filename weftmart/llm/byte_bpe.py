@@ -19,8 +19,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weftmart.llm.frames import add_fields
 from weftmart.llm.utf8_stream import Utf8Stream
-from weftmart.llm.workers import Memo, broadcast_vocabulary, map_texts
+from weftmart.llm.workers import Memo, broadcast_vocabulary, map_texts, resident
 
 ID_BYTES = 4
 
@@ -38,29 +39,26 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     stands alone, whatever its id, and nothing is shuffled.
     """
     ranks = broadcast_vocabulary(docs.sparkSession, ranks_path)
-
-    def encode(texts: list[bytes]) -> Iterator[bytes]:
-        ids_of, compiled = _piece_encoder(ranks.value).__getitem__, regex.compile(pattern)
-        for text in texts:
-            yield b"".join(map(ids_of, _split(text.decode(errors="replace"), compiled)))
-
-    encoded = docs.withColumn("tokens", map_texts("text", encode, "binary"))
-    return encoded.withColumn("n_tokens", F.expr(f"length(tokens) DIV {ID_BYTES}"))
+    tokens = map_texts("text", lambda texts: _encode(texts, ranks.value, pattern), "binary")
+    return _counted(docs.withColumn("tokens", tokens))
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the text of ``tokens``. Unknown ids and malformed bytes become U+FFFD."""
     ranks = broadcast_vocabulary(encoded.sparkSession, ranks_path)
+    decoded = map_texts("tokens", lambda rows: _decode(rows, ranks.value), "string")
+    return encoded.withColumn("decoded", decoded)
 
-    def decode(rows: list[bytes]) -> Iterator[str]:
-        spellings = _spellings(ranks.value)
-        for tokens in rows:
-            ids = np.frombuffer(tokens, "<u4")
-            starts = range(0, len(ids), _IDS_PER_CHUNK)
-            chunks = (ids[start : start + _IDS_PER_CHUNK].tolist() for start in starts)
-            yield "".join(decode_stream(chunks, spellings))
 
-    return encoded.withColumn("decoded", map_texts("tokens", decode, "string"))
+def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``decode_tokens`` of ``encode_texts``, with one Python worker for each task and not two."""
+    ranks = broadcast_vocabulary(docs.sparkSession, ranks_path)
+
+    def both(texts: list[bytes]) -> Iterator[tuple[bytes, str]]:
+        tokens = list(_encode(texts, ranks.value, pattern))
+        return zip(tokens, _decode(tokens, ranks.value), strict=True)
+
+    return _counted(add_fields(docs, map_texts("text", both, "tokens binary, decoded string")))
 
 
 def decode_stream(chunks: Iterable[Iterable[int]], spellings: dict[int, bytes]) -> Iterator[str]:
@@ -132,6 +130,25 @@ class MergeTransducer:
         return b"".join(self._ranks[token].to_bytes(ID_BYTES, "little") for token in tokens)
 
 
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr(f"length(tokens) DIV {ID_BYTES}"))
+
+
+def _encode(texts: list[bytes], ranks_file: bytes, pattern: str) -> Iterator[bytes]:
+    ids_of, compiled = resident(_piece_encoder, ranks_file).__getitem__, regex.compile(pattern)
+    for text in texts:
+        yield b"".join(map(ids_of, _split(text.decode(errors="replace"), compiled)))
+
+
+def _decode(rows: list[bytes], ranks_file: bytes) -> Iterator[str]:
+    spellings = _spellings(ranks_file)
+    for tokens in rows:
+        ids = np.frombuffer(tokens, "<u4")
+        starts = range(0, len(ids), _IDS_PER_CHUNK)
+        chunks = (ids[start : start + _IDS_PER_CHUNK].tolist() for start in starts)
+        yield "".join(decode_stream(chunks, spellings))
+
+
 def _split(text: str, pattern: regex.Pattern) -> list[str]:
     if text.isascii() or not (too_new := _too_new_characters().intersection(text)):
         return pattern.findall(text)
@@ -150,11 +167,9 @@ def _too_new_characters() -> frozenset[str]:
     return frozenset(known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist())
 
 
-@lru_cache(maxsize=1)
 def _piece_encoder(content: bytes) -> Memo:
-    """Ids by piece. It lives as long as the worker, so later tasks find its arcs compiled."""
     transducer = MergeTransducer(parse_ranks(content))
-    return Memo(lambda piece: transducer.encode(piece.encode()), megabytes=40)
+    return Memo(lambda piece: transducer.encode(piece.encode()), megabytes=70)
 
 
 @lru_cache(maxsize=1)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weftmart.llm.byte_bpe import decode_tokens, encode_texts
+from weftmart.llm.byte_bpe import encode_and_decode
 from weftmart.llm.exact_dedup import exact_copy_groups
 from weftmart.llm.near_dedup import near_duplicate_groups
 from weftmart.llm.packing import pack_pieces
@@ -53,7 +53,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of them and of their decoding."""
     ranks = _vocabulary(tokenizer_dir, BYTE_RANKS_FILE)
-    return decode_tokens(encode_texts(_texts(spark, data_dir), ranks).drop("text"), ranks).select(
+    return encode_and_decode(_texts(spark, data_dir), ranks).select(
         "doc_id",
         "n_tokens",
         F.sha2("tokens", 256).alias("ids_sha256"),
