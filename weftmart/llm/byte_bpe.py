@@ -35,8 +35,9 @@ _IDS_PER_CHUNK = 4096
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``tokens`` and ``n_tokens``, by a file with a token in base64 and its rank on each line.
 
-    Each match of ``pattern`` is encoded separately, and there are no special tokens. Each row
-    stands alone, whatever its id, and nothing is shuffled.
+    Each match of ``pattern`` is encoded separately, and there are no special tokens; a null or
+    empty text has no tokens. Each row is encoded whole and alone, whatever its id, so nothing is
+    shuffled and no rows give no rows. Earlier columns of the added names are replaced.
     """
     ranks = broadcast_vocabulary(docs.sparkSession, ranks_path)
     tokens = map_texts("text", lambda texts: _encode(texts, ranks.value, pattern), "binary")

@@ -17,6 +17,7 @@ def exact_copy_groups(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     A repeated row counts each time in ``group_size``, and its repeats share their id's verdict.
+    Texts are hashed whole, other columns are ignored, and no rows give no rows.
     """
     hashes = materialize(docs.select("doc_id", F.sha2(utf8("text"), 256).alias("text_sha256")))
     flagged = flag_possible_repeats(hashes, "text_sha256", "suspect")

@@ -67,7 +67,10 @@ class Fingerprinter:
 
 
 def add_fingerprints(docs: DataFrame, fingerprinter: Fingerprinter = Fingerprinter()) -> DataFrame:
-    """Add ``fingerprint``. Each row stands alone, whatever its id, and nothing is shuffled."""
+    """Add or replace ``fingerprint``, made of the whole text; a null text is an empty one.
+
+    Each row stands alone, whatever its id, so nothing is shuffled and no rows give no rows.
+    """
     return docs.withColumn("fingerprint", fingerprinter.of("text"))
 
 

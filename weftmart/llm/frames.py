@@ -43,7 +43,7 @@ def stored_steps(spark: SparkSession) -> Iterator[None]:
     """Run steps that each store their result, freeing disk as early as is safe.
 
     A step's shuffle files go when it ends, and what ``materialize`` wrote goes when the block
-    ends. The block's own result must therefore be a ``checkpoint``.
+    ends. What outlives the block must therefore be a ``checkpoint``.
     """
     release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with changed_settings(spark, release), temporary_storage():

@@ -36,7 +36,8 @@ def near_duplicate_groups(
     ``percent`` or more; one link in a million is missed at that threshold, and fewer above it.
     ``component_id`` is the least id that links lead to, and that document is kept. A document
     without words or without an id is linked with nothing and kept. Rows with one id are one node,
-    so a repeated row is returned as often as it came, with the same verdict.
+    so a repeated row is returned as often as it came, with the same verdict. A null text is empty,
+    long ones are compared whole, other columns are ignored, and no rows give no rows.
     """
     bands = MinMaxBands(percent, width)
     texts = docs.select("doc_id", "text")

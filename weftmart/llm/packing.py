@@ -48,6 +48,7 @@ def pack_pieces(
     travel along. ``gap`` is by how many sequences the partition that packed the piece last
     exceeds its lower bound. Every row is placed once, also with a null or repeated id, and equal
     lengths are taken in the order of their ids, so the result doesn't depend on the input's layout.
+    Earlier columns of the added names are replaced, and no pieces give no sequences.
     """
     ship_library(pieces.sparkSession.sparkContext)
     fits = F.col("length").between(1, capacity)

@@ -17,8 +17,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     """Per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and its packed ``tokens``.
 
     A document's ids are those of the ``tokenizers`` file, without special tokens, and then
-    ``end_id``; so an empty text is one piece of one id. Only a document of over ``capacity`` ids
-    is cut, into full pieces and a rest. Each row is cut on its own, whatever its id.
+    ``end_id``; so a null or empty text is one piece of one id. Only a document of over
+    ``capacity`` ids is cut, into full pieces and a rest. Each row is cut on its own, whatever its
+    id, and its other columns are ignored.
     """
     vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
     end, size = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES

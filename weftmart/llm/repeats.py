@@ -48,7 +48,8 @@ def remove_repeats(docs: DataFrame, window: int = MIN_REPEAT_BYTES) -> DataFrame
     in a document with a smaller id, or earlier in the same one. Spans are maximal, and their ends
     exclusive. They may cut through a character, so ``kept`` is binary. A null id is the smallest.
     Repeats of a row are one document and get the same result; different texts under one id are
-    ordered by their hash.
+    ordered by their hash. A null text is empty, and a text shorter than the window is kept whole.
+    Other columns are ignored, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("a repeat must be at least one byte long")

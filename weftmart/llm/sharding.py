@@ -67,6 +67,8 @@ def assign_shards(
     Rows are numbered by ``order``, nulls first, so the result doesn't depend on how they are
     stored. Rows that tie in it, repeated ones too, each get a slot, but may swap them between runs.
     The row in a slot has the number ``Permutation(count, seed).number_at(slot * shards + shard)``.
+    Other columns may hold anything, earlier ones of those two names are replaced, and no rows give
+    no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

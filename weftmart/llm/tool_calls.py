@@ -38,7 +38,8 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     then kept as content), ``unknown_tool``, ``duplicate``, ``no_result``, ``no_call``,
     ``unknown_dependency`` and ``cyclic_dependency``; a call on or behind a cycle stays where it
     is. Of calls or results with one id, repeated rows too, the first counts. Null turns come last,
-    equal turns go by role and a hash, and rows without a ``conv_id`` form one conversation.
+    equal turns go by role and a hash, and rows without a ``conv_id`` form one conversation. Texts
+    are kept whole, other columns are ignored, and no rows give no rows.
     """
     parsed = _parsed(turns, tools).withColumn("row_id", F.monotonically_increasing_id())
     parsed = materialize(parsed)

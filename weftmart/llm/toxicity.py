@@ -59,8 +59,9 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Add the fields of ``ToxicityModel.judge``; ``score`` runs from 0 to 1.
 
-    Only a row's text decides, so ids may be null or repeated. All texts without an abusive clause,
-    empty ones too, get the same low score. Nothing is shuffled.
+    Only a row's whole text decides, so ids may be null or repeated. All texts without an abusive
+    clause, null and empty ones too, get the same low score. Columns with the fields' names are
+    replaced, no rows give no rows, and nothing is shuffled.
     """
     return add_fields(docs, model.judge("text"))
 
