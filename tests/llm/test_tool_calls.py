@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from weftmart.llm import tool_calls
 from weftmart.llm.json_schema import violations
 from weftmart.llm.tool_calls import link_tool_calls, render_conversations
 
@@ -134,6 +135,18 @@ def test_shuffled_graphs_come_out_in_topological_order(spark, as_if_large):
         answered.add((conv_id, asked["id"]))
 
 
+def test_a_long_chain_logged_backwards_takes_few_steps(spark, monkeypatch):
+    steps, advance = [], tool_calls._advance
+    monkeypatch.setattr(tool_calls, "_advance", lambda *given: steps.append(1) or advance(*given))
+    chain = [call("0"), *(call(str(n), str(n - 1), "0") for n in range(1, 200))]
+    ring = [call(str(n), str((n + 1) % 7)) for n in range(9)]
+    rows = chat(*reversed(chain)) + chat(*ring, conv_id=2)
+    found = rows_of(linked(spark, rows), "conv_id", "position", "call_id", "errors")
+    assert found[:200] == [(1, n, str(n), ["no_result"]) for n in range(200)]
+    assert found[200:] == [(2, n, str(n), ["no_result", "cyclic_dependency"]) for n in range(9)]
+    assert len(steps) <= 10
+
+
 def test_nulls_ties_and_repeats(spark):
     long = "x" * 500_000
     rows = [(None, None, None, None), (None, 3, "user", ""), *[(1, 0, "user", long)] * 2]

@@ -162,33 +162,51 @@ def _topological_places(needs: DataFrame) -> DataFrame:
 
     ``place`` is the latest row among the call and all that it depends on, and ``depth`` the length
     of its longest chain of dependencies; sorting by both is a topological order. Conversations in
-    which every call already follows what it needs are left out. In the others, each step of
-    Kahn's algorithm settles the edges to calls that have no open edge left.
+    which every call already follows what it needs are left out. In the others, edges are settled
+    step by step, and those that stay open lie on or behind a cycle.
     """
     known = needs.filter(F.isnotnull("needed"))
     disordered = known.filter("needed >= call_row").select("first_row").distinct()
     edges = materialize(
-        salted_lookup(known, disordered, ["first_row"], "call_row", how="inner").select(
-            "call_row", "needed", F.col("call_row").alias("place"), F.lit(0).alias("depth")
+        salted_lookup(known, disordered, ["first_row"], "call_row", how="inner").selectExpr(
+            *("call_row", "needed", "greatest(call_row, needed) AS place"),
+            *("1L AS depth", "1L AS hops", "true AS open"),
         )
     )
-    still_open, before = edges.count(), None
-    while True:
-        calls = edges.groupBy("call_row").agg(
-            F.max("place").alias("place"),
-            F.max("depth").alias("depth"),
-            (F.min("depth") == 0).alias("cyclic"),
-        )
-        if still_open in (0, before):
-            settled = {name: F.when(~F.col("cyclic"), F.col(name)) for name in ("place", "depth")}
-            return calls.withColumns(settled)
-        targets = calls.toDF("needed", "its_place", "its_depth", "waiting")
-        depth = F.when(F.col("waiting"), 0).otherwise(F.coalesce("its_depth", F.lit(0)) + 1)
-        place = F.greatest("call_row", "needed", "its_place")
-        stepped = salted_lookup(edges.filter("depth = 0"), targets, ["needed"], "call_row")
-        stepped = stepped.select("call_row", "needed", place.alias("place"), depth.alias("depth"))
-        edges = materialize(stepped.union(edges.filter("depth > 0")))
-        still_open, before = edges.filter("depth = 0").count(), still_open
+    total = edges.count()
+    still_open, before = total, None
+    while still_open not in (0, before):
+        edges = materialize(_advance(edges, total).unionByName(edges.filter("NOT open")))
+        still_open, before = edges.filter("open").count(), still_open
+    cyclic = F.bool_or("open")
+    settled = (F.when(~cyclic, F.max(name)).alias(name) for name in ("place", "depth"))
+    return edges.groupBy("call_row").agg(*settled, cyclic.alias("cyclic"))
+
+
+def _advance(edges: DataFrame, most_hops: int) -> DataFrame:
+    """The open edges after one step. An edge stands for a path of ``hops`` dependencies.
+
+    As in Kahn's algorithm, an edge is settled if the call that it needs waits for nothing. If that
+    call waits for only one other, the edge jumps on to it, so every step halves a chain.
+    """
+    awaited = F.when(F.col("open"), F.col("needed"))
+    targets = edges.groupBy("call_row").agg(
+        F.max("place").alias("its_place"),
+        F.max("depth").alias("its_depth"),
+        F.bool_or("open").alias("waiting"),
+        F.when(F.min(awaited) == F.max(awaited), F.min(awaited)).alias("onward"),
+        F.max(F.when(F.col("open"), F.col("hops"))).alias("its_hops"),
+    )
+    targets = targets.withColumnRenamed("call_row", "needed")
+    return salted_lookup(edges.filter("open"), targets, ["needed"], "call_row").selectExpr(
+        "call_row",
+        "nvl(onward, needed) AS needed",
+        "greatest(place, its_place) AS place",
+        "greatest(depth, hops + its_depth) AS depth",
+        # Only a path around a cycle gets longer than all edges, and it would overflow in time.
+        f"least(hops + nvl2(onward, its_hops, 0), {most_hops}L) AS hops",
+        "nvl(waiting, false) AS open",
+    )
 
 
 def _errors() -> Column:
