@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, stated_result
 from tests.support import assert_same_result, rows_of
-from weftmart.llm import tiles
+from weftmart.llm import near_dedup, tiles
 from weftmart.llm.minmax import MinMaxBands
 from weftmart.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from weftmart.llm.queries import near_copies
@@ -68,6 +68,20 @@ def test_odd_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_a_repeated_row_is_compared_once(spark, monkeypatch):
+    compared, connect = [], near_dedup._connect
+
+    def counting(seats, sets, percent):
+        compared.append(sets.count())
+        return connect(seats, sets, percent)
+
+    monkeypatch.setattr(near_dedup, "_connect", counting)
+    rows = [(1, prose(6, 200)), (2, edited(prose(6, 200), 1, 1))] * 1000
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1)] * 1000 + [(2, 1)] * 1000
+    assert compared == [2]
+
+
 def test_signatures_are_unbiased_and_steadier_than_minima_alone():
     bands, rng = MinMaxBands(80), np.random.default_rng(1)
     estimates = []

@@ -49,10 +49,7 @@ def near_duplicate_groups(
             .agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
         )
         seats = _shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
-        candidates = filter_ids(texts, materialize(seats.select("node").distinct()), keep=True)
-        sets = materialize(
-            candidates.select(F.col("doc_id").alias("node"), bands.shingles("text").alias("set"))
-        )
+        sets = _shingle_sets(texts, materialize(seats.select("node").distinct()), bands)
         labels = _connect(seats, sets, percent).select("node", "component")
         by_set = materialize(nodes.drop("buckets").join(labels, "node", "left"))
         placed = salted_lookup(sketches.drop("buckets"), by_set, ["set_hash"], "doc_id")
@@ -77,6 +74,18 @@ def _shared_buckets(seats: DataFrame) -> DataFrame:
     return materialize(salted_lookup(seats, shared, ["bucket"], "node", how="inner"))
 
 
+def _shingle_sets(texts: DataFrame, nodes: DataFrame, bands: MinMaxBands) -> DataFrame:
+    """Each ``node`` with its full ``set``, once however often its row is repeated.
+
+    Repeats would multiply in every comparison. Sets are large, so they move only if there are any.
+    """
+    candidates = filter_ids(texts, nodes, keep=True)
+    sets = materialize(
+        candidates.select(F.col("doc_id").alias("node"), bands.shingles("text").alias("set"))
+    )
+    return materialize(sets.distinct()) if sets.count() > nodes.count() else sets
+
+
 def _connect(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Each candidate ``node`` with its ``component``."""
     sizes = sets.groupBy("node").agg(F.min(F.size("set")).alias("n_shingles"))
