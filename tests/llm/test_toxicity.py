@@ -90,6 +90,18 @@ def test_foreign_insults_are_learned_without_the_held_out_labels(spark, tmp_path
     assert [row[:3] for row in results[0]] == [(n, n in held_out, n % 6 == 0) for n, _ in rows]
 
 
+def test_an_insult_that_only_occurs_beside_another_is_learned_but_not_its_bare_stem(spark):
+    def text(n):
+        insults = [f"zqorv{prose(n, 1)}", f"wyx{prose(-n, 1)}"][: (n % 4 == 0) + (n % 8 == 0)]
+        return " ".join([prose(n, 40), *(insults or ["zqorv"])])
+
+    labels = spark.range(240).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    model = fit_toxicity(documents(spark, [(n, text(n)) for n in range(240)]), labels)
+    assert model.insult_stems == ("wyx", "zqorv")
+    unseen = documents(spark, list(enumerate(["You wyxling", "You zqorv"])))
+    assert rows_of(drop_toxic(unseen, model), "doc_id") == [(1,)]
+
+
 def test_held_out_documents_are_classed_well(spark, large_data):
     marks = dict(rows_of(pq.read_table(f"{large_data}/labels.parquet"), "doc_id", "toxic"))
     scores = toxicity_scores(spark, large_data).filter("held_out")

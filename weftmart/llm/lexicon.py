@@ -42,12 +42,15 @@ def words_of(text: bytes) -> list[str]:
 
 
 def symbol_reader(insult_stems: tuple[str, ...]) -> Callable[[bytes], bytes]:
-    """A function from a text to its symbols. Unlisted words that begin with a stem are insults."""
+    """A function from a text to its symbols.
+
+    An unlisted word is an insult if it continues a stem. The bare stem is often a harmless word.
+    """
 
     def symbol_of(token: re.Match) -> Symbol:
         if token.lastgroup != "WORD":
             return Symbol[token.lastgroup]
-        unlisted = Symbol.INSULT if token[0].startswith(insult_stems) else Symbol.WORD
+        unlisted = Symbol.INSULT if token[0][:-1].startswith(insult_stems) else Symbol.WORD
         return _SYMBOL_OF.get(token[0], unlisted)
 
     known = Memo(lambda chunk: bytes(map(symbol_of, _TOKEN.finditer(_folded(chunk)))), megabytes=60)

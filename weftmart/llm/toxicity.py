@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from weftmart.llm.clause_grammar import INSULT_WEIGHT, clause_weights, count_words
@@ -24,14 +24,19 @@ THRESHOLD = 0.5
 EXAMPLES_PER_CLASS = 4000
 CANDIDATE_STEMS = 2000
 
-_STEM_LENGTHS = range(4, 10)
+_STEM_LENGTHS = range(3, 10)
 
-# A document shows a stem if one in this many of its words begins with it.
+# A document shows a stem if one in this many of its words begins with it and goes on.
 _WORDS_PER_USE = 400
 
 # A stem must earn this log-likelihood, and more where more stems compete.
 _LEAST_GAIN = 4.0
 
+# Of the examples that show a stem, over this share must be toxic. A stem whose examples other
+# stems explain already can win little, and so may risk fewer false alarms.
+_LEAST_PRECISION = 0.5
+_LEAST_COMPANION_PRECISION = 0.9
+
 _PRIOR_STRENGTH = 0.05
 _NEWTON_STEPS = 60
 
@@ -125,7 +130,7 @@ def _examples(docs: DataFrame, marks: DataFrame, per_class: int) -> DataFrame:
 
 
 def _learn_stems(examples: DataFrame, candidate_stems: int) -> tuple[str, ...]:
-    """Cover the toxic examples that the grammar misses with stems, the most telling first."""
+    """The stems that tell the toxic examples which the grammar misses from the clean ones."""
     missed = (F.col("toxic") == 0) | (F.col("weight") < INSULT_WEIGHT)
     stems = map_texts("text", lambda texts: map(_stems_shown, texts), "array<string>")
     # In one stage, scoring and stemming would take two Python workers a task, and both would stay.
@@ -144,28 +149,51 @@ def _learn_stems(examples: DataFrame, candidate_stems: int) -> tuple[str, ...]:
         .orderBy(lead.desc(), F.length("stem").desc(), "stem")
         .take(candidate_stems)
     )
+    return _choose_stems(candidates, sizes[1] / sizes.total())
+
+
+def _choose_stems(candidates: list[Row], base_rate: float) -> tuple[str, ...]:
+    """Cover the toxic examples again and again, each time with words that no stem matches yet.
+
+    Insults come in company, so one cover alone would miss those that never occur on their own.
+    """
+    least_gain = max(_LEAST_GAIN, 2 * math.log1p(len(candidates)) - _LEAST_GAIN)
+    chosen, least_precision = [], _LEAST_PRECISION
+    while cover := _cover(candidates, base_rate, least_gain, least_precision):
+        chosen += cover
+        candidates = [row for row in candidates if not any(_nested(row.stem, x) for x in cover)]
+        least_precision = _LEAST_COMPANION_PRECISION
+    return tuple(sorted(chosen))
+
+
+def _cover(
+    candidates: list[Row], base_rate: float, least_gain: float, least_precision: float
+) -> list[str]:
+    """Take the stem that best explains the examples that are left, while it gains enough."""
     unexplained = {row.stem: set(row.toxic) for row in candidates}
     clean = {row.stem: row.clean for row in candidates}
-    base_rate = sizes[1] / sizes.total()
 
     def gain(stem: str) -> float:
         hits = len(unexplained[stem])
         precision = hits / (hits + clean[stem] + 1)
-        return hits * math.log(precision / base_rate) if precision > 0.5 else 0.0
+        return hits * math.log(precision / base_rate) if precision > least_precision else 0.0
 
     chosen = []
-    least_gain = max(_LEAST_GAIN, 2 * math.log1p(len(candidates)) - _LEAST_GAIN)
     while unexplained and gain(best := max(unexplained, key=gain)) >= least_gain:
         chosen.append(best)
         explained = unexplained.pop(best)
         for rest in unexplained.values():
             rest -= explained
-    return tuple(sorted(chosen))
+    return chosen
+
+
+def _nested(stem: str, other: str) -> bool:
+    return stem.startswith(other) or other.startswith(stem)
 
 
 def _stems_shown(text: bytes) -> list[str]:
     words = words_of(text)
-    uses = Counter(word[:size] for size in _STEM_LENGTHS for word in words if len(word) >= size)
+    uses = Counter(word[:size] for size in _STEM_LENGTHS for word in words if len(word) > size)
     return [stem for stem, count in uses.items() if count * _WORDS_PER_USE >= len(words)]
 
 
