@@ -21,7 +21,7 @@ FRAGMENTS = [
 
 def by_backtracking(text):
     found = [
-        (match.start("value"), number, rule.kind, match.end("value"))
+        (match.start(0 if rule.kind == "assign" else "value"), number, rule.kind, match.end("value"))
         for number, rule in enumerate(RULES)
         for match in re.finditer(f"{rule.lead}(?P<value>{rule.value})", text or "", re.ASCII)
         if len(match["value"]) >= rule.min_bytes
@@ -52,6 +52,19 @@ def test_odd_rows_and_random_mixtures_of_all_rules(spark):
     assert find_secrets(documents(spark, [])).count() == 0
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    texts = ["é Token = 'abcdef'", f"{'0' * 23}api_key:AKIA{'Z' * 16}", "secret=short"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (0, 1, 0, 0, "assign:2:17"),
+        (1, 1, 1, 1, "hex:0:24,assign:23:51,access:31:51"),
+        (2, 0, 0, 0, ""),
+    ]
+    assert rows_of(secret_spans(spark, str(tmp_path))) == [
+        (*counts, sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected
+    ]
+
+
 def test_overlapping_secrets_get_one_mask(spark):
     texts = [None, "", "token: short", f'é token = "{"ab" * 20}" AKIA{"Z" * 16}', "0" * 24 + "!"]
     docs = documents(spark, list(enumerate(texts)))
