@@ -37,7 +37,7 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines with a dense key, their dimension keys, and expected and discount amounts."""
     warehouse = scratch_warehouse(spark)
-    sales = staged_sales(spark, data_dir)
+    sales = staged_sales(spark, data_dir, bookkeeping=True)
     warehouse.replace(models.FACT_SALES, facts.fact_sales(sales, *dimension_keys(sales)))
     return warehouse.read(models.FACT_SALES)
 
