@@ -118,6 +118,24 @@ def test_a_correction_survives_a_stop_and_leaves_other_months_alone(spark, wareh
     assert corrected == figures()
 
 
+def test_a_correction_compares_only_the_delivered_lines_of_a_day(spark, warehouse, monkeypatch):
+    store(warehouse, [line(n, sku=f"S{n}") for n in range(1, 201)])
+    build_models(warehouse, models.LAYERS["marts"])
+    pending = frame(spark, "pending_sales", lines("sku gross", ("S7", 5)))
+    deliveries.merge_sales(warehouse, pending)
+    compared, keyed_lines = [], star_corrections.facts.keyed_lines
+
+    def counting(sales, *dimensions):
+        compared.append(sales.count())
+        return keyed_lines(sales, *dimensions)
+
+    monkeypatch.setattr(star_corrections.facts, "keyed_lines", counting)
+    assert star_corrections.correct_star(warehouse, pending) == 1
+    assert compared == [1]
+    amounts = rows_of(warehouse.read(FACT_SALES), "raw_id", "gross_amount")
+    assert amounts == [(n, 5 if n == 7 else 100) for n in range(1, 201)]
+
+
 def test_compaction_merges_appends_and_names_what_may_be_expired(spark, warehouse):
     store(warehouse, lines("day", ("05-01",), ("06-01",)))
     deliveries.catch_up(warehouse, frame(spark, "pending_sales", [line(1), line(2)]))

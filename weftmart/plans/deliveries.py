@@ -10,6 +10,7 @@ from weftmart.functions.dates import date_literal, utc_now
 from weftmart.operators.joins import lookup, salted_lookup
 from weftmart.operators.ordering import number_rows
 from weftmart.operators.periods import months_of, on_days_of
+from weftmart.operators.sieve import Sieve
 from weftmart.operators.versions import keep_last
 from weftmart.plans.loading import as_loaded, is_after
 from weftmart.schemas import LINE_AMOUNTS, SALES_KEY, SALES_VALUES, TOTAL
@@ -136,7 +137,7 @@ def merged_rows(stored: DataFrame, pending: DataFrame, last_id: int, now: Column
     newest = materialize(keep_last(pending, SALES_KEY, ["pending_id"]))
     # The date is part of the key, so the rows of all other days need no join and no shuffle.
     is_touched = on_days_of(newest, "transaction_date")
-    touched = stored.filter(is_touched)
+    touched, spared = Sieve(newest.select(*SALES_KEY)).split(stored.filter(is_touched))
 
     corrections = newest.select(*SALES_KEY, F.struct(*_CORRECTABLE).alias("new"))
     changed = F.col("new") != F.struct(*_CORRECTABLE)
@@ -149,4 +150,4 @@ def merged_rows(stored: DataFrame, pending: DataFrame, last_id: int, now: Column
     unknown = lookup(newest, known.distinct(), SALES_KEY, "left_anti")
     inserted = number_rows(unknown, ["pending_id"], "id", last_id).withColumn("loaded_at", now)
     merged = corrected.select(*stored.columns).union(inserted.select(*stored.columns))
-    return stored.filter(~is_touched).union(merged)
+    return stored.filter(~is_touched).union(spared).union(merged)

@@ -1,7 +1,7 @@
 """Bringing the stored star schema in line with corrected and late lines, keeping all its keys.
 
 A merge never changes a line's date, customer, SKU or size. So only the delivered customers and
-SKUs need new figures, and only the facts of the delivered days can differ, except where a SKU
+SKUs need new figures, and only the facts of the delivered lines can differ, except where a SKU
 gained or lost a product. Each table is compared with what it should hold, dimensions first, so a
 correction can be repeated, or resumed after a stop.
 """
@@ -11,9 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weftmart.operators.joins import lookup, salted_lookup
+from weftmart.operators.joins import lookup
 from weftmart.operators.ordering import nulls_last, number_rows
 from weftmart.operators.periods import days_of, months_of
+from weftmart.operators.sieve import Sieve
 from weftmart.plans.star_updates import current_stock_totals, with_new_keys
 from weftmart.session import map_concurrently
 from weftmart.sources.scratch import materialize, temporary_storage
@@ -33,10 +34,10 @@ def correct_star(warehouse: Warehouse, delivered: DataFrame) -> int:
     without a staged line vanish, and new ones continue from the greatest key.
     """
     touched = delivered.selectExpr(*standardised("customer_name", "sku"))
+    sold = delivered.selectExpr("transaction_date", *standardised("sku", "size"))
     corrections = [_correct_customers, _correct_products]
     map_concurrently(warehouse.spark, lambda correct: correct(warehouse, touched), corrections)
-    days = days_of(delivered, "transaction_date") + _days_of_reshaped_skus(warehouse, touched)
-    return _correct_facts(warehouse, sorted(set(days)))
+    return _correct_facts(warehouse, sold, _reshaped_skus(warehouse, touched))
 
 
 def _correct_customers(warehouse: Warehouse, touched: DataFrame) -> None:
@@ -68,37 +69,54 @@ def _recounted(
     Extremes and distinct days can't be corrected by a difference, so those members' lines are read.
     """
     chosen, key = materialize(touched.distinct()), kept[0]
-    lines = salted_lookup(warehouse.read(STG_SALES), chosen, chosen.columns, "raw_id", how="inner")
-    members = materialize(lookup(totals_of(lines), stored.select(*grain, *kept), grain))
+    lines, _ = Sieve(chosen).split(warehouse.read(STG_SALES))
+    totals = lookup(totals_of(lines), chosen, chosen.columns, "inner")
+    members = materialize(lookup(totals, stored.select(*grain, *kept), grain))
     keyed = with_new_keys(members, grain, key, stored.agg(F.max(key)).first()[0] or 0)
     others = lookup(stored, chosen, chosen.columns, "left_anti")
     return others.select(*keyed.columns).unionByName(keyed)
 
 
-def _days_of_reshaped_skus(warehouse: Warehouse, touched: DataFrame) -> list:
-    """The days with facts of a SKU whose products are no longer those that its facts refer to."""
+def _reshaped_skus(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
+    """The delivered SKUs whose products are no longer those that their facts refer to."""
     skus = materialize(touched.select("sku").dropna().distinct())
-    sold = warehouse.read(FACT_SALES).select("sku", "product_key", "sale_date").distinct()
-    sold = materialize(lookup(sold, skus, ["sku"], "left_semi"))
-    listed = lookup(warehouse.read(DIM_PRODUCT), skus, ["sku"], "left_semi")
-    both = sold.select("sku", "product_key").distinct().union(listed.select("sku", "product_key"))
-    reshaped = both.groupBy("sku", "product_key").count().filter("count = 1").select("sku")
-    return days_of(lookup(sold, reshaped, ["sku"], "left_semi"), "sale_date")
+    sold = warehouse.read(FACT_SALES).select("sku", "product_key", F.lit(True).alias("sold"))
+    listed = warehouse.read(DIM_PRODUCT).select("sku", "product_key", F.lit(False))
+    both, _ = Sieve(skus).split(sold.union(listed))
+    sides = both.groupBy("sku", "product_key").agg(F.expr("min(sold) = max(sold) AS one_sided"))
+    reshaped = materialize(sides.filter("one_sided").select("sku"))
+    return lookup(reshaped, skus, ["sku"], "left_semi")
 
 
-def _correct_facts(warehouse: Warehouse, days: Sequence) -> int:
-    """Compare the facts of some days with their lines, and rewrite the months that differ."""
+def _in_doubt(
+    warehouse: Warehouse, sold: DataFrame, reshaped: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The facts and the staged lines that may differ. A line is chosen along with all its facts."""
+    table, by_line, by_sku = warehouse.stored(FACT_SALES), Sieve(sold), Sieve(reshaped)
+
+    def chosen(rows: DataFrame, day: str) -> DataFrame:
+        marked = by_sku.marked(by_line.marked(rows, "sold", [day, "sku", "size"]), "reshaped")
+        return marked.filter("sold OR reshaped").drop("sold", "reshaped")
+
+    of_reshaped, _ = by_sku.split(table.read())
+    days = sorted({*days_of(sold, "transaction_date"), *days_of(of_reshaped, "sale_date")})
+    lines = stage_sales(warehouse.stored(RAW_SALES).on_days(days), bookkeeping=True)
+    return chosen(table.on_days(days), "sale_date"), chosen(lines, "transaction_date")
+
+
+def _correct_facts(warehouse: Warehouse, sold: DataFrame, reshaped: DataFrame) -> int:
+    """Compare the facts in doubt with their lines, and rewrite the months that differ."""
     table = warehouse.stored(FACT_SALES)
-    lines = stage_sales(warehouse.stored(RAW_SALES).on_days(days))
+    stored, lines = _in_doubt(warehouse, sold, reshaped)
     products = warehouse.read(DIM_PRODUCT, bookkeeping=True)
     wanted = facts.with_measures(facts.keyed_lines(lines, warehouse.read(DIM_CUSTOMER), products))
     values = F.struct(*(name for name in table.columns if name != "sale_id"))
     identity = F.struct(*_FACT_IDENTITY).alias("identity")
     changes = materialize(
-        table.on_days(days)
-        .select(identity, "sale_id", values.alias("old"))
+        stored.select(identity, "sale_id", values.alias("old"))
         .join(wanted.select(identity, *facts.FACT_ORDER, values.alias("new")), "identity", "full")
         .filter("NOT old <=> new")
+        .withColumn("old_date", F.col("old.sale_date"))
         .drop("identity", "old")
     )
     updated = changes.dropna(subset=["sale_id", "new"])
@@ -110,8 +128,9 @@ def _correct_facts(warehouse: Warehouse, days: Sequence) -> int:
     )
     outdated = changes.select("sale_id").dropna()
     fresh = updated.union(added).select("sale_id", "new.*")
-    gone = table.on_days(days).join(outdated, "sale_id", "left_semi")
-    months = months_of(fresh.unionByName(gone), "sale_date")
-    unchanged = table.in_months(months).join(outdated, "sale_id", "left_anti")
-    warehouse.rewrite_months(FACT_SALES, unchanged.unionByName(fresh), months)
+    months = months_of(fresh.select("sale_date").union(changes.select("old_date")), "sale_date")
+    suspects, staying = Sieve(outdated).split(table.in_months(months))
+    moved = suspects.join(outdated, "sale_id", "left_anti").unionByName(fresh)
+    rows = staying.unionByName(moved.repartitionByRange("sale_date", "sale_id"))
+    warehouse.rewrite_months(FACT_SALES, rows, months, dealt=True)
     return changes.count()
