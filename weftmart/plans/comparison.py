@@ -1,12 +1,14 @@
 """What a rebuilt warehouse would add, remove or restate, before it replaces the published one."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weftmart.functions.amounts import total
 from weftmart.operators.joins import lookup
+from weftmart.operators.sieve import Sieve
 from weftmart.session import map_concurrently
 from weftmart.sources.scratch import materialize
 from weftmart.warehouse import models
@@ -41,39 +43,62 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Each value of ``key`` that was ``added``, ``removed`` or ``changed``, with rows and revenue.
 
     A key may have several rows. A column has changed if its values over them differ as multisets.
-    Rows that both sides have cancel first, so only the few others are compared column by column.
+    Rows that both sides have cancel first, as 64-bit digests under a hash of their key. Only the
+    few other keys' rows are moved, and only those on both sides are compared column by column.
     """
     revenue = next(name for name in REVENUE_COLUMNS if name in old.columns)
     both = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
-    row_key, surplus = F.col(key).cast("string").alias("row_key"), F.sum("sign").alias("sign")
-    changed = materialize(
-        both.groupBy(*old.columns)
-        .agg(surplus)
-        .filter("sign != 0")
-        .select(row_key, "sign", *(F.col(name).cast("string") for name in old.columns))
-        .unpivot(["row_key", "sign"], old.columns, "column", "value")
-        .groupBy("row_key", "column", "value")
-        .agg(surplus)
-        .filter("sign != 0")
-        .groupBy("row_key")
-        .agg(F.array_join(F.sort_array(F.collect_set("column")), ",").alias("columns"))
-    )
+    rows = _of_uneven_keys(both.withColumn("row_key", F.col(key).cast("string")), old.columns)
     is_old, is_new = F.col("sign") < 0, F.col("sign") > 0
+    sizes = rows.groupBy("row_key").agg(
+        F.count_if(is_old).alias("old_rows"),
+        F.count_if(is_new).alias("new_rows"),
+        total(F.when(is_old, F.col(revenue))).alias("old_revenue"),
+        total(F.when(is_new, F.col(revenue))).alias("new_revenue"),
+    )
+    sizes = materialize(sizes, compact=True)
+    shared, _ = Sieve(sizes.filter("old_rows > 0 AND new_rows > 0").select("row_key")).split(rows)
     change = (
-        F.when(F.count_if(is_old) == 0, "added")
-        .when(F.count_if(is_new) == 0, "removed")
-        .otherwise("changed")
+        F.when(F.col("old_rows") == 0, "added")
+        .when(F.col("new_rows") == 0, "removed")
+        .when(F.col("columns").isNotNull(), "changed")
     )
     return (
-        lookup(both.select(row_key, "sign", revenue), changed, ["row_key"], "inner")
-        .groupBy("row_key", "columns")
-        .agg(
+        lookup(sizes, _changed_columns(shared, old.columns), ["row_key"])
+        .select(
+            "row_key",
             change.alias("change"),
             F.when(change == "changed", F.col("columns")).alias("changed_columns"),
-            F.count_if(is_old).alias("old_rows"),
-            F.count_if(is_new).alias("new_rows"),
-            total(F.when(is_old, F.col(revenue))).alias("old_revenue"),
-            total(F.when(is_new, F.col(revenue))).alias("new_revenue"),
+            *sizes.drop("row_key").columns,
         )
-        .drop("columns")
+        .dropna(subset="change")
     )
+
+
+def _of_uneven_keys(both: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows of the keys whose rows don't cancel, and of a few other keys."""
+    # A hash skips nulls, so it is told where they stand.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    hashed = both.withColumn("key_hash", F.hash("row_key"))
+    uneven = _uncancelled(hashed, "key_hash", digest).select("key_hash")
+    rows, _ = Sieve(materialize(uneven)).split(hashed)
+    return materialize(rows.drop("key_hash"), compact=True)
+
+
+def _changed_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The keys for which some ``columns`` differ, with the names of those."""
+    # With a key's rows side by side, its equal values merge before they are shuffled again.
+    values = (
+        _uncancelled(rows.repartitionByRange("row_key", *columns), "row_key", *columns)
+        .select("row_key", "sign", *(F.col(name).cast("string") for name in columns))
+        .unpivot(["row_key", "sign"], list(columns), "column", "value")
+    )
+    return (
+        _uncancelled(values, "row_key", "column", "value")
+        .groupBy("row_key")
+        .agg(F.array_join(F.sort_array(F.collect_set("column")), ",").alias("columns"))
+    )
+
+
+def _uncancelled(rows: DataFrame, *by: Column | str) -> DataFrame:
+    return rows.groupBy(*by).agg(F.sum("sign").alias("sign")).filter("sign != 0")
