@@ -42,3 +42,16 @@ def test_lines_are_shuffled_once_and_get_their_hash_keys_afterwards(spark, as_if
     after_the_shuffle, _, before = final_plan(keyed).partition("Exchange")
     assert "md5(" in after_the_shuffle and "Union" in before.splitlines()[1]
     assert rows_of(keyed, "raw_id", "transaction_id") == rows_of(sales, "raw_id", "transaction_id")
+
+
+@pytest.mark.parametrize("query", ["fact_sales", "export_read_back"])
+def test_no_hash_key_travels_with_the_lines(ask, monkeypatch, query):
+    dealt = []
+
+    def noting(rows, *args):
+        dealt.extend(rows.columns)
+        return lookup_in_ranges(rows, *args)
+
+    monkeypatch.setattr(facts, "lookup_in_ranges", noting)
+    assert ask(query, [line(1)], pending_sales=[line(2, "2021-06-06")]).num_rows == 1
+    assert "raw_id" in dealt and "transaction_id" not in dealt
