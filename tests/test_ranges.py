@@ -44,7 +44,7 @@ def test_lines_are_shuffled_once_and_get_their_hash_keys_afterwards(spark, as_if
     assert rows_of(keyed, "raw_id", "transaction_id") == rows_of(sales, "raw_id", "transaction_id")
 
 
-@pytest.mark.parametrize("query", ["fact_sales", "export_read_back"])
+@pytest.mark.parametrize("query", ["fact_sales", "export_read_back", "fact_incremental_append"])
 def test_no_hash_key_travels_with_the_lines(ask, monkeypatch, query):
     dealt = []
 

@@ -81,7 +81,7 @@ def extend_star(warehouse: Warehouse) -> DataFrame:
 def lines_without_facts(warehouse: Warehouse) -> DataFrame:
     """The staged lines dated after the last fact. Earlier months of the raw table aren't read."""
     last_date = warehouse.existing(FACT_SALES).marks().last_date
-    return stage_sales(warehouse.existing(RAW_SALES).after(last_date))
+    return stage_sales(warehouse.existing(RAW_SALES).after(last_date), bookkeeping=True)
 
 
 def current_stock_totals(warehouse: Warehouse) -> DataFrame:
