@@ -249,3 +249,20 @@ def test_the_price_index_is_the_least_squares_solution(spark, as_if_large):
     assert [row[:2] for row in result[:5]] == [(f"2021-0{m}", lines[m]) for m in range(1, 6)]
     assert [row[2] for row in result[:5]] == pytest.approx(100 * np.exp(effects - effects[2]))
     assert result[5:] == [("2021-08", 1, None), ("2021-09", 1, None)]
+
+
+def test_tastes_are_learned_on_numbers_and_give_the_offers_of_the_names(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [line(n, customer_name=f"C{n // 6}", style=f"S{rng.randrange(25)}") for n in range(240)]
+    sales = stage_sales(frame(spark, "sales_transactions", rows))
+    types, learn = set(), recommendations.learn_tastes
+    by_name = recommendations.best_offers(learn(recommendations.styles_by_order(sales, 0)), 5)
+
+    def noting(orders):
+        types.update(kind for _, kind in orders.dtypes)
+        return learn(orders)
+
+    monkeypatch.setattr(recommendations, "learn_tastes", noting)
+    monkeypatch.setattr(recommendations, "_STRETCH_LINES", 4)
+    assert rows_of(recommend_styles(sales, held_out_days=0).rows) == rows_of(by_name)
+    assert types == {"bigint", "int"}

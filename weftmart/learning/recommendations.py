@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from weftmart.learning.holdout import Backtest, with_age
 from weftmart.operators.joins import lookup, salted_lookup
 from weftmart.operators.ordering import number_rows
+from weftmart.operators.ranges import lookup_in_ranges
 from weftmart.session import map_concurrently
 from weftmart.sources.scratch import materialize
 
@@ -35,6 +36,9 @@ _DOUBT = 20
 # Lists are read to this rank at first, and each further time this many times as far.
 _FIRST_DEPTH = 8
 
+# Neighbours are found within stretches of this many consecutive lines.
+_STRETCH_LINES = 4096
+
 _CHOICE = ["customer_name", "style"]
 
 
@@ -53,12 +57,12 @@ def recommend_styles(
 
     Hold out no days for offers that are to be sent.
     """
-    orders = styles_by_order(sales, held_out_days)
+    orders, names = _with_numbers(styles_by_order(sales, held_out_days))
     tastes = learn_tastes(orders.filter("age >= 0"))
     chosen = best_offers(tastes, offers)
     quality = _quality(chosen, orders, tastes.styles)
     log.info("style recommendations on the held-out days: %s", quality)
-    return Backtest(chosen, quality)
+    return Backtest(_with_names(chosen, names), quality)
 
 
 def styles_by_order(sales: DataFrame, held_out_days: int) -> DataFrame:
@@ -103,6 +107,29 @@ def best_offers(tastes: Tastes, offers: int) -> DataFrame:
             return best
 
 
+def _with_numbers(orders: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The orders with numbers in place of names, and the numbered names of customers and styles.
+
+    The numbers sort as the names do, and are far shorter in all the shuffles to come.
+    """
+
+    def numbered(name: str) -> tuple[str, DataFrame]:
+        return name, number_rows(orders.select(name).distinct(), [name], f"{name}_no")
+
+    names = dict(map_concurrently(orders.sparkSession, numbered, _CHOICE))
+    tables = ((entries, [name]) for name, entries in names.items())
+    coded = lookup_in_ranges(orders, [*_CHOICE, "age"], *tables)
+    numbers = (f"{name}_no AS {name}" for name in _CHOICE)
+    by_customer = coded.selectExpr(*numbers, "age", "raw_id").sortWithinPartitions(*_CHOICE)
+    return materialize(by_customer, compact=True), names
+
+
+def _with_names(chosen: DataFrame, names: dict[str, DataFrame]) -> DataFrame:
+    named = chosen.withColumnsRenamed({name: f"{name}_no" for name in names})
+    styled = salted_lookup(named, names["style"], ["style_no"], "customer_name_no")
+    return lookup(styled, names["customer_name"], ["customer_name_no"]).select(*chosen.columns)
+
+
 def _habits(bought: DataFrame) -> DataFrame:
     totals = bought.groupBy("customer_name").agg(
         F.count("*").alias("styles"), F.sum("orders").alias("all_orders")
@@ -122,13 +149,16 @@ def _styles_by_appeal(bought: DataFrame) -> DataFrame:
 def _witnessed(orders: DataFrame) -> DataFrame:
     """How many customers ordered two styles in a row. Only the order of the ids matters."""
     lines = number_rows(orders, ["customer_name", "age", "raw_id"], "position")
-    following = lines.selectExpr(
-        "customer_name", "age", "position - 1 AS position", "style AS next"
-    )
+    # The first line of a stretch is also the last of the stretch before.
+    stretches = f"sequence((position - 1) DIV {_STRETCH_LINES}, position DIV {_STRETCH_LINES})"
+    in_order = Window.partitionBy("stretch", "customer_name", "age").orderBy("position")
     pairs = (("style", "next"), ("next", "style"))
     both_ways = (F.struct(F.col(a).alias("style"), F.col(b).alias("companion")) for a, b in pairs)
     return materialize(
-        lines.join(following, ["position", "customer_name", "age"])
+        lines.withColumn("stretch", F.explode(F.expr(stretches)))
+        .repartition("stretch")
+        .withColumn("next", F.lead("style").over(in_order))
+        .dropna(subset="next")
         .select("customer_name", F.inline(F.array(*both_ways)))
         .groupBy("style", "companion")
         .agg(F.count_distinct("customer_name").alias("witnesses"))
