@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, line, rows_of
+from weftmart.quality import checks
 from weftmart.quality.audits import unusual_days
 from weftmart.quality.checks import Check, Kind, Severity, count_failures, failing_rows
 from weftmart.quality.suite import SUITE, ChecksFailed, SuiteResult
@@ -59,6 +60,20 @@ def test_failures_are_counted_and_listed_exactly(spark, as_if_large, children, k
         assert Counter(rows_of(failing_rows(check, tables))) == Counter(zip(values))
 
 
+def test_different_texts_are_found_unique_without_being_shuffled(spark, monkeypatch):
+    shuffled, evidence = [], checks._evidence
+
+    def noting(*args):
+        shuffled.extend(rows_of(evidence(*args), "value"))
+        return evidence(*args)
+
+    monkeypatch.setattr(checks, "_evidence", noting)
+    check = Check("lines", "key", Kind.UNIQUE)
+    tables = {"lines": spark.range(300).selectExpr("md5(string(id)) AS key")}
+    assert count_failures([check], tables) == {check: (0, 0)}
+    assert shuffled == [(None,)] * 300
+
+
 def test_lost_thin_and_doubled_days_stand_out_from_their_weekday(spark):
     days = [date(2021, 3, 1) + timedelta(number) for number in range(70)]
     volumes = {day: 6 if day.weekday() == 6 else 20 for day in days}
