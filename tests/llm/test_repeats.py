@@ -67,6 +67,22 @@ def test_a_common_line_and_many_copies_are_split_and_lose_nothing(spark, as_if_l
     assert_as_by_search(spark, rows + [(200 + n, edited(base, n, n % 4)) for n in range(90)], 100)
 
 
+def test_splitting_a_common_line_joins_no_further_rows_by_anchor(spark, monkeypatch):
+    joined, join = [], repeats.salted_lookup
+
+    def counting(*args, how="left"):
+        rows = join(*args, how=how)
+        if how == "inner":
+            joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(repeats, "salted_lookup", counting)
+    rows = [(n, f"{prose(1000 + n, 8)} {prose(1, 30)} {prose(2000 + n, 8)}") for n in range(300)]
+    assert_as_by_search(spark, rows, 100)
+    cuts = documents(spark, rows).select(repeats.segments_of("text", 100, 34)).collect()
+    assert len(joined) == 1 and joined[0] <= sum(len(found.anchor) for (found,) in cuts)
+
+
 @pytest.mark.parametrize("window", [1, 12])
 def test_texts_of_two_letters(spark, window):
     rng = random.Random(5)

@@ -9,6 +9,7 @@ anchor, and each anchor's segments are judged together.
    matching statistics reach the window's length, the match is marked.
 4. An anchor with too many different segments, as in a common line, is split by cutting those
    again with longer anchors. The longest is the window itself, so groups always become small.
+   These few bytes are cut where they lie, so the copies of a common anchor meet in no join.
 """
 
 from collections.abc import Iterator
@@ -39,6 +40,7 @@ STRETCH_WINDOWS = 1 << 16
 # ``variant`` tells apart different texts under one id, and ``origin`` is an offset in the text.
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = [*_DOCUMENT, "origin"]
+_SEGMENT = ["anchor", "start", "windows"]
 
 
 def remove_repeats(docs: DataFrame, window: int = MIN_REPEAT_BYTES) -> DataFrame:
@@ -88,8 +90,10 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
 
 def _matches(stretches: DataFrame, window: int) -> Iterator[DataFrame]:
     """Rows of a document, a ``start`` and an ``end``, which together cover all repeated windows."""
-    for anchor_length in sorted({(window + 2) // 3, (4 * window + 4) // 5, window}):
-        segments = _shared_segments(stretches, window, anchor_length)
+    anchor_lengths = sorted({(window + 2) // 3, (4 * window + 4) // 5, window})
+    for anchor_length in anchor_lengths:
+        segmented = _shared_segments if anchor_length == anchor_lengths[0] else _all_segments
+        segments = segmented(stretches, window, anchor_length)
         earliest = F.min(F.struct(*_PLACE)).alias("place")
         distinct = materialize(
             segments.groupBy("anchor", "bytes").agg(earliest).select("anchor", "bytes", "place.*")
@@ -112,15 +116,14 @@ def _matches(stretches: DataFrame, window: int) -> Iterator[DataFrame]:
 def _shared_cuts(keyed: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """Per ``stretch``, where those of its ``segments`` lie whose anchor occurs more than once."""
     cuts = keyed.select("stretch", segments_of("bytes", window, anchor_length).alias("cuts"))
-    segment = ["anchor", "start", "windows"]
     segments = materialize(cuts.select("stretch", "cuts.*")).select(
-        "stretch", F.inline(F.arrays_zip(*segment))
+        "stretch", F.inline(F.arrays_zip(*_SEGMENT))
     )
     shared = materialize(segments.groupBy("anchor").count().filter("count > 1").drop("count"))
     return (
         salted_lookup(segments, shared, ["anchor"], F.struct("stretch", "start"), how="inner")
         .groupBy("stretch")
-        .agg(F.collect_set(F.struct(*segment)).alias("segments"))
+        .agg(F.collect_set(F.struct(*_SEGMENT)).alias("segments"))
     )
 
 
@@ -128,15 +131,24 @@ def _shared_cuts(keyed: DataFrame, window: int, anchor_length: int) -> DataFrame
 def _shared_segments(stretches: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """The place, ``anchor`` and ``bytes`` of the segments whose anchor occurs more than once."""
     keyed = stretches.withColumn("stretch", F.xxhash64(*_PLACE))
-    return (
-        keyed.join(_shared_cuts(keyed, window, anchor_length), "stretch")
-        .select(*_PLACE, "bytes", F.inline("segments"))
-        .select(
-            *_DOCUMENT,
-            (F.col("origin") + F.col("start")).alias("origin"),
-            "anchor",
-            _cut(F.col("start"), F.col("windows") + window - 1).alias("bytes"),
-        )
+    return _cut_out(keyed.join(_shared_cuts(keyed, window, anchor_length), "stretch"), window)
+
+
+@materialized
+def _all_segments(stretches: DataFrame, window: int, anchor_length: int) -> DataFrame:
+    """The place, ``anchor`` and ``bytes`` of every segment, without a shuffle."""
+    cuts = stretches.withColumn("cuts", segments_of("bytes", window, anchor_length))
+    arrays = cuts.select(*_PLACE, "bytes", "cuts.*")
+    return _cut_out(arrays.withColumn("segments", F.arrays_zip(*_SEGMENT)), window)
+
+
+def _cut_out(stretches: DataFrame, window: int) -> DataFrame:
+    """One row for each of a stretch's ``segments``."""
+    return stretches.select(*_PLACE, "bytes", F.inline("segments")).select(
+        *_DOCUMENT,
+        (F.col("origin") + F.col("start")).alias("origin"),
+        "anchor",
+        _cut(F.col("start"), F.col("windows") + window - 1).alias("bytes"),
     )
 
 
