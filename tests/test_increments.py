@@ -132,7 +132,7 @@ def test_a_correction_compares_only_the_delivered_lines_of_a_day(spark, warehous
     monkeypatch.setattr(star_corrections.facts, "keyed_lines", counting)
     assert star_corrections.correct_star(warehouse, pending) == 1
     assert compared == [1]
-    amounts = rows_of(warehouse.read(FACT_SALES), "raw_id", "gross_amount")
+    amounts = rows_of(warehouse.read(FACT_SALES, bookkeeping=True), "raw_id", "gross_amount")
     assert amounts == [(n, 5 if n == 7 else 100) for n in range(1, 201)]
 
 
