@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from io import StringIO
@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from weftmart.schemas import AMOUNT, INPUT_TABLES, QUANTITY, ddl
 
@@ -131,6 +131,20 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[str, str]]:
+    """The plan of each Parquet write in the block, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting)
+        yield plans
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

@@ -6,7 +6,9 @@ from decimal import Decimal
 from pathlib import Path
 from uuid import uuid4
 
-from tests.support import deliver, frame, line, report_text, rows_of, write_tables
+import pytest
+
+from tests.support import deliver, frame, line, report_text, rows_of, write_tables, written_plans
 from weftmart.cli import main
 from weftmart.plans import exports
 from weftmart.plans.drill import refresh_with_stops
@@ -124,6 +126,23 @@ def test_offenders_are_quarantined_once_with_their_reason(spark, warehouse):
     ]
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_quarantining_does_not_shuffle_the_sound_rows(spark, tmp_path, stored):
+    rows = [line(1), line(2, gross_amount=None), line(3, "2021-07-01")]
+    warehouse = models.scratch_warehouse(spark, write_tables(tmp_path, sales_transactions=rows))
+    sales = warehouse.stored(models.RAW_SALES)
+    if stored:
+        sales.replace(sales.read())
+
+    with written_plans() as plans:
+        assert quarantine_offenders(warehouse) == 1
+
+    (rewrite,) = (plan for path, plan in plans.items() if path.startswith(sales.folder.path))
+    assert "Exchange" not in rewrite
+    assert rows_of(sales.read(), "id") == [(1,), (3,)]
+    assert rows_of(sales.in_months(["2021-07"]), "id") == [(3,)]
+
+
 def test_a_missing_dataset_stops_neither_the_export_nor_the_summary(warehouse, folder):
     build_models(warehouse, [models.DIM_DATE])
 
