@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import SALES_HEADER, deliver, frame, line, report_text, rows_of
+from tests.support import SALES_HEADER, deliver, frame, line, report_text, rows_of, written_plans
 from weftmart.plans import deliveries, month_store, star_updates
 from weftmart.plans.etl import SET_ASIDE_LINES, Mode, NoAcceptedReport, run_etl
 from weftmart.plans.run_log import MAX_ERROR_LENGTH, RUN_LOG, RunLog
@@ -50,6 +50,14 @@ def test_a_full_load_replaces_the_tables_and_keeps_the_first_of_a_key(warehouse,
     ]
 
 
+def test_a_load_splits_its_lines_into_fields_once(warehouse, tmp_path):
+    with written_plans() as plans:
+        result = run_etl(warehouse, deliver(tmp_path / "in", MONDAY))
+
+    assert result.loaded == {"sales": 2, "stock": 1}
+    assert sum("regexp_extract_all(" in plan for plan in plans.values()) == 1
+
+
 def test_each_table_is_appended_to_by_its_own_last_date(warehouse, tmp_path):
     later = [("06-07-21", "Cy", 100), ("06-08-21", "Cy", 100)]
     monday = deliver(tmp_path / "monday", MONDAY)
