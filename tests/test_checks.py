@@ -87,6 +87,18 @@ def test_lost_thin_and_doubled_days_stand_out_from_their_weekday(spark):
     ]
 
 
+def test_a_unique_text_travels_as_one_number_that_varies(spark):
+    check = Check("lines", "key", Kind.UNIQUE)
+    tables = {"lines": spark.range(500).selectExpr("md5(string(id)) AS key")}
+
+    sent = checks._evidence([check], tables, masked={check}).toArrow()
+
+    assert [name for name in sent.column_names if len(sent[name].unique()) > 1] == ["mask_no"]
+    assert count_failures([check], tables) == {check: (0, 0)}
+    twice = {"lines": tables["lines"].union(tables["lines"].limit(3))}
+    assert count_failures([check], twice) == {check: (6, 3)}
+
+
 def test_the_suite_has_62_different_checks():
     assert Counter(check.kind for check in set(SUITE)) == {
         Kind.UNIQUE: 17,
