@@ -1,5 +1,6 @@
 """The models on a few hand-written lines, and how they are built and published."""
 
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -142,3 +143,16 @@ def test_staging_filters_and_column_choices_reach_the_scan(spark, small_data):
         plan = final_plan(staged_sales(spark, small_data).select("size"))
     assert "GreaterThan(quantity,0.00)" in plan
     assert "md5" not in plan and "gross_amount" not in plan
+
+
+def test_active_days_are_exact_without_shuffling_a_row_for_each(spark):
+    days = [date(1970, 1, 1) + timedelta(n) for n in (-65, -64, -1, 0, 0, 1, 63, 63, 64, 20_000)]
+    rows = [line(n, str(day)) for n, day in enumerate(days)] + [line(99, customer_name="BO")]
+
+    totals = dimensions.customer_totals(frame(spark, "sales_transactions", rows))
+
+    assert rows_of(totals) == [
+        ("ANN", days[0], days[-1], 8, 10, 10, 1000, 10),
+        ("BO", date(2021, 6, 5), date(2021, 6, 5), 1, 1, 1, 100, 1),
+    ]
+    assert not re.search(r"hashpartitioning\([^)]*transaction_date", final_plan(totals))
