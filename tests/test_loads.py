@@ -5,7 +5,16 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import SALES_HEADER, deliver, frame, line, report_text, rows_of, written_plans
+from tests.support import (
+    SALES_HEADER,
+    deliver,
+    frame,
+    line,
+    report_text,
+    rows_of,
+    write_tables,
+    written_plans,
+)
 from weftmart.plans import deliveries, month_store, star_updates
 from weftmart.plans.etl import SET_ASIDE_LINES, Mode, NoAcceptedReport, run_etl
 from weftmart.plans.run_log import MAX_ERROR_LENGTH, RUN_LOG, RunLog
@@ -58,6 +67,31 @@ def test_a_load_splits_its_lines_into_fields_once(warehouse, tmp_path):
     assert sum("regexp_extract_all(" in plan for plan in plans.values()) == 1
 
 
+def test_the_first_append_takes_over_existing_rows_without_a_shuffle(spark, tmp_path):
+    rows = [line(1, "2021-05-01"), line(2)]
+    data_dir = write_tables(tmp_path / "data", sales_transactions=rows)
+    warehouse = models.scratch_warehouse(spark, data_dir)
+    sales = warehouse.stored(RAW_SALES)
+
+    with written_plans() as plans:
+        run_etl(warehouse, deliver(tmp_path / "in", MONDAY), Mode.INCREMENTAL)
+
+    copy, _ = (plan for path, plan in plans.items() if path.startswith(sales.folder.path))
+    assert "Exchange" not in copy
+    assert rows_of(sales.in_months(["2021-05"]), "id") == [(1,)]
+    assert rows_of(sales.in_months(["2021-06"]), "id") == [(2,), (3,), (4,)]
+
+
+def test_long_reports_among_short_ones_are_shared_out_without_a_shuffle(warehouse, tmp_path):
+    long = report_text([("06-07-21", "Bo", 100)] * 12_000)
+
+    with written_plans() as plans:
+        result = run_etl(warehouse, deliver(tmp_path / "in", *[long] * 4, *[MONDAY] * 12))
+
+    assert result.extracted == {"sales": 48_024, "stock": 12}
+    assert not any("hashpartitioning(place" in plan for plan in plans.values())
+
+
 def test_each_table_is_appended_to_by_its_own_last_date(warehouse, tmp_path):
     later = [("06-07-21", "Cy", 100), ("06-08-21", "Cy", 100)]
     monday = deliver(tmp_path / "monday", MONDAY)
