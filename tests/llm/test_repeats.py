@@ -83,6 +83,27 @@ def test_splitting_a_common_line_joins_no_further_rows_by_anchor(spark, monkeypa
     assert len(joined) == 1 and joined[0] <= sum(len(found.anchor) for (found,) in cuts)
 
 
+def test_the_ends_of_a_common_line_are_not_cut_up_in_every_document(spark, monkeypatch):
+    made, cut = [], repeats._all_segments
+
+    def counting(*args):
+        segments = cut(*args)
+        made.append(segments.count())
+        return segments
+
+    monkeypatch.setattr(repeats, "_all_segments", counting)
+    rows = [(n, f"{prose(1000 + n, 12)} {prose(1, 30)} {prose(3000 + n, 12)}") for n in range(900)]
+    assert_as_by_search(spark, rows, 100)
+    assert sum(made) < 2 * len(rows)
+
+
+def test_anchors_crowded_on_both_sides_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_GROUP_SEGMENTS", 6)
+    rng = random.Random(9)
+    rows = [(n, "".join(rng.choices("aaé\0", k=rng.randint(0, 90)))) for n in range(400)]
+    assert_as_by_search(spark, rows, 16)
+
+
 @pytest.mark.parametrize("window", [1, 12])
 def test_texts_of_two_letters(spark, window):
     rng = random.Random(5)

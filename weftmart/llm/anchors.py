@@ -23,6 +23,20 @@ def segments_of(text: Column | str, window: int, anchor_length: int) -> Column:
     return map_texts(text, lambda texts: _segments(texts, window, anchor_length), fields)
 
 
+def context_of(segment: Column | str, anchor_length: int, backwards: bool) -> Column:
+    """A segment's bytes from its anchor on, or else those before it, the nearest first."""
+
+    def contexts(texts: list[bytes]) -> Iterator[tuple]:
+        hashes = _substring_hashes(np.frombuffer(b"".join(texts), np.uint8), anchor_length)
+        offset = 0
+        for text in texts:
+            at = hashes[offset : offset + len(text) - anchor_length + 1].argmin()
+            yield (text[:at][::-1] if backwards else text[at:],)
+            offset += len(text)
+
+    return map_texts(segment, contexts, "context binary")["context"]
+
+
 def _segments(texts: list[bytes], window: int, anchor_length: int) -> Iterator[tuple]:
     """All texts are hashed as one string; each is at least a window long."""
     hashes = _substring_hashes(np.frombuffer(b"".join(texts), np.uint8), anchor_length)

@@ -7,9 +7,12 @@ anchor, and each anchor's segments are judged together.
 2. Identical segments are indexed once; all but the earliest are repeats from end to end.
 3. The others are streamed against an index of the earlier segments of their anchor. Wherever the
    matching statistics reach the window's length, the match is marked.
-4. An anchor with too many different segments, as in a common line, is split by cutting those
-   again with longer anchors. The longest is the window itself, so groups always become small.
-   These few bytes are cut where they lie, so the copies of a common anchor meet in no join.
+4. An anchor with too many different segments, as at the ends of a common line, is sorted by the
+   text on one side of it, then on the other. Windows that can repeat only in a block of neighbours
+   are trimmed off and judged there. That leaves one row a segment, and makes most identical.
+5. If an anchor still has too many, they are cut again with longer anchors. The longest is the
+   window itself, so groups always become small. These few bytes are cut where they lie, so the
+   copies of a common anchor meet in no join.
 """
 
 from collections.abc import Iterator
@@ -18,10 +21,10 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weftmart.llm.anchors import segments_of
+from weftmart.llm.anchors import context_of, segments_of
 from weftmart.llm.frames import stored_steps
 from weftmart.llm.run_index import RunIndex
 from weftmart.llm.workers import SLICE_BYTES, slices, utf8
@@ -93,14 +96,8 @@ def _matches(stretches: DataFrame, window: int) -> Iterator[DataFrame]:
     anchor_lengths = sorted({(window + 2) // 3, (4 * window + 4) // 5, window})
     for anchor_length in anchor_lengths:
         segmented = _shared_segments if anchor_length == anchor_lengths[0] else _all_segments
-        segments = segmented(stretches, window, anchor_length)
-        earliest = F.min(F.struct(*_PLACE)).alias("place")
-        distinct = materialize(
-            segments.groupBy("anchor", "bytes").agg(earliest).select("anchor", "bytes", "place.*")
-        )
-        extents = segments.select(*_PLACE, (F.col("origin") + F.length("bytes")).alias("end"))
-        copies = lookup(extents, distinct.select(*_PLACE), _PLACE, "left_anti")
-        yield copies.withColumnRenamed("origin", "start")
+        distinct, copies = _without_copies(segmented(stretches, window, anchor_length))
+        yield copies
 
         # Different whole windows share an anchor only if their hashes collide.
         too_many = (F.col("count") > MAX_GROUP_SEGMENTS) & F.lit(anchor_length < window)
@@ -109,7 +106,78 @@ def _matches(stretches: DataFrame, window: int) -> Iterator[DataFrame]:
         yield materialize(_matches_within_anchors(counted.filter(F.isnull("count")), window))
         if crowded.isEmpty():
             return
-        stretches = materialize(counted.dropna(subset="count").select(*_PLACE, "bytes"))
+        stretches = materialize(counted.dropna(subset="count").drop("count"))
+
+        stretches, heads = _trimmed(stretches, window, anchor_length, backwards=True)
+        stretches, tails = _trimmed(stretches, window, anchor_length, backwards=False)
+        yield materialize(_matches_within_anchors(heads.union(tails), window))
+        stretches, copies = _without_copies(stretches)
+        yield copies
+
+
+def _without_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest of all identical segments, and the others as matches."""
+    earliest = F.min(F.struct(*_PLACE)).alias("place")
+    distinct = materialize(
+        segments.groupBy("anchor", "bytes").agg(earliest).select("anchor", "bytes", "place.*")
+    )
+    extents = segments.select(*_PLACE, (F.col("origin") + F.length("bytes")).alias("end"))
+    copies = lookup(extents, distinct.select(*_PLACE), _PLACE, "left_anti")
+    return distinct, copies.withColumnRenamed("origin", "start")
+
+
+@materialized
+def _in_blocks(segments: DataFrame, anchor_length: int, backwards: bool) -> DataFrame:
+    """Add the ``context`` on one side of the anchor, and a ``block`` of neighbours by that."""
+    context = context_of("bytes", anchor_length, backwards)
+    stored = materialize(segments.withColumn("context", context))
+    block = F.expr(f"monotonically_increasing_id() DIV {MAX_GROUP_SEGMENTS}")
+    return stored.orderBy("anchor", "context", *_PLACE).withColumn("block", block)
+
+
+def _trimmed(
+    segments: DataFrame, window: int, anchor_length: int, backwards: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The segments without the windows that can't occur in another block, and those offcuts.
+
+    Segments with an equal window agree in as much context as that window covers, and so do all
+    between them in the order. If their blocks differ, that includes an end of either block.
+    An offcut's new anchor is its context up to the first byte that neither end has.
+    """
+    place, block = F.struct("anchor", "context"), Window.partitionBy("block")
+    ends = {"lowest": F.min(place).over(block), "highest": F.max(place).over(block)}
+    measured = materialize(
+        _in_blocks(segments, anchor_length, backwards)
+        .withColumns(ends)
+        .withColumn("shared", F.greatest(*(_shared_context(F.col(end), window) for end in ends)))
+        .drop(*ends)
+    )
+
+    def piece(anchor: Column, start: Column, windows: Column) -> DataFrame:
+        return measured.filter(windows > 0).select(
+            *_DOCUMENT,
+            (F.col("origin") + start).alias("origin"),
+            anchor.alias("anchor"),
+            _cut(start, windows + window - 1).alias("bytes"),
+        )
+
+    windows = F.length("bytes") - window + 1
+    spare = F.least(F.length("context") - F.col("shared"), windows)
+    kept_from, spare_from = (spare, F.lit(0)) if backwards else (F.lit(0), windows - spare)
+    rare = F.xxhash64("anchor", F.lit(backwards), F.substring("context", 1, F.col("shared") + 1))
+    return piece(F.col("anchor"), kept_from, windows - spare), piece(rare, spare_from, spare)
+
+
+def _shared_context(other: Column, window: int) -> Column:
+    """With how many bytes both contexts begin alike, by bisection; -1 if the anchors differ."""
+
+    def extended(known: Column, step: Column) -> Column:
+        own, others = (F.substring(x, 1, known + step) for x in ("context", other["context"]))
+        return F.when(own == others, F.length(own)).otherwise(known)
+
+    steps = F.lit([1 << bit for bit in reversed(range(window.bit_length()))])
+    alike = F.aggregate(steps, F.lit(0), extended)
+    return F.when(other["anchor"] == F.col("anchor"), alike).otherwise(-1)
 
 
 @materialized
