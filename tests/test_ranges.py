@@ -5,12 +5,13 @@ from datetime import date
 
 import pytest
 
-from tests.support import final_plan, frame, line, rows_of
+from tests.support import final_plan, frame, line, rows_of, written_plans
 from weftmart.operators import ranges
 from weftmart.operators.joins import lookup
 from weftmart.operators.ordering import nulls_last, number_in_ranges
 from weftmart.operators.ranges import RANGE, lookup_in_ranges
 from weftmart.schemas import small_frame
+from weftmart.session import changed_settings
 from weftmart.warehouse import dimensions, facts
 from weftmart.warehouse.staging import stage_sales
 
@@ -55,3 +56,61 @@ def test_no_hash_key_travels_with_the_lines(ask, monkeypatch, query):
     monkeypatch.setattr(facts, "lookup_in_ranges", noting)
     assert ask(query, [line(1)], pending_sales=[line(2, "2021-06-06")]).num_rows == 1
     assert "raw_id" in dealt and "transaction_id" not in dealt
+
+
+def test_a_build_writes_the_lines_only_into_the_fact_table(ask):
+    with written_plans() as plans:
+        ask("warehouse_build", [line(1), line(2, style="B2")])
+    with_lines = [path for path, plan in plans.items() if "loaded_at" in plan]
+    assert len(with_lines) == 1 and "/fact_sales/" in with_lines[0]
+
+
+def test_lines_travel_with_one_spelling_of_each_text(ask, monkeypatch):
+    dealt = []
+
+    def noting(rows, *args):
+        dealt.extend(value for value in rows.first() if isinstance(value, str))
+        return lookup_in_ranges(rows, *args)
+
+    monkeypatch.setattr(facts, "lookup_in_ranges", noting)
+    assert rows_of(ask("fact_sales", [line(1, customer_name="Ann", sku="c3")]), "sku") == [("C3",)]
+    assert sorted(dealt) == ["A1", "Ann", "Jun-21", "M", "c3"]
+
+
+def test_ranges_leave_room_for_the_entries_sent_to_them(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(ranges, "MAX_RANGE_ROWS", 90)
+    rows = spark.range(180)
+    tables = ((rows.selectExpr("id", f"id AS {name}"), ["id"]) for name in "xy")
+    sizes = lookup_in_ranges(rows, ["id"], *tables).groupBy(RANGE).count()
+    assert rows_of(sizes) == [(number, 30) for number in range(6)]
+
+
+@pytest.mark.parametrize("bookkeeping", [True, False])
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_facts_are_numbered_through_many_ranges(spark, monkeypatch, bookkeeping, broadcast_limit):
+    monkeypatch.setattr(ranges, "MAX_RANGE_ROWS", 50)
+    rng = random.Random(1)
+    choices = {
+        "day": ["1969-01-01", "2021-06-05"],
+        "customer_name": [" ann ", "ANN", "Bo", "", "straße", "Zoe"],
+        "sku": [None, "", "a1 ", "A1", "B2"],
+        "size": [None, "unknown", "M"],
+        "style": [None, *"AAAAAAB"],
+    }
+    raw = [line(n, **{name: rng.choice(x) for name, x in choices.items()}) for n in range(200)]
+    sales = stage_sales(frame(spark, "sales_transactions", raw), bookkeeping)
+    customers, products = dimensions.dimension_keys(sales)
+    twice = customers.filter("customer_name = 'BO'").selectExpr("customer_name", "99L")
+    customers = customers.filter("customer_name != 'ZOE'").union(twice)
+    by_size = products.selectExpr("sku", "nvl(staged_size, 'UNKNOWN') AS shown", "product_key")
+    sized = sales.selectExpr("*", "nvl(size, 'UNKNOWN') AS shown")
+    joined = lookup(lookup(sized, by_size, ["sku", "shown"]), customers, ["customer_name"])
+    columns = ("raw_id", "product_key", "transaction_id", "sku", "size")
+    ordered = rows_of(joined, *facts.FACT_ORDER, *columns)
+
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        built = facts.fact_sales(sales, customers, products, after=9).toArrow()
+
+    expected = [(n, *row[-len(columns) :]) for n, row in enumerate(ordered, start=10)]
+    assert rows_of(built, "sale_id", *columns) == expected
+    assert rows_of(built, *columns, "customer_key") == rows_of(joined, *columns, "customer_key")
