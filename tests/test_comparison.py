@@ -1,6 +1,9 @@
 """Differences between two forms of a dataset, and how many rows it takes to find them."""
 
-from tests.by_hand import shown
+import pytest
+
+from tests.by_hand import lines, shown
+from tests.support import written_plans
 from weftmart.plans import comparison
 from weftmart.schemas import small_frame
 
@@ -27,3 +30,34 @@ def test_unchanged_rows_reach_no_join(spark, as_if_large, monkeypatch):
         "- changed a,b 1 1 1 1",
     ]
     assert max(joined) < 20
+
+
+@pytest.mark.parametrize("summaries", [False, True])
+def test_null_keys_repeated_rows_and_empty_sides_are_compared(spark, summaries):
+    def compared(old: list[tuple], new: list[tuple]) -> list[str]:
+        sides = (small_frame(spark, rows, COLUMNS) for rows in (old, new))
+        return shown(comparison.differences(*sides, "key", summaries).toArrow())
+
+    same = [("", None, None, None), *[("twice", "x", "x", 1)] * 2, ("more", "x", "x", 1)]
+    old = [(None, "x", None, None), ("mix", "x", "y", 1), ("mix", "y", "x", 1)]
+    new = [(None, None, "x", None), ("mix", "x", "x", 1), ("mix", "y", "y", 1), same[-1]]
+
+    assert compared(same + old, same + new) == [
+        "more changed a,b,gross_amount,key 1 2 1 2",
+        "- changed a,b 1 1 0 0",
+    ]
+    assert compared(old, []) == ["mix removed - 2 0 2 0", "- removed - 1 0 0 0"]
+
+
+def test_each_reporting_view_is_computed_once(ask):
+    with written_plans() as plans:
+        found = ask("warehouse_diff", lines("gross", (100,)), pending_sales=lines("gross", (90,)))
+
+    restated = shown(found, "model", "row_key", "change", "old_revenue", "new_revenue")
+    for view, row_key, own_figure in [
+        ("monthly_revenue", "2021-06", "prev_month_revenue"),
+        ("daily_sales_trend", "2021-06-05", "recent_revenue"),
+        ("size_distribution", "M", "all_revenue"),
+    ]:
+        assert f"{view} {row_key} changed 100 90" in restated
+        assert sum(f" AS {own_figure}#" in plan for plan in plans.values()) == 1

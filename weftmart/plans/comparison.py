@@ -13,7 +13,7 @@ from weftmart.session import map_concurrently
 from weftmart.sources.scratch import materialize
 from weftmart.warehouse import models
 from weftmart.warehouse.build import REVENUE_COLUMNS
-from weftmart.warehouse.store import Model, Warehouse
+from weftmart.warehouse.store import Model, View, Warehouse
 
 # The compared models, each with the column that names its rows in any warehouse.
 COMPARED = {
@@ -34,21 +34,26 @@ def compare_warehouses(old: Warehouse, new: Warehouse) -> DataFrame:
 
     def compare(model: Model) -> DataFrame:
         sides = (warehouse.read(model).drop(*IGNORED) for warehouse in (old, new))
-        return differences(*sides, COMPARED[model]).select(F.lit(model.name).alias("model"), "*")
+        found = differences(*sides, COMPARED[model], summaries=isinstance(model, View))
+        return found.select(F.lit(model.name).alias("model"), "*")
 
     return reduce(DataFrame.union, map_concurrently(old.spark, compare, COMPARED))
 
 
-def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def differences(old: DataFrame, new: DataFrame, key: str, summaries: bool = False) -> DataFrame:
     """Each value of ``key`` that was ``added``, ``removed`` or ``changed``, with rows and revenue.
 
     A key may have several rows. A column has changed if its values over them differ as multisets.
     Rows that both sides have cancel first, as 64-bit digests under a hash of their key. Only the
     few other keys' rows are moved, and only those on both sides are compared column by column.
+
+    Cancelling reads both sides twice. ``summaries`` are few rows that are costly to compute, so
+    they are computed once and stored whole instead.
     """
     revenue = next(name for name in REVENUE_COLUMNS if name in old.columns)
     both = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
-    rows = _of_uneven_keys(both.withColumn("row_key", F.col(key).cast("string")), old.columns)
+    keyed = both.withColumn("row_key", F.col(key).cast("string"))
+    rows = materialize(keyed, compact=True) if summaries else _of_uneven_keys(keyed, old.columns)
     is_old, is_new = F.col("sign") < 0, F.col("sign") > 0
     sizes = rows.groupBy("row_key").agg(
         F.count_if(is_old).alias("old_rows"),
