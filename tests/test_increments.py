@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand import lines, shown
-from tests.support import final_plan, frame, line, rows_of
+from tests.support import final_plan, frame, line, rows_of, written_plans
 from weftmart.plans import deliveries, star_corrections, star_updates, upkeep
 from weftmart.plans.publishing import quarantine_offenders
+from weftmart.session import changed_settings
 from weftmart.sources.datasets import read_table
 from weftmart.sources.monthly_tables import Marks
 from weftmart.warehouse import models
@@ -30,6 +31,28 @@ def months_in(paths) -> set[str]:
     return {re.search(r"month=([^/]+)", path)[1] for path in paths}
 
 
+def scans_of(warehouse, table, job) -> int:
+    """How often the writes of a job scan the table."""
+    whole_paths = {"spark.sql.maxMetadataStringLength": 2000}
+    with changed_settings(warehouse.spark, whole_paths), written_plans() as plans:
+        job()
+    steps = "\n".join(plans.values()).splitlines()
+    return sum("FileScan" in step and warehouse.stored(table).folder.path in step for step in steps)
+
+
+def test_a_merge_scans_once_for_the_touched_rows_and_once_for_the_rest(warehouse, as_if_large):
+    odd = [line(2, transaction_date=None), line(3, customer_name=None), line(4, "2021-06-06")]
+    store(warehouse, [*[line(1, sku=None)] * 2, *odd, line(5, customer_name="")])
+    delivered = lines("sku size gross", (None, "M", 1), (None, "M", None), ("", None, 3))
+    pending = frame(warehouse.spark, "pending_sales", delivered * 2)
+
+    assert scans_of(warehouse, RAW_SALES, lambda: deliveries.merge_sales(warehouse, pending)) == 2
+    deliveries.merge_sales(warehouse, pending.limit(0))
+
+    merged = shown(warehouse.read(RAW_SALES).toArrow(), "id", "gross_amount")
+    assert merged == ["1 -", "1 -", "2 100", "3 100", "4 100", "5 100", "6 3"]
+
+
 def test_a_merge_rewrites_only_its_months_for_every_kind_of_reader(spark, warehouse):
     store(warehouse, lines("day gross", ("05-01", 1), ("06-01", 2), ("07-01", 3)))
     earlier, before = warehouse.read(RAW_SALES), files(warehouse, RAW_SALES)
@@ -136,6 +159,25 @@ def test_a_correction_compares_only_the_delivered_lines_of_a_day(spark, warehous
     assert amounts == [(n, 5 if n == 7 else 100) for n in range(1, 201)]
 
 
+def test_a_correction_scans_the_lines_once_for_each_table(spark, warehouse, as_if_large):
+    rows = [(" ann ", None, None, 1), ("", "x ", None, 2), (None, "X", "M", 3)]
+    store(warehouse, lines("who sku size gross", *rows, rows[1]))
+    build_models(warehouse, models.LAYERS["marts"])
+    keys = ("sale_id", "transaction_id", "customer_key", "product_key")
+    before = rows_of(warehouse.read(FACT_SALES), *keys)
+    delivered = lines("who sku size gross", (*rows[0][:3], None), (*rows[1][:3], 5))
+    pending = frame(spark, "pending_sales", delivered * 2)
+    deliveries.merge_sales(warehouse, pending)
+
+    def correct() -> None:
+        assert star_corrections.correct_star(warehouse, pending) == 3
+
+    assert scans_of(warehouse, RAW_SALES, correct) == 3
+    facts = warehouse.read(FACT_SALES, bookkeeping=True).toArrow()
+    assert shown(facts, "raw_id", "sku", "gross_amount") == ["1 - -", "2 X 5", "4 X 5"]
+    assert rows_of(facts, *keys) == before
+
+
 def test_compaction_merges_appends_and_names_what_may_be_expired(spark, warehouse):
     store(warehouse, lines("day", ("05-01",), ("06-01",)))
     deliveries.catch_up(warehouse, frame(spark, "pending_sales", [line(1), line(2)]))

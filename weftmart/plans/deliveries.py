@@ -136,8 +136,11 @@ def merged_rows(stored: DataFrame, pending: DataFrame, last_id: int, now: Column
     """
     newest = materialize(keep_last(pending, SALES_KEY, ["pending_id"]))
     # The date is part of the key, so the rows of all other days need no join and no shuffle.
-    is_touched = on_days_of(newest, "transaction_date")
-    touched, spared = Sieve(newest.select(*SALES_KEY)).split(stored.filter(is_touched))
+    on_delivered_days = on_days_of(newest, "transaction_date")
+    sieve = Sieve(newest.select(*SALES_KEY))
+    passing, _ = sieve.split(stored.filter(on_delivered_days))
+    touched = materialize(passing, compact=True)
+    spared = sieve.marked(stored, "passes").filter(~(on_delivered_days & F.col("passes")))
 
     corrections = newest.select(*SALES_KEY, F.struct(*_CORRECTABLE).alias("new"))
     changed = F.col("new") != F.struct(*_CORRECTABLE)
@@ -146,8 +149,7 @@ def merged_rows(stored: DataFrame, pending: DataFrame, last_id: int, now: Column
         {name: F.when(changed, value).otherwise(F.col(name)) for name, value in new_values.items()}
     )
 
-    known = lookup(touched.select(*SALES_KEY), newest.select(*SALES_KEY), SALES_KEY, "left_semi")
-    unknown = lookup(newest, known.distinct(), SALES_KEY, "left_anti")
+    unknown = lookup(newest, touched.select(*SALES_KEY).distinct(), SALES_KEY, "left_anti")
     inserted = number_rows(unknown, ["pending_id"], "id", last_id).withColumn("loaded_at", now)
     merged = corrected.select(*stored.columns).union(inserted.select(*stored.columns))
-    return stored.filter(~is_touched).union(spared).union(merged)
+    return spared.select(*stored.columns).union(merged)

@@ -7,6 +7,8 @@ correction can be repeated, or resumed after a stop.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,13 @@ from weftmart.warehouse.store import Warehouse
 _FACT_IDENTITY = ["raw_id", "product_key"]
 
 
+class _Touched(NamedTuple):
+    """The distinct customer names or SKUs of a delivery, and a sieve of them."""
+
+    keys: DataFrame
+    sieve: Sieve
+
+
 @temporary_storage()
 def correct_star(warehouse: Warehouse, delivered: DataFrame) -> int:
     """Update the star for lines that ``merge_sales`` took in. Returns the changed fact rows' count.
@@ -33,24 +42,29 @@ def correct_star(warehouse: Warehouse, delivered: DataFrame) -> int:
     All figures then equal those of a rebuild. Members and facts that remain keep their keys, those
     without a staged line vanish, and new ones continue from the greatest key.
     """
-    touched = delivered.selectExpr(*standardised("customer_name", "sku"))
+    names = _touched(delivered.selectExpr(*standardised("customer_name")))
+    skus = _touched(delivered.selectExpr(*standardised("sku")).dropna())
     sold = delivered.selectExpr("transaction_date", *standardised("sku", "size"))
-    corrections = [_correct_customers, _correct_products]
-    map_concurrently(warehouse.spark, lambda correct: correct(warehouse, touched), corrections)
-    return _correct_facts(warehouse, sold, _reshaped_skus(warehouse, touched))
+    corrections = [partial(_correct_customers, names=names), partial(_correct_products, skus=skus)]
+    map_concurrently(warehouse.spark, lambda correct: correct(warehouse), corrections)
+    return _correct_facts(warehouse, sold, _reshaped_skus(warehouse, skus))
+
+
+def _touched(values: DataFrame) -> _Touched:
+    keys = materialize(values.distinct())
+    return _Touched(keys, Sieve(keys))
 
 
-def _correct_customers(warehouse: Warehouse, touched: DataFrame) -> None:
+def _correct_customers(warehouse: Warehouse, names: _Touched) -> None:
     stored = warehouse.read(DIM_CUSTOMER, bookkeeping=True)
     grain, kept = dimensions.CUSTOMER_GRAIN, ["customer_key", "previous_tier"]
-    names = touched.select("customer_name")
     totals = _recounted(warehouse, stored, names, dimensions.customer_totals, grain, kept)
     warehouse.replace(DIM_CUSTOMER, dimensions.describe_customers(totals))
 
 
-def _correct_products(warehouse: Warehouse, touched: DataFrame) -> None:
+def _correct_products(warehouse: Warehouse, skus: _Touched) -> None:
     stored = warehouse.read(DIM_PRODUCT, bookkeeping=True)
-    grain, skus = dimensions.PRODUCT_GRAIN, touched.select("sku").dropna()
+    grain = dimensions.PRODUCT_GRAIN
     totals = _recounted(warehouse, stored, skus, dimensions.product_totals, grain, ["product_key"])
     described = dimensions.describe_products(totals, current_stock_totals(warehouse))
     warehouse.replace(DIM_PRODUCT, described)
@@ -59,7 +73,7 @@ def _correct_products(warehouse: Warehouse, touched: DataFrame) -> None:
 def _recounted(
     warehouse: Warehouse,
     stored: DataFrame,
-    touched: DataFrame,
+    touched: _Touched,
     totals_of: Callable[[DataFrame], DataFrame],
     grain: Sequence[str],
     kept: Sequence[str],
@@ -68,8 +82,8 @@ def _recounted(
 
     Extremes and distinct days can't be corrected by a difference, so those members' lines are read.
     """
-    chosen, key = materialize(touched.distinct()), kept[0]
-    lines, _ = Sieve(chosen).split(warehouse.read(STG_SALES))
+    chosen, key = touched.keys, kept[0]
+    lines, _ = touched.sieve.split(warehouse.read(STG_SALES))
     totals = lookup(totals_of(lines), chosen, chosen.columns, "inner")
     members = materialize(lookup(totals, stored.select(*grain, *kept), grain))
     keyed = with_new_keys(members, grain, key, stored.agg(F.max(key)).first()[0] or 0)
@@ -77,15 +91,14 @@ def _recounted(
     return others.select(*keyed.columns).unionByName(keyed)
 
 
-def _reshaped_skus(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
+def _reshaped_skus(warehouse: Warehouse, skus: _Touched) -> DataFrame:
     """The delivered SKUs whose products are no longer those that their facts refer to."""
-    skus = materialize(touched.select("sku").dropna().distinct())
     sold = warehouse.read(FACT_SALES).select("sku", "product_key", F.lit(True).alias("sold"))
     listed = warehouse.read(DIM_PRODUCT).select("sku", "product_key", F.lit(False))
-    both, _ = Sieve(skus).split(sold.union(listed))
+    both, _ = skus.sieve.split(sold.union(listed))
     sides = both.groupBy("sku", "product_key").agg(F.expr("min(sold) = max(sold) AS one_sided"))
     reshaped = materialize(sides.filter("one_sided").select("sku"))
-    return lookup(reshaped, skus, ["sku"], "left_semi")
+    return lookup(reshaped, skus.keys, ["sku"], "left_semi")
 
 
 def _in_doubt(
@@ -101,7 +114,9 @@ def _in_doubt(
     of_reshaped, _ = by_sku.split(table.read())
     days = sorted({*days_of(sold, "transaction_date"), *days_of(of_reshaped, "sale_date")})
     lines = stage_sales(warehouse.stored(RAW_SALES).on_days(days), bookkeeping=True)
-    return chosen(table.on_days(days), "sale_date"), chosen(lines, "transaction_date")
+    # Looking up their keys reads the lines several times, and gives them their hash keys again.
+    few_lines = chosen(lines, "transaction_date").drop("transaction_id", "month_key")
+    return chosen(table.on_days(days), "sale_date"), materialize(few_lines, compact=True)
 
 
 def _correct_facts(warehouse: Warehouse, sold: DataFrame, reshaped: DataFrame) -> int:
@@ -128,7 +143,8 @@ def _correct_facts(warehouse: Warehouse, sold: DataFrame, reshaped: DataFrame) -
     )
     outdated = changes.select("sale_id").dropna()
     fresh = updated.union(added).select("sale_id", "new.*")
-    months = months_of(fresh.select("sale_date").union(changes.select("old_date")), "sale_date")
+    dates = changes.select(F.explode(F.array("old_date", "new.sale_date")).alias("sale_date"))
+    months = months_of(dates, "sale_date")
     suspects, staying = Sieve(outdated).split(table.in_months(months))
     moved = suspects.join(outdated, "sale_id", "left_anti").unionByName(fresh)
     rows = staying.unionByName(moved.repartitionByRange("sale_date", "sale_id"))
