@@ -1,5 +1,6 @@
 """What loads and incremental updates leave behind, also when they are repeated or stopped."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -19,6 +20,7 @@ from weftmart.plans import deliveries, month_store, star_updates
 from weftmart.plans.etl import SET_ASIDE_LINES, Mode, NoAcceptedReport, run_etl
 from weftmart.plans.run_log import MAX_ERROR_LENGTH, RUN_LOG, RunLog
 from weftmart.quality.monitoring import events_in_order
+from weftmart.sources import monthly_tables
 from weftmart.warehouse import models
 from weftmart.warehouse.build import build_models
 from weftmart.warehouse.models import RAW_SALES, RAW_STOCK
@@ -67,6 +69,46 @@ def test_a_load_splits_its_lines_into_fields_once(warehouse, tmp_path):
     assert sum("regexp_extract_all(" in plan for plan in plans.values()) == 1
 
 
+def test_each_step_of_a_load_reads_only_its_own_lines(warehouse, tmp_path):
+    # The damaged lines and the report without a stock header are made up for the test.
+    sales = [*[("06-07-21", "Bo", "")] * 2, ("", "Cy", 1), ("06-07-21", "", 1), ("", '"', 1)]
+    reports = deliver(tmp_path / "in", report_text(sales) + "\n\n", SALES_HEADER, "")
+
+    with written_plans() as plans:
+        result = run_etl(warehouse, reports)
+
+    assert result.extracted == {"sales": 4, "stock": 0}
+    assert result.cleaned == result.loaded == {"sales": 1, "stock": 0}
+    faults = rows_of(warehouse.read(SET_ASIDE_LINES), "report_id", "line_no", "reason")
+    assert faults == [(0, 5, "broken_quoting"), (1, 0, "rejected_report")]
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*outcome", "".join(plans.values()))) == 3
+
+
+def test_a_delivery_without_any_line_has_no_accepted_report(warehouse, tmp_path):
+    with pytest.raises(NoAcceptedReport):
+        run_etl(warehouse, deliver(tmp_path / "in", ""))
+    assert warehouse.read(SET_ASIDE_LINES).isEmpty()
+
+
+def test_existing_rows_are_scanned_for_their_marks_once(spark, tmp_path, monkeypatch):
+    scanned, read_marks = [], monthly_tables.read_marks
+
+    def counting(rows, *args, **kwargs):
+        scanned.append(rows.count())
+        return read_marks(rows, *args, **kwargs)
+
+    monkeypatch.setattr(monthly_tables, "read_marks", counting)
+    rows = [*[line(1, "2021-06-06")] * 2, line(9, transaction_date=None, customer_name=None)]
+    data_dir = write_tables(tmp_path / "data", sales_transactions=rows)
+    warehouse = models.scratch_warehouse(spark, data_dir)
+
+    result = run_etl(warehouse, deliver(tmp_path / "in", MONDAY), Mode.INCREMENTAL)
+
+    assert result.loaded == {"sales": 1, "stock": 1}
+    assert rows_of(warehouse.read(RAW_SALES), "id") == [(1,), (1,), (9,), (10,)]
+    assert sum(scanned) == result.verification.sales_count + result.verification.stock_count
+
+
 def test_the_first_append_takes_over_existing_rows_without_a_shuffle(spark, tmp_path):
     rows = [line(1, "2021-05-01"), line(2)]
     data_dir = write_tables(tmp_path / "data", sales_transactions=rows)

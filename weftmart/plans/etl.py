Stop the steps of a load from rereading each other's rows

Symptom: Each load of etl_run_report read all parsed lines again for the faults, the sales and the stock, and the first load read the existing tables twice for their last date and id.
Evidence: With 0.9 million report lines and 3.3 million stored rows it read 45,544,075 rows in 70 scans and 145 stages.
Fix: Parsed lines are stored in a folder per outcome, without a sort, so each step reads only its own. Cleaning takes splits half as large, as it no longer skips lines. An incremental load takes the last date and id from the copy that it makes anyway.
Effect: at 1 GB of input CPU 2192 -> 1505 s, shuffle 3.87 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 8.56 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8656 -> 6264 s, shuffle 23.99 -> 23.99 GB, spill 0.00 -> 0.00 GB, read 55.02 -> 51.46 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1589 -> 2280 s, shuffle 3.86 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 9.16 -> 8.55 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,7 +17,7 @@ from weftmart.plans.run_log import RunLog, describe_error
 from weftmart.quality.monitoring import CLOSING_STEP, FAILED, SUCCESS
 from weftmart.schemas import RAW, REPORT_LINES
 from weftmart.session import SHORT_SCANS, changed_settings, map_concurrently
-from weftmart.sources.monthly_tables import Marks
+from weftmart.sources.monthly_tables import Marks, MonthlyTable
 from weftmart.sources.report_files import read_reports
 from weftmart.sources.scratch import materialize, temporary_storage
 from weftmart.warehouse.models import RAW_SALES, RAW_STOCK
@@ -38,6 +38,9 @@ _SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
 }
 
+# A task that cleans a section skips none of the lines it scans, and sorts them with their tallies.
+_SECTION_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 class Mode(StrEnum):
     """Replace the raw tables, append what is newer than they are, or only measure them."""
@@ -103,7 +106,7 @@ def run_etl(warehouse: Warehouse, reports: str | None, mode: Mode = Mode.FULL) -
 def _run_steps(warehouse: Warehouse, reports: str, mode: Mode, run: RunLog) -> dict:
     run.started("extract")
     lines = read_reports(warehouse.spark, reports)
-    parsed = materialize(sections.parse_lines(lines, from_zero=True))
+    parsed = materialize(sections.parse_lines(lines, from_zero=True), by="outcome")
     extracted = _account_for_lines(warehouse, parsed, run.run_id)
     run.succeeded("extract", extracted)
 
@@ -137,7 +140,8 @@ def _clean(parsed: DataFrame) -> dict[str, Cleaned]:
         rows = sections.section_rows(parsed, section.name)
         return section.name, clean_and_report(rows, section, sections.POSITION)
 
-    return dict(map_concurrently(parsed.sparkSession, clean, SECTIONS))
+    with changed_settings(parsed.sparkSession, _SECTION_SCANS):
+        return dict(map_concurrently(parsed.sparkSession, clean, SECTIONS))
 
 
 def _load(warehouse: Warehouse, cleaned: Mapping[str, Cleaned], mode: Mode) -> dict[str, int]:
@@ -148,7 +152,7 @@ def _load(warehouse: Warehouse, cleaned: Mapping[str, Cleaned], mode: Mode) -> d
     anew = mode is Mode.FULL
 
     def prepare(name: str) -> tuple[str, Marks, DataFrame]:
-        marks = Marks() if anew else warehouse.stored(TARGETS[name]).marks()
+        marks = Marks() if anew else _marks_before_append(warehouse.stored(TARGETS[name]))
         return name, marks, newer_rows(marks, cleaned[name].rows, sections.POSITION)
 
     write, loaded = warehouse.replace if anew else warehouse.append, {}
@@ -158,6 +162,12 @@ def _load(warehouse: Warehouse, cleaned: Mapping[str, Cleaned], mode: Mode) -> d
     return loaded
 
 
+def _marks_before_append(table: MonthlyTable) -> Marks:
+    """Appending copies a seed anyway. The copy notes its marks, so the seed needs no other scan."""
+    table.take_over_seed()
+    return table.marks()
+
+
 def _verify(warehouse: Warehouse) -> Row:
     verification = verify_load(warehouse.read(RAW_SALES), warehouse.read(RAW_STOCK)).first()
     log.info("raw tables: %s", verification.asDict())

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weftmart.session import changed_settings
 from weftmart.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,6 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Scans are split by bytes and files. Short files keep well compressed rows from crowding a task.
 _COMPACT = {"compression": "zstd", "maxRecordsPerFile": 100_000}
 
+# Unless it may keep a file open for each folder, a task sorts its rows by folder first.
+_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+
 _made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
 
 
@@ -48,14 +52,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False, by: str | None = None) -> DataFrame:
     """Compute the rows once into Parquet, so that later passes read only the columns they need.
 
     Spark also learns their true size. If they are small enough it broadcasts them in a join,
     where it would otherwise shuffle the other side before finding that out. ``compact`` spends
     a little more time on much smaller files.
+
+    ``by`` names a column of few values, which then comes last. Each value gets a folder, so a later
+    pass that filters on the column reads only the rows that it keeps.
     """
-    return _store(rows, _made_in_block.get([]), **(_COMPACT if compact else {}))
+    return _store(rows, _made_in_block.get([]), by, **(_COMPACT if compact else {}))
 
 
 def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -87,8 +94,15 @@ def temporary_storage() -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def _store(rows: DataFrame, made: list[Folder], **options: str | int) -> DataFrame:
+def _store(
+    rows: DataFrame, made: list[Folder], by: str | None = None, **options: str | int
+) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "rows")
     made.append(folder)
-    rows.write.options(**options).parquet(folder.path)
+    writer = rows.write.options(**options)
+    if by:
+        with changed_settings(rows.sparkSession, _UNSORTED):
+            writer.partitionBy(by).parquet(folder.path)
+    else:
+        writer.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -54,8 +54,7 @@ class StoredTable:
 
         A ``receipt`` describes the append. It becomes visible in the same instant as the rows.
         """
-        if self._seed and not self.version():
-            self._copy_seed()
+        self.take_over_seed()
         if label in self.labels():
             return False
         draft = self._draft(rows, anew=False)
@@ -64,6 +63,11 @@ class StoredTable:
         draft.rename_to(self._next_write(label))
         return True
 
+    def take_over_seed(self) -> None:
+        """Make the copy of the seed now, if the table has one and was never written."""
+        if self._seed and not self.version():
+            self._copy_seed()
+
     def labels(self) -> list[str]:
         """The labels of the appends to the current version."""
         return [name.partition("_")[2] for name in self._current().names() if "_" in name]
