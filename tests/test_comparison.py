@@ -3,8 +3,9 @@
 import pytest
 
 from tests.by_hand import lines, shown
-from tests.support import written_plans
+from tests.support import final_plan, line, write_tables, written_plans
 from weftmart.plans import comparison
+from weftmart.plans.queries import warehouse_diff
 from weftmart.schemas import small_frame
 
 COLUMNS = {"key": "string", "a": "string", "b": "string", "gross_amount": "int"}
@@ -49,6 +50,12 @@ def test_null_keys_repeated_rows_and_empty_sides_are_compared(spark, summaries):
     assert compared(old, []) == ["mix removed - 2 0 2 0", "- removed - 1 0 0 0"]
 
 
+def test_the_models_are_not_compared_in_one_plan(spark, tmp_path):
+    data_dir = write_tables(tmp_path, sales_transactions=[line(1)])
+    plan = final_plan(warehouse_diff(spark, data_dir))
+    assert "Exchange" not in plan and plan.count("FileScan") == len(comparison.COMPARED)
+
+
 def test_each_reporting_view_is_computed_once(ask):
     with written_plans() as plans:
         found = ask("warehouse_diff", lines("gross", (100,)), pending_sales=lines("gross", (90,)))

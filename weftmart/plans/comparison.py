@@ -10,7 +10,7 @@ from weftmart.functions.amounts import total
 from weftmart.operators.joins import lookup
 from weftmart.operators.sieve import Sieve
 from weftmart.session import map_concurrently
-from weftmart.sources.scratch import materialize
+from weftmart.sources.scratch import materialize, materialized
 from weftmart.warehouse import models
 from weftmart.warehouse.build import REVENUE_COLUMNS
 from weftmart.warehouse.store import Model, View, Warehouse
@@ -32,6 +32,8 @@ IGNORED = ("sale_id", "customer_key", "product_key", "loaded_at", "days_since_la
 def compare_warehouses(old: Warehouse, new: Warehouse) -> DataFrame:
     """The ``differences`` of every compared ``model`` between two built warehouses."""
 
+    # In one plan for all models, Spark would plan every model anew after each stage of any.
+    @materialized
     def compare(model: Model) -> DataFrame:
         sides = (warehouse.read(model).drop(*IGNORED) for warehouse in (old, new))
         found = differences(*sides, COMPARED[model], summaries=isinstance(model, View))
