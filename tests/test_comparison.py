@@ -61,10 +61,10 @@ def test_each_reporting_view_is_computed_once(ask):
         found = ask("warehouse_diff", lines("gross", (100,)), pending_sales=lines("gross", (90,)))
 
     restated = shown(found, "model", "row_key", "change", "old_revenue", "new_revenue")
-    for view, row_key, own_figure in [
-        ("monthly_revenue", "2021-06", "prev_month_revenue"),
-        ("daily_sales_trend", "2021-06-05", "recent_revenue"),
-        ("size_distribution", "M", "all_revenue"),
+    for view, row_key, own_window in [
+        ("monthly_revenue", "2021-06", "lag(total_revenue#"),
+        ("daily_sales_trend", "2021-06-05", " AS recent_revenue#"),
+        ("size_distribution", "M", " AS all_revenue#"),
     ]:
         assert f"{view} {row_key} changed 100 90" in restated
-        assert sum(f" AS {own_figure}#" in plan for plan in plans.values()) == 1
+        assert sum(own_window in plan for plan in plans.values()) == 1
